@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.cities import editions, names, positions
-from skyledger.sources.city_csv import newest_sound_edition, parse_lines
+from skyledger.sources.city_csv import newest_sound_edition, parse_lines, sound_editions
 from skyledger.sources.tables import read_for_parsing, read_table
 
 
@@ -35,3 +35,9 @@ def city_list_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     old = read_table(spark, data_dir, "cities")
     new = newest_sound_edition(parse_lines(read_table(spark, data_dir, "city_csv_lines")))
     return editions.change_impact(old, old if new is None else new, read_table(spark, data_dir, "raw_weather"))
+
+
+def city_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the city list has had, with the sound editions in which it came and went."""
+    parsed = parse_lines(read_table(spark, data_dir, "city_csv_lines"))
+    return editions.row_history(parsed.where("is_record"), [row.edition for row in sound_editions(parsed).collect()])

@@ -21,7 +21,7 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every failed call with its reason and a message that is safe to store."""
     warehouse = Warehouse.scratch(spark)
     landed.quarantine(warehouse, checkpoint(responses.verdicts(read_for_parsing(spark, data_dir, "api_responses"))))
-    return warehouse.table(landed.REJECTED_RESPONSES).read().select(landed.REJECTED_RESPONSES.columns)
+    return warehouse.table(landed.REJECTED_RESPONSES).rows()
 
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import itertools
 import logging
-import time
 from collections.abc import Callable
 from datetime import timedelta
+from time import sleep
 from typing import TypeVar
 
 from skyledger.functions.times import utc_now
@@ -39,7 +39,7 @@ def with_retries(
             _record_failure(warehouse, step, attempt, error)
             if attempt > retries:
                 raise
-        time.sleep(delay.total_seconds())
+        sleep(delay.total_seconds())
 
 
 def _record_failure(warehouse: Warehouse, step: str, attempt: int, error: Exception) -> None:

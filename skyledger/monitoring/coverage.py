@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, MICROSECOND, count_of, interval, moment, next_full_hour, start_of_hour
@@ -53,7 +53,8 @@ def poll_timeline(poll_list: DataFrame, raw: DataFrame, as_of: datetime) -> Data
         F.lit(True).alias("is_entry"),
     ).where("start < end")
     hour = start_of_hour(call_time())
-    answered = raw.where(NAMED_AND_TIMED).select("city_name", hour, hour + interval(HOUR), F.lit(False))
+    past = raw.where(NAMED_AND_TIMED).where(call_time() < next_full_hour(moment(as_of)))
+    answered = past.select("city_name", hour, hour + interval(HOUR), F.lit(False))
     changes = (
         due.union(answered)
         .selectExpr("city_name", "is_entry", "stack(2, start, 1, end, -1) AS (hour, step)")
@@ -84,3 +85,22 @@ def poll_gaps(poll_list: DataFrame, raw: DataFrame, as_of: datetime) -> DataFram
         .withColumn("missed_hours", count_of(HOUR, F.col("gap_end") - F.col("gap_start")))
         .drop("gap")
     )
+
+
+def coverage_by_name(poll_list: DataFrame, raw: DataFrame, as_of: datetime) -> DataFrame:
+    """Per name: the hours before ``as_of`` at which it was due, and the share of them that got a reading.
+
+    ``unlisted_hours`` counts the hours with a reading that nobody asked for, which spend quota all the same.
+    """
+    due, answered = F.col("due"), F.col("answered")
+
+    def hours(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, count_of(HOUR, F.col("end") - F.col("start"))).otherwise(0)).alias(name)
+
+    return (
+        poll_timeline(poll_list, raw, as_of)
+        .where(due | answered)
+        .groupBy("city_name")
+        .agg(hours(due, "due_hours"), hours(due & answered, "answered_hours"), hours(~due, "unlisted_hours"))
+        .withColumn("coverage", F.try_divide("answered_hours", "due_hours"))
+    )

@@ -25,6 +25,12 @@ def missed_polls(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_
     return coverage.poll_gaps(poll_list, raw, as_of)
 
 
+def poll_coverage(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Each name's share of due hours that got a reading, and the hours in which it was polled without being listed."""
+    raw, poll_list = read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "poll_list")
+    return coverage.coverage_by_name(poll_list, raw, as_of)
+
+
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, failures by kind and use of the monthly quota, hour by hour."""
     return calls.hourly_error_rates(read_for_parsing(spark, data_dir, "api_responses"))

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from skyledger.functions.times import utc_now
 from skyledger.ingest.landed import ingest_responses
 from skyledger.models.staging import stage
-from skyledger.models.star import MARTS, Models
+from skyledger.models.star import FACT_MEASURES, MARTS, Models
 from skyledger.quality.suite import CHECKED_MEASURES, check_and_record
 from skyledger.session import checkpoint, run_together
 from skyledger.sources.city_csv import read_city_list
 from skyledger.streaming.polling import read_landed
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.marts import CITY_LIST, publish_models
+from skyledger.warehouse.marts import CITY_LIST, publish_models, publish_staging_view
 from skyledger.warehouse.raw import bootstrap
+from skyledger.warehouse.releases import publish_if_clean, screen
 
 log = logging.getLogger(__name__)
 
@@ -45,3 +48,16 @@ def run_hourly_job(warehouse: Warehouse, landing: str, city_csv: str, run_no: in
     if failed_checks:
         log.warning("%d checks failed; see %s", failed_checks, warehouse.qualified("analytics", "check_results"))
     return not failed_checks
+
+
+def run_gated_rebuild(warehouse: Warehouse, screened: bool = False, run_no: int | None = None) -> DataFrame:
+    """Rebuild the marts from the stored raw table and city list, and release them only if all checks pass.
+
+    With ``screened``, rows that would fail a check are quarantined first instead of holding up the release.
+    """
+    run_no = current_run_no() if run_no is None else run_no
+    staged, cities = checkpoint(stage(bootstrap(warehouse).read(), FACT_MEASURES)), warehouse.table(CITY_LIST).read()
+    if screened:
+        staged, cities = screen(warehouse, staged, cities, run_no)
+    publish_staging_view(warehouse)
+    return publish_if_clean(warehouse, staged, cities, run_no)

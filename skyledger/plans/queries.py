@@ -12,7 +12,7 @@ from skyledger.session import run_together, scratch_folder
 from skyledger.sources.city_csv import write_city_list
 from skyledger.sources.tables import SNAPSHOT_TIME, read_table, table_path
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.marts import CITY_LIST, publish_models, stored_facts
+from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER, publish_models
 from skyledger.warehouse.raw import bootstrap, import_history, scratch_with_history
 
 
@@ -25,7 +25,7 @@ def hourly_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_city_list(read_table(spark, data_dir, "cities"), city_csv),
     )
     run_hourly_job(warehouse, table_path(data_dir, "api_responses"), city_csv)
-    return stored_facts(warehouse)
+    return warehouse.table(FACT_WEATHER).rows()
 
 
 def validate_warehouse(

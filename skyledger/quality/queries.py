@@ -11,6 +11,7 @@ from skyledger.models import star
 from skyledger.models.staging import NUMBER_FIELDS, ingested_before, stage
 from skyledger.quality import outliers, suite
 from skyledger.quality.checks import Check, run_checks
+from skyledger.quality.conflicts import conflicting_measures
 from skyledger.quality.profile import profile_columns
 from skyledger.session import store
 from skyledger.sources.tables import read_for_parsing, read_table
@@ -48,6 +49,11 @@ def check_relationships(
     return suite.orphaned_facts(older._replace(fact_weather=star.facts(envelopes, cities)))
 
 
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures on which copies of one reading disagree, to be reviewed before compaction keeps the first."""
+    return conflicting_measures(read_table(spark, data_dir, "raw_weather"))
+
+
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every numeric staging column."""
     return profile_columns(stage(read_for_parsing(spark, data_dir, "raw_weather"), NUMBER_FIELDS), list(NUMBER_FIELDS))

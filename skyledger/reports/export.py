@@ -37,4 +37,4 @@ def export_wide(warehouse: Warehouse, wide: DataFrame) -> DataFrame:
     """Replace the export by ``wide`` and return what is stored."""
     table = warehouse.table(WEATHER_WIDE)
     table.replace(wide)
-    return table.read().select(WEATHER_WIDE.columns)
+    return table.rows()

@@ -29,6 +29,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load or streaming batch generates more than the default 100 classes, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -54,7 +54,9 @@ def write_editions(lines: DataFrame, folder: str) -> None:
 
 def read_editions(spark: SparkSession, folder: str) -> DataFrame:
     """``edition`` and ``line_text`` of every line of the CSV files in the folder's ``edition=N`` folders."""
-    return spark.read.schema("line_text string, edition int").text(folder)
+    edition = F.regexp_extract("_metadata.file_path", r"/edition=(-?\d+)/[^/]+$", 1).try_cast("int")
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    return lines.select(edition.alias("edition"), F.col("value").alias("line_text")).where("edition IS NOT NULL")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

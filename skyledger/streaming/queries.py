@@ -11,7 +11,7 @@ from skyledger.operators.json_fields import extract_fields
 from skyledger.sources.tables import read_for_parsing, read_table
 from skyledger.streaming import conditions, health, loading
 from skyledger.streaming.replay import RUNS, Feed, replay
-from skyledger.warehouse.catalog import TableSpec, Warehouse
+from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.marts import FACT_WEATHER
 from skyledger.warehouse.raw import last_id, raw_table, scratch_with_history
 
@@ -24,10 +24,6 @@ def _response_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_for_parsing(spark, data_dir, "api_responses"), "arrival_seq")
 
 
-def _stored(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    return warehouse.table(spec).read().select(spec.columns)
-
-
 def incremental_ingest(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """Stream the landed responses into a raw table that holds the history, and return the rows that they add."""
     warehouse = scratch_with_history(read_table(spark, data_dir, "raw_weather"))
@@ -42,39 +38,39 @@ def stream_star_schema(spark: SparkSession, data_dir: str, runs: int = RUNS) ->
     """Keep the fact and both dimensions current as raw rows arrive, and return the stored fact."""
     warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")
     replay(partial(loading.star_schema_job, warehouse, cities), _raw_feed(spark, data_dir), runs=runs)
-    return _stored(warehouse, FACT_WEATHER)
+    return warehouse.table(FACT_WEATHER).rows()
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """Every city's current weather, which late readings never set back."""
     warehouse = Warehouse.scratch(spark)
     replay(partial(conditions.latest_conditions_job, warehouse), _raw_feed(spark, data_dir), runs=runs)
-    return _stored(warehouse, conditions.LATEST_CONDITIONS)
+    return warehouse.table(conditions.LATEST_CONDITIONS).rows()
 
 
 def stream_sliding_temperature_24h(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """The 24-hour temperature statistics of every known city, for every full hour."""
     warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")
     replay(partial(conditions.temperature_windows_job, warehouse, cities), _raw_feed(spark, data_dir), runs=runs)
-    return _stored(warehouse, conditions.TEMPERATURE_WINDOWS).drop("temp_count", "temp_sum")
+    return warehouse.table(conditions.TEMPERATURE_WINDOWS).rows().drop("temp_count", "temp_sum")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """Staging's not-null failures per hour of loading."""
     warehouse = Warehouse.scratch(spark)
     replay(partial(health.quality_monitor_job, warehouse), _raw_feed(spark, data_dir), runs=runs)
-    return _stored(warehouse, health.HOURLY_QUALITY)
+    return warehouse.table(health.HOURLY_QUALITY).rows()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """The unbroken periods in which each city's feed was fresh, and when it went stale."""
     warehouse = Warehouse.scratch(spark)
     replay(partial(health.feed_sessions_job, warehouse), _raw_feed(spark, data_dir), runs=runs)
-    return _stored(warehouse, health.FEED_SESSIONS)
+    return warehouse.table(health.FEED_SESSIONS).rows()
 
 
 def stream_load_confirmation(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """Every good response, and whether its raw row came on time, late or never."""
     warehouse, feeds = Warehouse.scratch(spark), (_response_feed(spark, data_dir), _raw_feed(spark, data_dir))
     replay(partial(health.load_confirmation_job, warehouse), *feeds, runs=runs)
-    return _stored(warehouse, health.LOAD_CONFIRMATIONS)
+    return warehouse.table(health.LOAD_CONFIRMATIONS).rows()

@@ -71,6 +71,10 @@ class Table:
         """All rows, partition columns included."""
         return self.spark.table(self.name)
 
+    def rows(self) -> DataFrame:
+        """All rows, without the partition columns."""
+        return self.read().select(self.spec.columns)
+
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         """The rows of the given days; no other partition is opened."""
         return self.read().where(on_days(F.col(self.spec.day.name), days))
@@ -153,20 +157,28 @@ class Warehouse:
 
     def namespace(self, layer: str) -> str:
         """The catalog name of a layer's namespace."""
-        return self.prefix + self._folder(layer)
+        return self.prefix + self._name_of(layer)
 
     def qualified(self, layer: str, name: str) -> str:
         """The catalog name of a table or view."""
         return f"{self.namespace(layer)}.{name}"
 
+    def folder(self, layer: str) -> str:
+        """The folder of a layer's tables."""
+        return f"{self.location}/{self._name_of(layer)}"
+
     def path(self, spec: TableSpec) -> str:
         """The folder of a table's files."""
-        return f"{self.location}/{self._folder(spec.layer)}/{spec.name}"
+        return f"{self.folder(spec.layer)}/{spec.name}"
+
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether a table has ever been written, by this session or another."""
+        return path_exists(self.spark, self.path(spec))
 
     def create_namespaces(self) -> None:
         """Create those of the three namespaces that are absent."""
         for layer in LAYERS:
-            location = _quoted(f"{self.location}/{self._folder(layer)}")
+            location = _quoted(self.folder(layer))
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
 
     def table(self, spec: TableSpec) -> Table:
@@ -184,7 +196,7 @@ class Warehouse:
         """Create or replace a view in the catalog."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
 
-    def _folder(self, layer: str) -> str:
+    def _name_of(self, layer: str) -> str:
         return self.marts_namespace if layer == "analytics" else layer
 
 

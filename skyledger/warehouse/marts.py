@@ -84,6 +84,7 @@ def merge_increment(warehouse: Warehouse, staged: DataFrame, cities: DataFrame,
     )
 
 
-def stored_facts(warehouse: Warehouse) -> DataFrame:
-    """The fact table without its partition columns."""
-    return warehouse.table(FACT_WEATHER).read().select(FACT_WEATHER.columns)
+def published_models(warehouse: Warehouse) -> star.Models:
+    """The four models as their readers see them, without partition columns."""
+    marts = [warehouse.read(spec.layer, spec.name).select(spec.columns) for spec in MART_SPECS]
+    return star.Models(warehouse.read("staging", STAGING_VIEW), *marts)

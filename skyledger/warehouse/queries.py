@@ -15,6 +15,7 @@ from skyledger.sources.tables import read_for_parsing, read_table
 from skyledger.warehouse import layout, marts, releases
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.compaction import compact_raw_table
+from skyledger.warehouse.dictionary import publish_dictionary
 from skyledger.warehouse.raw import bootstrap, import_history, rows_by_source, scratch_with_history
 
 
@@ -92,7 +93,8 @@ def gated_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")
     staged = store(stage(read_for_parsing(spark, data_dir, "raw_weather"), star.FACT_MEASURES))
     screened = releases.publish_if_clean(warehouse, *releases.screen(warehouse, staged, cities, run_no=1), run_no=1)
-    return screened.unionByName(releases.publish_if_clean(warehouse, staged, cities, run_no=2))
+    unscreened = releases.publish_if_clean(warehouse, staged, cities, run_no=2)
+    return screened.unionByName(unscreened).withColumn("run_no", F.col("run_no").cast("int"))
 
 
 def raw_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +113,11 @@ def city_time_range_read(
     warehouse = Warehouse.scratch(spark)
     layout.arrange_by_city(warehouse, read_table(spark, data_dir, "raw_weather"))
     return layout.read_city_range(warehouse, city_name, start, end)
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models, and document each of their columns with its type, meaning, checks and null count."""
+    warehouse = scratch_with_history(read_table(spark, data_dir, "raw_weather"))
+    warehouse.table(marts.CITY_LIST).replace(read_table(spark, data_dir, "cities"))
+    marts.publish_models(warehouse)
+    return publish_dictionary(warehouse)

@@ -32,7 +32,8 @@ SCREENED_READINGS = TableSpec(
 )
 SCREENED_CITIES = TableSpec("staging", "screened_cities", f"{schemas.CITIES}, problem string", version="run_no")
 
-_OUTCOME = "run_no int, mart string, candidate_rows bigint, failed_checks int, published boolean, visible_rows bigint"
+_OUTCOME = """run_no bigint, mart string, candidate_rows bigint, failed_checks int, published boolean,
+              visible_rows bigint"""
 
 
 def screen(warehouse: Warehouse, staged: DataFrame, cities: DataFrame, run_no: int) -> tuple[DataFrame, DataFrame]:
