@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.models.staging import FIELDS, PAYLOAD, call_time
 from skyledger.operators.components import connected_components
 from skyledger.operators.edit_distance import close_pairs
-from skyledger.operators.grouping import with_group_totals
+from skyledger.operators.grouping import join_totals, with_group_totals
 from skyledger.operators.json_fields import TEXT, Field, extract_fields
 from skyledger.session import store
 
@@ -48,7 +48,7 @@ def suggest_known_names(raw: DataFrame, cities: DataFrame) -> DataFrame:
         .groupBy("probe")
         .agg(F.sum("spellings").alias("candidates"), F.min(F.struct("distance", "name")).alias("best"))
     )
-    return unknown.join(nearest, "probe", "left").selectExpr(
+    return join_totals(unknown, nearest, ["probe"], "left").selectExpr(
         "city_name", "coalesce(candidates, 0) AS candidates", "best.name AS suggestion", "best.distance AS distance"
     )
 
@@ -63,10 +63,10 @@ def alias_groups(raw: DataFrame) -> DataFrame:
     seen = store(answers.select("city_name", F.when(complete, F.struct(*_PLACE_FIELDS)).alias("place")).distinct())
 
     # Linking each name to its place's first name connects them all, with one link per name and place.
-    with_first = with_group_totals(seen.where("place IS NOT NULL"), "place", b=F.min("city_name"))
+    with_first = with_group_totals(seen.where("place IS NOT NULL"), ["place"], b=F.min("city_name"))
     components = connected_components(with_first.withColumnRenamed("city_name", "a")).toDF("city_name", "component")
 
     names = seen.groupBy("city_name").agg(F.count("place").alias("places")).join(components, "city_name", "left")
     labelled = store(names.withColumn("component", F.coalesce("component", "city_name")))
-    grouped = with_group_totals(labelled, "component", group_name=F.min("city_name"), group_size=F.count("*"))
+    grouped = with_group_totals(labelled, ["component"], group_name=F.min("city_name"), group_size=F.count("*"))
     return grouped.select("city_name", "group_name", "group_size", "places")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import is_position
-from skyledger.quality.checks import repeated_values
+from skyledger.operators.grouping import join_totals, repeated_values
 
 
 def with_city_problem(cities: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def with_city_problem(cities: DataFrame) -> DataFrame:
     marked, problems = cities, []
     for column in ("city_id", "city_name"):
         repeated = f"repeated_{column}"
-        marked = marked.join(repeated_values(cities, [column]).toDF(column, repeated), column, "left")
+        marked = join_totals(marked, repeated_values(cities, [column]).toDF(column, repeated), [column], "left")
         problems.append(F.when(F.col(column).isNull(), f"null_{column}").when(F.col(repeated) > 1, repeated))
     return marked.select(*cities.columns, F.coalesce(*problems).alias("problem"))
 

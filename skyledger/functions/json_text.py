@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[ \t\r\n]*+"
+_WHITE_SPACE = r"[ \t\r\n]*+"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _MARKER = "~end of text~"
-_EMPTY_OBJECT = rf"^{WHITE_SPACE}\{{{WHITE_SPACE}\}}{WHITE_SPACE}\z"
+_EMPTY_OBJECT = rf"^{_WHITE_SPACE}\{{{_WHITE_SPACE}\}}{_WHITE_SPACE}\z"
 
 # Pieces of a scan that goes from value to value, and so never mistakes the inside of a string for one.
 _ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -24,19 +24,12 @@ _VALID_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0
 
 def before_last_brace_sql(text: str, addition: str) -> str:
     """``text`` with ``addition`` put before the brace that ends it, white space aside; null if none does."""
-
-    def spliced(ending_in_brace: str) -> str:
-        # Positions in binary values need no scan for character boundaries.
-        return (
-            f"string(overlay(binary({ending_in_brace}) PLACING binary(concat({addition}, '}}'))"
-            f" FROM octet_length({ending_in_brace})))"
-        )
-
-    trimmed = rf"trim(TRAILING ' \t\r\n' FROM {text})"
-    return (
-        f"CASE WHEN endswith({text}, '}}') THEN {spliced(text)}"
-        f" WHEN endswith({trimmed}, '}}') THEN {spliced(trimmed)} END"
+    # The usual text ends in the brace, and byte positions in it need no scan for character boundaries.
+    up_to_brace = (
+        f"IF(endswith({text}, '}}'), string(substr(binary({text}), 1, octet_length({text}) - 1)),"
+        rf" regexp_substr({text}, r'(?s)^.*(?=\}}{_WHITE_SPACE}\z)'))"
     )
+    return f"concat({up_to_brace}, {addition}, '}}')"
 
 
 def _from_marked_json_sql(text: str, members: list[str]) -> str:
@@ -50,19 +43,16 @@ def is_object_sql(text: str) -> str:
     return f"coalesce({_from_marked_json_sql(text, [])}.`{_MARKER}`, {text} RLIKE r'{_EMPTY_OBJECT}', false)"
 
 
-def parse_sql(text: str, members: list[str]) -> str:
-    """Parse the given ``name: type`` members of ``text``. Pass the result through ``if_object_sql``."""
-    return _from_marked_json_sql(text, [*members, "_corrupt_record: string"])
-
-
-def if_object_sql(parsed: str, text: str) -> str:
-    """``parsed`` if ``text``, which it came from, is one valid JSON object; otherwise null.
+def parse_object_sql(text: str, members: list[str]) -> str:
+    """A struct with the given ``name: type`` members of ``text``; null unless that is one valid JSON object.
 
     The parser reports a member of an unexpected type in the same way as broken syntax. Only the few texts
     that it complains about are read a second time to tell the two apart.
     """
-    sound = f"{parsed}._corrupt_record IS NULL OR {is_object_sql(text)}"
-    return f"IF({parsed}.`{_MARKER}` AND ({sound}), {parsed}, NULL)"
+    parsed = _from_marked_json_sql(text, [*members, "_corrupt_record: string"])
+    sound = f"_parsed.`{_MARKER}` AND (_parsed._corrupt_record IS NULL OR {is_object_sql(text)})"
+    # The lambda only serves to name the parsed value, so that it is computed once.
+    return f"transform(array({parsed}), _parsed -> IF({sound}, _parsed, NULL))[0]"
 
 
 def has_key(text: Column, key: str) -> Column:
@@ -95,6 +85,6 @@ def blank_values(text: Column) -> Column:
 
     Keys, types and any syntax error survive, so payloads of the same shape become the same text.
     """
-    up_to_value = rf'\G((?:[^"0-9-]++|{_ANY_STRING}{WHITE_SPACE}:)*+)'
+    up_to_value = rf'\G((?:[^"0-9-]++|{_ANY_STRING}{_WHITE_SPACE}:)*+)'
     value = rf'(?:(?<quote>"){_VALID_CHARACTERS}"|{_VALID_NUMBER})'
     return F.regexp_replace(text, up_to_value + value, "$1${quote}0${quote}")

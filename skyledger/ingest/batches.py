@@ -54,7 +54,7 @@ def load_batches(warehouse: Warehouse, documents: DataFrame) -> Load:
     table = bootstrap(warehouse)
     offered = checkpoint(envelopes(documents))
     loadable = offered.join(offered.where("NOT valid").select("batch_id"), "batch_id", "left_anti").drop("valid")
-    new = checkpoint(admit(warehouse, loadable, ["batch_id", "document_seq"]))
+    new = admit(warehouse, loadable, ["batch_id", "document_seq"])
     payloads = documents.selectExpr("document_seq", "document_json AS api_response")
 
     def append_new() -> None:

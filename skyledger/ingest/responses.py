@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import before_last_brace_sql, has_key, is_object_sql, parse_sql, without_key
+from skyledger.functions.json_text import before_last_brace_sql, has_key, is_object_sql, parse_object_sql, without_key
 from skyledger.functions.times import iso_text
 from skyledger.models.staging import FIELDS
 from skyledger.operators.json_fields import TEXT, TEXTS, Field, extract_fields
@@ -16,7 +16,7 @@ from skyledger.operators.json_fields import TEXT, TEXTS, Field, extract_fields
 METADATA = "_metadata"
 CALL_COLUMNS = ("arrival_seq", "city_name", "called_at", "status_code")
 
-_ACCESS_KEY = r"(?<=access_key=)[^&\s]*"
+_ACCESS_KEY = r"(access_key=)[^&\s]*"
 
 
 def is_http_error(status_code: Column) -> Column:
@@ -45,8 +45,8 @@ def accepted(responses: DataFrame) -> DataFrame:
 def verdicts(responses: DataFrame) -> DataFrame:
     """One row per call, without its body: ``reason``, and a ``detail`` of the failure that is safe to store."""
     reason = F.col("reason")
-    detail = F.when(reason == "transport", F.regexp_replace("transport_error", _ACCESS_KEY, "***")).when(
-        reason == "api_error", F.expr(parse_sql("body", ["error: struct<info: string>"]))["error"]["info"]
+    detail = F.when(reason == "transport", F.regexp_replace("transport_error", _ACCESS_KEY, "$1***")).when(
+        reason == "api_error", F.expr(parse_object_sql("body", ["error: struct<info: string>"]))["error"]["info"]
     )
     judged = responses.withColumn("reason", reject_reason())
     return judged.select(*CALL_COLUMNS, reason, detail.alias("detail")).distinct()

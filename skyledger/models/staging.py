@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -48,13 +48,15 @@ PLAUSIBLE_RANGES = {
 NAMED_AND_TIMED = "city_name IS NOT NULL AND api_call_timestamp IS NOT NULL"
 
 
-def stage(raw: DataFrame, columns: Iterable[str] = tuple(FIELDS), strict: bool = False) -> DataFrame:
+def stage(raw: DataFrame, columns: Collection[str] = tuple(FIELDS), strict: bool = False) -> DataFrame:
     """The envelope of every raw row, and the named payload columns. Fewer columns make the parse cheaper.
 
-    A malformed number is null in its own column only. With ``strict`` it fails the job instead.
+    A malformed number is null in its own column only. With ``strict`` it fails the job instead. Columns that
+    the rows already have are not parsed again, so every report also takes stored staging rows for raw ones.
     """
-    fields = {name: FIELDS[name] for name in columns}
-    return extract_fields(raw, PAYLOAD, fields, strict).select(*ENVELOPE, *fields)
+    present = set(raw.columns)
+    fields = {name: FIELDS[name] for name in columns if name not in present}
+    return extract_fields(raw, PAYLOAD, fields, strict).select(*ENVELOPE, *columns)
 
 
 def staging_view_sql(raw_table: str) -> str:

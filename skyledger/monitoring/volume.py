@@ -16,6 +16,8 @@ DAILY_SKETCHES = TableSpec(
 
 # 2^14 HyperLogLog registers take 16 KB and give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
+# The most sketches that the last step of a merge has to take in.
+_SKETCH_MERGERS = 256
 
 
 def daily_sketches(raw: DataFrame) -> DataFrame:
@@ -45,11 +47,21 @@ def dimension_growth(sketches: DataFrame) -> DataFrame:
 def heavy_cities(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Every name with more than ``share`` of the readings, and none with less than half of that.
 
-    One pass fills a frequent-items sketch per task, so no name is shuffled. A sketch of k slots overcounts by
-    at most 3.5 / k of the rows; the size chosen here keeps that far below a quarter of ``share``.
+    One pass fills a frequent-items sketch per task, so no name is shuffled; the sketches are merged in two
+    steps. A sketch of k names overcounts by at most 2.7 / k of the rows, here under a tenth of ``share``.
     """
-    cut = 0.75 * share
-    top = f"approx_top_k(city_name, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
-    sketch = raw.where("city_name IS NOT NULL").selectExpr("count(*) AS total", f"{top} AS top")
-    heavy = sketch.selectExpr("total", "inline(top)").where(F.col("count") > cut * F.col("total"))
-    return heavy.selectExpr("item AS city_name", "count AS estimated_readings")
+    tracked, reported = math.ceil(30 / share), math.ceil(2 / share)
+    sketches = (
+        raw.where("city_name IS NOT NULL")
+        .withColumn("merger", F.pmod(F.spark_partition_id(), _SKETCH_MERGERS))
+        .groupBy("merger")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(city_name, {tracked}) AS sketch"))
+    )
+    return (
+        # Grouping by a constant gives no row for no sketches, which Spark cannot combine.
+        sketches.groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported}))")
+        .where(F.col("count") > 0.75 * share * F.col("total"))
+        .selectExpr("item AS city_name", "count AS estimated_readings")
+    )

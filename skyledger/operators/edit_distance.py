@@ -22,7 +22,9 @@ def close_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Both inputs are single columns of distinct texts. Edits are counted in code points.
     """
-    probes, targets = probes.toDF("text"), targets.toDF("text")
+    # A text yields some hundred signatures, so partitions that are sized by their bytes would be far too few.
+    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes, targets = (texts.toDF("text").repartition(partitions, "text") for texts in (probes, targets))
     length = F.length("text")
     probe_signatures = _remainders(probes.where(length <= _LONGEST_SHORT_TEXT + MAX_DISTANCE)).unionByName(
         _pieces(probes.where(length > _LONGEST_SHORT_TEXT - MAX_DISTANCE), slack=MAX_DISTANCE)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import store
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of every key along ``order``. Each task sends on only its own first row per key."""
@@ -17,15 +15,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return firsts.select(*keys, "_first.*").select(*rows.columns)
 
 
-def with_group_totals(rows: DataFrame, key: str, **totals) -> DataFrame:
-    """Add the named aggregates of each row's group. Null is a group. ``rows`` is read twice.
+def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of a key, none of them null, that occur more than once, with their ``occurrences``."""
+    filled = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return filled.groupBy(*columns).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate of theirs, which has one row per key. Null keys match each other.
 
-    The totals are stored before the join. That gives them a measured size to decide a broadcast on, and a
-    shuffle of their own otherwise, without which Spark would not split a large group's partition.
+    In a plain join the aggregate would keep its own partitions, and then Spark cannot split a large group's.
+    The null-safe condition gives both sides a new shuffle, on whose measured sizes Spark either broadcasts
+    the totals or spreads the large groups over many tasks.
     """
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    groups = store(rows.groupBy(F.col(key).alias("_key")).agg(*aggregates))
-    return rows.join(groups, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    renamed = {key: f"_group_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(totals.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add the named aggregates of each row's group. Null is a group. ``rows`` is read twice."""
+    return join_totals(rows, rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()]), keys)
 
 
 def histogram_statistics(histogram: DataFrame, key: str) -> DataFrame:
@@ -34,7 +44,7 @@ def histogram_statistics(histogram: DataFrame, key: str) -> DataFrame:
     ``histogram`` has one row per key and non-null ``value``, with its number of copies as ``weight``. The
     deviation is taken in a second pass, because a sum of squares cancels when values are far from zero.
     """
-    centred = with_group_totals(histogram, key, mean=F.expr("sum(value * weight) / sum(weight)"))
+    centred = with_group_totals(histogram, [key], mean=F.expr("sum(value * weight) / sum(weight)"))
     return centred.groupBy(key).agg(
         F.sum("weight").alias("count"),
         F.count("*").alias("distinct"),

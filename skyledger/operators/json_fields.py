@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.json_text import if_object_sql, parse_sql
+from skyledger.functions.json_text import parse_object_sql
 from skyledger.functions.numbers import decimal_number_sql, whole_number_sql
 
 
@@ -56,22 +56,16 @@ def extract_fields(rows: DataFrame, column: str, fields: Mapping[str, Field], st
     """
     if not fields:
         return rows
-    kept = [f"`{name}`" for name in rows.columns]
-    # A filter cannot move below the explode. Without it, Spark would copy the parse into every predicate
-    # on an extracted column. Filters on the other columns still reach the scan.
-    return (
-        rows.selectExpr(*kept, f"explode(array({parse_sql(column, _members(fields.values()))})) AS _parsed")
-        .selectExpr(*kept, f"{if_object_sql('_parsed', column)} AS _document")
-        .selectExpr(*kept, *_conversions(fields, strict))
-    )
+    # A filter cannot move below a generator. Without these two, Spark would copy the parse and the conversion
+    # into every predicate on an extracted column. Filters on the other columns still reach the scan.
+    parsed = rows.selectExpr("*", f"explode(array({parse_object_sql(column, _members(fields.values()))})) AS _document")
+    return parsed.selectExpr("* EXCEPT (_document)", f"inline(array(struct({_conversions(fields, strict)})))")
 
 
 def extract_fields_sql(table: str, kept: Sequence[str], column: str, fields: Mapping[str, Field]) -> str:
     """``extract_fields`` as the text of a view. Readers who select only ``kept`` columns parse nothing."""
-    parsed = parse_sql(column, _members(fields.values()))
-    document = f"transform(array({parsed}), _parsed -> {if_object_sql('_parsed', column)})[0]"
-    columns = ", ".join([*kept, *_conversions(fields, strict=False)])
-    return f"SELECT {columns} FROM (SELECT {', '.join(kept)}, {document} AS _document FROM {table})"
+    names, document = ", ".join(kept), parse_object_sql(column, _members(fields.values()))
+    return f"SELECT {names}, {_conversions(fields)} FROM (SELECT {names}, {document} AS _document FROM {table})"
 
 
 def _members(fields: Iterable[Field]) -> list[str]:
@@ -88,7 +82,7 @@ def _members(fields: Iterable[Field]) -> list[str]:
     return [f"`{key}`: {data_type}" for key, data_type in types.items()]
 
 
-def _conversions(fields: Mapping[str, Field], strict: bool) -> list[str]:
+def _conversions(fields: Mapping[str, Field], strict: bool = False) -> str:
     conversions = []
     for name, field in fields.items():
         parsed = ".".join(f"`{key}`" for key in ["_document", *field.path.split(".")])
@@ -97,4 +91,4 @@ def _conversions(fields: Mapping[str, Field], strict: bool) -> list[str]:
             failure = f"raise_error(concat('Malformed number for {name}: ', {parsed}))"
             value = f"IF({parsed} IS NULL, NULL, coalesce({value}, {failure}))"
         conversions.append(f"{value} AS `{name}`")
-    return conversions
+    return ", ".join(conversions)

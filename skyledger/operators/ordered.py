@@ -69,9 +69,19 @@ def with_running(
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows ``after + 1``, ``after + 2`` and so on along ``order``, which must have no ties."""
-    counted = with_running(rows.withColumn("_one", F.lit(1)), [], order, {name: Running("sum", "_one")})
-    return counted.withColumn(name, F.col(name) + after).drop("_one")
+    """Number all rows ``after + 1``, ``after + 2`` and so on along ``order``, which must have no ties.
+
+    The result is checkpointed, so the numbers stay the same however often it is read.
+    """
+    # The generated ids are consecutive within a chunk, so one shift per chunk closes the gaps between them.
+    in_order = in_chunks(rows, [], order).sortWithinPartitions(*order)
+    chunks = checkpoint(in_order.withColumn(name, F.monotonically_increasing_id()))
+    shifts = []
+    for chunk, first, size in sorted(chunks.groupBy(CHUNK).agg(F.min(name), F.count("*")).collect()):
+        shifts += [0] * (chunk - len(shifts)) + [after + 1 - first]
+        after += size
+    shift = f"array({', '.join(f'{value}L' for value in shifts or [0])})[{CHUNK}]"
+    return chunks.withColumn(name, F.col(name) + F.expr(shift)).drop(CHUNK)
 
 
 def _inside_chunk(spec: Running, keys: Sequence[str], order: Sequence[str]) -> Column:

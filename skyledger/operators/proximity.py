@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian, chord_km
 from skyledger.operators.components import connected_components
+from skyledger.operators.grouping import join_totals, with_group_totals
 from skyledger.session import store
 
 _AXES = ("x", "y", "z")
@@ -56,7 +57,7 @@ def neighbourhoods(points: DataFrame, reach_km: float) -> Neighbourhoods:
     reach = chord_km(reach_km)
     placed = store(_place(points, [], reach))
     cells = _cells(placed, []).withColumn("slices", F.ceil(F.col("points") / _POINTS_PER_SLICE))
-    others = placed.join(cells, F.col("cell") == F.col("other_cell")).selectExpr(
+    others = join_totals(placed.withColumnRenamed("cell", "other_cell"), cells, ["other_cell"]).selectExpr(
         "other_cell",
         "pmod(xxhash64(id), slices) AS slice",
         *[f"{name} AS other_{name}" for name in ("id", *_AXES)],
@@ -76,9 +77,8 @@ def neighbourhoods(points: DataFrame, reach_km: float) -> Neighbourhoods:
 
     # Equal sets of parts are recognised by a 128-bit fingerprint that does not depend on their order.
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "other_cell", "other_id")).alias(half) for half in ("high", "low")]
-    fingerprints = parts.groupBy("id").agg(*halves)
-    firsts = fingerprints.groupBy("high", "low").agg(F.min("id").alias("neighbourhood"))
-    of_point = store(fingerprints.join(store(firsts), ["high", "low"]).select("id", "neighbourhood"))
+    shared = with_group_totals(parts.groupBy("id").agg(*halves), ["high", "low"], neighbourhood=F.min("id"))
+    of_point = store(shared.select("id", "neighbourhood"))
 
     listed = parts.join(of_point.where("id = neighbourhood"), "id").drop("id")
     from_whole_cells = listed.where("other_id IS NULL").join(placed, F.col("other_cell") == F.col("cell"))

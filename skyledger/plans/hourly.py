@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from skyledger.functions.times import utc_now
 from skyledger.ingest.landed import ingest_responses
 from skyledger.models.staging import stage
 from skyledger.models.star import FACT_MEASURES, MARTS, Models
-from skyledger.quality.suite import CHECKED_MEASURES, check_and_record
-from skyledger.session import checkpoint, run_together
+from skyledger.quality.suite import check_and_record
+from skyledger.session import checkpoint, run_together, store
 from skyledger.sources.city_csv import read_city_list
 from skyledger.streaming.polling import read_landed
 from skyledger.warehouse.catalog import Warehouse
@@ -19,8 +17,6 @@ from skyledger.warehouse.marts import CITY_LIST, publish_models, publish_staging
 from skyledger.warehouse.raw import bootstrap
 from skyledger.warehouse.releases import publish_if_clean, screen
 
-log = logging.getLogger(__name__)
-
 
 def current_run_no() -> int:
     """A run number that rises with the clock, like 20240312000500."""
@@ -40,14 +36,10 @@ def run_hourly_job(warehouse: Warehouse, landing: str, city_csv: str, run_no: in
         # Reading the whole file first lets a malformed one fail before the stored list is touched.
         lambda: warehouse.table(CITY_LIST).replace(checkpoint(read_city_list(spark, city_csv))),
     )
-    staged, _ = run_together(
-        spark, lambda: checkpoint(stage(raw.read(), CHECKED_MEASURES)), lambda: publish_models(warehouse)
-    )
+    staged = store(stage(raw.read(), FACT_MEASURES))
+    publish_models(warehouse, staged)
     models = Models(staged, *[warehouse.read("analytics", mart) for mart in MARTS])
-    failed_checks = check_and_record(warehouse, models, current_run_no() if run_no is None else run_no)
-    if failed_checks:
-        log.warning("%d checks failed; see %s", failed_checks, warehouse.qualified("analytics", "check_results"))
-    return not failed_checks
+    return check_and_record(warehouse, models, current_run_no() if run_no is None else run_no).passed
 
 
 def run_gated_rebuild(warehouse: Warehouse, screened: bool = False, run_no: int | None = None) -> DataFrame:
@@ -56,7 +48,7 @@ def run_gated_rebuild(warehouse: Warehouse, screened: bool = False, run_no: int
     With ``screened``, rows that would fail a check are quarantined first instead of holding up the release.
     """
     run_no = current_run_no() if run_no is None else run_no
-    staged, cities = checkpoint(stage(bootstrap(warehouse).read(), FACT_MEASURES)), warehouse.table(CITY_LIST).read()
+    staged, cities = store(stage(bootstrap(warehouse).read(), FACT_MEASURES)), warehouse.table(CITY_LIST).read()
     if screened:
         staged, cities = screen(warehouse, staged, cities, run_no)
     publish_staging_view(warehouse)

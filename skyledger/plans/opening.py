@@ -8,15 +8,15 @@ from skyledger.ingest import batches, landed, retries
 from skyledger.monitoring import volume
 from skyledger.quality import suite
 from skyledger.reports import export
-from skyledger.session import path_exists, tune
+from skyledger.session import tune
 from skyledger.sources import city_csv
 from skyledger.streaming import conditions, health
-from skyledger.warehouse import compaction, dictionary, layout, marts, releases
+from skyledger.warehouse import compaction, dictionary, layout, marts, raw, releases
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.raw import bootstrap
 
 # The tables that people read by name. Jobs register the others when they need them.
 PUBLIC_TABLES = (
+    raw.RAW_WEATHER,
     batches.BATCH_LOG,
     landed.REJECTED_RESPONSES,
     retries.FAILED_ATTEMPTS,
@@ -45,10 +45,10 @@ def open_warehouse(
 ) -> Warehouse:
     """Enter whatever is stored under ``location`` in the catalog; without a metastore, each session starts blank."""
     warehouse = Warehouse(tune(spark), location, prefix, marts_namespace)
-    if not path_exists(spark, warehouse.folder("raw")):
-        return warehouse
-    bootstrap(warehouse)
-    for spec in filter(warehouse.holds, PUBLIC_TABLES):
+    stored = list(filter(warehouse.holds, PUBLIC_TABLES))
+    if stored:
+        warehouse.create_namespaces()
+    for spec in stored:
         warehouse.table(spec)
     has_releases = warehouse.holds(releases.RELEASES)
     if has_releases:

@@ -8,7 +8,8 @@ SELECT 'empty' AS phase, name AS check_name, at_first AS outcome, NULL::BIGINT A
 UNION ALL VALUES ('empty', 'freshness', 'no_data', NULL), ('empty', 'report', 'failed', NULL)
 UNION ALL SELECT 'built', name, 'present', NULL FROM objects
 UNION ALL
-SELECT 'built', 'freshness', CASE WHEN age < 7200000000 THEN 'fresh' WHEN age IS NULL THEN 'no_data' ELSE 'stale' END, age
+SELECT 'built', 'freshness',
+       CASE WHEN age < 7200000000 THEN 'fresh' WHEN age IS NULL THEN 'no_data' ELSE 'stale' END, age
 FROM (SELECT epoch_us(TIMESTAMP '2024-03-12 02:00:00') - epoch_us(max(api_call_timestamp)) AS age FROM raw_weather)
 UNION ALL
 SELECT 'built', 'report', if(count(*) > 0, 'rows', 'no_rows'), count(DISTINCT city_name)

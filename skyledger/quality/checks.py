@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.grouping import repeated_values
 from skyledger.session import small_frame
 
 Tables = Mapping[str, DataFrame]
@@ -38,6 +39,10 @@ class Unique:
     def failures(self, tables: Tables) -> DataFrame:
         return repeated_values(tables[self.model], [self.column])
 
+    def tallies(self, tables: Tables) -> DataFrame:
+        """Rows whose ``tally`` adds up to the number of failures."""
+        return self.failures(tables).withColumn("tally", F.lit(1))
+
 
 @dataclass(frozen=True)
 class Relationship:
@@ -50,20 +55,21 @@ class Relationship:
     parent_column: str
 
     def failures(self, tables: Tables) -> DataFrame:
+        return self._without_parent(tables[self.model], tables)
+
+    def tallies(self, tables: Tables) -> DataFrame:
+        """Rows whose ``tally`` adds up to the number of failures. Each value is looked up once."""
+        return self._without_parent(tables[self.model].groupBy(self.column).agg(F.count("*").alias("tally")), tables)
+
+    def _without_parent(self, rows: DataFrame, tables: Tables) -> DataFrame:
         value = F.col(self.column)
         parents = tables[self.parent].select(F.col(self.parent_column).alias("_parent"))
-        return tables[self.model].where(value.isNotNull()).join(parents, value == F.col("_parent"), "left_anti")
+        return rows.where(value.isNotNull()).join(parents, value == F.col("_parent"), "left_anti")
 
 
 Check = NotNull | Unique | Relationship
 
 
-def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of a key, none of them null, that occur more than once, with their ``occurrences``."""
-    filled = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
-    return filled.groupBy(*columns).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
-
-
 def required_columns(checks: Sequence[Check]) -> dict[str, list[str]]:
     """The columns under a not-null check, by model."""
     columns: dict[str, list[str]] = {}
@@ -89,12 +95,6 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         parts.append(tables[model].select(F.lit(model), each_null(columns), F.lit(NotNull.name), F.lit(1)))
     for check in checks:
         if not isinstance(check, NotNull):
-            parts.append(check.failures(tables).select(*map(F.lit, (check.model, check.column, check.name, 1))))
+            parts.append(check.tallies(tables).select(*map(F.lit, (check.model, check.column, check.name)), "tally"))
     failures = reduce(DataFrame.union, parts).groupBy("model", "column_name", "check_name")
     return failures.agg(F.sum("failures").alias("failures")).withColumn("passed", F.col("failures") == 0)
-
-
-def verdict(results: DataFrame) -> DataFrame:
-    """One row: the number of ``failed_checks``, and ``passed``, which is false if there is any."""
-    failed = results.agg(F.count_if(~F.col("passed")).alias("failed_checks"))
-    return failed.withColumn("passed", F.col("failed_checks") == 0)

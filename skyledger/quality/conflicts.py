@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.models.staging import NUMBER_FIELDS, stage
-from skyledger.quality.checks import repeated_values
+from skyledger.operators.grouping import repeated_values
 from skyledger.session import store
 from skyledger.warehouse.raw import NATURAL_KEY
 

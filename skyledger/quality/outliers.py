@@ -9,6 +9,7 @@ from skyledger.cities.sites import sites
 from skyledger.functions.times import start_of_hour
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, stage
 from skyledger.operators.clipping import clip_outliers
+from skyledger.operators.grouping import join_totals
 from skyledger.operators.proximity import neighbourhoods
 from skyledger.operators.quantiles import GROUP_SIZE, value_at, with_ranks
 from skyledger.session import run_together, store
@@ -66,8 +67,7 @@ def compare_with_neighbours(
 
     median = F.when(F.col("neighbours") % 2 == 1, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
     return (
-        hourly.join(around.of_point, "id")
-        .join(middles, group)
+        join_totals(hourly.join(around.of_point, "id"), middles, group)
         .withColumn("neighbour_median", median)
         .select(F.col("id").alias("city_id"), "call_hour", "temperature", "neighbours", "neighbour_median")
         .withColumn("suspect", F.abs(F.col("temperature") - F.col("neighbour_median")) > max_difference)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.models import star
 from skyledger.models.staging import NUMBER_FIELDS, ingested_before, stage
 from skyledger.quality import outliers, suite
-from skyledger.quality.checks import Check, run_checks
+from skyledger.quality.checks import Check
 from skyledger.quality.conflicts import conflicting_measures
 from skyledger.quality.profile import profile_columns
 from skyledger.session import store
@@ -24,8 +24,8 @@ def _checked_models(spark: SparkSession, data_dir: str) -> star.Models:
 
 
 def quality_suite(spark: SparkSession, data_dir: str, checks: Sequence[Check] = suite.MODEL_CHECKS) -> DataFrame:
-    """The number of failures of every declared check on the four models."""
-    return run_checks(_checked_models(spark, data_dir)._asdict(), checks)
+    """The number of failures of every declared check on the four models. The overall verdict is logged."""
+    return suite.check_models(_checked_models(spark, data_dir), checks).results
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

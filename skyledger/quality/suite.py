@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +13,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import full_text
 from skyledger.models.staging import call_time
 from skyledger.models.star import Models
-from skyledger.quality.checks import (
-    Check,
-    NotNull,
-    Relationship,
-    Unique,
-    each_null,
-    repeated_values,
-    required_columns,
-    run_checks,
-    verdict,
-)
-from skyledger.session import checkpoint, run_together
+from skyledger.operators.grouping import repeated_values
+from skyledger.quality.checks import Check, NotNull, Relationship, Unique, each_null, required_columns, run_checks
+from skyledger.session import run_together, small_frame
 from skyledger.warehouse.catalog import TableSpec, Warehouse
 from skyledger.warehouse.raw import NATURAL_KEY
 
+log = logging.getLogger(__name__)
+
 CHECKED_MEASURES = ("temperature", "humidity")
 STAGING_REQUIRED = ("id", "city_name", "api_call_timestamp", *CHECKED_MEASURES)
 
@@ -55,16 +50,38 @@ CHECK_VERDICTS = TableSpec("analytics", "check_verdicts", "failed_checks bigint,
 _ROW_LABELS = {"stg_weather": "id", "dim_cities": "city_name", "dim_time": "NULL", "fact_weather": "weather_id"}
 
 
-def check_and_record(warehouse: Warehouse, models: Models, run_no: int, checks: Sequence[Check] = MODEL_CHECKS) -> int:
-    """Run the checks, store their results and the verdict under ``run_no``, and return how many failed."""
-    results = checkpoint(run_checks(models._asdict(), checks))
-    overall, *_ = run_together(
+class Verdict(NamedTuple):
+    """The result of every check, and how many of them failed."""
+
+    results: DataFrame
+    failed_checks: int
+
+    @property
+    def passed(self) -> bool:
+        return self.failed_checks == 0
+
+
+def check_models(models: Models, checks: Sequence[Check] = MODEL_CHECKS) -> Verdict:
+    """Run the checks and log the verdict, which fails if any check does."""
+    results = run_checks(models._asdict(), checks).collect()
+    failed = sorted(f"{row.check_name} on {row.model}.{row.column_name}" for row in results if not row.passed)
+    if failed:
+        log.warning("%d of %d checks failed: %s", len(failed), len(results), ", ".join(failed))
+    else:
+        log.info("All %d checks passed", len(results))
+    return Verdict(small_frame(models.stg_weather.sparkSession, results, CHECK_RESULTS.schema), len(failed))
+
+
+def check_and_record(warehouse: Warehouse, models: Models, run_no: int) -> Verdict:
+    """Run the checks, and store their results and the verdict under ``run_no``."""
+    verdict = check_models(models)
+    overall = small_frame(warehouse.spark, [(verdict.failed_checks, verdict.passed)], CHECK_VERDICTS.schema)
+    run_together(
         warehouse.spark,
-        verdict(results).first,
-        lambda: warehouse.table(CHECK_RESULTS).replace(results, version=run_no),
-        lambda: warehouse.table(CHECK_VERDICTS).replace(verdict(results), version=run_no),
+        lambda: warehouse.table(CHECK_RESULTS).replace(verdict.results, version=run_no),
+        lambda: warehouse.table(CHECK_VERDICTS).replace(overall, version=run_no),
     )
-    return overall.failed_checks
+    return verdict
 
 
 def null_failures(models: Models) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.session import checkpoint
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # The rank of an estimate is off by at most one in this many values.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 
 
 def description_shares(raw: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def description_shares(raw: DataFrame) -> DataFrame:
         "country", F.lower(F.trim("weather_description")).alias("description")
     )
     counts = described.where("description <> ''").groupBy("country", "description").agg(F.count("*").alias("readings"))
-    totalled = with_group_totals(checkpoint(counts), "country", total=F.sum("readings"))
+    totalled = with_group_totals(checkpoint(counts), ["country"], total=F.sum("readings"))
     return totalled.selectExpr("country", "description", "readings", "readings / total AS share")
 
 

@@ -11,9 +11,9 @@ from skyledger.functions.numbers import round_as_decimal
 from skyledger.functions.times import DAY, interval, moment, utc_now
 from skyledger.models import star
 from skyledger.models.staging import call_time, stage
-from skyledger.operators.ordered import Running, with_running
+from skyledger.operators.grouping import with_group_totals
+from skyledger.operators.ordered import number_rows
 from skyledger.reports.totals import mean_temperature, merged_totals, temperature_totals
-from skyledger.session import checkpoint
 
 
 def report_from_raw(raw: DataFrame, cities: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -44,12 +44,7 @@ def _ranked_cities(by_id: DataFrame, dim_cities: DataFrame) -> DataFrame:
     """Name the totals and rank them. Cities without a temperature come first, and ties share a position."""
     average = round_as_decimal(mean_temperature(), 2).alias("avg_temp_24h")
     by_name = by_id.join(dim_cities, "city_id").groupBy("city_name").agg(*merged_totals())
-    cities = checkpoint(by_name.select("city_name", average, "max_temp", "min_temp", "readings"))
-    coldness = -F.col("avg_temp_24h")
-    ties = cities.groupBy(coldness.alias("coldness")).count()
-    positions = with_running(ties, [], ["coldness"], {"last_place": Running("sum", "count")})
-    return (
-        cities.join(positions, coldness.eqNullSafe(F.col("coldness")))
-        .select(*cities.columns, F.expr("last_place - count + 1 AS position"))
-        .orderBy("position", "city_name")
-    )
+    cities = by_name.select("city_name", average, "max_temp", "min_temp", "readings")
+    numbered = number_rows(cities.withColumn("coldness", -F.col("avg_temp_24h")), ["coldness", "city_name"], "place")
+    ranked = with_group_totals(numbered, ["coldness"], position=F.min("place"))
+    return ranked.orderBy("place").drop("coldness", "place")

@@ -50,5 +50,5 @@ def areas(raw: DataFrame, cities: DataFrame, reach_km: float = 50) -> DataFrame:
     wet = stage(raw.where(NAMED_AND_TIMED), ["precipitation"]).where("precipitation > 0")
     wet_sites = wet.select("city_name", call_date()).distinct().join(sites(cities), "city_name")
     clustered = store(chain_clusters(wet_sites, ["call_date"], reach_km))
-    sized = with_group_totals(clustered, "cluster", area_id=F.min("id"), area_size=F.count("*"))
+    sized = with_group_totals(clustered, ["cluster"], area_id=F.min("id"), area_size=F.count("*"))
     return sized.selectExpr("call_date", "id AS city_id", "area_id", "area_size")

@@ -6,5 +6,6 @@ WITH firsts AS (
     FROM firsts WINDOW w AS (PARTITION BY city_name ORDER BY t)
 )
 SELECT city_name, min(t) AS first_call, max(t) AS last_call, count(*) AS readings, max(mm) AS peak_precipitation
-FROM (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY city_name ORDER BY t) AS spell FROM marked WHERE mm > 0)
+FROM (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY city_name ORDER BY t) AS spell
+      FROM marked WHERE mm > 0)
 GROUP BY city_name, spell

@@ -6,7 +6,7 @@ as aggregating the fact table, repeated names and ids included, without joining
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ TOP_SPEED_BAND_KMH = 50
 _MEAN_HUMIDITY = "try_divide(sum(humidity_sum), sum(humidity_count)) AS avg_humidity"
 
 
-def _readings(raw: DataFrame, measures: Iterable[str]) -> DataFrame:
+def _readings(raw: DataFrame, measures: Collection[str]) -> DataFrame:
     return stage(raw.where(NAMED_AND_TIMED), measures)
 
 

@@ -21,6 +21,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsed readings are so narrow that the default of 1 MB would leave all but one or two cores idle on an
+    # hour's worth of them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -31,6 +34,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load or streaming batch generates more than the default 100 classes, and the next needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -84,12 +89,6 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few bookkeeping rows. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema)

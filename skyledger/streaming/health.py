@@ -11,7 +11,8 @@ from skyledger.functions.times import interval, slot_number, start_of_hour
 from skyledger.ingest.responses import accepted
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, stage
 from skyledger.monitoring.coverage import MAX_AGE
-from skyledger.session import checkpoint, run_together
+from skyledger.operators.grouping import join_totals
+from skyledger.session import run_together
 from skyledger.streaming.job import StreamJob
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse
 from skyledger.warehouse.rewrite import Rewrite
@@ -148,7 +149,7 @@ def load_confirmation_job(
             first_loads = loaded.read_days(days).groupBy(call).agg(
                 F.min("raw_id").alias("raw_id"), F.min_by("ingested_at", "raw_id").alias("ingested_at")
             )
-            return calls.join(checkpoint(first_loads), call, "left").withColumn("status", status)
+            return join_totals(calls, first_loads, call, "left").withColumn("status", status)
 
         if days:
             Rewrite(warehouse, LOAD_CONFIRMATIONS, batch_no).run(settled)

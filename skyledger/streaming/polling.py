@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
+from skyledger.files import path_exists
 from skyledger.functions.times import HOUR, utc_now
 from skyledger.monitoring.coverage import listed_names
 from skyledger.operators.ordered import number_rows
-from skyledger.session import path_exists, scratch_folder
+from skyledger.session import scratch_folder
 from skyledger.sources.http import WeatherService, fetch
 
 log = logging.getLogger(__name__)

@@ -12,11 +12,12 @@ from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.session import path_exists, scratch_folder, small_frame, tune
+from skyledger.files import make_folder, path_exists
+from skyledger.session import scratch_folder, small_frame, tune
 
 LAYERS = ("raw", "staging", "analytics")
 
@@ -76,8 +77,9 @@ class Table:
         return self.read().select(self.spec.columns)
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
-        """The rows of the given days; no other partition is opened."""
-        return self.read().where(on_days(F.col(self.spec.day.name), days))
+        """The rows of the given days, among which None stands for null. No other partition is opened."""
+        column, dates = self.spec.day.name, [f"DATE '{day}'" for day in days if day is not None]
+        return self.read().where(f"{column} IN ({', '.join(dates) or 'NULL'}) OR ({column} IS NULL AND {None in days})")
 
     def days(self) -> set[date]:
         """The days that have a partition, according to the catalog."""
@@ -95,13 +97,15 @@ class Table:
 
     def empty_day(self, day: date | None) -> None:
         """Replace one day's rows by none."""
-        no_rows = small_frame(self.spark, [], self.spec.schema)
-        self._insert("OVERWRITE", no_rows, {self.spec.day.name: "NULL" if day is None else f"'{day}'"})
+        column, value = self.spec.day.name, "NULL" if day is None else f"'{day}'"
+        self._insert("OVERWRITE", small_frame(self.spark, [], self.spec.schema), {column: value})
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = {value})")
 
     def register(self) -> None:
         """Enter the table in the catalog, with any files that an earlier session left at its location."""
         spec = self.spec
         had_files = path_exists(self.spark, self.location)
+        make_folder(self.spark, self.location)
         columns = [
             f"`{name}` {data_type}" + (f" DEFAULT {spec.defaults[name]}" if name in spec.defaults else "")
             for name, data_type in (spec.column_types | spec.partition_types).items()
@@ -172,7 +176,7 @@ class Warehouse:
         return f"{self.folder(spec.layer)}/{spec.name}"
 
     def holds(self, spec: TableSpec) -> bool:
-        """Whether a table has ever been written, by this session or another."""
+        """Whether a table has ever been created, by this session or another."""
         return path_exists(self.spark, self.path(spec))
 
     def create_namespaces(self) -> None:
@@ -205,11 +209,5 @@ def days_of(rows: DataFrame, time: str) -> set[date | None]:
     return {row[0] for row in rows.select(F.col(time).cast("date")).distinct().collect()}
 
 
-def on_days(day: Column, days: Collection[date | None]) -> Column:
-    """Whether ``day`` is one of ``days``, among which None stands for null."""
-    listed = day.isin([value for value in days if value is not None])
-    return listed | day.isNull() if None in days else listed
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,7 +13,7 @@ from skyledger.models import star
 from skyledger.models.staging import stage, staging_view_sql
 from skyledger.session import run_together
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse, days_of
-from skyledger.warehouse.raw import raw_table
+from skyledger.warehouse.raw import RAW_WEATHER, raw_table
 
 STAGING_VIEW = "stg_weather"
 
@@ -45,19 +45,23 @@ MART_SPECS = (DIM_CITIES, DIM_TIME, FACT_WEATHER)
 
 def publish_staging_view(warehouse: Warehouse) -> None:
     """Publish staging as a view, which shows appended raw rows at once."""
-    warehouse.publish_view("staging", STAGING_VIEW, staging_view_sql(raw_table(warehouse).name))
+    warehouse.publish_view("staging", STAGING_VIEW, staging_view_sql(warehouse.table(RAW_WEATHER).name))
 
 
-def publish_models(warehouse: Warehouse) -> None:
-    """Publish the staging view, and rebuild all three marts from the stored raw table and city list."""
-    raw, cities = raw_table(warehouse).read(), warehouse.table(CITY_LIST).read()
+def publish_models(warehouse: Warehouse, staged: DataFrame | None = None) -> None:
+    """Publish the staging view, and rebuild all three marts from the stored raw table and city list.
+
+    A caller that has staged the whole raw table already passes those rows, which saves parsing them again.
+    """
+    readings = raw_table(warehouse).read() if staged is None else staged
+    cities = warehouse.table(CITY_LIST).read()
     dim_cities, dim_time, fact = map(warehouse.table, MART_SPECS)
-    facts = star.timed_facts(stage(raw, star.FACT_MEASURES), cities).withColumn("increment_no", F.lit(0))
+    facts = star.timed_facts(stage(readings, star.FACT_MEASURES), cities).withColumn("increment_no", F.lit(0))
     run_together(
         warehouse.spark,
         lambda: fact.replace(facts),
-        lambda: dim_time.replace(star.time_dimension(raw)),
-        lambda: dim_cities.replace(star.city_dimension(cities, raw)),
+        lambda: dim_time.replace(star.time_dimension(readings)),
+        lambda: dim_cities.replace(star.city_dimension(cities, readings)),
         lambda: publish_staging_view(warehouse),
     )
 

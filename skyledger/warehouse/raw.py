@@ -48,15 +48,14 @@ def bootstrap(warehouse: Warehouse) -> Table:
 def raw_table(warehouse: Warehouse) -> Table:
     """The raw table, after finishing a rewrite of it that a crash has interrupted."""
     rewrite = raw_rewrite(warehouse)
-    if rewrite.is_prepared():
-        rewrite.apply()
+    if rewrite.resume():
         rewrite.forget()
     return warehouse.table(RAW_WEATHER)
 
 
 def raw_rewrite(warehouse: Warehouse) -> Rewrite:
-    """The rewrite that maintenance jobs use. It is forgotten once applied, so one number serves them all."""
-    return Rewrite(warehouse, RAW_WEATHER, step=0)
+    """The rewrite that maintenance jobs use. It is forgotten once applied, so one step serves them all."""
+    return Rewrite(warehouse, RAW_WEATHER, step="maintenance")
 
 
 def too_long(column: str) -> Column:
@@ -86,9 +85,11 @@ def scratch_with_history(rows: DataFrame) -> Warehouse:
 
 
 def last_id(warehouse: Warehouse) -> int:
-    """A number that no stored id exceeds."""
-    highest = warehouse.table(RESERVED_IDS).read().orderBy(F.desc("last_id")).first()
-    return highest[0] if highest and highest[0] is not None else 0
+    """A number that no stored id exceeds. Only a table without any reservation is scanned for it."""
+    (highest,) = warehouse.table(RESERVED_IDS).read().agg(F.max("last_id")).first()
+    if highest is None:
+        (highest,) = warehouse.table(RAW_WEATHER).read().agg(F.max("id")).first()
+    return highest or 0
 
 
 def admit(warehouse: Warehouse, offers: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -82,17 +82,17 @@ def publish_if_clean(warehouse: Warehouse, staged: DataFrame, cities: DataFrame,
         partial(write, "dim_time", star.time_dimension(staged)),
         partial(write, "fact_weather", star.timed_facts(staged, cities)),
     )
-    failed_checks, *built = run_together(
+    verdict, *built = run_together(
         spark,
         partial(check_and_record, warehouse, star.Models(staged, *candidates), run_no),
         *[rows.count for rows in candidates],
     )
-    if not failed_checks:
+    if verdict.passed:
         releases.append(small_frame(spark, [(run_no,)], RELEASES.schema))
 
     visible = run_together(spark, *[warehouse.read("analytics", mart).count for mart in star.MARTS])
     outcomes = [
-        (run_no, mart, built_rows, failed_checks, not failed_checks, visible_rows)
+        (run_no, mart, built_rows, verdict.failed_checks, verdict.passed, visible_rows)
         for mart, built_rows, visible_rows in zip(star.MARTS, built, visible, strict=True)
     ]
     return small_frame(spark, outcomes, _OUTCOME)

@@ -1,8 +1,8 @@
 """Replacing rows of a Parquet table by rows computed from it, in a way that a crash cannot spoil.
 
-The new rows first go to a side table, under the number of the step that made them, and are copied from there.
-A step that is run again finds them and only repeats the copy. So it neither reads a half-replaced table nor
-applies its change twice.
+The new rows first go to a side table, a note beside it names the step that made them, and they are copied from
+there. A step that is run again finds its note and only repeats the copy. So it neither reads a half-replaced
+table nor applies its change twice.
 """
 
 from __future__ import annotations
@@ -12,51 +12,57 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.session import path_exists
+from skyledger.files import read_note, write_note
+from skyledger.session import small_frame
 from skyledger.warehouse.catalog import TableSpec, Warehouse, days_of
 
 
 @dataclass(frozen=True)
 class Rewrite:
-    """One numbered rewrite of a table, or of some of its days if it is replaced by day."""
+    """One step's rewrite of a table, or of some of its days if it is replaced by day."""
 
     warehouse: Warehouse
     spec: TableSpec
-    step: int
+    step: int | str
+
+    def run(self, build: Callable[[], DataFrame], may_empty: Collection[date | None] = ()) -> None:
+        """Replace rows by those that ``build`` gives. It is not called if an earlier try has prepared them.
+
+        Those of the days ``may_empty`` that get no rows lose the ones they had.
+        """
+        if self.resume():
+            return
+        side_table = self.warehouse.table(self._side_spec)
+        self._write_note()
+        side_table.replace(build())
+        emptied = set(may_empty) - days_of(side_table.read(), self.spec.day.of) if may_empty else ()
+        self._write_note(self.step, *emptied)
+        self.resume()
+
+    def resume(self) -> bool:
+        """Copy this step's prepared rows into the table. Returns False, and does nothing, if there are none."""
+        step, *emptied = read_note(self.warehouse.spark, self._note).split("\n")
+        if step != str(self.step):
+            return False
+        table = self.warehouse.table(self.spec)
+        table.replace(self.warehouse.table(self._side_spec).read())
+        for day in emptied:
+            table.empty_day(None if day == str(None) else date.fromisoformat(day))
+        return True
+
+    def forget(self) -> None:
+        """Give up the prepared rows once they are in the table, so that the step can be used for another change."""
+        self._write_note()
+        self.warehouse.table(self._side_spec).replace(small_frame(self.warehouse.spark, [], self.spec.schema))
 
     @property
     def _side_spec(self) -> TableSpec:
-        return TableSpec("staging", f"{self.spec.name}_next", self.spec.schema, version="step")
+        return TableSpec("staging", f"{self.spec.name}_next", self.spec.schema)
 
-    def run(self, build: Callable[[], DataFrame], may_empty: Collection[date | None] = ()) -> None:
-        """Replace rows by those that ``build`` gives. It is not called if an earlier try has prepared them."""
-        if not self.is_prepared():
-            self.prepare(build())
-        self.apply(may_empty)
-
-    def is_prepared(self) -> bool:
-        """Whether the side table holds this step's rows, completely."""
-        path = self.warehouse.path(self._side_spec)
-        return all(path_exists(self.warehouse.spark, f"{path}/{name}") for name in (f"step={self.step}", "_SUCCESS"))
-
-    def prepare(self, rows: DataFrame) -> None:
-        """Write the new rows to the side table, in place of the previous step's."""
-        self.warehouse.table(self._side_spec).replace(rows.withColumn("step", F.lit(self.step)))
-
-    def prepared(self) -> DataFrame:
-        """The rows in the side table."""
-        return self.warehouse.table(self._side_spec).read().drop("step")
-
-    def apply(self, may_empty: Collection[date | None] = ()) -> None:
-        """Copy the prepared rows into the table, and empty those of the days ``may_empty`` that get none."""
-        table, rows = self.warehouse.table(self.spec), self.prepared()
-        table.replace(rows)
-        if may_empty:
-            for day in set(may_empty) - days_of(rows, self.spec.day.of):
-                table.empty_day(day)
+    @property
+    def _note(self) -> str:
+        return f"{self.warehouse.path(self._side_spec)}.txt"
 
-    def forget(self) -> None:
-        """Empty the side table, so that the step's number can be used for another change."""
-        self.prepare(self.warehouse.table(self.spec).read().limit(0))
+    def _write_note(self, *lines: object) -> None:
+        write_note(self.warehouse.spark, self._note, "\n".join(map(str, lines)))

@@ -1,6 +1,7 @@
 -- uses: stg_weather, dim_cities, dim_time, fact_weather
 WITH counts AS (
-    SELECT 'stg_weather' AS model, * FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*))] FROM stg_weather) ON COLUMNS(*))
+    SELECT 'stg_weather' AS model, *
+    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*))] FROM stg_weather) ON COLUMNS(*))
     UNION ALL SELECT 'dim_cities', * FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*))] FROM dim_cities) ON COLUMNS(*))
     UNION ALL SELECT 'dim_time', * FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*))] FROM dim_time) ON COLUMNS(*))
     UNION ALL

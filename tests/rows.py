@@ -33,7 +33,8 @@ def reading(raw_id: int, city: str | None, time: datetime | None, **current: obj
 
 def stored_payloads(spark: SparkSession, payloads: Sequence[str | None]) -> DataFrame:
     """Raw rows with the given payloads; each row's id is its payload's index."""
-    return table(spark, "raw_weather", [(index, "Ash", text, START, START, None) for index, text in enumerate(payloads)])
+    rows = [(index, "Ash", text, START, START, None) for index, text in enumerate(payloads)]
+    return table(spark, "raw_weather", rows)
 
 
 def response(

@@ -114,7 +114,8 @@ def test_a_forecast_knows_nothing_of_its_last_two_hours_or_later(spark, sample_d
 def test_the_felt_temperature_is_not_learned_from_test_rows(spark, sample_dir):
     raw = read_table(spark, sample_dir, "raw_weather")
     hidden = with_payload_from(raw, learning.TEST_FROM, F.replace("api_response", F.lit("feelslike"), F.lit("hidden")))
-    assert_same_rows(*[estimate_feels_like(rows, learning.TEST_FROM).select("id", "predicted") for rows in (raw, hidden)])
+    estimates = [estimate_feels_like(rows, learning.TEST_FROM).select("id", "predicted") for rows in (raw, hidden)]
+    assert_same_rows(*estimates)
 
 
 def test_climate_types_are_compact(spark, data_dir):

@@ -239,7 +239,8 @@ def test_close_pairs_miss_nothing_at_any_length(spark):
             text = text[:cut] + rng.choice(["", "", *letters]) + text[cut + rng.randrange(2) :]
         return text
 
-    targets = sorted({"".join(rng.choices(letters, k=size)) for size in [0, 1, 2, 3, 5, 38, 39, 40, 41, 42, 43, 70] * 2})
+    sizes = [0, 1, 2, 3, 5, 38, 39, 40, 41, 42, 43, 70] * 2
+    targets = sorted({"".join(rng.choices(letters, k=size)) for size in sizes})
     probes = {edited(target) for target in targets for _ in range(25)}
     expected = [
         (probe, target, distance)

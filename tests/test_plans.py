@@ -26,8 +26,8 @@ def test_the_hourly_job_builds_the_facts_of_history_and_new_responses(spark, dat
             SELECT NULL, city_name, body, called_at, called_at, NULL FROM ({statement("new_responses")});
             CREATE OR REPLACE VIEW raw_weather AS FROM grown"""
     )
-    facts = rows_of(hourly_elt_run(spark, data_dir))
-    assert_same_rows([row[1:] for row in facts], [row[1:] for row in database.sql(statement("fact_weather")).fetchall()])
+    facts, expected = rows_of(hourly_elt_run(spark, data_dir)), database.sql(statement("fact_weather")).fetchall()
+    assert_same_rows([row[1:] for row in facts], [row[1:] for row in expected])
     assert set(old_facts) <= set(facts)
 
 

@@ -55,7 +55,8 @@ def test_published_models_and_their_readers_agree_with_the_raw_table(spark, awkw
 
 
 def test_merged_increments_add_up_to_a_rebuild(spark, warehouse, awkward_dir):
-    staged, cities = store(stage(read_table(spark, awkward_dir, "raw_weather"))), read_table(spark, awkward_dir, "cities")
+    staged = store(stage(read_table(spark, awkward_dir, "raw_weather")))
+    cities = read_table(spark, awkward_dir, "cities")
     for increment_no, condition in [(0, "id < 20"), (1, "id >= 20"), (0, "id < 20"), (1, "id >= 20")]:
         marts.merge_increment(warehouse, staged.where(condition), cities, increment_no)
     assert_marts_match(warehouse, awkward_dir)
