@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_partitions
+
 MAX_DISTANCE = 2
 
 _LONGEST_SHORT_TEXT = 40
@@ -23,7 +25,7 @@ def close_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
     Both inputs are single columns of distinct texts. Edits are counted in code points.
     """
     # A text yields some hundred signatures, so partitions that are sized by their bytes would be far too few.
-    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(probes.sparkSession)
     probes, targets = (texts.toDF("text").repartition(partitions, "text") for texts in (probes, targets))
     length = F.length("text")
     probe_signatures = _remainders(probes.where(length <= _LONGEST_SHORT_TEXT + MAX_DISTANCE)).unionByName(

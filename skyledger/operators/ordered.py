@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, shuffle_partitions
 
 CHUNK = "_chunk"
 
@@ -43,13 +43,19 @@ def in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
 
 
+def one_task_per_chunk(chunks: DataFrame) -> DataFrame:
+    """Prepare for windows inside the chunks. Left to itself, Spark would hash several chunks into one task."""
+    return chunks.repartitionById(shuffle_partitions(chunks.sparkSession), CHUNK)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
     """Add the named running aggregates. Each includes the row itself, and null keys form a group."""
     # Both readers below must see the same cuts.
     chunks = checkpoint(in_chunks(rows, keys, order))
-    inside = chunks.withColumns({name: _inside_chunk(spec, keys, order) for name, spec in aggregates.items()})
+    windows = {name: _inside_chunk(spec, keys, order) for name, spec in aggregates.items()}
+    inside = one_task_per_chunk(chunks).withColumns(windows)
     outside = _outside_chunk(chunks, keys, aggregates)
 
     def result(name: str, spec: Running) -> Column:

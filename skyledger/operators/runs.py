@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.ordered import CHUNK, in_chunks
+from skyledger.operators.ordered import CHUNK, in_chunks, one_task_per_chunk
 
 _AT_EDGE = -1
 
@@ -49,7 +49,7 @@ def find_runs(
             )
         )
 
-    single_rows = in_chunks(rows, keys, order).select(
+    single_rows = one_task_per_chunk(in_chunks(rows, keys, order)).select(
         CHUNK, *keys, *peaks, row.alias("first"), row.alias("last"), F.lit(1).alias("length")
     )
     at_edge = (F.col("_run") == 1) | F.col("following").isNull()

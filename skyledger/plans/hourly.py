@@ -11,7 +11,7 @@ from skyledger.models.star import FACT_MEASURES, MARTS, Models
 from skyledger.quality.suite import check_and_record
 from skyledger.session import checkpoint, run_together, store
 from skyledger.sources.city_csv import read_city_list
-from skyledger.streaming.polling import read_landed
+from skyledger.sources.tables import read_landed
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.marts import CITY_LIST, publish_models, publish_staging_view
 from skyledger.warehouse.raw import bootstrap

@@ -1,4 +1,4 @@
-"""Reading a snapshot: a folder that holds each input table as ``<name>.parquet``."""
+"""Reading Parquet input. A snapshot is a folder that holds each input table as ``<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import INPUT_TABLES
+from skyledger.schemas import API_RESPONSES, INPUT_TABLES
 from skyledger.session import tune
 
 # The clock that queries over a snapshot use unless they are given another.
@@ -24,13 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose JSON is about to be parsed.
+    """An input table whose JSON is about to be parsed."""
+    return spread_if_small(read_table(spark, data_dir, name))
 
-    JSON compresses so well that seconds of parsing fit into one file split. A table with too few splits to
-    occupy the cores is therefore spread over them. A large table is never shuffled here.
+
+def read_landed(spark: SparkSession, landing: str) -> DataFrame:
+    """All responses that have landed under a folder, ready for parsing."""
+    return spread_if_small(spark.read.schema(API_RESPONSES).parquet(landing, recursiveFileLookup=True))
+
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Spread a table over the cores, by its first column, if it has too few file splits to occupy half of them.
+
+    JSON compresses so well that seconds of parsing fit into one split. A large table is never shuffled here.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, scan.columns[0])

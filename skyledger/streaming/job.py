@@ -8,13 +8,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skyledger.warehouse.catalog import Warehouse
 
 
-def read_landing(spark: SparkSession, folder: str, schema: str, max_batch_bytes: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream. A backlog can be cut into batches."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default, a file that is copied in with a time stamp over a week old would be skipped.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)

@@ -9,7 +9,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger import schemas
 from skyledger.files import path_exists
 from skyledger.functions.times import HOUR, utc_now
 from skyledger.monitoring.coverage import listed_names
@@ -65,8 +64,3 @@ def start_polling(
         .foreachBatch(poll)
         .start()
     )
-
-
-def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """All responses that have landed under a folder."""
-    return spark.read.schema(schemas.API_RESPONSES).parquet(landing, recursiveFileLookup=True)

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.files import read_note, write_note
 from skyledger.functions.times import moment
 from skyledger.models.staging import call_date, call_time
 from skyledger.operators.grouping import first_per_key
 from skyledger.operators.ordered import number_rows
-from skyledger.session import run_together
 from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse
 from skyledger.warehouse.rewrite import Rewrite
 
@@ -35,9 +35,6 @@ RAW_WEATHER = TableSpec(
     defaults={"source": f"'{DEFAULT_SOURCE}'", "ingestion_timestamp": "convert_timezone('UTC', localtimestamp())"},
 )
 
-# The highest id handed out so far, so that no load has to scan the history for it.
-RESERVED_IDS = TableSpec("raw", "reserved_ids", "last_id bigint")
-
 
 def bootstrap(warehouse: Warehouse) -> Table:
     """Create the namespaces and the raw table where they are absent. Stored rows are kept."""
@@ -72,7 +69,7 @@ def broken_constraint() -> Column:
 def import_history(warehouse: Warehouse, rows: DataFrame) -> Table:
     """Append rows that already have ids, such as an export of an earlier database, exactly as they are."""
     table = raw_table(warehouse)
-    warehouse.table(RESERVED_IDS).append(rows.agg(F.max("id").alias("last_id")))
+    _reserve_ids_up_to(warehouse, max(last_id(warehouse), _highest_id(rows)))
     table.append(rows)
     return table
 
@@ -85,11 +82,21 @@ def scratch_with_history(rows: DataFrame) -> Warehouse:
 
 
 def last_id(warehouse: Warehouse) -> int:
-    """A number that no stored id exceeds. Only a table without any reservation is scanned for it."""
-    (highest,) = warehouse.table(RESERVED_IDS).read().agg(F.max("last_id")).first()
-    if highest is None:
-        (highest,) = warehouse.table(RAW_WEATHER).read().agg(F.max("id")).first()
-    return highest or 0
+    """A number that no stored id exceeds. It is noted beside the table, which is scanned only if the note is lost."""
+    noted = read_note(warehouse.spark, _id_note(warehouse))
+    return int(noted) if noted else _highest_id(warehouse.table(RAW_WEATHER).read())
+
+
+def _reserve_ids_up_to(warehouse: Warehouse, highest: int) -> None:
+    write_note(warehouse.spark, _id_note(warehouse), str(highest))
+
+
+def _id_note(warehouse: Warehouse) -> str:
+    return f"{warehouse.path(RAW_WEATHER)}_last_id.txt"
+
+
+def _highest_id(rows: DataFrame) -> int:
+    return rows.agg(F.max("id")).first()[0] or 0
 
 
 def admit(warehouse: Warehouse, offers: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -103,20 +110,16 @@ def admit(warehouse: Warehouse, offers: DataFrame, order: Sequence[str]) -> Data
     """
     table = raw_table(warehouse)
     extent = offers.agg(F.count("*"), F.collect_set(call_date()), F.min(call_time()), F.max(call_time()))
-    (count, days, earliest, latest), after = run_together(warehouse.spark, extent.first, lambda: last_id(warehouse))
+    count, days, earliest, latest = extent.first()
     if not count:
         return offers.withColumn("id", F.lit(None).cast("bigint"))
 
     stored = table.read_days(days).where(call_time().between(moment(earliest), moment(latest)))
     stored_keys = stored.select(NATURAL_KEY).distinct()
     new = first_per_key(offers, NATURAL_KEY, order).join(stored_keys, NATURAL_KEY, "left_anti")
-    reservation = warehouse.spark.sql(f"SELECT {after + count} AS last_id")
-    numbered, _ = run_together(
-        warehouse.spark,
-        lambda: number_rows(new, order, "id", after),
-        lambda: warehouse.table(RESERVED_IDS).append(reservation),
-    )
-    return numbered
+    after = last_id(warehouse)
+    _reserve_ids_up_to(warehouse, after + count)
+    return number_rows(new, order, "id", after)
 
 
 def rows_by_source(raw: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.errors import AnalysisException
 
 from skyledger.sources import city_csv
 from skyledger.sources.http import WeatherService, http_get, land_responses
-from skyledger.streaming.polling import poll_once, read_landed, start_polling
+from skyledger.sources.tables import read_landed
+from skyledger.streaming.polling import poll_once, start_polling
 from skyledger.warehouse.marts import CITY_LIST
 from tests.awkward import CITIES
 from tests.comparison import assert_same_rows, rows_of
