@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.models.staging import NAMED_AND_TIMED
 from skyledger.models.star import CITY_COLUMNS
+from skyledger.operators.ordered import number_rows
 
 
 def change_impact(old: DataFrame, new: DataFrame, raw: DataFrame) -> DataFrame:
@@ -36,22 +35,23 @@ def change_impact(old: DataFrame, new: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def row_history(records: DataFrame, editions: Sequence[int]) -> DataFrame:
+def row_history(records: DataFrame, editions: DataFrame) -> DataFrame:
     """The city list as a slowly changing dimension: each distinct row with the editions that it lasted through.
 
-    ``records`` has an ``edition`` beside the city's columns; only the given ``editions`` count. A row that is
+    ``records`` has an ``edition`` beside the city's columns; only those in ``editions`` count. A row that is
     dropped and comes back has two periods. ``replaced_in`` is the first edition without it, and null while the
     row is current.
     """
-    ordered = F.lit(sorted(editions)).cast("array<int>")
-    listed = records.select(*CITY_COLUMNS, F.array_position(ordered, F.col("edition")).cast("int").alias("step"))
-    # A row occurs here once per edition at most.
+    steps = number_rows(editions, ["edition"], "step")
+    # A row occurs in this window once per edition at most.
     period = F.col("step") - F.row_number().over(Window.partitionBy(*CITY_COLUMNS).orderBy("step"))
     return (
-        listed.where("step > 0")
+        records.select("edition", *CITY_COLUMNS)
         .distinct()
+        .join(steps, "edition")
         .withColumn("period", period)
         .groupBy(*CITY_COLUMNS, "period")
-        .agg(F.get(ordered, F.min("step") - 1).alias("listed_in"), F.get(ordered, F.max("step")).alias("replaced_in"))
-        .drop("period")
+        .agg(F.min("edition").alias("listed_in"), (F.max("step") + 1).alias("step"))
+        .join(steps, "step", "left")
+        .select(*CITY_COLUMNS, "listed_in", F.col("edition").alias("replaced_in"))
     )

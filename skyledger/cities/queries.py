@@ -40,4 +40,4 @@ def city_list_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that the city list has had, with the sound editions in which it came and went."""
     parsed = parse_lines(read_table(spark, data_dir, "city_csv_lines"))
-    return editions.row_history(parsed.where("is_record"), [row.edition for row in sound_editions(parsed).collect()])
+    return editions.row_history(parsed.where("is_record"), sound_editions(parsed))

@@ -36,9 +36,11 @@ from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.compaction import compact_raw_table
 from skyledger.warehouse.dictionary import publish_dictionary
 from skyledger.warehouse.marts import CITY_LIST
-from skyledger.warehouse.raw import bootstrap, import_history
+from skyledger.warehouse.raw import RAW_WEATHER, bootstrap, import_history
 
 ACCESS_KEY_VARIABLE = "SKYLEDGER_ACCESS_KEY"
+# The exit code of a command that ran to its end and found failed checks. A crash gives 1, and wrong usage 2.
+CHECKS_FAILED = 3
 
 # Each streaming job, and the inputs that it takes after the warehouse.
 STREAM_JOBS = {
@@ -55,11 +57,11 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if it found failed checks."""
+    """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    return 1 if arguments.command(spark or build_session(), arguments) is False else 0
+    return CHECKS_FAILED if arguments.command(spark or build_session(), arguments) is False else 0
 
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -76,7 +78,7 @@ def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _setup(spark: SparkSession, arguments: Arguments) -> None:
     """Create the namespaces and the raw table, and optionally import earlier raw rows."""
-    warehouse = _writable_warehouse(spark, arguments)
+    warehouse = _open_or_create(spark, arguments)
     if arguments.history:
         import_history(warehouse, spark.read.schema(schemas.RAW_WEATHER).parquet(arguments.history))
 
@@ -98,26 +100,26 @@ def _poll(spark: SparkSession, arguments: Arguments) -> None:
 
 def _hourly(spark: SparkSession, arguments: Arguments) -> bool:
     """Load landed responses and the city list, rebuild the models, and check them."""
-    warehouse = _writable_warehouse(spark, arguments)
+    warehouse = _open_or_create(spark, arguments)
     job = partial(run_hourly_job, warehouse, arguments.landing, arguments.cities)
     return with_retries(warehouse, "hourly", job, arguments.retries, arguments.retry_delay)
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """Append queued batches of documents to the raw table."""
-    warehouse = _writable_warehouse(spark, arguments)
+    warehouse = _open_or_create(spark, arguments)
     job = partial(load_batches, warehouse, spark.read.schema(schemas.LOAD_DOCUMENTS).parquet(arguments.documents))
     _emit(with_retries(warehouse, "load", job, arguments.retries, arguments.retry_delay).batches, arguments)
 
 
 def _seed(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the city list by its newest sound edition."""
-    load_city_editions(_writable_warehouse(spark, arguments), arguments.editions)
+    load_city_editions(_open_or_create(spark, arguments), arguments.editions)
 
 
 def _release(spark: SparkSession, arguments: Arguments) -> bool:
     """Rebuild the marts, and publish them only if they pass all checks."""
-    outcome = run_gated_rebuild(_writable_warehouse(spark, arguments), screened=arguments.screened)
+    outcome = run_gated_rebuild(_open_or_create(spark, arguments), screened=arguments.screened)
     _emit(outcome, arguments)
     return outcome.first().published
 
@@ -125,7 +127,7 @@ def _release(spark: SparkSession, arguments: Arguments) -> bool:
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a streaming job until it has caught up, or for good."""
     job_for, inputs = STREAM_JOBS[arguments.job]
-    warehouse = _writable_warehouse(spark, arguments)
+    warehouse = _open_or_create(spark, arguments)
 
     def source(name: str) -> DataFrame:
         if name == "cities":
@@ -140,31 +142,31 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Move duplicate and invalid rows out of the raw table."""
-    compact_raw_table(_warehouse(spark, arguments))
+    compact_raw_table(_open_existing(spark, arguments))
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> bool:
     """Check that the warehouse's objects exist, its data is fresh and the report returns rows."""
-    findings = validate(_warehouse(spark, arguments), arguments.as_of)
+    findings = validate(_open(spark, arguments), arguments.as_of)
     _emit(findings, arguments)
     return findings.where(~findings.outcome.isin(*HEALTHY_OUTCOMES)).isEmpty()
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Report each city's temperatures over the last 24 hours."""
-    warehouse = _warehouse(spark, arguments)
+    warehouse = _open_existing(spark, arguments)
     _emit(report_from_marts(*[warehouse.read("analytics", mart) for mart in MARTS], arguments.as_of), arguments)
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the wide table for dashboards."""
-    warehouse = _warehouse(spark, arguments)
+    warehouse = _open_existing(spark, arguments)
     export_wide(warehouse, wide_from_marts(warehouse))
 
 
 def _document(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the data dictionary of the published models."""
-    _emit(publish_dictionary(_warehouse(spark, arguments)).orderBy("model", "position"), arguments)
+    _emit(publish_dictionary(_open_existing(spark, arguments)).orderBy("model", "position"), arguments)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -172,12 +174,19 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
     _emit(snapshot_queries()[arguments.name](spark, arguments.data), arguments)
 
 
-def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
+def _open(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return open_warehouse(spark, arguments.warehouse, arguments.prefix, arguments.marts_namespace)
 
 
-def _writable_warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
-    warehouse = _warehouse(spark, arguments)
+def _open_existing(spark: SparkSession, arguments: Arguments) -> Warehouse:
+    warehouse = _open(spark, arguments)
+    if not warehouse.holds(RAW_WEATHER):
+        raise SystemExit(f"There is no warehouse in {warehouse.location}.")
+    return warehouse
+
+
+def _open_or_create(spark: SparkSession, arguments: Arguments) -> Warehouse:
+    warehouse = _open(spark, arguments)
     bootstrap(warehouse)
     return warehouse
 

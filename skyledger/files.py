@@ -20,6 +20,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must be unused, on the same file system."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the contents of a small text file."""
     file_system, location = _locate(spark, path)

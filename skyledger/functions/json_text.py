@@ -10,16 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = r"[ \t\r\n]*+"
+_WHITE_SPACE = r"[ \t\r\n]*"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _MARKER = "~end of text~"
 _EMPTY_OBJECT = rf"^{_WHITE_SPACE}\{{{_WHITE_SPACE}\}}{_WHITE_SPACE}\z"
-
-# Pieces of a scan that goes from value to value, and so never mistakes the inside of a string for one.
-_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_VALID_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_VALID_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE+-])"
+_ANY_STRING = r'"(?:[^"\\]+|\\.)*+"'
+_VALID_CHARACTERS = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_VALID_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![0-9.eE+-])"
 
 
 def before_last_brace_sql(text: str, addition: str) -> str:
@@ -77,14 +75,15 @@ def without_key(text: Column, key: str) -> Column:
 
 def quote_numbers(text: Column) -> Column:
     """Put every number in quotes, so that a parser hands back its literal (``3.50``) instead of its value."""
-    return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_ANY_STRING})*+)({_VALID_NUMBER})', '$1"$2"')
+    # Each match starts where the last one ended and steps over whole strings, so digits inside them are safe.
+    return F.regexp_replace(text, rf'\G((?:[^"0-9-]+|{_ANY_STRING})*+)({_VALID_NUMBER})', '$1"$2"')
 
 
 def blank_values(text: Column) -> Column:
-    """Turn every string value into ``"0"`` and every number into ``0``.
+    """Turn members' strings into ``"0"`` and their numbers into ``0``, so that similar payloads become equal.
 
-    Keys, types and any syntax error survive, so payloads of the same shape become the same text.
+    Keys, types and any syntax error survive: a quote that follows a letter or digit can only be a closing one,
+    so the colon after it is never inside a string. Values under other keys, and lists' own elements, stay.
     """
-    up_to_value = rf'\G((?:[^"0-9-]++|{_ANY_STRING}{_WHITE_SPACE}:)*+)'
-    value = rf'(?:(?<quote>"){_VALID_CHARACTERS}"|{_VALID_NUMBER})'
-    return F.regexp_replace(text, up_to_value + value, "$1${quote}0${quote}")
+    value = rf'(?:("){_VALID_CHARACTERS}"|{_VALID_NUMBER})'
+    return F.regexp_replace(text, rf'":(?<=\w":){_WHITE_SPACE}{value}', r'":$1\0$1')

@@ -6,8 +6,8 @@ Spark's own cast reads ``1d``, ``NaN`` and ``0x1p3`` as doubles, so the text is
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"[+-]?[0-9]++"
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+WHOLE_NUMBER = r"[+-]?[0-9]+"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # Decimal places beyond which the digits of a computed mean are floating-point noise.
 _TRUSTED_PLACES = 9
@@ -25,7 +25,7 @@ def decimal_number_sql(text: str, padded: bool = True) -> str:
 
 
 def _matches_sql(text: str, pattern: str, padded: bool) -> str:
-    padding = " *+" if padded else ""
+    padding = " *" if padded else ""
     return rf"{text} RLIKE r'^{padding}{pattern}{padding}\z'"
 
 

@@ -12,7 +12,7 @@ from skyledger.functions.json_text import blank_values, is_object_sql
 from skyledger.models.staging import PAYLOAD, call_time
 from skyledger.session import checkpoint
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 
 def schema_drift(raw: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def schema_drift(raw: DataFrame) -> DataFrame:
 
 
 def _members(shape: Column) -> Column:
-    """The distinct member paths and types of a valid JSON object whose numbers are blanked."""
+    """The distinct member paths and types of a valid JSON object."""
 
     def walk(text: str) -> list[dict[str, str]]:
         found, pending = set(), [("", json.loads(text))]
@@ -46,7 +46,7 @@ def _members(shape: Column) -> Column:
             prefix, document = pending.pop()
             for key, value in document.items():
                 path = prefix + key.encode(errors="replace").decode()
-                found.add((path, _JSON_TYPES[type(value)]))
+                found.add((path, _JSON_TYPES.get(type(value), "number")))
                 if isinstance(value, dict):
                     pending.append((path + ".", value))
         return [{"path": path, "json_type": json_type} for path, json_type in found]

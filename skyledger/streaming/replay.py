@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.files import make_folder, move_folder, path_exists
 from skyledger.session import run_together, scratch_folder
 from skyledger.streaming.job import StreamJob, read_landing
 
@@ -28,19 +29,23 @@ def replay(job_for: Callable[..., StreamJob], *feeds: Feed, runs: int = RUNS) ->
     ``job_for`` takes one stream per feed. Each run starts the job anew, from its checkpoint.
     """
     spark = feeds[0].rows.sparkSession
-    folders = [scratch_folder(spark) for _ in feeds]
-    for delivery in zip(*run_together(spark, *[partial(deliveries, feed, runs) for feed in feeds]), strict=True):
-        parts = list(zip(delivery, folders, strict=True))
-        run_together(spark, *[partial(rows.write.parquet, folder, "append") for rows, folder in parts])
-        job_for(*[read_landing(spark, folder, rows.schema) for rows, folder in parts]).catch_up()
+    folders = {scratch_folder(spark): feed for feed in feeds}
 
+    def pack(folder: str) -> None:
+        with_delivery(folders[folder], runs).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        make_folder(spark, f"{folder}/landed")
 
-def deliveries(feed: Feed, count: int) -> list[DataFrame]:
-    """The feed cut into ``count`` consecutive ranges of its order."""
+    run_together(spark, *[partial(pack, folder) for folder in folders])
+    for run in range(runs):
+        for folder in folders:
+            if path_exists(spark, delivery := f"{folder}/waiting/delivery={run}"):
+                move_folder(spark, delivery, f"{folder}/landed/{run}")
+        streams = [read_landing(spark, f"{folder}/landed", feed.rows.schema) for folder, feed in folders.items()]
+        job_for(*streams).catch_up()
+
+
+def with_delivery(feed: Feed, count: int) -> DataFrame:
+    """Add ``delivery``: which of ``count`` consecutive ranges of the feed's order a row lies in, from 0."""
     lowest, highest = (end or 0 for end in feed.rows.agg(F.min(feed.order), F.max(feed.order)).first())
-    order, parts, remaining = F.col(feed.order), [], feed.rows
-    for part in range(1, count):
-        cut = lowest + (highest - lowest) * part // count
-        parts.append(remaining.where(order <= cut))
-        remaining = feed.rows.where(order > cut)
-    return [*parts, remaining]
+    cuts = [lowest + (highest - lowest) * part // count for part in range(1, count)]
+    return feed.rows.withColumn("delivery", sum(((F.col(feed.order) > cut).cast("int") for cut in cuts), F.lit(0)))

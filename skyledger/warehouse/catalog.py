@@ -10,7 +10,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,6 +196,13 @@ class Warehouse:
         """A published table or view, as any reader of the catalog sees it."""
         return self.spark.table(self.qualified(layer, name))
 
+    def kind_of(self, layer: str, name: str) -> Literal["table", "view"] | None:
+        """What the catalog has under a name, if anything."""
+        catalog, qualified = self.spark.catalog, self.qualified(layer, name)
+        if not catalog.tableExists(qualified):
+            return None
+        return "view" if catalog.getTable(qualified).tableType == "VIEW" else "table"
+
     def publish_view(self, layer: str, name: str, query: str) -> None:
         """Create or replace a view in the catalog."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")

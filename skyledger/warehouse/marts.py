@@ -12,7 +12,7 @@ from skyledger import schemas
 from skyledger.models import star
 from skyledger.models.staging import stage, staging_view_sql
 from skyledger.session import run_together
-from skyledger.warehouse.catalog import Day, TableSpec, Warehouse, days_of
+from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse, days_of
 from skyledger.warehouse.raw import RAW_WEATHER, raw_table
 
 STAGING_VIEW = "stg_weather"
@@ -55,7 +55,7 @@ def publish_models(warehouse: Warehouse, staged: DataFrame | None = None) -> Non
     """
     readings = raw_table(warehouse).read() if staged is None else staged
     cities = warehouse.table(CITY_LIST).read()
-    dim_cities, dim_time, fact = map(warehouse.table, MART_SPECS)
+    dim_cities, dim_time, fact = _mart_tables(warehouse)
     facts = star.timed_facts(stage(readings, star.FACT_MEASURES), cities).withColumn("increment_no", F.lit(0))
     run_together(
         warehouse.spark,
@@ -73,7 +73,7 @@ def merge_increment(warehouse: Warehouse, staged: DataFrame, cities: DataFrame,
     an increment again changes nothing. Of the stored rows, only the city dimension and the instants of the
     increment's days are read.
     """
-    dim_cities, dim_time, fact = map(warehouse.table, MART_SPECS)
+    dim_cities, dim_time, fact = _mart_tables(warehouse)
 
     def add_instants() -> None:
         known = dim_time.read_days(days_of(staged, "api_call_timestamp")).select("timestamp")
@@ -92,3 +92,9 @@ def published_models(warehouse: Warehouse) -> star.Models:
     """The four models as their readers see them, without partition columns."""
     marts = [warehouse.read(spec.layer, spec.name).select(spec.columns) for spec in MART_SPECS]
     return star.Models(warehouse.read("staging", STAGING_VIEW), *marts)
+
+
+def _mart_tables(warehouse: Warehouse) -> list[Table]:
+    if warehouse.kind_of("analytics", FACT_WEATHER.name) == "view":
+        raise ValueError(f"The marts in {warehouse.namespace('analytics')} are releases; choose another namespace.")
+    return [warehouse.table(spec) for spec in MART_SPECS]

@@ -42,11 +42,10 @@ def build_star_schema(
     Returns how many rows a reader of each model sees after each of the three stages.
     """
     warehouse, history = Warehouse.scratch(spark, marts_namespace), read_table(spark, data_dir, "raw_weather")
-    names = {marts.STAGING_VIEW: warehouse.qualified("staging", marts.STAGING_VIEW)}
-    names |= {mart: warehouse.qualified("analytics", mart) for mart in star.MARTS}
+    layers = {marts.STAGING_VIEW: "staging", **dict.fromkeys(star.MARTS, "analytics")}
 
     def visible_rows() -> list[int]:
-        return run_together(spark, *[spark.table(name).count for name in names.values()])
+        return run_together(spark, *[warehouse.read(layer, model).count for model, layer in layers.items()])
 
     run_together(
         spark,
@@ -59,10 +58,10 @@ def build_star_schema(
     after_append = visible_rows()
     marts.publish_models(warehouse)
 
-    kinds = ["view" if spark.catalog.getTable(name).tableType == "VIEW" else "table" for name in names.values()]
+    kinds = [warehouse.kind_of(layer, model) for model, layer in layers.items()]
     return small_frame(
         spark,
-        list(zip(names, kinds, first_build, after_append, visible_rows(), strict=True)),
+        list(zip(layers, kinds, first_build, after_append, visible_rows(), strict=True)),
         "model string, kind string, rows_first_build bigint, rows_after_append bigint, rows_after_rebuild bigint",
     )
 

@@ -67,9 +67,16 @@ def broken_constraint() -> Column:
 
 
 def import_history(warehouse: Warehouse, rows: DataFrame) -> Table:
-    """Append rows that already have ids, such as an export of an earlier database, exactly as they are."""
+    """Append rows that already have ids, such as an export of an earlier database, exactly as they are.
+
+    Ids that are stored already are skipped, so an import can be repeated. The payloads take part in that join
+    only if a look at the ids alone has found any.
+    """
     table = raw_table(warehouse)
     _reserve_ids_up_to(warehouse, max(last_id(warehouse), _highest_id(rows)))
+    stored_ids = table.read().select("id")
+    if not stored_ids.isEmpty() and not stored_ids.join(rows, "id", "left_semi").isEmpty():
+        rows = rows.join(stored_ids, "id", "left_anti")
     table.append(rows)
     return table
 

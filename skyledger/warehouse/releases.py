@@ -18,9 +18,9 @@ from skyledger.models import star
 from skyledger.quality.suite import STAGING_REQUIRED, check_and_record
 from skyledger.session import run_together, small_frame
 from skyledger.warehouse.catalog import TableSpec, Warehouse
-from skyledger.warehouse.marts import MART_SPECS
+from skyledger.warehouse.marts import FACT_WEATHER, MART_SPECS
 
-RELEASES = TableSpec("staging", "releases", "run_no bigint")
+RELEASES = TableSpec("analytics", "releases", "run_no bigint")
 CANDIDATES = {
     spec.name: replace(spec, layer="staging", name=f"{spec.name}_candidates", version="run_no") for spec in MART_SPECS
 }
@@ -66,6 +66,8 @@ def publish_if_clean(warehouse: Warehouse, staged: DataFrame, cities: DataFrame,
     ``run_no`` must exceed that of every release so far. The result tells per mart how many rows were built and
     how many its readers see now.
     """
+    if warehouse.kind_of("analytics", FACT_WEATHER.name) == "table":
+        raise ValueError(f"The marts in {warehouse.namespace('analytics')} are plain tables; choose another namespace.")
     spark, releases = warehouse.spark, warehouse.table(RELEASES)
     if not releases.read().where(F.col("run_no") >= run_no).isEmpty():
         raise ValueError(f"Run {run_no} is not newer than the current release.")

@@ -20,7 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Nothing may depend on the session's zone. In this one, 2024-03-10 02:30 does not exist.
             "spark.sql.session.timeZone": "America/New_York",

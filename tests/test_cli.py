@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from skyledger.cli import ACCESS_KEY_VARIABLE, main, snapshot_queries
+from skyledger.cli import ACCESS_KEY_VARIABLE, CHECKS_FAILED, main, snapshot_queries
 from skyledger.plans.opening import open_warehouse
 from skyledger.sources.city_csv import HEADER
 from tests.comparison import assert_same_rows
@@ -36,7 +36,7 @@ def run(spark, tmp_path):
 
 def test_a_warehouse_from_setup_to_report(spark, run, tmp_path):
     assert run("setup --history ~/raw_weather.parquet") == 0
-    assert run("validate") == 1
+    assert run("validate") == CHECKS_FAILED
     assert run("compact") == 0
     assert run("hourly --landing ~/api_responses.parquet --cities ~/editions/edition=1/cities.csv") == 0
     assert run("validate --as-of 2024-03-01T02:00") == 0
@@ -57,12 +57,29 @@ def test_a_warehouse_from_setup_to_report(spark, run, tmp_path):
 def test_a_release_that_fails_its_checks_passes_once_screened(spark, run, tmp_path):
     assert run("setup --history ~/raw_weather.parquet") == 0
     assert run("load --documents ~/load_documents.parquet") == run("seed --editions ~/editions") == 0
-    assert run("release") == 1
+    assert run("release") == CHECKS_FAILED
     assert run("release --screened") == 0
     warehouse = open_warehouse(spark, str(tmp_path / "warehouse"), new_prefix())
     assert warehouse.read("analytics", "fact_weather").count() == 2
 
 
+def test_one_namespace_cannot_be_kept_in_two_ways(run):
+    hourly = "hourly --landing ~/api_responses.parquet --cities ~/editions/edition=1/cities.csv --retries 0"
+    assert run(hourly) == 0
+    with pytest.raises(ValueError, match="are plain tables"):
+        run("release")
+    assert run("release --marts-namespace released") == 0
+    with pytest.raises(ValueError, match="are releases"):
+        run(f"{hourly} --marts-namespace released")
+    assert run("validate --as-of 2024-03-01T02:00") == 0
+
+
+def test_reading_commands_do_not_create_a_warehouse(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("report")
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_a_query_by_name(spark, awkward_dir, capsys):
     assert all(function.__doc__ for function in snapshot_queries().values())
     assert main(["query", "dim_cities", "--data", awkward_dir], spark) == 0

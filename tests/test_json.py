@@ -192,3 +192,11 @@ def test_strict_staging_fails_on_a_malformed_number_but_not_on_a_missing_one(spa
     assert_same_rows(stage(sound, strict=True), stage(sound))
     with pytest.raises(SparkRuntimeException, match="Malformed number for humidity: 3.5"):
         stage(stored_payloads(spark, ['{"current":{"humidity":3.5}}']), strict=True).collect()
+
+
+def test_very_long_payloads_are_read_whole(spark):
+    alerts = [{"level": 1, "text": '\\"é' * 200_000}] + [{"level": index % 3} for index in range(50_000)]
+    raw = stored_payloads(spark, [json.dumps({"alerts": [*alerts, {"level": 4}], "current": {"humidity": 3.5}}) + "\n"])
+    assert_same_rows(malformed_numbers(raw), [(0, "humidity", "3.5")])
+    assert search(raw, "api_response", {1: {"alerts": [{"level": 4}]}}).count() == 1
+    assert_same_rows(schema_drift(raw).select("path"), [("alerts",), ("current",), ("current.humidity",)])

@@ -121,7 +121,8 @@ def test_the_poller_polls_as_soon_as_it_starts(spark, tmp_path):
 
 def test_a_city_list_survives_the_trip_through_csv(spark, tmp_path):
     header_lookalike = (None, "city_name", "#1", math.inf, 1e-7)
-    cities = table(spark, "cities", [*CITIES, header_lookalike, (None, None, None, None, None)])
+    odd_names = [city(0, name) for name in ["a\rb", "a\r\nb", "\n", " ", '""', '"', "\\", "\ufeffa", "\\N", "a\0"]]
+    cities = table(spark, "cities", [*CITIES, *odd_names, header_lookalike, (None, None, None, None, None)])
     city_csv.write_city_list(cities.repartition(2), str(tmp_path / "list"))
     assert_same_rows(city_csv.read_city_list(spark, str(tmp_path / "list")), cities)
 

@@ -12,7 +12,7 @@ from skyledger.sources.tables import read_table
 from skyledger.statements import statement
 from skyledger.streaming import conditions, health, loading
 from skyledger.streaming.job import read_landing
-from skyledger.streaming.replay import Feed, deliveries
+from skyledger.streaming.replay import Feed, with_delivery
 from skyledger.warehouse.marts import MART_SPECS
 from skyledger.warehouse.raw import import_history, last_id
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
@@ -42,15 +42,20 @@ def run_with_a_crash(job_for, tmp_path, *sources):
     job.catch_up()
 
 
+def halves(rows, order):
+    numbered = with_delivery(Feed(rows, order), 2)
+    return [numbered.where(f"delivery = {half}").drop("delivery") for half in (0, 1)]
+
+
 @pytest.fixture
 def raw(spark, awkward_dir):
     """The raw rows in two deliveries, the later writes first."""
-    return deliveries(Feed(read_table(spark, awkward_dir, "raw_weather"), "id"), 2)[::-1]
+    return halves(read_table(spark, awkward_dir, "raw_weather"), "id")[::-1]
 
 
 @pytest.fixture
 def responses(spark, awkward_dir):
-    return deliveries(Feed(read_table(spark, awkward_dir, "api_responses"), "arrival_seq"), 2)
+    return halves(read_table(spark, awkward_dir, "api_responses"), "arrival_seq")
 
 
 @pytest.fixture

@@ -16,7 +16,7 @@ from skyledger.statements import statement
 from skyledger.warehouse import layout, marts, releases
 from skyledger.warehouse.catalog import Table, Warehouse
 from skyledger.warehouse.compaction import REMOVED_READINGS, compact_raw_table
-from skyledger.warehouse.raw import import_history, raw_table
+from skyledger.warehouse.raw import import_history, last_id, raw_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import START, at, city, reading, table
 
@@ -35,6 +35,18 @@ def test_omitted_columns_take_defaults_and_explicit_nulls_stay(spark, warehouse)
     assert abs(utc_now() - omitted.ingestion_timestamp) < timedelta(minutes=5)
 
 
+def test_repeating_an_import_adds_only_the_missing_rows(spark, warehouse):
+    history = [reading(raw_id, "Ash", START) for raw_id in (1, 2, 3)]
+    for rows in (history[1:2], history, history):
+        raw = import_history(warehouse, table(spark, "raw_weather", rows))
+    assert_same_rows(raw.rows(), history)
+
+
+def test_ids_stay_unique_when_the_note_of_the_last_one_is_lost(spark, warehouse):
+    raw_table(warehouse).append(table(spark, "raw_weather", [reading(41, "Ash", START)]))
+    assert last_id(warehouse) == 41
+
+
 def test_published_models_and_their_readers_agree_with_the_raw_table(spark, awkward_dir):
     warehouse = Warehouse.scratch(spark, marts_namespace="dashboards")
     import_history(warehouse, read_table(spark, awkward_dir, "raw_weather"))
