@@ -50,7 +50,7 @@ def check_relationships(
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures on which copies of one reading disagree, to be reviewed before compaction keeps the first."""
+    """The measures on which copies of one reading disagree, to look at before compaction keeps the first."""
     return conflicting_measures(read_table(spark, data_dir, "raw_weather"))
 
 

@@ -17,6 +17,8 @@ from skyledger.streaming.job import StreamJob
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse
 from skyledger.warehouse.rewrite import Rewrite
 
+_CALL = ["city_name", "called_at"]
+
 _NULL_COUNTS = {
     "null_city_name": "city_name",
     "null_call_time": "api_call_timestamp",
@@ -111,7 +113,11 @@ def merge_sessions(sessions: DataFrame, calls: DataFrame, max_age: timedelta) ->
         .withColumn("starts", F.when(F.col("first_call") < fresh_until, 0).otherwise(1))
         .withColumn("session", F.sum("starts").over(in_time))
         .groupBy("city_name", "session")
-        .agg(*map(F.expr, ["min(first_call) first_call", "max(last_call) last_call", "sum(readings) readings"]))
+        .agg(
+            F.min("first_call").alias("first_call"),
+            F.max("last_call").alias("last_call"),
+            F.sum("readings").alias("readings"),
+        )
         .withColumn("stale_at", F.col("last_call") + interval(max_age))
         .select(FEED_SESSIONS.columns)
     )
@@ -124,17 +130,11 @@ def load_confirmation_job(
 
     Either side may come first, by any delay. Each batch settles anew the responses of the days that it touches.
     """
-    call = ["city_name", "called_at"]
-    answers = accepted(responses).select("arrival_seq", *call)
+    answers = accepted(responses).select("arrival_seq", *_CALL)
     loads = raw.where(NAMED_AND_TIMED).selectExpr(
         "city_name", "api_call_timestamp AS called_at", "id AS raw_id", "ingestion_timestamp AS ingested_at"
     )
     is_answer = F.col("arrival_seq").isNotNull()
-    status = (
-        F.when(F.col("raw_id").isNull(), "missing")
-        .when(F.col("ingested_at") < F.col("called_at") + interval(max_delay), "on_time")
-        .otherwise("late")
-    )
 
     def update(batch: DataFrame, batch_no: int) -> None:
         confirmations, loaded = warehouse.table(LOAD_CONFIRMATIONS), warehouse.table(LOADED_CALLS)
@@ -146,13 +146,23 @@ def load_confirmation_job(
         def settled() -> DataFrame:
             known = confirmations.read_days(days).select(answers.columns)
             calls = batch.where(is_answer).select(answers.columns).union(known).distinct()
-            first_loads = loaded.read_days(days).groupBy(call).agg(
-                F.min("raw_id").alias("raw_id"), F.min_by("ingested_at", "raw_id").alias("ingested_at")
-            )
-            return join_totals(calls, first_loads, call, "left").withColumn("status", status)
+            return confirm_loads(calls, loaded.read_days(days), max_delay)
 
         if days:
             Rewrite(warehouse, LOAD_CONFIRMATIONS, batch_no).run(settled)
 
     both = answers.unionByName(loads, allowMissingColumns=True)
     return StreamJob(warehouse, LOAD_CONFIRMATIONS.name, both, update)
+
+
+def confirm_loads(answers: DataFrame, loads: DataFrame, max_delay: timedelta) -> DataFrame:
+    """Give each answer the ``raw_id`` of its call's first write, and a ``status``."""
+    first_loads = loads.groupBy(_CALL).agg(
+        F.min("raw_id").alias("raw_id"), F.min_by("ingested_at", "raw_id").alias("ingested_at")
+    )
+    status = (
+        F.when(F.col("raw_id").isNull(), "missing")
+        .when(F.col("ingested_at") < F.col("called_at") + interval(max_delay), "on_time")
+        .otherwise("late")
+    )
+    return join_totals(answers, first_loads, _CALL, "left").withColumn("status", status).drop("ingested_at")

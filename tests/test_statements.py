@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns that result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.cities import queries as cities
@@ -17,6 +19,8 @@ from skyledger.streaming import queries as streaming
 from skyledger.warehouse import queries as warehouse
 from tests.comparison import assert_matches_sql
 
+SNAPSHOTS = ("sample", "awkward", "empty")
+
 STATEMENTS = {
     models.stg_weather: "stg_weather",
     models.dim_cities: "dim_cities",
@@ -94,6 +98,22 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because one at a time would leave most cores idle."""
+    folders = {snapshot: request.getfixturevalue(f"{snapshot}_dir") for snapshot in SNAPSHOTS}
+
+    def compare(query, snapshot):
+        data_dir, sql = folders[snapshot], statement(STATEMENTS[query])
+        assert_matches_sql(query(spark, data_dir), sql, data_dir, OPEN_COLUMNS.get(query, []))
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["snapshot"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_what_its_statement_says(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement(STATEMENTS[query]), data_dir, OPEN_COLUMNS.get(query, []))
+def test_query_returns_what_its_statement_says(comparisons, query, snapshot):
+    comparisons[query, snapshot].result()
