@@ -24,9 +24,10 @@ from skyledger.models.star import MARTS
 from skyledger.plans.hourly import run_gated_rebuild, run_hourly_job
 from skyledger.plans.opening import open_warehouse
 from skyledger.plans.validation import HEALTHY_OUTCOMES, validate
+from skyledger.quality.reconciliation import reconcile_facts
 from skyledger.reports.export import export_wide, wide_from_marts
 from skyledger.reports.last_day import report_from_marts
-from skyledger.session import build_session
+from skyledger.session import build_session, checkpoint
 from skyledger.sources.city_csv import load_city_editions
 from skyledger.sources.http import WeatherService
 from skyledger.streaming import conditions, health, loading
@@ -35,7 +36,7 @@ from skyledger.streaming.polling import poll_once, start_polling
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.compaction import compact_raw_table
 from skyledger.warehouse.dictionary import publish_dictionary
-from skyledger.warehouse.marts import CITY_LIST
+from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER
 from skyledger.warehouse.raw import RAW_WEATHER, bootstrap, import_history
 
 ACCESS_KEY_VARIABLE = "SKYLEDGER_ACCESS_KEY"
@@ -101,7 +102,8 @@ def _poll(spark: SparkSession, arguments: Arguments) -> None:
 def _hourly(spark: SparkSession, arguments: Arguments) -> bool:
     """Load landed responses and the city list, rebuild the models, and check them."""
     warehouse = _open_or_create(spark, arguments)
-    job = partial(run_hourly_job, warehouse, arguments.landing, arguments.cities)
+    inputs = arguments.landing, arguments.cities
+    job = partial(run_hourly_job, warehouse, *inputs, changed_days_only=arguments.changed_days)
     return with_retries(warehouse, "hourly", job, arguments.retries, arguments.retry_delay)
 
 
@@ -152,6 +154,15 @@ def _validate(spark: SparkSession, arguments: Arguments) -> bool:
     return findings.where(~findings.outcome.isin(*HEALTHY_OUTCOMES)).isEmpty()
 
 
+def _reconcile(spark: SparkSession, arguments: Arguments) -> bool:
+    """Account for each day's raw rows in the fact table."""
+    warehouse = _open_existing(spark, arguments)
+    tables = [warehouse.read(spec.layer, spec.name) for spec in (RAW_WEATHER, CITY_LIST, FACT_WEATHER)]
+    days = checkpoint(reconcile_facts(*tables))
+    _emit(days.orderBy("balanced", "call_date"), arguments)
+    return days.where("NOT balanced").isEmpty()
+
+
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Report each city's temperatures over the last 24 hours."""
     warehouse = _open_existing(spark, arguments)
@@ -239,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     hourly = command(_hourly, stored, retried)
     hourly.add_argument("--landing", required=True, help="folder of landed responses")
     hourly.add_argument("--cities", required=True, help="the city list as headed CSV")
+    hourly.add_argument("--changed-days", action="store_true", help="rebuild and check only the days that changed")
 
     command(_load, stored, retried, shown).add_argument("--documents", required=True, help="Parquet queue")
     command(_seed, stored).add_argument("--editions", required=True, help="folder of edition=N folders of CSV files")
@@ -253,6 +265,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_compact, stored)
     command(_validate, stored, clocked, shown)
+    command(_reconcile, stored, shown)
     command(_report, stored, clocked, shown)
     command(_export, stored)
     command(_document, stored, shown)

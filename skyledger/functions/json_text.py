@@ -55,7 +55,7 @@ def parse_object_sql(text: str, members: list[str]) -> str:
 
 def has_key(text: Column, key: str) -> Column:
     """Whether a valid JSON object has the top-level ``key`` (a plain word), even with a null value."""
-    may_spell_key = text.contains(f'"{key}"') | text.contains("\\u00")
+    may_spell_key = text.contains(f'{key}"') | text.contains("\\u00")
     return may_spell_key & F.array_contains(F.json_object_keys(text), key)
 
 

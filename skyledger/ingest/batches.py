@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import moment, parse_iso, utc_now
 from skyledger.ingest.responses import METADATA
 from skyledger.models.staging import call_date
+from skyledger.operators.grouping import join_totals
 from skyledger.operators.json_fields import STRING, Field, extract_fields
 from skyledger.session import checkpoint, run_together
 from skyledger.warehouse.catalog import TableSpec, Warehouse
@@ -53,7 +54,8 @@ def load_batches(warehouse: Warehouse, documents: DataFrame) -> Load:
     """
     table = bootstrap(warehouse)
     offered = checkpoint(envelopes(documents))
-    loadable = offered.join(offered.where("NOT valid").select("batch_id"), "batch_id", "left_anti").drop("valid")
+    refused = offered.where("NOT valid").select("batch_id").distinct()
+    loadable = join_totals(offered, refused, ["batch_id"], "left_anti").drop("valid")
     new = admit(warehouse, loadable, ["batch_id", "document_seq"])
     payloads = documents.selectExpr("document_seq", "document_json AS api_response")
 

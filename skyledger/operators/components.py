@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import store
+from skyledger.session import ship_with_tasks, store
+
+ship_with_tasks(__name__)
+
+# A task holds this many Arrow batches of links at a time, which by default is half a million links.
+_BATCHES_IN_MEMORY = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected links ``a``-``b``: ``component`` is some node of ``node``'s component.
 
-    Nodes may be of any orderable type. Nodes linked only to themselves are left out.
+    Nodes may be plain values or flat structs. Nodes linked only to themselves are left out.
 
-    In each pass every node merges into the neighbour, or itself, that hashes lowest. That removes a constant
-    share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of passes,
-    each smaller than the one before.
+    In each pass the nodes are ranked by a new hash, and every node merges into the lowest one that it reaches
+    along the links of a single task. That is at least its neighbours, which removes a constant share of the nodes
+    whatever the graph's shape, so even a long chain takes a logarithmic number of passes. As the links get fewer
+    each task sees more of them, which saves the long tail of small passes.
     """
     merges = []
     links = store(_simplified(links))
     while not links.isEmpty():
-        merge = store(_lowest_neighbours(links, seed=len(merges)))
+        merge = store(_lowest_reachable(links, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
             links = links.join(merge.toDF(end, "_merged"), end).withColumn(end, F.col("_merged")).drop("_merged")
@@ -38,9 +49,35 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> str:
-        return f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})"
+def _lowest_reachable(links: DataFrame, seed: int) -> DataFrame:
+    node = links.schema["a"].dataType.simpleString()
+    ranked = links.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    offers = ranked.mapInArrow(_offer_lowest, f"node {node}, rank bigint, component {node}")
+    return offers.groupBy("node").agg(F.min(F.struct("rank", "component"))["component"].alias("component"))
+
+
+def _offer_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a task's links, with the lowest-ranked node that those links connect it to."""
+    for some in itertools.batched(batches, _BATCHES_IN_MEMORY):
+        links = pa.Table.from_batches(some)
+        sides = [links.select([f"rank_{end}", end]).rename_columns(["rank", "node"]) for end in ("a", "b")]
+        ends = pa.concat_tables(sides).combine_chunks()
+
+        # The nodes are numbered in the order of their ranks; their own fields tell apart equal ranks.
+        ranks, *fields = (column.combine_chunks() for column in ends.flatten().columns)
+        codes = np.column_stack([ranks, *[field.dictionary_encode("encode").indices for field in fields]])
+        _, first_ends, numbers = np.unique(codes, axis=0, return_index=True, return_inverse=True)
+
+        nodes = ends.take(first_ends)
+        lowest = nodes.take(_lowest_connected(*numbers.reshape(2, -1), count=len(nodes)))
+        yield from pa.table({"node": nodes["node"], "rank": lowest["rank"], "component": lowest["node"]}).to_batches()
+
 
-    offers = links.selectExpr("explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS offer")
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the numbers below ``count``, the lowest one that the links ``a``-``b`` connect it to."""
+    lowest = np.arange(count)
+    while (lowest[a] != lowest[b]).any():
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest

@@ -30,7 +30,7 @@ def search(rows: DataFrame, column: str, probes: Mapping[int, Mapping[str, Any]]
     may_match = [_all(text.contains(word) for word in _words(probe)) for probe in probes.values()]
     hits = [F.when(contains(F.col("_document"), probe), F.lit(number)) for number, probe in probes.items()]
     return (
-        rows.where(reduce(operator.or_, may_match, text.rlike(_ASCII_ESCAPE)))
+        rows.where(reduce(operator.or_, may_match, text.contains("\\") & text.rlike(_ASCII_ESCAPE)))
         .withColumn("_document", F.explode(F.array(F.try_parse_json(text))))
         .withColumn("_hits", F.array_compact(F.array(*hits).cast("array<int>")))
         .withColumn("probe", F.explode(F.expr(f"IF(size(_hits) > 0 AND {is_object_sql(column)}, _hits, NULL)")))
@@ -70,11 +70,14 @@ def _any_contains(elements: Column, probe: Any) -> Column:
 
 
 def _words(probe: Any) -> Iterator[str]:
-    """Fragments that the text of a matching document holds, unless it escapes plain characters."""
+    """Fragments that the text of a matching document holds, unless it escapes plain characters.
+
+    They leave out the opening quote, at each of which a search through JSON would have to stop and compare.
+    """
     if probe is None:
         yield "null"
     elif isinstance(probe, str) and _PLAIN_WORDS.fullmatch(probe):
-        yield f'"{probe}"'
+        yield f'{probe}"'
     elif isinstance(probe, Mapping):
         yield from _words([*probe.values(), *probe])
     elif isinstance(probe, list):

@@ -14,7 +14,8 @@ from skyledger.sources.city_csv import read_city_list
 from skyledger.sources.tables import read_landed
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.marts import CITY_LIST, publish_models, publish_staging_view
-from skyledger.warehouse.raw import bootstrap
+from skyledger.warehouse.raw import bootstrap, raw_table
+from skyledger.warehouse.refresh import refresh_marts
 from skyledger.warehouse.releases import publish_if_clean, screen
 
 
@@ -23,25 +24,35 @@ def current_run_no() -> int:
     return int(f"{utc_now():%Y%m%d%H%M%S}")
 
 
-def run_hourly_job(warehouse: Warehouse, landing: str, city_csv: str, run_no: int | None = None) -> bool:
+def run_hourly_job(
+    warehouse: Warehouse, landing: str, city_csv: str, run_no: int | None = None, changed_days_only: bool = False
+) -> bool:
     """Load the responses under ``landing`` and the city list, rebuild the models, and check them.
 
     Returns whether all checks passed; their results and the verdict are stored under ``run_no``. A failed check
     withholds no rows. Running the job again on the same input leaves the raw table and the marts as they are.
+
+    With ``changed_days_only`` the marts come out the same, but only the days that have changed are rebuilt and
+    checked, so a run costs a day's worth of readings instead of the history.
     """
-    spark, raw = warehouse.spark, bootstrap(warehouse)
+    spark = warehouse.spark
+    bootstrap(warehouse)
     run_together(
         spark,
         lambda: ingest_responses(warehouse, read_landed(spark, landing)),
         # Reading the whole file first lets a malformed one fail before the stored list is touched.
         lambda: warehouse.table(CITY_LIST).replace(checkpoint(read_city_list(spark, city_csv))),
     )
-    staged = store(stage(raw.read(), FACT_MEASURES))
-    publish_models(warehouse, staged)
-    models = Models(staged, *[warehouse.read("analytics", mart) for mart in MARTS])
+    models = refresh_marts(warehouse).models if changed_days_only else _rebuild(warehouse)
     return check_and_record(warehouse, models, current_run_no() if run_no is None else run_no).passed
 
 
+def _rebuild(warehouse: Warehouse) -> Models:
+    staged = store(stage(raw_table(warehouse).read(), FACT_MEASURES))
+    publish_models(warehouse, staged)
+    return Models(staged, *[warehouse.read("analytics", mart) for mart in MARTS])
+
+
 def run_gated_rebuild(warehouse: Warehouse, screened: bool = False, run_no: int | None = None) -> DataFrame:
     """Rebuild the marts from the stored raw table and city list, and release them only if all checks pass.
 

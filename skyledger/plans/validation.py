@@ -74,7 +74,7 @@ def _freshness(warehouse: Warehouse, as_of: datetime) -> _Finding:
     raw = warehouse.read("raw", RAW_WEATHER.name)
     # The newest call lies in the last day that has rows, so no other day is read.
     table = warehouse.table(RAW_WEATHER)
-    days = (table.read_days([day]) for day in sorted(table.days(), reverse=True))
+    days = (table.read_days([day]) for day in sorted(table.days() - {None}, reverse=True))
     last_day = next((rows for rows in days if not rows.isEmpty()), raw)
     newest = last_day.agg(F.max(call_time()).alias("last_call"))
     return _Finding(*with_age(newest, as_of).select("status", "age_micros").first())

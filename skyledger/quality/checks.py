@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
@@ -10,10 +11,12 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.grouping import repeated_values
+from skyledger.operators.grouping import join_totals, repeated_values
 from skyledger.session import small_frame
 
 Tables = Mapping[str, DataFrame]
+# Takes a model and one of its columns, and gives how many of its rows hold the value at hand.
+Occurrences = Callable[[str, str], Column]
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,9 @@ class NotNull:
     def failures(self, tables: Tables) -> DataFrame:
         return tables[self.model].where(F.col(self.column).isNull())
 
+    def failures_of(self, value: Column, occurrences: Occurrences) -> Column:
+        return F.when(value.isNull(), occurrences(self.model, self.column))
+
 
 @dataclass(frozen=True)
 class Unique:
@@ -39,9 +45,8 @@ class Unique:
     def failures(self, tables: Tables) -> DataFrame:
         return repeated_values(tables[self.model], [self.column])
 
-    def tallies(self, tables: Tables) -> DataFrame:
-        """Rows whose ``tally`` adds up to the number of failures."""
-        return self.failures(tables).withColumn("tally", F.lit(1))
+    def failures_of(self, value: Column, occurrences: Occurrences) -> Column:
+        return F.when(value.isNotNull() & (occurrences(self.model, self.column) > 1), 1)
 
 
 @dataclass(frozen=True)
@@ -55,16 +60,13 @@ class Relationship:
     parent_column: str
 
     def failures(self, tables: Tables) -> DataFrame:
-        return self._without_parent(tables[self.model], tables)
-
-    def tallies(self, tables: Tables) -> DataFrame:
-        """Rows whose ``tally`` adds up to the number of failures. Each value is looked up once."""
-        return self._without_parent(tables[self.model].groupBy(self.column).agg(F.count("*").alias("tally")), tables)
+        parents = tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
+        children = tables[self.model].where(F.col(self.column).isNotNull())
+        return join_totals(children, parents, [self.column], "left_anti")
 
-    def _without_parent(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        value = F.col(self.column)
-        parents = tables[self.parent].select(F.col(self.parent_column).alias("_parent"))
-        return rows.where(value.isNotNull()).join(parents, value == F.col("_parent"), "left_anti")
+    def failures_of(self, value: Column, occurrences: Occurrences) -> Column:
+        orphaned = value.isNotNull() & (occurrences(self.parent, self.parent_column) == 0)
+        return F.when(orphaned, occurrences(self.model, self.column))
 
 
 Check = NotNull | Unique | Relationship
@@ -87,14 +89,54 @@ def each_null(columns: Sequence[str]) -> Column:
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``model``, ``column_name``, ``check_name``, its ``failures``, and whether it ``passed``."""
-    spark = next(iter(tables.values())).sparkSession
-    declared = [(check.model, check.column, check.name, 0) for check in checks]
-    parts = [small_frame(spark, declared, "model string, column_name string, check_name string, failures int")]
-    for model, columns in required_columns(checks).items():
-        parts.append(tables[model].select(F.lit(model), each_null(columns), F.lit(NotNull.name), F.lit(1)))
+    """One row per check: ``model``, ``column_name``, ``check_name``, its ``failures``, and whether it ``passed``.
+
+    A key is shuffled once, together with the columns that refer to it, and that answers all checks on them. The
+    remaining not-null checks take one scan per model.
+    """
+    on_key, on_model = defaultdict(list), defaultdict(list)
+    key_of = {(check.model, check.column): _key(check) for check in checks if not isinstance(check, NotNull)}
     for check in checks:
-        if not isinstance(check, NotNull):
-            parts.append(check.tallies(tables).select(*map(F.lit, (check.model, check.column, check.name)), "tally"))
-    failures = reduce(DataFrame.union, parts).groupBy("model", "column_name", "check_name")
-    return failures.agg(F.sum("failures").alias("failures")).withColumn("passed", F.col("failures") == 0)
+        key = key_of.get((check.model, check.column)) if isinstance(check, NotNull) else _key(check)
+        (on_key[key] if key else on_model[check.model]).append(check)
+
+    counts = [_count_by_value(tables, key, group) for key, group in on_key.items()]
+    for model, group in on_model.items():
+        counts.append(_totals(tables[model], {check: F.col(check.column).isNull().cast("int") for check in group}))
+    spark = next(iter(tables.values())).sparkSession
+    no_checks = small_frame(spark, [], "model string, column_name string, check_name string, failures bigint")
+    return reduce(DataFrame.union, counts or [no_checks]).withColumn("passed", F.col("failures") == 0)
+
+
+def _key(check: Unique | Relationship) -> tuple[str, str]:
+    return (check.parent, check.parent_column) if isinstance(check, Relationship) else (check.model, check.column)
+
+
+def _count_by_value(tables: Tables, key: tuple[str, str], checks: Sequence[Check]) -> DataFrame:
+    """The failures of the checks around one key, from how often each value occurs in each of their columns."""
+    columns = list(dict.fromkeys([key, *[(check.model, check.column) for check in checks]]))
+    values = [
+        tables[model].select(F.col(column).alias("value"), F.lit(origin).alias("origin"))
+        for origin, (model, column) in enumerate(columns)
+    ]
+    per_column = [F.count_if(F.col("origin") == origin).alias(f"in_{origin}") for origin in range(len(columns))]
+    counted = reduce(DataFrame.union, values).groupBy("value").agg(*per_column)
+
+    def occurrences(model: str, column: str) -> Column:
+        return F.col(f"in_{columns.index((model, column))}")
+
+    return _totals(counted, {check: check.failures_of(F.col("value"), occurrences) for check in checks})
+
+
+def _totals(rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
+    """One row per check with the sum of its column over ``rows``, even if there are none."""
+    results = [
+        F.struct(
+            F.lit(check.model).alias("model"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("check_name"),
+            F.coalesce(F.sum(column), F.lit(0)).alias("failures"),
+        )
+        for check, column in failures.items()
+    ]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import star
-from skyledger.models.staging import NUMBER_FIELDS, ingested_before, stage
+from skyledger.models.staging import NUMBER_FIELDS, call_date, ingested_before, stage
 from skyledger.quality import outliers, suite
 from skyledger.quality.checks import Check
 from skyledger.quality.conflicts import conflicting_measures
 from skyledger.quality.profile import profile_columns
+from skyledger.quality.reconciliation import reconcile_facts
 from skyledger.session import store
 from skyledger.sources.tables import read_for_parsing, read_table
 
@@ -49,6 +50,16 @@ def check_relationships(
     return suite.orphaned_facts(older._replace(fact_weather=star.facts(envelopes, cities)))
 
 
+def fact_reconciliation(
+    spark: SparkSession, data_dir: str, facts_built_at: datetime = datetime(2024, 3, 11)
+) -> DataFrame:
+    """Each day's readings, those that the fact drops or doubles, and whether an earlier build has all the rest."""
+    envelopes = stage(read_table(spark, data_dir, "raw_weather"), columns=[])
+    cities = read_table(spark, data_dir, "cities")
+    built = star.timed_facts(envelopes.where(ingested_before(facts_built_at)), cities)
+    return reconcile_facts(envelopes, cities, built.select(call_date()))
+
+
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures on which copies of one reading disagree, to look at before compaction keeps the first."""
     return conflicting_measures(read_table(spark, data_dir, "raw_weather"))

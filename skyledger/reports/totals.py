@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Each partial total: how it is taken from readings, and how several are merged.
@@ -21,9 +21,10 @@ def temperature_totals() -> list[Column]:
     return [F.expr(f"{taken} AS {name}") for name, (taken, _) in _TOTALS.items()]
 
 
-def merged_totals() -> list[Column]:
-    """Aggregates that merge totals."""
-    return [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _TOTALS.items()]
+def merged_totals(over: WindowSpec | None = None) -> list[Column]:
+    """Aggregates that merge the totals of a group, or of the given window."""
+    merges = {name: F.expr(f"{merge}({name})") for name, (_, merge) in _TOTALS.items()}
+    return [(merge.over(over) if over else merge).alias(name) for name, merge in merges.items()]
 
 
 def mean_temperature() -> Column:

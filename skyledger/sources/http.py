@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 import time
 import urllib.error
 import urllib.parse
@@ -12,16 +11,15 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.ingest.responses import is_http_error
+from skyledger.session import ship_with_tasks
 
-# This module's code travels with the tasks, so the executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Takes the address, the query parameters and a timeout in seconds. Returns status and body, or raises.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]

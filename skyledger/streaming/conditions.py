@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, HOUR, interval, start_of_hour
+from skyledger.functions.times import DAY, HOUR, count_of, interval, start_of_hour
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, stage
 from skyledger.reports.totals import TOTAL_COLUMNS, mean_temperature, merged_totals, temperature_totals
 from skyledger.streaming.job import StreamJob
-from skyledger.warehouse.catalog import Day, TableSpec, Warehouse, days_of
+from skyledger.warehouse.catalog import Day, Days, TableSpec, Warehouse, days_of
 from skyledger.warehouse.rewrite import Rewrite
 
 _LATEST_MEASURES = ("temperature", "humidity", "wind_speed", "weather_description")
@@ -27,7 +27,6 @@ TEMPERATURE_WINDOWS = TableSpec(
     """city_name string, window_end timestamp_ntz, readings bigint, avg_temp double, min_temp double,
        max_temp double, temp_count bigint, temp_sum double""",
     day=Day("end_date", "window_end"),
-    replace_by_day=True,
 )
 
 
@@ -49,26 +48,41 @@ def _newest_per_city(readings: DataFrame) -> DataFrame:
 
 
 def temperature_windows_job(warehouse: Warehouse, cities: DataFrame, raw: DataFrame) -> StreamJob:
-    """Keep each known city's temperature statistics for the 24 hours before every full hour.
+    """Keep each known city's temperature statistics for the 24 hours before every full hour."""
 
-    A batch is reduced to one row per city and hour before it is spread over the 24 windows that hold the hour.
-    """
-
-    def merged_windows(batch: DataFrame) -> DataFrame:
+    def merged_windows(batch: DataFrame, days: Days) -> DataFrame:
         hours = batch.groupBy("city_name", "call_hour").agg(*temperature_totals())
-        hour = F.col("call_hour")
-        ends = F.explode(F.sequence(hour + interval(HOUR), hour + interval(DAY), interval(HOUR))).alias("window_end")
-        known = hours.join(cities.select("city_name").distinct(), "city_name", "left_semi")
-        added = known.select("city_name", ends, *TOTAL_COLUMNS)
-
-        days = days_of(batch, "call_hour")
-        stored = warehouse.table(TEMPERATURE_WINDOWS).read_days(days | {day + DAY for day in days})
+        added = day_long_windows(hours.join(cities.select("city_name").distinct(), "city_name", "left_semi"))
+        stored = warehouse.table(TEMPERATURE_WINDOWS).read_days(days)
         windows = added.union(stored.select(added.columns)).groupBy("city_name", "window_end")
         return windows.agg(*merged_totals()).select("*", mean_temperature())
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        Rewrite(warehouse, TEMPERATURE_WINDOWS, batch_no).run(lambda: merged_windows(batch))
+        called = days_of(batch, "call_hour")
+        days = called | {day + DAY for day in called}
+        Rewrite(warehouse, TEMPERATURE_WINDOWS, batch_no).run(lambda: merged_windows(batch, days), days)
 
     readings = stage(raw.where(NAMED_AND_TIMED), ["temperature"])
     by_hour = readings.select("city_name", start_of_hour(call_time()).alias("call_hour"), "temperature")
     return StreamJob(warehouse, TEMPERATURE_WINDOWS.name, by_hour, update)
+
+
+def day_long_windows(hours: DataFrame) -> DataFrame:
+    """From totals per city and ``call_hour``, those of every 24-hour window that holds one, by ``window_end``.
+
+    Each window is made once, by the last hour in it that has readings, and adds up the 24 rows that end with it.
+    Sending every hour to its 24 windows instead would shuffle 24 times as many rows.
+    """
+    length, hour, step = DAY // HOUR, F.col("call_hour"), F.col("step")
+    to_next_hour = count_of(HOUR, F.lead(hour).over(Window.partitionBy("city_name").orderBy(hour)) - hour)
+    ends = (
+        hours.withColumn("steps", F.least(to_next_hour, F.lit(length)))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "steps")))
+        .select(
+            "city_name",
+            (hour + step * interval(HOUR)).alias("window_end"),
+            *[F.when(step == 1, F.col(name)).alias(name) for name in TOTAL_COLUMNS],
+        )
+    )
+    last_day = Window.partitionBy("city_name").orderBy("window_end").rowsBetween(1 - length, 0)
+    return ends.select("city_name", "window_end", *merged_totals(over=last_day))

@@ -38,7 +38,6 @@ FEED_SESSIONS = TableSpec(
     "feed_sessions",
     "city_name string, first_call timestamp_ntz, last_call timestamp_ntz, stale_at timestamp_ntz, readings bigint",
     day=Day("stale_date", "stale_at"),
-    replace_by_day=True,
 )
 
 LOAD_CONFIRMATIONS = TableSpec(
@@ -46,7 +45,6 @@ LOAD_CONFIRMATIONS = TableSpec(
     "load_confirmations",
     "arrival_seq bigint, city_name string, called_at timestamp_ntz, raw_id bigint, status string",
     day=Day("call_date", "called_at"),
-    replace_by_day=True,
 )
 
 # The raw rows seen so far, without payloads, for responses that land after them. Repeats do no harm.
@@ -89,7 +87,7 @@ def feed_sessions_job(warehouse: Warehouse, raw: DataFrame, max_age: timedelta =
         table = warehouse.table(FEED_SESSIONS)
         open_days = {day for day in table.days() if day >= earliest.date()}
         rewrite = Rewrite(warehouse, FEED_SESSIONS, batch_no)
-        rewrite.run(lambda: merge_sessions(table.read_days(open_days), batch, max_age), may_empty=open_days)
+        rewrite.run(lambda: merge_sessions(table.read_days(open_days), batch, max_age), open_days)
 
     calls = raw.where(NAMED_AND_TIMED).select("city_name", "api_call_timestamp")
     return StreamJob(warehouse, FEED_SESSIONS.name, calls, update)
@@ -149,7 +147,7 @@ def load_confirmation_job(
             return confirm_loads(calls, loaded.read_days(days), max_delay)
 
         if days:
-            Rewrite(warehouse, LOAD_CONFIRMATIONS, batch_no).run(settled)
+            Rewrite(warehouse, LOAD_CONFIRMATIONS, batch_no).run(settled, days)
 
     both = answers.unionByName(loads, allowMissingColumns=True)
     return StreamJob(warehouse, LOAD_CONFIRMATIONS.name, both, update)

@@ -12,15 +12,23 @@ from datetime import date
 from functools import cached_property
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.files import make_folder, path_exists
+from skyledger.files import make_folder, path_exists, write_note
 from skyledger.session import scratch_folder, small_frame, tune
 
 LAYERS = ("raw", "staging", "analytics")
 
+# Days of a table. None stands for the rows without a time.
+Days = Collection[date | None]
+
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Readers ignore files whose name starts with an underscore.
+_OUTDATED = "_outdated"
+
 
 class Day(NamedTuple):
     """A partition column ``name`` that holds the date of the timestamp column ``of``."""
@@ -33,8 +41,7 @@ class Day(NamedTuple):
 class TableSpec:
     """What a table holds and how it is laid out.
 
-    ``version`` names a whole-number partition column, one value of which can be replaced at a time. With
-    ``replace_by_day``, replacing touches only the days that the new rows fall on.
+    ``version`` names a whole-number partition column, one value of which can be replaced at a time.
     """
 
     layer: str
@@ -42,7 +49,6 @@ class TableSpec:
     schema: str
     version: str | None = None
     day: Day | None = None
-    replace_by_day: bool = False
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
 
@@ -76,30 +82,42 @@ class Table:
         """All rows, without the partition columns."""
         return self.read().select(self.spec.columns)
 
-    def read_days(self, days: Collection[date | None]) -> DataFrame:
-        """The rows of the given days, among which None stands for null. No other partition is opened."""
-        column, dates = self.spec.day.name, [f"DATE '{day}'" for day in days if day is not None]
-        return self.read().where(f"{column} IN ({', '.join(dates) or 'NULL'}) OR ({column} IS NULL AND {None in days})")
+    def read_days(self, days: Days) -> DataFrame:
+        """The rows of the given days. No other partition is opened."""
+        return self.read().where(is_one_of(self.spec.day.name, days))
 
-    def days(self) -> set[date]:
+    def days(self) -> set[date | None]:
         """The days that have a partition, according to the catalog."""
-        values = [row[0].rpartition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        return {date.fromisoformat(value) for value in values if value[0].isdigit()}
+        return set(map(_day_of, self._partitions()))
+
+    def file_fingerprints(self) -> dict[date | None, int]:
+        """Per day, a number that changes with every write to it. The files are listed but not read."""
+        files = self.spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
+        day, name = (F.regexp_extract("path", r"=([^/]+)/([^/]+)$", part) for part in (1, 2))
+        return dict(files.groupBy(day.try_cast("date")).agg(F.bit_xor(F.xxhash64(name))).collect())
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. A column that they lack takes its default; a null in one that they have stays null."""
         self._insert("INTO", self._arranged(rows), fixed={})
 
-    def replace(self, rows: DataFrame, version: int | None = None, arranged: bool = False) -> None:
-        """Replace the contents, or those of one version. ``arranged`` rows keep their partitions and order."""
+    def replace(
+        self, rows: DataFrame, version: int | None = None, days: Days | None = None, arranged: bool = False
+    ) -> None:
+        """Replace all contents, or those of one version or some days. ``arranged`` rows are written as they lie.
+
+        A table that is partitioned by day keeps its old rows until all new ones are written, and for good if the
+        job fails. Spark then swaps the folders that got rows. A mark left in each old folder shows which others
+        remain to be emptied.
+        """
         fixed = {} if version is None else {self.spec.version: str(int(version))}
+        old = self._partitions(fixed) if self.spec.day else []
+        marks = {part: f"{self.location}/{part}/{_OUTDATED}" for part in old if days is None or _day_of(part) in days}
+        for mark in marks.values():
+            write_note(self.spark, mark, "")
         self._insert("OVERWRITE", rows if arranged else self._arranged(rows), fixed)
-
-    def empty_day(self, day: date | None) -> None:
-        """Replace one day's rows by none."""
-        column, value = self.spec.day.name, "NULL" if day is None else f"'{day}'"
-        self._insert("OVERWRITE", small_frame(self.spark, [], self.spec.schema), {column: value})
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = {value})")
+        for partition, mark in marks.items():
+            if path_exists(self.spark, mark):
+                self._empty(partition)
 
     def register(self) -> None:
         """Enter the table in the catalog, with any files that an earlier session left at its location."""
@@ -113,19 +131,33 @@ class Table:
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_types)})" if spec.partition_types else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode '{'dynamic' if spec.replace_by_day else 'static'}')"
+            f" OPTIONS (partitionOverwriteMode '{'dynamic' if spec.day else 'static'}')"
             f" {partitioning} LOCATION {_quoted(self.location)}"
         )
         if had_files and partitioning:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _partitions(self, fixed: Mapping[str, str] | None = None) -> list[str]:
+        """The partitions as relative folders, like ``call_date=2024-03-01``; with ``fixed``, those of one version."""
+        prefix = "".join(f"{name}={value}/" for name, value in (fixed or {}).items())
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [partition for (partition,) in listed if partition.startswith(prefix)]
+
+    def _empty(self, partition: str) -> None:
+        pairs = [part.split("=") for part in partition.split("/")]
+        fixed = {name: "NULL" if value == _NULL_PARTITION else _quoted(value) for name, value in pairs}
+        self._insert("OVERWRITE", small_frame(self.spark, [], self.spec.schema), fixed)
+        values = ", ".join(f"{name} = {value}" for name, value in fixed.items())
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows, so that it gets few files. Rebalancing splits a large day over many tasks."""
         day = self.spec.day
         if day is None:
             return rows
         dated = rows.withColumn(day.name, F.col(day.of).cast("date"))
-        return dated.hint("rebalance", day.name).sortWithinPartitions(day.name, *self.spec.sort_by)
+        folders = [name for name in self.spec.partition_types if name in dated.columns]
+        return dated.hint("rebalance", day.name).sortWithinPartitions(*folders, *self.spec.sort_by)
 
     def _insert(self, mode: str, rows: DataFrame, fixed: Mapping[str, str]) -> None:
         """Insert the table's columns of ``rows``. ``fixed`` gives SQL values for leading partition columns."""
@@ -216,5 +248,17 @@ def days_of(rows: DataFrame, time: str) -> set[date | None]:
     return {row[0] for row in rows.select(F.col(time).cast("date")).distinct().collect()}
 
 
+def is_one_of(column: str, days: Days) -> Column:
+    """Whether a date column holds one of the days. Never null."""
+    dates = [f"DATE '{day}'" for day in days if day is not None]
+    listed = f"{column} IN ({', '.join(dates)})" if dates else "false"
+    return F.expr(f"{column} IS NULL OR {listed}" if None in days else f"{column} IS NOT NULL AND {listed}")
+
+
+def _day_of(partition: str) -> date | None:
+    value = partition.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

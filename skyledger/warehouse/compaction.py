@@ -32,7 +32,7 @@ def compact_raw_table(warehouse: Warehouse) -> DataFrame:
             raise RuntimeError("Kept and removed rows don't add up; are ids repeated? The raw table is unchanged.")
         quarantine.append(removed.join(quarantine.read().select("id"), "id", "left_anti"))
         rewrite = raw_rewrite(warehouse)
-        rewrite.run(lambda: staying, may_empty=removed_per_day)
+        rewrite.run(lambda: staying, days=removed_per_day)
         rewrite.forget()
 
     duplicates = removed.where("kept_id IS NOT NULL").groupBy(F.col("kept_id").alias("id")).count()

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.files import path_exists, write_note
 from skyledger.models import star
 from skyledger.models.staging import stage, staging_view_sql
-from skyledger.session import run_together
+from skyledger.session import checkpoint, run_together
 from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse, days_of
 from skyledger.warehouse.raw import RAW_WEATHER, raw_table
 
@@ -51,21 +52,27 @@ def publish_staging_view(warehouse: Warehouse) -> None:
 def publish_models(warehouse: Warehouse, staged: DataFrame | None = None) -> None:
     """Publish the staging view, and rebuild all three marts from the stored raw table and city list.
 
-    A caller that has staged the whole raw table already passes those rows, which saves parsing them again.
+    Readers keep each old mart until its successor is computed. A caller that has staged the whole raw table
+    already passes those rows, which saves parsing them again.
     """
     readings = raw_table(warehouse).read() if staged is None else staged
     cities = warehouse.table(CITY_LIST).read()
-    dim_cities, dim_time, fact = _mart_tables(warehouse)
-    facts = star.timed_facts(stage(readings, star.FACT_MEASURES), cities).withColumn("increment_no", F.lit(0))
+    dim_cities, dim_time, fact = mart_tables(warehouse)
+    _forget_built_days(warehouse)
     run_together(
         warehouse.spark,
-        lambda: fact.replace(facts),
+        lambda: fact.replace(rebuilt_facts(readings, cities)),
         lambda: dim_time.replace(star.time_dimension(readings)),
-        lambda: dim_cities.replace(star.city_dimension(cities, readings)),
+        lambda: dim_cities.replace(checkpoint(star.city_dimension(cities, readings))),
         lambda: publish_staging_view(warehouse),
     )
 
 
+def rebuilt_facts(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """The facts of raw or staged rows, as a rebuild stores them."""
+    return star.timed_facts(stage(readings, star.FACT_MEASURES), cities).withColumn("increment_no", F.lit(0))
+
+
 def merge_increment(warehouse: Warehouse, staged: DataFrame, cities: DataFrame, increment_no: int) -> None:
     """Add newly loaded staging rows to the marts, however old their call times. ``staged`` is read four times.
 
@@ -73,7 +80,8 @@ def merge_increment(warehouse: Warehouse, staged: DataFrame, cities: DataFrame,
     an increment again changes nothing. Of the stored rows, only the city dimension and the instants of the
     increment's days are read.
     """
-    dim_cities, dim_time, fact = _mart_tables(warehouse)
+    dim_cities, dim_time, fact = mart_tables(warehouse)
+    _forget_built_days(warehouse)
 
     def add_instants() -> None:
         known = dim_time.read_days(days_of(staged, "api_call_timestamp")).select("timestamp")
@@ -94,7 +102,19 @@ def published_models(warehouse: Warehouse) -> star.Models:
     return star.Models(warehouse.read("staging", STAGING_VIEW), *marts)
 
 
-def _mart_tables(warehouse: Warehouse) -> list[Table]:
+def mart_tables(warehouse: Warehouse) -> list[Table]:
+    """The tables of ``MART_SPECS``, for writing."""
     if warehouse.kind_of("analytics", FACT_WEATHER.name) == "view":
         raise ValueError(f"The marts in {warehouse.namespace('analytics')} are releases; choose another namespace.")
     return [warehouse.table(spec) for spec in MART_SPECS]
+
+
+def built_days_note(warehouse: Warehouse) -> str:
+    """Where a refresh notes what it built each day from."""
+    return f"{warehouse.path(FACT_WEATHER)}_built_days.json"
+
+
+def _forget_built_days(warehouse: Warehouse) -> None:
+    """After any other write to the marts, the next refresh must not trust its note."""
+    if path_exists(warehouse.spark, built_days_note(warehouse)):
+        write_note(warehouse.spark, built_days_note(warehouse), "")

@@ -13,10 +13,11 @@ from skyledger.models.staging import ingested_before, stage
 from skyledger.session import run_together, small_frame, store
 from skyledger.sources.tables import read_for_parsing, read_table
 from skyledger.warehouse import layout, marts, releases
-from skyledger.warehouse.catalog import Warehouse
+from skyledger.warehouse.catalog import Warehouse, is_one_of
 from skyledger.warehouse.compaction import compact_raw_table
 from skyledger.warehouse.dictionary import publish_dictionary
 from skyledger.warehouse.raw import bootstrap, import_history, rows_by_source, scratch_with_history
+from skyledger.warehouse.refresh import refresh_marts
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +88,25 @@ def incremental_mart_merge(
     return facts.select("weather_id", "city_id", "time_id", "temperature", "humidity", facts.increment_no.cast("int"))
 
 
+def changed_days_refresh(
+    spark: SparkSession, data_dir: str, first_build_at: datetime = datetime(2024, 3, 11)
+) -> DataFrame:
+    """Build the marts as of ``first_build_at``, load the later rows, and rebuild only the days that those fall on.
+
+    Returns each call date's stored instants and facts, and whether the refresh ``rebuilt`` it.
+    """
+    history = read_table(spark, data_dir, "raw_weather")
+    warehouse = scratch_with_history(history.where(ingested_before(first_build_at)))
+    warehouse.table(marts.CITY_LIST).replace(read_table(spark, data_dir, "cities"))
+    refresh_marts(warehouse)
+    import_history(warehouse, history.where(~ingested_before(first_build_at)))
+    rebuilt = is_one_of("call_date", refresh_marts(warehouse).days).alias("rebuilt")
+
+    instants = warehouse.table(marts.DIM_TIME).read().selectExpr("call_date", "1 AS instants", "0 AS facts")
+    stored = instants.union(warehouse.table(marts.FACT_WEATHER).read().selectExpr("call_date", "0", "1"))
+    return stored.groupBy("call_date", rebuilt).agg(*[F.sum(name).alias(name) for name in ("instants", "facts")])
+
+
 def gated_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer marts for release twice, from screened rows and then from all rows, and report what readers see."""
     warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")

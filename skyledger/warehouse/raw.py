@@ -30,7 +30,6 @@ RAW_WEATHER = TableSpec(
     "raw_weather",
     schemas.RAW_WEATHER,
     day=Day("call_date", "api_call_timestamp"),
-    replace_by_day=True,
     sort_by=("city_name",),
     defaults={"source": f"'{DEFAULT_SOURCE}'", "ingestion_timestamp": "convert_timezone('UTC', localtimestamp())"},
 )

@@ -7,7 +7,8 @@ table nor applies its change twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,45 +16,37 @@ from pyspark.sql import DataFrame
 
 from skyledger.files import read_note, write_note
 from skyledger.session import small_frame
-from skyledger.warehouse.catalog import TableSpec, Warehouse, days_of
+from skyledger.warehouse.catalog import Days, TableSpec, Warehouse
 
 
 @dataclass(frozen=True)
 class Rewrite:
-    """One step's rewrite of a table, or of some of its days if it is replaced by day."""
+    """One step's rewrite of a table, or of some of its days."""
 
     warehouse: Warehouse
     spec: TableSpec
     step: int | str
 
-    def run(self, build: Callable[[], DataFrame], may_empty: Collection[date | None] = ()) -> None:
-        """Replace rows by those that ``build`` gives. It is not called if an earlier try has prepared them.
-
-        Those of the days ``may_empty`` that get no rows lose the ones they had.
-        """
+    def run(self, build: Callable[[], DataFrame], days: Days | None = None) -> None:
+        """Replace all rows, or those of ``days``, by ``build()``, unless an earlier try has prepared them."""
         if self.resume():
             return
-        side_table = self.warehouse.table(self._side_spec)
-        self._write_note()
-        side_table.replace(build())
-        emptied = set(may_empty) - days_of(side_table.read(), self.spec.day.of) if may_empty else ()
-        self._write_note(self.step, *emptied)
-        self.resume()
+        self._write_note({})
+        self.warehouse.table(self._side_spec).replace(build())
+        self._write_note({"step": self.step, "days": None if days is None else list(days)})
+        self._copy(days)
 
     def resume(self) -> bool:
         """Copy this step's prepared rows into the table. Returns False, and does nothing, if there are none."""
-        step, *emptied = read_note(self.warehouse.spark, self._note).split("\n")
-        if step != str(self.step):
+        note = json.loads(read_note(self.warehouse.spark, self._note) or "{}")
+        if note.get("step") != self.step:
             return False
-        table = self.warehouse.table(self.spec)
-        table.replace(self.warehouse.table(self._side_spec).read())
-        for day in emptied:
-            table.empty_day(None if day == str(None) else date.fromisoformat(day))
+        self._copy(None if note["days"] is None else [day and date.fromisoformat(day) for day in note["days"]])
         return True
 
     def forget(self) -> None:
         """Give up the prepared rows once they are in the table, so that the step can be used for another change."""
-        self._write_note()
+        self._write_note({})
         self.warehouse.table(self._side_spec).replace(small_frame(self.warehouse.spark, [], self.spec.schema))
 
     @property
@@ -62,7 +55,10 @@ class Rewrite:
 
     @property
     def _note(self) -> str:
-        return f"{self.warehouse.path(self._side_spec)}.txt"
+        return f"{self.warehouse.path(self._side_spec)}.json"
+
+    def _write_note(self, note: dict) -> None:
+        write_note(self.warehouse.spark, self._note, json.dumps(note, default=date.isoformat))
 
-    def _write_note(self, *lines: object) -> None:
-        write_note(self.warehouse.spark, self._note, "\n".join(map(str, lines)))
+    def _copy(self, days: Days | None) -> None:
+        self.warehouse.table(self.spec).replace(self.warehouse.table(self._side_spec).read(), days=days)

@@ -54,6 +54,16 @@ def test_a_warehouse_from_setup_to_report(spark, run, tmp_path):
     assert_same_rows(city_key.select("position", "data_type", "checks"), [(2, "bigint", "not_null, relationships")])
 
 
+def test_reconciling_shows_a_load_until_the_changed_days_are_rebuilt(run):
+    hourly = "hourly --changed-days --retries 0 --landing ~/api_responses.parquet --cities ~/editions/edition=1"
+    assert run(hourly) == run("reconcile") == 0
+    assert run("load --documents ~/load_documents.parquet") == 0
+    assert run("reconcile") == CHECKS_FAILED
+    # The loaded document has no humidity.
+    assert run(hourly) == CHECKS_FAILED
+    assert run("reconcile") == 0
+
+
 def test_a_release_that_fails_its_checks_passes_once_screened(spark, run, tmp_path):
     assert run("setup --history ~/raw_weather.parquet") == 0
     assert run("load --documents ~/load_documents.parquet") == run("seed --editions ~/editions") == 0

@@ -21,7 +21,7 @@ from skyledger.operators.runs import find_runs
 from skyledger.operators.time_series import trailing_statistics, with_nearest_earlier
 from skyledger.session import small_frame
 from tests.comparison import assert_same_rows, rows_of
-from tests.rows import at
+from tests.rows import at, session_settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -178,6 +178,20 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     assert len(labelled) == len(dict(labelled))
 
 
+@pytest.mark.parametrize("links_per_batch", ["1", "10000"])
+def test_components_of_a_sparse_random_graph_with_struct_nodes(spark, links_per_batch):
+    rng = random.Random(5)
+    nodes = [(name, number) for name in ("", "Äsh", None) for number in (None, 2**62, *range(2**62 + 1, 2**62 + 300))]
+    links = [tuple(rng.sample(nodes, 2)) for _ in range(700)]
+    node = "struct<name: string, number: bigint>"
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        labelled = connected_components(small_frame(spark, links, f"a {node}, b {node}")).collect()
+    number_of = {node: number for number, node in enumerate(nodes)}
+    numbered_links = [(number_of[a], number_of[b]) for a, b in links]
+    expected = brute_components({end for link in numbered_links for end in link}, numbered_links)
+    assert partition_of([(number_of[node], number_of[label]) for node, label in labelled]) == expected
+
+
 def scatter(rng, count, latitude, longitude, degrees):
     for _ in range(count):
         north, east = rng.uniform(-degrees, degrees), rng.uniform(-degrees, degrees)

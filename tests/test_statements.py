@@ -35,6 +35,7 @@ STATEMENTS = {
     warehouse.warehouse_bootstrap: "rows_by_source",
     warehouse.build_star_schema: "rows_per_build",
     warehouse.incremental_mart_merge: "facts_by_increment",
+    warehouse.changed_days_refresh: "refreshed_days",
     warehouse.gated_mart_publish: "release_outcomes",
     warehouse.raw_dedup_compaction: "compacted_readings",
     warehouse.city_time_range_read: "city_time_range",
@@ -44,6 +45,7 @@ STATEMENTS = {
     quality.check_not_null: "null_failures",
     quality.check_unique: "repeated_keys",
     quality.check_relationships: "orphaned_facts",
+    quality.fact_reconciliation: "fact_balance",
     quality.conflicting_readings: "conflicting_measures",
     quality.staging_profile: "staging_profile",
     quality.neighbour_temperature_check: "neighbour_temperatures",

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from skyledger.functions.times import utc_now
 from skyledger.models import star
@@ -10,14 +11,14 @@ from skyledger.models.staging import stage
 from skyledger.quality.suite import CHECK_RESULTS, CHECK_VERDICTS
 from skyledger.reports import export
 from skyledger.reports.last_day import report_from_marts
-from skyledger.session import store
+from skyledger.session import small_frame, store
 from skyledger.sources.tables import SNAPSHOT_TIME, read_table
 from skyledger.statements import statement
 from skyledger.warehouse import layout, marts, releases
-from skyledger.warehouse.catalog import Table, Warehouse
+from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse
 from skyledger.warehouse.compaction import REMOVED_READINGS, compact_raw_table
 from skyledger.warehouse.raw import import_history, last_id, raw_table
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import START, at, city, reading, table
 
 
@@ -66,6 +67,38 @@ def test_published_models_and_their_readers_agree_with_the_raw_table(spark, awkw
     assert_matches_sql(exported, statement("weather_wide"), awkward_dir)
 
 
+def test_a_rebuild_that_fails_leaves_the_old_marts(spark, warehouse):
+    raw = import_history(warehouse, table(spark, "raw_weather", [reading(1, "Ash", START), reading(2, "Ash", None)]))
+    warehouse.table(marts.CITY_LIST).replace(table(spark, "cities", [city(1, "Ash")]))
+    marts.publish_models(warehouse)
+    before = [rows_of(mart.read()) for mart in marts.mart_tables(warehouse)]
+
+    with pytest.raises(SparkRuntimeException, match="Power cut"):
+        marts.publish_models(warehouse, stage(raw.read()).where("assert_true(id < 0, 'Power cut') IS NULL"))
+
+    for mart, rows in zip(marts.mart_tables(warehouse), before, strict=True):
+        spark.catalog.refreshTable(mart.name)
+        assert_same_rows(mart.read(), rows)
+
+
+def test_replacing_empties_what_got_no_rows_but_only_within_its_scope(spark, warehouse):
+    spec = TableSpec("staging", "times", "time timestamp_ntz", version="version", day=Day("date", "time"))
+    stored = warehouse.table(spec)
+
+    def after_replacing(rows, **scope):
+        stored.replace(small_frame(spark, rows, "time timestamp_ntz, version bigint"), **scope)
+        reopened = Warehouse(spark, warehouse.location, Warehouse.scratch(spark).prefix).table(spec)
+        assert_same_rows(reopened.read(), stored.read())
+        return stored.read().select("time", "version")
+
+    rows = [(time, version) for time in (START, at(days=1), None) for version in (1, 10)]
+    assert_same_rows(after_replacing(rows), rows)
+    assert_same_rows(after_replacing([(at(hours=1), 1)], version=1), [(at(hours=1), 1), *rows[1::2]])
+    assert_same_rows(after_replacing([(START, 2)], days=[START.date(), None]), [(START, 2), (at(days=1), 10)])
+    assert_same_rows(after_replacing([], days=[]), [(START, 2), (at(days=1), 10)])
+    assert_same_rows(after_replacing([]), [])
+
+
 def test_merged_increments_add_up_to_a_rebuild(spark, warehouse, awkward_dir):
     staged = store(stage(read_table(spark, awkward_dir, "raw_weather")))
     cities = read_table(spark, awkward_dir, "cities")
@@ -136,10 +169,11 @@ def test_compaction_rewrites_only_days_that_lose_rows(spark, warehouse):
 def test_a_crash_in_the_middle_of_compaction_loses_no_row(spark, warehouse, monkeypatch):
     raw, replace = import_history(warehouse, table(spark, "raw_weather", KEPT + REMOVED)), Table.replace
 
-    def lose_a_day_and_crash(self, rows):
+    def lose_a_day_and_crash(self, rows, **scope):
         if self.name != raw.name:
-            return replace(self, rows)
-        self.empty_day(START.date())
+            return replace(self, rows, **scope)
+        replace(self, rows.limit(0), days=[START.date()])
+        assert self.read_days([START.date()]).isEmpty()
         raise OSError("Power cut")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="Power cut"):

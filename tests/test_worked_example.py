@@ -76,3 +76,21 @@ def test_each_kind_of_check_counts_in_its_own_way(spark):
     results = run_checks(tables, list(failures)).select("check_name", "failures")
     assert_same_rows(results, [(check.name, count) for check, count in failures.items()])
     assert {check: check.failures(tables).count() for check in failures} == failures
+
+
+def test_checks_that_share_keys_count_as_they_do_alone(spark):
+    tables = {
+        "child": small_frame(spark, [(1, 2), (99, 1), (99, None), (None, 7), (2, 7)], "key int, other int"),
+        "parent": small_frame(spark, [(1,), (1,), (2,), (None,)], "id bigint"),
+        "empty": small_frame(spark, [], "id int"),
+    }
+    checks = [
+        Relationship("child", "key", "parent", "id"),
+        Relationship("child", "other", "child", "key"),
+        Relationship("parent", "id", "empty", "id"),
+        *[kind(model, name) for kind in (Unique, NotNull) for model, rows in tables.items() for name in rows.columns],
+    ]
+    expected = [(check.model, check.column, check.name, check.failures(tables).count()) for check in checks]
+    assert_same_rows(run_checks(tables, checks).drop("passed"), expected)
+    assert_same_rows(run_checks(tables, [NotNull("empty", "id")]), [("empty", "id", "not_null", 0, True)])
+    assert run_checks(tables, []).isEmpty()
