@@ -42,7 +42,7 @@ def row_history(records: DataFrame, editions: DataFrame) -> DataFrame:
     dropped and comes back has two periods. ``replaced_in`` is the first edition without it, and null while the
     row is current.
     """
-    steps = number_rows(editions, ["edition"], "step")
+    steps = number_rows(editions, ["edition"], "step").rows
     # A row occurs in this window once per edition at most.
     period = F.col("step") - F.row_number().over(Window.partitionBy(*CITY_COLUMNS).orderBy("step"))
     return (

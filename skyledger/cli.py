@@ -27,7 +27,7 @@ from skyledger.plans.validation import HEALTHY_OUTCOMES, validate
 from skyledger.quality.reconciliation import reconcile_facts
 from skyledger.reports.export import export_wide, wide_from_marts
 from skyledger.reports.last_day import report_from_marts
-from skyledger.session import build_session, checkpoint
+from skyledger.session import build_session, checkpoint, store
 from skyledger.sources.city_csv import load_city_editions
 from skyledger.sources.http import WeatherService
 from skyledger.streaming import conditions, health, loading
@@ -133,7 +133,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
     def source(name: str) -> DataFrame:
         if name == "cities":
-            return warehouse.table(CITY_LIST).read()
+            # A copy, because another job may replace the list's files while the stream runs.
+            return store(warehouse.table(CITY_LIST).read())
         if not getattr(arguments, name):
             raise SystemExit(f"The job {arguments.job} needs --{name}.")
         schema = schemas.RAW_WEATHER if name == "raw" else schemas.API_RESPONSES

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
+from datetime import date
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,20 +30,23 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the contents of a small text file."""
+def write_note(spark: SparkSession, path: str, **entries: Any) -> None:
+    """Keep a few values of bookkeeping in a small JSON file. Dates become their ISO text."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(json.dumps(entries, default=date.isoformat).encode())
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The contents of a small text file; empty if it is absent."""
+def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The entries of a note; none if it is absent, or if a crash cut it short while it was being written."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return ""
+        return {}
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return {}
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -53,9 +53,15 @@ def parse_object_sql(text: str, members: list[str]) -> str:
     return f"transform(array({parsed}), _parsed -> IF({sound}, _parsed, NULL))[0]"
 
 
+def mentions(text: Column, word: str) -> Column:
+    """Whether ``word`` stands in quotes anywhere in the text."""
+    # A search for the quoted word has to stop at every quote, so the texts without the word are ruled out first.
+    return text.contains(f'{word}"') & text.contains(f'"{word}"')
+
+
 def has_key(text: Column, key: str) -> Column:
     """Whether a valid JSON object has the top-level ``key`` (a plain word), even with a null value."""
-    may_spell_key = text.contains(f'{key}"') | text.contains("\\u00")
+    may_spell_key = mentions(text, key) | text.contains("\\u00")
     return may_spell_key & F.array_contains(F.json_object_keys(text), key)
 
 

@@ -15,7 +15,7 @@ from skyledger.operators.grouping import join_totals
 from skyledger.operators.json_fields import STRING, Field, extract_fields
 from skyledger.session import checkpoint, run_together
 from skyledger.warehouse.catalog import TableSpec, Warehouse
-from skyledger.warehouse.raw import admit, bootstrap, too_long
+from skyledger.warehouse.raw import append_unseen, bootstrap, too_long
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,9 @@ BATCH_LOG = TableSpec(
     """batch_id bigint, status string, offered bigint, invalid bigint, inserted bigint, skipped bigint,
        loaded_at timestamp_ntz""",
 )
+INVALID_DOCUMENTS = TableSpec(
+    "raw", "invalid_documents", "document_seq bigint, batch_id bigint, problem string, loaded_at timestamp_ntz"
+)
 
 
 class Load(NamedTuple):
@@ -39,41 +42,51 @@ class Load(NamedTuple):
 
 
 def envelopes(documents: DataFrame) -> DataFrame:
-    """Each document's city and times, without the document, and whether the raw table can take it (``valid``)."""
+    """Each document's city and times, without the document, and the first ``problem`` that keeps it from loading.
+
+    A member that is absent, no string or no real time gives a problem like ``no_city_name``.
+    """
     parsed = extract_fields(documents, "document_json", ENVELOPE_FIELDS).drop("document_json")
     typed = parsed.withColumns({name: parse_iso(F.col(name)) for name in TIME_MEMBERS})
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ENVELOPE_FIELDS))
-    return typed.withColumn("valid", complete & ~too_long("city_name"))
+    unusable = [F.when(F.col(name).isNull(), f"no_{name}") for name in ENVELOPE_FIELDS]
+    return typed.withColumn("problem", F.coalesce(*unusable, F.when(too_long("city_name"), "city_name_too_long")))
+
+
+def invalid_among(offered: DataFrame) -> DataFrame:
+    """Those envelopes that get their batch refused, and why."""
+    return offered.where("problem IS NOT NULL").select("document_seq", "batch_id", "problem")
 
 
 def load_batches(warehouse: Warehouse, documents: DataFrame) -> Load:
     """Append the new documents of all valid batches, in order of batch and queue, and log every batch.
 
-    One invalid document refuses its batch. A document whose city and call time are stored already is skipped,
-    so loading again inserts nothing, and a load that stopped halfway is completed by running it again.
+    One invalid document refuses its batch, and is logged too. A document whose city and call time are stored
+    already is skipped, so loading again inserts nothing, and a load that stopped halfway is completed by running
+    it again.
     """
-    table = bootstrap(warehouse)
+    bootstrap(warehouse)
     offered = checkpoint(envelopes(documents))
-    refused = offered.where("NOT valid").select("batch_id").distinct()
-    loadable = join_totals(offered, refused, ["batch_id"], "left_anti").drop("valid")
-    new = admit(warehouse, loadable, ["batch_id", "document_seq"])
+    invalid = invalid_among(offered)
+    loadable = join_totals(offered.drop("problem"), invalid.select("batch_id").distinct(), ["batch_id"], "left_anti")
     payloads = documents.selectExpr("document_seq", "document_json AS api_response")
+    order = ["batch_id", "document_seq"]
+    new = append_unseen(warehouse, loadable, order, lambda winners: winners.join(payloads, "document_seq"))
 
-    def append_new() -> None:
-        if not new.isEmpty():
-            table.append(new.join(payloads, "document_seq"))
-
-    _, batches = run_together(warehouse.spark, append_new, lambda: checkpoint(_batch_counts(offered, new)))
+    batches, now = checkpoint(_batch_counts(offered, new)), moment(utc_now())
     outcomes = dict(batches.groupBy("status").count().collect())
     if outcomes:
-        warehouse.table(BATCH_LOG).append(batches.withColumn("loaded_at", moment(utc_now())))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table(BATCH_LOG).append(batches.withColumn("loaded_at", now)),
+            lambda: warehouse.table(INVALID_DOCUMENTS).append(invalid.withColumn("loaded_at", now).hint("rebalance")),
+        )
     if "refused" in outcomes:
-        log.warning("%d batches were refused; see %s", outcomes["refused"], warehouse.table(BATCH_LOG).name)
+        log.warning("%d batches were refused; see %s", outcomes["refused"], warehouse.table(INVALID_DOCUMENTS).name)
     return Load(new.select("document_seq", "batch_id", "id"), batches)
 
 
 def _batch_counts(offered: DataFrame, new: DataFrame) -> DataFrame:
-    offers = offered.selectExpr("batch_id", "1 AS offered", "int(NOT valid) AS invalid", "0 AS inserted")
+    offers = offered.selectExpr("batch_id", "1 AS offered", "int(problem IS NOT NULL) AS invalid", "0 AS inserted")
     counts = offers.union(new.selectExpr("batch_id", "0", "0", "1")).groupBy("batch_id")
     return counts.agg(*[F.sum(name).alias(name) for name in ("offered", "invalid", "inserted")]).selectExpr(
         "batch_id",

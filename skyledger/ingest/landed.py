@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.ingest.responses import CALL_COLUMNS, documents, verdicts, with_document
 from skyledger.session import checkpoint, run_together
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse, days_of
-from skyledger.warehouse.raw import admit, raw_table, too_long
+from skyledger.warehouse.raw import append_unseen, too_long
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +51,16 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     reason = F.coalesce("reason", F.when(too_long("city_name"), "name_too_long"))
     judged = checkpoint(verdicts(responses).withColumn("reason", reason))
     call_time = "called_at AS api_call_timestamp"
-
-    def append_new() -> None:
-        offers = judged.where("reason IS NULL").selectExpr("arrival_seq", "city_name", call_time)
-        ids = admit(warehouse, offers, ["arrival_seq"]).select("arrival_seq", "id")
-        new = with_document(responses.join(ids, "arrival_seq").select("id", *CALL_COLUMNS, "body").distinct())
-        columns = ["id", "city_name", "document_json AS api_response", call_time, "called_at AS ingestion_timestamp"]
-        raw_table(warehouse).append(new.selectExpr(*columns))
-
-    run_together(warehouse.spark, append_new, lambda: quarantine(warehouse, judged))
+    offers = judged.where("reason IS NULL").selectExpr("arrival_seq", "city_name", call_time)
+
+    def as_raw_rows(winners: DataFrame) -> DataFrame:
+        bodies = responses.join(winners.select("arrival_seq", "id"), "arrival_seq")
+        return with_document(bodies.select("id", *CALL_COLUMNS, "body").distinct()).selectExpr(
+            "id", "city_name", "document_json AS api_response", call_time, "called_at AS ingestion_timestamp"
+        )
+
+    run_together(
+        warehouse.spark,
+        lambda: append_unseen(warehouse, offers, ["arrival_seq"], as_raw_rows),
+        lambda: quarantine(warehouse, judged),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.ingest import landed, responses
-from skyledger.ingest.batches import load_batches
+from skyledger.ingest.batches import envelopes, invalid_among, load_batches
 from skyledger.session import checkpoint, scratch_folder
 from skyledger.sources.tables import read_for_parsing, read_table
 from skyledger.warehouse.catalog import Warehouse
@@ -42,3 +42,8 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the queued batches on top of the history, and account for each batch's documents."""
     warehouse = scratch_with_history(read_table(spark, data_dir, "raw_weather"))
     return load_batches(warehouse, read_for_parsing(spark, data_dir, "load_documents")).batches
+
+
+def invalid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queued documents that would get their batch refused, and what is wrong with each."""
+    return invalid_among(envelopes(read_for_parsing(spark, data_dir, "load_documents")))

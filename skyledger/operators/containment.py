@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import is_object_sql
+from skyledger.functions.json_text import is_object_sql, mentions
 
 _PLAIN_WORDS = re.compile(r"[A-Za-z0-9_ ]+")
 # Plain words can only be written in one other way, with these escapes.
@@ -27,7 +27,7 @@ def search(rows: DataFrame, column: str, probes: Mapping[int, Mapping[str, Any]]
     value of the same type. Rows whose text lacks a word of every probe are never parsed.
     """
     text = F.col(column)
-    may_match = [_all(text.contains(word) for word in _words(probe)) for probe in probes.values()]
+    may_match = [_all(_traces(text, probe)) for probe in probes.values()]
     hits = [F.when(contains(F.col("_document"), probe), F.lit(number)) for number, probe in probes.items()]
     return (
         rows.where(reduce(operator.or_, may_match, text.contains("\\") & text.rlike(_ASCII_ESCAPE)))
@@ -69,20 +69,17 @@ def _any_contains(elements: Column, probe: Any) -> Column:
     return F.exists(elements, lambda element: contains(element, probe))
 
 
-def _words(probe: Any) -> Iterator[str]:
-    """Fragments that the text of a matching document holds, unless it escapes plain characters.
-
-    They leave out the opening quote, at each of which a search through JSON would have to stop and compare.
-    """
+def _traces(text: Column, probe: Any) -> Iterator[Column]:
+    """Cheap conditions that the text of a matching document meets, unless it escapes plain characters."""
     if probe is None:
-        yield "null"
+        yield text.contains("null")
     elif isinstance(probe, str) and _PLAIN_WORDS.fullmatch(probe):
-        yield f'{probe}"'
+        yield mentions(text, probe)
     elif isinstance(probe, Mapping):
-        yield from _words([*probe.values(), *probe])
+        yield from _traces(text, [*probe.values(), *probe])
     elif isinstance(probe, list):
         for element in probe:
-            yield from _words(element)
+            yield from _traces(text, element)
 
 
 def _all(conditions: Iterable[Column]) -> Column:

@@ -29,6 +29,13 @@ class Running(NamedTuple):
     span: Literal["up_to", "from", "whole"] = "up_to"
 
 
+class Numbered(NamedTuple):
+    """Numbered rows, and how many there are."""
+
+    rows: DataFrame
+    size: int
+
+
 def combine(function: str, left: Column, right: Column) -> Column:
     """Merge two partial results of ``function``. Null stands for a part without values."""
     return _COMBINERS[function](left, right)
@@ -74,20 +81,20 @@ def with_running(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> Numbered:
     """Number all rows ``after + 1``, ``after + 2`` and so on along ``order``, which must have no ties.
 
-    The result is checkpointed, so the numbers stay the same however often it is read.
+    The rows are checkpointed, so the numbers stay the same however often they are read.
     """
     # The generated ids are consecutive within a chunk, so one shift per chunk closes the gaps between them.
     in_order = in_chunks(rows, [], order).sortWithinPartitions(*order)
     chunks = checkpoint(in_order.withColumn(name, F.monotonically_increasing_id()))
-    shifts = []
+    shifts, before = [], 0
     for chunk, first, size in sorted(chunks.groupBy(CHUNK).agg(F.min(name), F.count("*")).collect()):
-        shifts += [0] * (chunk - len(shifts)) + [after + 1 - first]
-        after += size
+        shifts += [0] * (chunk - len(shifts)) + [after + before + 1 - first]
+        before += size
     shift = f"array({', '.join(f'{value}L' for value in shifts or [0])})[{CHUNK}]"
-    return chunks.withColumn(name, F.col(name) + F.expr(shift)).drop(CHUNK)
+    return Numbered(chunks.withColumn(name, F.col(name) + F.expr(shift)).drop(CHUNK), before)
 
 
 def _inside_chunk(spec: Running, keys: Sequence[str], order: Sequence[str]) -> Column:

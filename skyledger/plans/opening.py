@@ -18,6 +18,7 @@ from skyledger.warehouse.catalog import Warehouse
 PUBLIC_TABLES = (
     raw.RAW_WEATHER,
     batches.BATCH_LOG,
+    batches.INVALID_DOCUMENTS,
     landed.REJECTED_RESPONSES,
     retries.FAILED_ATTEMPTS,
     compaction.REMOVED_READINGS,

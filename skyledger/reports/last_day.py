@@ -45,6 +45,6 @@ def _ranked_cities(by_id: DataFrame, dim_cities: DataFrame) -> DataFrame:
     average = round_as_decimal(mean_temperature(), 2).alias("avg_temp_24h")
     by_name = by_id.join(dim_cities, "city_id").groupBy("city_name").agg(*merged_totals())
     cities = by_name.select("city_name", average, "max_temp", "min_temp", "readings")
-    numbered = number_rows(cities.withColumn("coldness", -F.col("avg_temp_24h")), ["coldness", "city_name"], "place")
+    numbered, _ = number_rows(cities.withColumn("coldness", -F.col("avg_temp_24h")), ["coldness", "city_name"], "place")
     ranked = with_group_totals(numbered, ["coldness"], position=F.min("place"))
     return ranked.orderBy("place").drop("coldness", "place")

@@ -35,7 +35,7 @@ def poll_once(poll_list: DataFrame, service: WeatherService, landing: str, now:
         log.info("The hour %s has been polled already", hour)
         return folder
     first_number = int(now.replace(tzinfo=UTC).timestamp()) * _CALLS_PER_POLL
-    requests = number_rows(listed_names(poll_list, hour), ["city_name"], "arrival_seq", after=first_number)
+    requests = number_rows(listed_names(poll_list, hour), ["city_name"], "arrival_seq", after=first_number).rows
     fetch(requests, service).write.parquet(folder, mode="append")
     return folder
 

@@ -20,6 +20,11 @@ def _raw_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_for_parsing(spark, data_dir, "raw_weather"), "id")
 
 
+def _envelope_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The raw rows for a job that never looks at a payload."""
+    return Feed(read_table(spark, data_dir, "raw_weather").select(*ENVELOPE), "id")
+
+
 def _response_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_for_parsing(spark, data_dir, "api_responses"), "arrival_seq")
 
@@ -65,12 +70,12 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, runs: int = RUNS)
 def stream_feed_sessions(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """The unbroken periods in which each city's feed was fresh, and when it went stale."""
     warehouse = Warehouse.scratch(spark)
-    replay(partial(health.feed_sessions_job, warehouse), _raw_feed(spark, data_dir), runs=runs)
+    replay(partial(health.feed_sessions_job, warehouse), _envelope_feed(spark, data_dir), runs=runs)
     return warehouse.table(health.FEED_SESSIONS).rows()
 
 
 def stream_load_confirmation(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
     """Every good response, and whether its raw row came on time, late or never."""
-    warehouse, feeds = Warehouse.scratch(spark), (_response_feed(spark, data_dir), _raw_feed(spark, data_dir))
+    warehouse, feeds = Warehouse.scratch(spark), (_response_feed(spark, data_dir), _envelope_feed(spark, data_dir))
     replay(partial(health.load_confirmation_job, warehouse), *feeds, runs=runs)
     return warehouse.table(health.LOAD_CONFIRMATIONS).rows()

@@ -24,6 +24,9 @@ LAYERS = ("raw", "staging", "analytics")
 # Days of a table. None stands for the rows without a time.
 Days = Collection[date | None]
 
+# A file of this many readings takes a few megabytes.
+MIN_ROWS_PER_FILE = 50_000
+
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Readers ignore files whose name starts with an underscore.
@@ -96,14 +99,28 @@ class Table:
         day, name = (F.regexp_extract("path", r"=([^/]+)/([^/]+)$", part) for part in (1, 2))
         return dict(files.groupBy(day.try_cast("date")).agg(F.bit_xor(F.xxhash64(name))).collect())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. A column that they lack takes its default; a null in one that they have stays null."""
-        self._insert("INTO", self._arranged(rows), fixed={})
+    def would_scatter(self, stored: DataFrame) -> bool:
+        """Whether writing rows without gathering their days would leave many small files.
+
+        This reads one column of rows that come straight from files, and may save shuffling all the others.
+        """
+        if self.spec.day is None:
+            return False
+        file = F.xxhash64(F.spark_partition_id(), F.col(self.spec.day.of).cast("date")).alias("file")
+        rows, files = stored.select(file).agg(F.count("*"), F.approx_count_distinct("file")).first()
+        return rows < files * MIN_ROWS_PER_FILE
+
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add ``rows``. A column that they lack takes its default; a null in one that they have stays null.
+
+        Unless ``gather`` is off, a shuffle brings each day's rows together, so that the day gets few files.
+        """
+        self._insert("INTO", self._arranged(rows, gather), fixed={})
 
     def replace(
-        self, rows: DataFrame, version: int | None = None, days: Days | None = None, arranged: bool = False
+        self, rows: DataFrame, version: int | None = None, days: Days | None = None, gather: bool = True
     ) -> None:
-        """Replace all contents, or those of one version or some days. ``arranged`` rows are written as they lie.
+        """Replace all contents, or those of one version or some days. ``gather`` is as for ``append``.
 
         A table that is partitioned by day keeps its old rows until all new ones are written, and for good if the
         job fails. Spark then swaps the folders that got rows. A mark left in each old folder shows which others
@@ -113,8 +130,8 @@ class Table:
         old = self._partitions(fixed) if self.spec.day else []
         marks = {part: f"{self.location}/{part}/{_OUTDATED}" for part in old if days is None or _day_of(part) in days}
         for mark in marks.values():
-            write_note(self.spark, mark, "")
-        self._insert("OVERWRITE", rows if arranged else self._arranged(rows), fixed)
+            write_note(self.spark, mark)
+        self._insert("OVERWRITE", self._arranged(rows, gather), fixed)
         for partition, mark in marks.items():
             if path_exists(self.spark, mark):
                 self._empty(partition)
@@ -150,14 +167,14 @@ class Table:
         values = ", ".join(f"{name} = {value}" for name, value in fixed.items())
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each day's rows, so that it gets few files. Rebalancing splits a large day over many tasks."""
+    def _arranged(self, rows: DataFrame, gather: bool) -> DataFrame:
+        """The rows with their day, in the order of the table's files. Rebalancing splits a large day."""
         day = self.spec.day
         if day is None:
             return rows
         dated = rows.withColumn(day.name, F.col(day.of).cast("date"))
-        folders = [name for name in self.spec.partition_types if name in dated.columns]
-        return dated.hint("rebalance", day.name).sortWithinPartitions(*folders, *self.spec.sort_by)
+        order = [*[name for name in self.spec.partition_types if name in dated.columns], *self.spec.sort_by]
+        return (dated.hint("rebalance", day.name) if gather else dated).sortWithinPartitions(*order)
 
     def _insert(self, mode: str, rows: DataFrame, fixed: Mapping[str, str]) -> None:
         """Insert the table's columns of ``rows``. ``fixed`` gives SQL values for leading partition columns."""

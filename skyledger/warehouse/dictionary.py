@@ -1,4 +1,4 @@
-"""The data dictionary: what each published column means, which checks guard it, and how well it is filled."""
+"""The data dictionary: each published column's meaning and origin, the checks that guard it, and its nulls."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.models.staging import FIELDS, PAYLOAD
 from skyledger.models.star import Models
 from skyledger.quality.suite import MODEL_CHECKS
 from skyledger.session import small_frame
 from skyledger.warehouse.catalog import TableSpec, Warehouse
 from skyledger.warehouse.marts import published_models
 
-_DECLARED = "model string, column_name string, position int, data_type string, description string, checks string"
+_DECLARED = """model string, column_name string, position int, data_type string, description string,
+               derived_from string, checks string"""
 DATA_DICTIONARY = TableSpec("analytics", "data_dictionary", f"{_DECLARED}, model_rows bigint, null_rows bigint")
 
 DESCRIPTIONS = {
@@ -51,13 +53,26 @@ DESCRIPTIONS = {
 }
 
 
+def derived_from(model: str, column: str) -> str:
+    """The upstream columns, or the payload field, that a model's column is computed from."""
+    call_time = "stg_weather.api_call_timestamp"
+    if model == "stg_weather":
+        return f"raw_weather.{PAYLOAD}:{FIELDS[column].path}" if column in FIELDS else f"raw_weather.{column}"
+    if model == "dim_cities" or column == "city_id":
+        return f"cities.{column}"
+    if model == "dim_time" or column == "time_id":
+        return call_time
+    return f"stg_weather.id, {call_time}" if column == "weather_id" else f"stg_weather.{column}"
+
+
 def describe_models(models: Models) -> DataFrame:
     """One row per model and column. Each model is read once."""
     declared, counted = [], []
     for model, rows in models._asdict().items():
         for position, (name, data_type) in enumerate(rows.dtypes, 1):
             checks = sorted(check.name for check in MODEL_CHECKS if (check.model, check.column) == (model, name))
-            declared.append((model, name, position, data_type, DESCRIPTIONS.get(name), ", ".join(checks) or None))
+            notes = DESCRIPTIONS.get(name), derived_from(model, name), ", ".join(checks) or None
+            declared.append((model, name, position, data_type, *notes))
         filled = rows.selectExpr("count(*) AS model_rows", *[f"count(`{name}`) AS `{name}`" for name in rows.columns])
         counted.append(filled.unpivot("model_rows", None, "column_name", "filled").withColumn("model", F.lit(model)))
     return (

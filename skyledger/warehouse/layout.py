@@ -11,7 +11,13 @@ from skyledger import schemas
 from skyledger.functions.times import moment
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse
 
-RAW_BY_CITY = TableSpec("raw", "raw_by_city", schemas.RAW_WEATHER, day=Day("ingestion_date", "ingestion_timestamp"))
+RAW_BY_CITY = TableSpec(
+    "raw",
+    "raw_by_city",
+    schemas.RAW_WEATHER,
+    day=Day("ingestion_date", "ingestion_timestamp"),
+    sort_by=("city_name", "ingestion_timestamp"),
+)
 
 
 def arrange_by_city(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -19,10 +25,8 @@ def arrange_by_city(warehouse: Warehouse, raw: DataFrame) -> None:
 
     The id ends the range key, so that a busy city, or many copies of one reading, spread over many files.
     """
-    layout = ["ingestion_date", "city_name", "ingestion_timestamp", "id"]
-    dated = raw.withColumn("ingestion_date", F.col("ingestion_timestamp").cast("date"))
-    arranged = dated.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    warehouse.table(RAW_BY_CITY).replace(arranged, arranged=True)
+    in_ranges = raw.repartitionByRange(F.col("ingestion_timestamp").cast("date"), *RAW_BY_CITY.sort_by, "id")
+    warehouse.table(RAW_BY_CITY).replace(in_ranges, gather=False)
 
 
 def read_city_range(warehouse: Warehouse, city_name: str, start: datetime, end: datetime) -> DataFrame:

@@ -117,4 +117,4 @@ def built_days_note(warehouse: Warehouse) -> str:
 def _forget_built_days(warehouse: Warehouse) -> None:
     """After any other write to the marts, the next refresh must not trust its note."""
     if path_exists(warehouse.spark, built_days_note(warehouse)):
-        write_note(warehouse.spark, built_days_note(warehouse), "")
+        write_note(warehouse.spark, built_days_note(warehouse))

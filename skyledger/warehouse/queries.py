@@ -135,7 +135,7 @@ def city_time_range_read(
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the models, and document each of their columns with its type, meaning, checks and null count."""
+    """Publish the models, and document each of their columns with its type, meaning, origin, checks and nulls."""
     warehouse = scratch_with_history(read_table(spark, data_dir, "raw_weather"))
     warehouse.table(marts.CITY_LIST).replace(read_table(spark, data_dir, "cities"))
     marts.publish_models(warehouse)

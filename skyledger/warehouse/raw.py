@@ -6,7 +6,8 @@ new, and gives them ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from skyledger.functions.times import moment
 from skyledger.models.staging import call_date, call_time
 from skyledger.operators.grouping import first_per_key
 from skyledger.operators.ordered import number_rows
+from skyledger.session import run_together
 from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse
 from skyledger.warehouse.rewrite import Rewrite
 
+log = logging.getLogger(__name__)
+
 NATURAL_KEY = ["city_name", "api_call_timestamp"]
 REQUIRED_COLUMNS = ("city_name", "api_response", "api_call_timestamp", "ingestion_timestamp")
 MAX_LENGTHS = {"city_name": 100, "source": 50}
@@ -68,15 +72,23 @@ def broken_constraint() -> Column:
 def import_history(warehouse: Warehouse, rows: DataFrame) -> Table:
     """Append rows that already have ids, such as an export of an earlier database, exactly as they are.
 
-    Ids that are stored already are skipped, so an import can be repeated. The payloads take part in that join
-    only if a look at the ids alone has found any.
+    Ids that are stored already are skipped, so an import can be repeated. The payloads are shuffled only if a look
+    at the ids has found such rows, or a look at the times has shown that they would end up in many small files.
     """
     table = raw_table(warehouse)
-    _reserve_ids_up_to(warehouse, max(last_id(warehouse), _highest_id(rows)))
     stored_ids = table.read().select("id")
-    if not stored_ids.isEmpty() and not stored_ids.join(rows, "id", "left_semi").isEmpty():
-        rows = rows.join(stored_ids, "id", "left_anti")
-    table.append(rows)
+    highest_before, highest_offered, overlaps, scattered = run_together(
+        warehouse.spark,
+        lambda: last_id(warehouse),
+        lambda: _highest_id(rows),
+        lambda: table.days() and not stored_ids.join(rows, "id", "left_semi").isEmpty(),
+        lambda: table.would_scatter(rows),
+    )
+    _reserve_ids_up_to(warehouse, max(highest_before, highest_offered))
+    if overlaps:
+        table.append(rows.join(stored_ids, "id", "left_anti"))
+    else:
+        table.append(rows, gather=scattered)
     return table
 
 
@@ -89,43 +101,51 @@ def scratch_with_history(rows: DataFrame) -> Warehouse:
 
 def last_id(warehouse: Warehouse) -> int:
     """A number that no stored id exceeds. It is noted beside the table, which is scanned only if the note is lost."""
-    noted = read_note(warehouse.spark, _id_note(warehouse))
-    return int(noted) if noted else _highest_id(warehouse.table(RAW_WEATHER).read())
+    note = read_note(warehouse.spark, _id_note(warehouse))
+    return note["last_id"] if note else _highest_id(warehouse.table(RAW_WEATHER).read())
 
 
 def _reserve_ids_up_to(warehouse: Warehouse, highest: int) -> None:
-    write_note(warehouse.spark, _id_note(warehouse), str(highest))
+    write_note(warehouse.spark, _id_note(warehouse), last_id=highest)
 
 
 def _id_note(warehouse: Warehouse) -> str:
-    return f"{warehouse.path(RAW_WEATHER)}_last_id.txt"
+    return f"{warehouse.path(RAW_WEATHER)}_last_id.json"
 
 
 def _highest_id(rows: DataFrame) -> int:
     return rows.agg(F.max("id")).first()[0] or 0
 
 
-def admit(warehouse: Warehouse, offers: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Those offered readings that are to be appended, each with a new ``id``.
+def append_unseen(
+    warehouse: Warehouse, offers: DataFrame, order: Sequence[str], as_raw_rows: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append the first offer of each reading that is not stored yet, and return those offers with their new ``id``.
 
-    ``offers`` has the natural key and the ``order`` columns, which must have no ties. Leave the payload out
-    and checkpoint them: they are read twice. Of each key that is not stored yet, the first offer wins. Ids rise
-    along ``order`` and are reserved before they are returned, so a failed load leaves a gap and never a clash.
+    ``offers`` has the natural key and the ``order`` columns, which must have no ties. Leave the payload out and
+    checkpoint them: they are read twice. ``as_raw_rows`` then fetches the payloads of the winners alone.
 
-    Only the key columns of the offers' own days are read from the history.
+    Ids rise along ``order`` and are reserved before they are used, so a failed load leaves a gap and never a
+    clash. Only the key columns of the offers' own days are read from the history.
     """
     table = raw_table(warehouse)
     extent = offers.agg(F.count("*"), F.collect_set(call_date()), F.min(call_time()), F.max(call_time()))
-    count, days, earliest, latest = extent.first()
-    if not count:
+    offered, days, earliest, latest = extent.first()
+    if not offered:
+        log.info("No readings were offered")
         return offers.withColumn("id", F.lit(None).cast("bigint"))
 
     stored = table.read_days(days).where(call_time().between(moment(earliest), moment(latest)))
-    stored_keys = stored.select(NATURAL_KEY).distinct()
-    new = first_per_key(offers, NATURAL_KEY, order).join(stored_keys, NATURAL_KEY, "left_anti")
+    unseen = first_per_key(offers, NATURAL_KEY, order).join(
+        stored.select(NATURAL_KEY).distinct(), NATURAL_KEY, "left_anti"
+    )
     after = last_id(warehouse)
-    _reserve_ids_up_to(warehouse, after + count)
-    return number_rows(new, order, "id", after)
+    winners, inserted = number_rows(unseen, order, "id", after)
+    if inserted:
+        _reserve_ids_up_to(warehouse, after + inserted)
+        table.append(as_raw_rows(winners))
+    log.info("Inserted %d of %d offered readings into %s", inserted, offered, table.name)
+    return winners
 
 
 def rows_by_source(raw: DataFrame) -> DataFrame:

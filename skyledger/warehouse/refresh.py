@@ -7,7 +7,6 @@ city list are all noticed in the same way, and the result is always that of a fu
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
@@ -78,12 +77,10 @@ def _differing(left: Fingerprints, right: Fingerprints) -> set[date | None]:
     return {day for day, _ in left.items() ^ right.items()}
 
 
-def _read_fingerprints(warehouse: Warehouse) -> tuple[Fingerprints, Fingerprints]:
-    noted = json.loads(read_note(warehouse.spark, built_days_note(warehouse)) or "[[], []]")
-    files, ids = ({day and date.fromisoformat(day): value for day, value in pairs} for pairs in noted)
-    return files, ids
+def _read_fingerprints(warehouse: Warehouse) -> list[Fingerprints]:
+    note = read_note(warehouse.spark, built_days_note(warehouse))
+    return [{day and date.fromisoformat(day): value for day, value in note.get(kind, [])} for kind in ("files", "ids")]
 
 
 def _write_fingerprints(warehouse: Warehouse, files: Fingerprints, ids: Fingerprints) -> None:
-    text = json.dumps([list(files.items()), list(ids.items())], default=date.isoformat)
-    write_note(warehouse.spark, built_days_note(warehouse), text)
+    write_note(warehouse.spark, built_days_note(warehouse), files=list(files.items()), ids=list(ids.items()))

@@ -7,7 +7,6 @@ table nor applies its change twice.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -31,14 +30,14 @@ class Rewrite:
         """Replace all rows, or those of ``days``, by ``build()``, unless an earlier try has prepared them."""
         if self.resume():
             return
-        self._write_note({})
+        write_note(self.warehouse.spark, self._note)
         self.warehouse.table(self._side_spec).replace(build())
-        self._write_note({"step": self.step, "days": None if days is None else list(days)})
+        write_note(self.warehouse.spark, self._note, step=self.step, days=None if days is None else list(days))
         self._copy(days)
 
     def resume(self) -> bool:
         """Copy this step's prepared rows into the table. Returns False, and does nothing, if there are none."""
-        note = json.loads(read_note(self.warehouse.spark, self._note) or "{}")
+        note = read_note(self.warehouse.spark, self._note)
         if note.get("step") != self.step:
             return False
         self._copy(None if note["days"] is None else [day and date.fromisoformat(day) for day in note["days"]])
@@ -46,7 +45,7 @@ class Rewrite:
 
     def forget(self) -> None:
         """Give up the prepared rows once they are in the table, so that the step can be used for another change."""
-        self._write_note({})
+        write_note(self.warehouse.spark, self._note)
         self.warehouse.table(self._side_spec).replace(small_frame(self.warehouse.spark, [], self.spec.schema))
 
     @property
@@ -57,8 +56,6 @@ class Rewrite:
     def _note(self) -> str:
         return f"{self.warehouse.path(self._side_spec)}.json"
 
-    def _write_note(self, note: dict) -> None:
-        write_note(self.warehouse.spark, self._note, json.dumps(note, default=date.isoformat))
-
     def _copy(self, days: Days | None) -> None:
-        self.warehouse.table(self.spec).replace(self.warehouse.table(self._side_spec).read(), days=days)
+        table, prepared = self.warehouse.table(self.spec), self.warehouse.table(self._side_spec).read()
+        table.replace(prepared, days=days, gather=table.would_scatter(prepared))

@@ -52,6 +52,10 @@ def test_a_warehouse_from_setup_to_report(spark, run, tmp_path):
     assert dictionary.where("description IS NULL").isEmpty()
     city_key = dictionary.where("model = 'fact_weather' AND column_name = 'city_id'")
     assert_same_rows(city_key.select("position", "data_type", "checks"), [(2, "bigint", "not_null, relationships")])
+    assert_same_rows(
+        dictionary.where("column_name = 'feels_like'").select("model", "derived_from"),
+        [("stg_weather", "raw_weather.api_response:current.feelslike"), ("fact_weather", "stg_weather.feels_like")],
+    )
 
 
 def test_reconciling_shows_a_load_until_the_changed_days_are_rebuilt(run):

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from skyledger.ingest import retries
-from skyledger.ingest.batches import BATCH_LOG, load_batches
+from skyledger.ingest.batches import BATCH_LOG, INVALID_DOCUMENTS, load_batches
 from skyledger.ingest.landed import REJECTED_RESPONSES, ingest_responses, write_documents
 from skyledger.ingest.queries import extract_documents
 from skyledger.sources.tables import read_table
@@ -70,6 +70,7 @@ def test_loading_again_inserts_nothing_and_every_batch_is_logged(spark, warehous
         warehouse.table(BATCH_LOG).read().drop("loaded_at"),
         [(1, "loaded", 1, 0, 1, 0), (1, "loaded", 1, 0, 0, 1), *[(2, "refused", 2, 1, 0, 0)] * 2],
     )
+    assert_same_rows(warehouse.table(INVALID_DOCUMENTS).read().drop("loaded_at"), [(3, 2, "no_api_call_timestamp")] * 2)
 
 
 def test_an_empty_queue_writes_nothing(spark, warehouse):

@@ -76,7 +76,9 @@ def test_running_aggregates(series):
 def test_rows_are_numbered_without_gaps(series):
     ordered = sorted((time, row_id) for _, time, row_id, _ in SERIES)
     expected = [(row_id, number) for number, (_, row_id) in enumerate(ordered, 2**40 + 1)]
-    assert_same_rows(number_rows(series, ["time", "id"], "number", after=2**40).select("id", "number"), expected)
+    numbered, size = number_rows(series, ["time", "id"], "number", after=2**40)
+    assert_same_rows(numbered.select("id", "number"), expected)
+    assert size == len(SERIES)
 
 
 def test_first_row_per_key(series):

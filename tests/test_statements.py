@@ -32,6 +32,7 @@ STATEMENTS = {
     ingest.current_conditions: "current_conditions",
     ingest.load_raw_batches: "inserted_documents",
     ingest.load_metrics: "load_metrics",
+    ingest.invalid_documents: "document_problems",
     warehouse.warehouse_bootstrap: "rows_by_source",
     warehouse.build_star_schema: "rows_per_build",
     warehouse.incremental_mart_merge: "facts_by_increment",
@@ -96,7 +97,7 @@ OPEN_COLUMNS = {
     ingest.extract_documents: ["document_json"],
     ingest.load_raw_batches: ["id"],
     streaming.incremental_ingest: ["id"],
-    warehouse.data_dictionary: ["position", "data_type", "description", "checks"],
+    warehouse.data_dictionary: ["position", "data_type", "description", "derived_from", "checks"],
 }
 
 

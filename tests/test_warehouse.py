@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from skyledger.files import read_note, write_note
 from skyledger.functions.times import utc_now
 from skyledger.models import star
 from skyledger.models.staging import stage
@@ -14,7 +15,7 @@ from skyledger.reports.last_day import report_from_marts
 from skyledger.session import small_frame, store
 from skyledger.sources.tables import SNAPSHOT_TIME, read_table
 from skyledger.statements import statement
-from skyledger.warehouse import layout, marts, releases
+from skyledger.warehouse import catalog, layout, marts, releases
 from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse
 from skyledger.warehouse.compaction import REMOVED_READINGS, compact_raw_table
 from skyledger.warehouse.raw import import_history, last_id, raw_table
@@ -48,6 +49,27 @@ def test_ids_stay_unique_when_the_note_of_the_last_one_is_lost(spark, warehouse)
     assert last_id(warehouse) == 41
 
 
+def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
+    whole, torn = tmp_path / "whole.json", tmp_path / "torn.json"
+    write_note(spark, str(whole), last_id=1234)
+    torn.write_text(whole.read_text()[:-3])
+    assert [read_note(spark, str(path)) for path in (whole, torn, tmp_path / "absent")] == [{"last_id": 1234}, {}, {}]
+
+
+def test_an_import_is_shuffled_only_if_it_would_leave_small_files(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "MIN_ROWS_PER_FILE", 50)
+
+    def files_after_import(day):
+        time = f"TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(int({day})) AS api_call_timestamp"
+        history = spark.range(400, numPartitions=4).selectExpr("id", "'Ash' AS city_name", time)
+        stored = import_history(Warehouse.scratch(spark), history).read()
+        assert_same_rows(stored.select(history.columns), history)
+        return len(stored.inputFiles())
+
+    assert files_after_import(day="id div 200") == 4
+    assert files_after_import(day="id % 5") == 5
+
+
 def test_published_models_and_their_readers_agree_with_the_raw_table(spark, awkward_dir):
     warehouse = Warehouse.scratch(spark, marts_namespace="dashboards")
     import_history(warehouse, read_table(spark, awkward_dir, "raw_weather"))
