@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import calendar_attributes
 from skyledger.functions.keys import fact_key, time_key
 from skyledger.models.staging import call_time
+from skyledger.operators.broadcasts import broadcast_if_small
 
 CITY_COLUMNS = ("city_id", "city_name", "country", "latitude", "longitude")
 
@@ -70,7 +71,8 @@ def timed_facts(staged: DataFrame, cities: DataFrame) -> DataFrame:
 
     That dimension is nearly as large as the fact. Its key is a hash of the instant, so it is derived in place.
     """
-    return with_city_ids(staged.where(call_time().isNotNull()), cities).select(
+    ids = broadcast_if_small(cities.select("city_name", "city_id"))
+    return with_city_ids(staged.where(call_time().isNotNull()), ids).select(
         fact_key(F.col("id"), call_time()).alias("weather_id"),
         "city_id",
         time_key(call_time()).alias("time_id"),
@@ -90,4 +92,4 @@ def with_city_ids(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def star_join(fact: DataFrame, dim_cities: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Stored facts with the attributes of both dimensions. Every match counts, and a null key has none."""
-    return fact.join(dim_time, "time_id").join(dim_cities, "city_id")
+    return fact.join(dim_time, "time_id").join(broadcast_if_small(dim_cities), "city_id")

@@ -1,0 +1,29 @@
+"""Broadcasting a table that grows, for as long as its measured size allows.
+
+Spark broadcasts by itself up to an estimate of 10 MB. A limit that low would shuffle every reading for the sake of
+a list of some hundred thousand cities, and a higher one would also apply to JSON that unpacks to ten times its size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BYTES_SETTING = "spark.skyledger.maxBroadcastBytes"
+DEFAULT_MAX_BYTES = 128 * 2**20
+
+# What a row costs in a broadcast hash table, apart from its text.
+_BYTES_PER_ROW = 48
+_BYTES_PER_FIELD = 8
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows``, which have no nested columns, and mark them for broadcast if they fit the limit.
+
+    Larger ones are returned as they are. Their join then shuffles, and Spark splits the partitions of busy keys.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in rows.dtypes if data_type == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)))
+    (size,) = rows.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return F.broadcast(rows) if size <= limit else rows

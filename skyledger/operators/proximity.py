@@ -34,6 +34,7 @@ class Neighbourhoods(NamedTuple):
 
     of_point: DataFrame  # id, neighbourhood
     members: DataFrame  # neighbourhood, id
+    largest: int  # the most members that any has
 
 
 def chain_clusters(points: DataFrame, keys: Sequence[str], reach_km: float) -> DataFrame:
@@ -83,7 +84,9 @@ def neighbourhoods(points: DataFrame, reach_km: float) -> Neighbourhoods:
     listed = parts.join(of_point.where("id = neighbourhood"), "id").drop("id")
     from_whole_cells = listed.where("other_id IS NULL").join(placed, F.col("other_cell") == F.col("cell"))
     from_cut_cells = listed.where("other_id IS NOT NULL").selectExpr("neighbourhood", "other_id AS id")
-    return Neighbourhoods(of_point, from_whole_cells.select("neighbourhood", "id").unionByName(from_cut_cells))
+    members = store(from_whole_cells.select("neighbourhood", "id").unionByName(from_cut_cells))
+    (largest,) = members.groupBy("neighbourhood").count().agg(F.max("count")).first()
+    return Neighbourhoods(of_point, members, largest or 0)
 
 
 def _place(points: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordered import Running, with_running
@@ -28,6 +28,13 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, weight: st
     return with_running(histogram, keys, [value], ranks)
 
 
+def with_ranks_in_one_task(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``with_ranks`` in a single shuffle, for rows of weight 1 whose groups are known to fit into a task."""
+    group = Window.partitionBy(*keys).orderBy(value)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({LAST_RANK: F.row_number().over(group), GROUP_SIZE: F.count("*").over(whole)})
+
+
 def value_at(value: str, rank: Column) -> Column:
     """Aggregate: the group's ``rank``-th smallest value, counting from 1."""
     return F.min(F.when(F.col(LAST_RANK) >= rank, F.col(value)))

@@ -10,10 +10,15 @@ from skyledger.functions.times import start_of_hour
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, stage
 from skyledger.operators.clipping import clip_outliers
 from skyledger.operators.grouping import join_totals
-from skyledger.operators.proximity import neighbourhoods
-from skyledger.operators.quantiles import GROUP_SIZE, value_at, with_ranks
+from skyledger.operators.proximity import Neighbourhoods, neighbourhoods
+from skyledger.operators.quantiles import GROUP_SIZE, value_at, with_ranks, with_ranks_in_one_task
 from skyledger.session import run_together, store
 
+# One task may sort an hour's temperatures of a neighbourhood with up to this many sites.
+MAX_SITES_IN_ONE_TASK = 1_000_000
+
+_NEIGHBOURHOOD_HOUR = ["neighbourhood", "call_hour"]
+
 
 def clipped_baselines(raw: DataFrame, deviations: float = 3, margin: float = 1e-6) -> DataFrame:
     """Each city's normal temperatures: what is left once outliers have been discarded until none remains."""
@@ -48,27 +53,30 @@ def compare_with_neighbours(
 
     hourly, around = run_together(raw.sparkSession, hourly_temperatures, lambda: neighbourhoods(known, reach_km))
 
-    group = ["neighbourhood", "call_hour"]
-    histogram = around.members.join(hourly, "id").groupBy(*group, "temperature").count()
-    half = F.expr(f"{GROUP_SIZE} div 2")
-    middles = (
-        with_ranks(histogram, group, "temperature", "count")
-        .where(F.col(GROUP_SIZE) > min_neighbours)
-        .groupBy(group)
-        .agg(
-            (F.max(GROUP_SIZE) - 1).alias("neighbours"),
-            *[value_at("temperature", half + step).alias(f"middle_{step}") for step in range(3)],
-        )
-    )
-
     def without_own(step: int) -> Column:
         value = F.col(f"middle_{step}")
         return F.when(value < F.col("temperature"), value).otherwise(F.col(f"middle_{step + 1}"))
 
     median = F.when(F.col("neighbours") % 2 == 1, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
     return (
-        join_totals(hourly.join(around.of_point, "id"), middles, group)
+        join_totals(hourly.join(around.of_point, "id"), _middle_temperatures(around, hourly), _NEIGHBOURHOOD_HOUR)
+        .where(F.col("neighbours") >= min_neighbours)
         .withColumn("neighbour_median", median)
         .select(F.col("id").alias("city_id"), "call_hour", "temperature", "neighbours", "neighbour_median")
         .withColumn("suspect", F.abs(F.col("temperature") - F.col("neighbour_median")) > max_difference)
     )
+
+
+def _middle_temperatures(around: Neighbourhoods, hourly: DataFrame) -> DataFrame:
+    """Per neighbourhood and hour: the ``neighbours`` of each of its sites, and its three middle temperatures."""
+    temperatures = around.members.join(hourly, "id")
+    if around.largest <= MAX_SITES_IN_ONE_TASK:
+        ranked = with_ranks_in_one_task(temperatures, _NEIGHBOURHOOD_HOUR, "temperature")
+    else:
+        histogram = temperatures.groupBy(*_NEIGHBOURHOOD_HOUR, "temperature").count()
+        ranked = with_ranks(histogram, _NEIGHBOURHOOD_HOUR, "temperature", "count")
+    half = F.expr(f"{GROUP_SIZE} div 2")
+    return ranked.groupBy(_NEIGHBOURHOOD_HOUR).agg(
+        (F.max(GROUP_SIZE) - 1).alias("neighbours"),
+        *[value_at("temperature", half + step).alias(f"middle_{step}") for step in range(3)],
+    )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import calendar_attributes
 from skyledger.models import star
 from skyledger.models.staging import stage
+from skyledger.operators.broadcasts import broadcast_if_small
+from skyledger.session import store
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse
 
 WEATHER_WIDE = TableSpec(
@@ -23,7 +25,8 @@ WEATHER_WIDE = TableSpec(
 def wide_from_raw(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """The wide rows without stored marts. Calendar attributes are derived in place rather than joined."""
     facts = star.timed_facts(stage(raw, [name for name in star.FACT_MEASURES if name in WEATHER_WIDE.columns]), cities)
-    wide = facts.withColumnRenamed("api_call_timestamp", "timestamp").join(star.city_dimension(cities, raw), "city_id")
+    dim_cities = broadcast_if_small(store(star.city_dimension(cities, raw)))
+    wide = facts.withColumnRenamed("api_call_timestamp", "timestamp").join(dim_cities, "city_id")
     return wide.withColumns(calendar_attributes(F.col("timestamp")))
 
 

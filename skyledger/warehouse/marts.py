@@ -84,8 +84,9 @@ def merge_increment(warehouse: Warehouse, staged: DataFrame, cities: DataFrame,
     _forget_built_days(warehouse)
 
     def add_instants() -> None:
-        known = dim_time.read_days(days_of(staged, "api_call_timestamp")).select("timestamp")
-        unseen = staged.select("api_call_timestamp").distinct().subtract(known)
+        known = dim_time.read_days(days_of(staged, "api_call_timestamp")).selectExpr("timestamp", "true")
+        instants = staged.selectExpr("api_call_timestamp", "false AS known").union(known)
+        unseen = instants.groupBy("api_call_timestamp").agg(F.bool_or("known").alias("known")).where("NOT known")
         dim_time.append(star.time_dimension(unseen))
 
     run_together(

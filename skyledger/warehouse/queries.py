@@ -77,9 +77,9 @@ def incremental_mart_merge(
     Returns the stored facts with the number of the increment that brought them.
     """
     warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")
-    remaining = read_for_parsing(spark, data_dir, "raw_weather")
+    remaining = store(stage(read_for_parsing(spark, data_dir, "raw_weather"), star.FACT_MEASURES))
     for increment_no, due in enumerate([*map(ingested_before, cuts), F.lit(True)]):
-        increment = store(stage(remaining.where(due), star.FACT_MEASURES))
+        increment = remaining.where(due)
         marts.merge_increment(warehouse, increment, cities, increment_no)
         remaining = remaining.where(~due)
     marts.merge_increment(warehouse, increment, cities, len(cuts))

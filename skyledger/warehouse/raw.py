@@ -28,6 +28,8 @@ NATURAL_KEY = ["city_name", "api_call_timestamp"]
 REQUIRED_COLUMNS = ("city_name", "api_response", "api_call_timestamp", "ingestion_timestamp")
 MAX_LENGTHS = {"city_name": 100, "source": 50}
 DEFAULT_SOURCE = "primary_api"
+# The hashes of this many keys make a broadcast of about 100 MB.
+MAX_BROADCAST_OFFERS = 2_000_000
 
 RAW_WEATHER = TableSpec(
     "raw",
@@ -136,9 +138,12 @@ def append_unseen(
         return offers.withColumn("id", F.lit(None).cast("bigint"))
 
     stored = table.read_days(days).where(call_time().between(moment(earliest), moment(latest)))
-    unseen = first_per_key(offers, NATURAL_KEY, order).join(
-        stored.select(NATURAL_KEY).distinct(), NATURAL_KEY, "left_anti"
-    )
+    if offered <= MAX_BROADCAST_OFFERS:
+        # A few late readings can span the whole history. This keeps all its other keys out of the shuffle.
+        key_hash = F.xxhash64(*NATURAL_KEY)
+        stored = stored.join(F.broadcast(offers.select(key_hash.alias("hash"))), key_hash == F.col("hash"), "left_semi")
+    stored_keys = stored.select(NATURAL_KEY).distinct()
+    unseen = first_per_key(offers, NATURAL_KEY, order).join(stored_keys, NATURAL_KEY, "left_anti")
     after = last_id(warehouse)
     winners, inserted = number_rows(unseen, order, "id", after)
     if inserted:

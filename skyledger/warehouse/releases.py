@@ -16,7 +16,7 @@ from skyledger import schemas
 from skyledger.cities.sites import with_city_problem
 from skyledger.models import star
 from skyledger.quality.suite import STAGING_REQUIRED, check_and_record
-from skyledger.session import run_together, small_frame
+from skyledger.session import run_together, small_frame, store
 from skyledger.warehouse.catalog import TableSpec, Warehouse
 from skyledger.warehouse.marts import FACT_WEATHER, MART_SPECS
 
@@ -47,7 +47,7 @@ def screen(warehouse: Warehouse, staged: DataFrame, cities: DataFrame, run_no: i
     good_readings, good_cities = run_together(
         warehouse.spark,
         lambda: passing(staged.withColumn("problem", first_null), SCREENED_READINGS),
-        lambda: passing(with_city_problem(cities), SCREENED_CITIES),
+        lambda: passing(store(with_city_problem(cities)), SCREENED_CITIES),
     )
     return good_readings, good_cities
 

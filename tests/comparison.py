@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.schemas import INPUT_TABLES
 from skyledger.sources.tables import table_path
+from tests.rows import session_settings
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -29,6 +32,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns], strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with its scans' filters in full."""
+    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with redirect_stdout(io.StringIO()) as text:
+            frame.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows equally often. Doubles may differ by the noise of another summation order."""
     actual, expected = (

@@ -1,8 +1,6 @@
 """What keeps the jobs cheap on large tables: pruned scans, one parse per row, and joins that survive a busy key."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,17 +17,10 @@ from skyledger.session import store
 from skyledger.sources.tables import read_for_parsing, read_table
 from skyledger.warehouse.marts import publish_staging_view
 from skyledger.warehouse.queries import city_time_range_read
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.rows import session_settings
 
 
-def plan_of(rows):
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        with redirect_stdout(io.StringIO()) as text:
-            rows.explain()
-    return text.getvalue()
-
-
 @pytest.mark.parametrize(
     "query",
     [
