@@ -45,7 +45,7 @@ def contains(value: Column, probe: Any) -> Column:
     if isinstance(probe, Mapping):
         if not probe:
             return value.try_cast("map<string, variant>").isNotNull()
-        return _all(contains(_member(value, key), wanted) for key, wanted in probe.items())
+        return _all(_members_contain(value, probe))
     if isinstance(probe, list):
         elements = value.try_cast("array<variant>")
         return elements.isNotNull() & _all(_any_contains(elements, wanted) for wanted in probe)
@@ -59,10 +59,16 @@ def contains(value: Column, probe: Any) -> Column:
     return (value.try_cast("double") == float(probe)) & kind.rlike(_NUMBER_TYPE) & same_decimal
 
 
-def _member(value: Column, key: str) -> Column:
-    if _PLAIN_WORDS.fullmatch(key):
-        return F.try_variant_get(value, f'$["{key}"]', "variant")
-    return F.try_element_at(value.try_cast("map<string, variant>"), F.lit(key))
+def _members_contain(value: Column, probe: Mapping[str, Any], path: str = "$") -> Iterator[Column]:
+    """One condition per leaf of the probe. Each is looked up by its whole path, since every lookup makes a copy."""
+    for key, wanted in probe.items():
+        if not _PLAIN_WORDS.fullmatch(key):
+            members = F.try_variant_get(value, path, "map<string, variant>")
+            yield contains(F.try_element_at(members, F.lit(key)), wanted)
+        elif wanted and isinstance(wanted, Mapping):
+            yield from _members_contain(value, wanted, f'{path}["{key}"]')
+        else:
+            yield contains(F.try_variant_get(value, f'{path}["{key}"]', "variant"), wanted)
 
 
 def _any_contains(elements: Column, probe: Any) -> Column:

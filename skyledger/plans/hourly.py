@@ -15,7 +15,7 @@ from skyledger.sources.tables import read_landed
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.marts import CITY_LIST, publish_models, publish_staging_view
 from skyledger.warehouse.raw import bootstrap, raw_table
-from skyledger.warehouse.refresh import refresh_marts
+from skyledger.warehouse.refresh import refreshed_marts
 from skyledger.warehouse.releases import publish_if_clean, screen
 
 
@@ -35,7 +35,7 @@ def run_hourly_job(
     With ``changed_days_only`` the marts come out the same, but only the days that have changed are rebuilt and
     checked, so a run costs a day's worth of readings instead of the history.
     """
-    spark = warehouse.spark
+    spark, run_no = warehouse.spark, current_run_no() if run_no is None else run_no
     bootstrap(warehouse)
     run_together(
         spark,
@@ -43,14 +43,13 @@ def run_hourly_job(
         # Reading the whole file first lets a malformed one fail before the stored list is touched.
         lambda: warehouse.table(CITY_LIST).replace(checkpoint(read_city_list(spark, city_csv))),
     )
-    models = refresh_marts(warehouse).models if changed_days_only else _rebuild(warehouse)
-    return check_and_record(warehouse, models, current_run_no() if run_no is None else run_no).passed
-
-
-def _rebuild(warehouse: Warehouse) -> Models:
+    if changed_days_only:
+        with refreshed_marts(warehouse) as refresh:
+            return check_and_record(warehouse, refresh.models, run_no).passed
     staged = store(stage(raw_table(warehouse).read(), FACT_MEASURES))
     publish_models(warehouse, staged)
-    return Models(staged, *[warehouse.read("analytics", mart) for mart in MARTS])
+    models = Models(staged, *[warehouse.read("analytics", mart) for mart in MARTS])
+    return check_and_record(warehouse, models, run_no).passed
 
 
 def run_gated_rebuild(warehouse: Warehouse, screened: bool = False, run_no: int | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ city list are all noticed in the same way, and the result is always that of a fu
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -41,6 +42,13 @@ def refresh_marts(warehouse: Warehouse) -> Refresh:
 
     No payload of any other day is read. If it stops halfway, running it again finishes the work.
     """
+    with refreshed_marts(warehouse) as refresh:
+        return refresh
+
+
+@contextmanager
+def refreshed_marts(warehouse: Warehouse) -> Iterator[Refresh]:
+    """``refresh_marts`` with more work on the rebuilt days. If that work raises, the next refresh has them again."""
     raw, cities, names = raw_table(warehouse), warehouse.table(CITY_LIST).read(), warehouse.table(NAMES_BY_DAY)
     dim_cities, dim_time, fact = mart_tables(warehouse)
     built_files, built_ids = _read_fingerprints(warehouse)
@@ -62,8 +70,8 @@ def refresh_marts(warehouse: Warehouse) -> Refresh:
         lambda: dim_cities.replace(checkpoint(star.city_dimension(cities, names.read()))),
         lambda: publish_staging_view(warehouse),
     )
+    yield Refresh(days, star.Models(staged, dim_cities.read(), dim_time.read_days(days), fact.read_days(days)))
     _write_fingerprints(warehouse, files, ids)
-    return Refresh(days, star.Models(staged, dim_cities.read(), dim_time.read_days(days), fact.read_days(days)))
 
 
 def _id_fingerprints(names: DataFrame, cities: DataFrame) -> Fingerprints:

@@ -8,7 +8,7 @@ from skyledger.warehouse import marts
 from skyledger.warehouse.catalog import Table
 from skyledger.warehouse.compaction import compact_raw_table
 from skyledger.warehouse.raw import import_history, raw_table
-from skyledger.warehouse.refresh import refresh_marts
+from skyledger.warehouse.refresh import refresh_marts, refreshed_marts
 from tests.comparison import assert_same_rows
 from tests.rows import START, at, city, reading, table
 
@@ -79,3 +79,10 @@ def test_a_refresh_that_crashed_is_made_good_even_if_its_cause_was_undone(refres
         patch.setattr(Table, "replace", store_and_crash)
         refresh([CITIES[0], city(20, "Elm"), CITIES[2]])
     assert refresh() == {SECOND}
+
+
+def test_days_whose_checks_crashed_come_up_again(spark, warehouse):
+    import_history(warehouse, table(spark, "raw_weather", HISTORY[:1]))
+    with pytest.raises(OSError, match="Power cut"), refreshed_marts(warehouse):
+        raise OSError("Power cut")
+    assert refresh_marts(warehouse).days == {FIRST}
