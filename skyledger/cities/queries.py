@@ -1,4 +1,4 @@
-"""City-list upkeep run on a snapshot."""
+"""City-list upkeep run on the input tables."""
 
 from __future__ import annotations
 
@@ -6,38 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.cities import editions, names, positions
 from skyledger.sources.city_csv import newest_sound_edition, parse_lines, sound_editions
-from skyledger.sources.tables import read_for_parsing, read_table
+from skyledger.sources.tables import Inputs, read_for_parsing, read_table
 
 
-def unknown_city_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_city_readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The readings that the fact table drops because their city is not in the list."""
-    return names.unknown_readings(read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "cities"))
+    return names.unknown_readings(read_table(spark, inputs, "raw_weather"), read_table(spark, inputs, "cities"))
 
 
-def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_name_suggestions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The known city that each unmatched name probably means."""
-    return names.suggest_known_names(read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "cities"))
+    return names.suggest_known_names(read_table(spark, inputs, "raw_weather"), read_table(spark, inputs, "cities"))
 
 
-def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_alias_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Requested names that the service resolves to the same places, so that double polling can be stopped."""
-    return names.alias_groups(read_for_parsing(spark, data_dir, "raw_weather"))
+    return names.alias_groups(read_for_parsing(spark, inputs, "raw_weather"))
 
 
-def location_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_mismatch(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cities for which the service answered with a place far from the listed coordinates."""
-    raw = read_for_parsing(spark, data_dir, "raw_weather")
-    return positions.far_answers(raw, read_table(spark, data_dir, "cities"))
+    raw = read_for_parsing(spark, inputs, "raw_weather")
+    return positions.far_answers(raw, read_table(spark, inputs, "cities"))
 
 
-def city_list_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_list_change_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the newest sound edition of the city list changes, and how many facts a rebuild would gain or lose."""
-    old = read_table(spark, data_dir, "cities")
-    new = newest_sound_edition(parse_lines(read_table(spark, data_dir, "city_csv_lines")))
-    return editions.change_impact(old, old if new is None else new, read_table(spark, data_dir, "raw_weather"))
+    old = read_table(spark, inputs, "cities")
+    new = newest_sound_edition(parse_lines(read_table(spark, inputs, "city_csv_lines")))
+    return editions.change_impact(old, old if new is None else new, read_table(spark, inputs, "raw_weather"))
 
 
-def city_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_list_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every row that the city list has had, with the sound editions in which it came and went."""
-    parsed = parse_lines(read_table(spark, data_dir, "city_csv_lines"))
+    parsed = parse_lines(read_table(spark, inputs, "city_csv_lines"))
     return editions.row_history(parsed.where("is_record"), sound_editions(parsed))

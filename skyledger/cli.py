@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 import argparse
-import importlib
-import importlib.util
-import inspect
 import logging
 import os
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -18,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import skyledger
 from skyledger import schemas
+from skyledger.functions.times import utc_now
 from skyledger.ingest.batches import load_batches
 from skyledger.ingest.retries import RETRIES, RETRY_DELAY, with_retries
 from skyledger.models.star import MARTS
@@ -25,11 +22,13 @@ from skyledger.plans.hourly import run_gated_rebuild, run_hourly_job
 from skyledger.plans.opening import open_warehouse
 from skyledger.plans.validation import HEALTHY_OUTCOMES, validate
 from skyledger.quality.reconciliation import reconcile_facts
+from skyledger.registry import named_queries, parse_parameters, settable_parameters
 from skyledger.reports.export import export_wide, wide_from_marts
 from skyledger.reports.last_day import report_from_marts
 from skyledger.session import build_session, checkpoint, store
 from skyledger.sources.city_csv import load_city_editions
 from skyledger.sources.http import WeatherService
+from skyledger.sources.tables import MissingInput, table_path
 from skyledger.streaming import conditions, health, loading
 from skyledger.streaming.job import read_landing
 from skyledger.streaming.polling import poll_once, start_polling
@@ -65,18 +64,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return CHECKS_FAILED if arguments.command(spark or build_session(), arguments) is False else 0
 
 
-def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    found = {}
-    for package in pkgutil.iter_modules(skyledger.__path__, "skyledger."):
-        if package.ispkg and importlib.util.find_spec(f"{package.name}.queries"):
-            module = importlib.import_module(f"{package.name}.queries")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
-    return found
-
-
 def _setup(spark: SparkSession, arguments: Arguments) -> None:
     """Create the namespaces and the raw table, and optionally import earlier raw rows."""
     warehouse = _open_or_create(spark, arguments)
@@ -181,9 +168,29 @@ def _document(spark: SparkSession, arguments: Arguments) -> None:
     _emit(publish_dictionary(_open_existing(spark, arguments)).orderBy("model", "position"), arguments)
 
 
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a Spark SQL statement over the warehouse's tables and views."""
+    _open_existing(spark, arguments)
+    _emit(spark.sql(arguments.statement), arguments)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a named query on a snapshot of the input tables."""
-    _emit(snapshot_queries()[arguments.name](spark, arguments.data), arguments)
+    """Run a named query on a snapshot of the input tables, or on a warehouse."""
+    query, inputs, texts = named_queries()[arguments.name], {}, dict(arguments.set)
+    if arguments.data:
+        inputs |= {name: table_path(arguments.data, name) for name in schemas.INPUT_TABLES}
+    if arguments.warehouse:
+        inputs |= {spec.name: Warehouse(spark, arguments.warehouse).path(spec) for spec in (RAW_WEATHER, CITY_LIST)}
+        if "as_of" in settable_parameters(query):
+            texts.setdefault("as_of", utc_now().isoformat())
+    try:
+        parameters = parse_parameters(query, texts)
+    except ValueError as error:
+        raise SystemExit(f"--set: {error}") from error
+    try:
+        _emit(query(spark, inputs | dict(arguments.table), **parameters), arguments)
+    except MissingInput as error:
+        raise SystemExit(f"{error} Add --data or --table.") from error
 
 
 def _open(spark: SparkSession, arguments: Arguments) -> Warehouse:
@@ -219,6 +226,13 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     stored, shown, clocked, retried = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", type=_location, required=True, help="folder of the warehouse")
@@ -270,8 +284,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_report, stored, clocked, shown)
     command(_export, stored)
     command(_document, stored, shown)
+    command(_sql, stored, shown).add_argument("statement")
 
     query = command(_query, shown)
-    query.add_argument("name", choices=sorted(snapshot_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--data", help="folder that holds each input table as NAME.parquet")
+    query.add_argument("--warehouse", type=_location, help="take raw_weather and cities from here; the clock is now")
+    repeatable = {"type": _assignment, "action": "append", "default": []}
+    query.add_argument("--table", metavar="NAME=PATH", help="where one input table is", **repeatable)
+    query.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the query, such as as_of", **repeatable)
     return parser

@@ -1,4 +1,4 @@
-"""Ingest jobs run on a snapshot. What they store goes to the cluster's shared scratch folder."""
+"""Ingest jobs run on the input tables. What they store goes to the cluster's shared scratch folder."""
 
 from __future__ import annotations
 
@@ -7,43 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.ingest import landed, responses
 from skyledger.ingest.batches import envelopes, invalid_among, load_batches
 from skyledger.session import checkpoint, scratch_folder
-from skyledger.sources.tables import read_for_parsing, read_table
+from skyledger.sources.tables import Inputs, read_for_parsing, read_table
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.raw import RAW_WEATHER, last_id, raw_table, scratch_with_history
 
 
-def extract_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The good responses, stamped with the requested city, call time and status, and written for the loader."""
-    return landed.write_documents(read_for_parsing(spark, data_dir, "api_responses"), scratch_folder(spark))
+    return landed.write_documents(read_for_parsing(spark, inputs, "api_responses"), scratch_folder(spark))
 
 
-def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_responses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Quarantine every failed call with its reason and a message that is safe to store."""
     warehouse = Warehouse.scratch(spark)
-    landed.quarantine(warehouse, checkpoint(responses.verdicts(read_for_parsing(spark, data_dir, "api_responses"))))
+    landed.quarantine(warehouse, checkpoint(responses.verdicts(read_for_parsing(spark, inputs, "api_responses"))))
     return warehouse.table(landed.REJECTED_RESPONSES).rows()
 
 
-def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_conditions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each good response as place, temperature, humidity and description."""
-    return responses.summaries(read_for_parsing(spark, data_dir, "api_responses"))
+    return responses.summaries(read_for_parsing(spark, inputs, "api_responses"))
 
 
-def load_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_batches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load the queued batches on top of the history, and return the stored rows that they added."""
-    warehouse = scratch_with_history(read_table(spark, data_dir, "raw_weather"))
+    warehouse = scratch_with_history(read_table(spark, inputs, "raw_weather"))
     last_id_before = last_id(warehouse)
-    load = load_batches(warehouse, read_for_parsing(spark, data_dir, "load_documents"))
+    load = load_batches(warehouse, read_for_parsing(spark, inputs, "load_documents"))
     added = raw_table(warehouse).read().where(f"id > {last_id_before}")
     return added.join(load.inserted, "id").select("document_seq", "batch_id", *RAW_WEATHER.columns)
 
 
-def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_metrics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load the queued batches on top of the history, and account for each batch's documents."""
-    warehouse = scratch_with_history(read_table(spark, data_dir, "raw_weather"))
-    return load_batches(warehouse, read_for_parsing(spark, data_dir, "load_documents")).batches
+    warehouse = scratch_with_history(read_table(spark, inputs, "raw_weather"))
+    return load_batches(warehouse, read_for_parsing(spark, inputs, "load_documents")).batches
 
 
-def invalid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The queued documents that would get their batch refused, and what is wrong with each."""
-    return invalid_among(envelopes(read_for_parsing(spark, data_dir, "load_documents")))
+    return invalid_among(envelopes(read_for_parsing(spark, inputs, "load_documents")))

@@ -1,4 +1,4 @@
-"""Models trained and tested on a snapshot."""
+"""Models trained and tested on the input tables."""
 
 from __future__ import annotations
 
@@ -7,32 +7,32 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.learning import climate, forecasts, imputation
-from skyledger.sources.tables import SNAPSHOT_TIME, read_for_parsing
+from skyledger.sources.tables import SNAPSHOT_TIME, Inputs, read_for_parsing
 
 # The snapshot's last days are held out from training.
 TEST_FROM = SNAPSHOT_TIME - timedelta(days=2)
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def temperature_forecast(spark: SparkSession, inputs: Inputs, test_from: datetime = TEST_FROM) -> DataFrame:
     """Each city's temperature forecast three hours ahead, beside the outcome, on the held-out days."""
-    return forecasts.forecast_temperature(read_for_parsing(spark, data_dir, "raw_weather"), test_from)
+    return forecasts.forecast_temperature(read_for_parsing(spark, inputs, "raw_weather"), test_from)
 
 
-def rain_forecast(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def rain_forecast(spark: SparkSession, inputs: Inputs, test_from: datetime = TEST_FROM) -> DataFrame:
     """Each city's chance of precipitation three hours ahead, beside the outcome, on the held-out days."""
-    return forecasts.forecast_rain(read_for_parsing(spark, data_dir, "raw_weather"), test_from)
+    return forecasts.forecast_rain(read_for_parsing(spark, inputs, "raw_weather"), test_from)
 
 
-def feels_like_imputation(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
+def feels_like_imputation(spark: SparkSession, inputs: Inputs, test_from: datetime = TEST_FROM) -> DataFrame:
     """The felt temperature estimated from the other measures, beside the observed one if there is any."""
-    return imputation.estimate_feels_like(read_for_parsing(spark, data_dir, "raw_weather"), test_from)
+    return imputation.estimate_feels_like(read_for_parsing(spark, inputs, "raw_weather"), test_from)
 
 
-def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def climate_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cities in four climate types."""
-    return climate.climate_types(read_for_parsing(spark, data_dir, "raw_weather"))
+    return climate.climate_types(read_for_parsing(spark, inputs, "raw_weather"))
 
 
-def city_daily_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_daily_cycle_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One model of the daily temperature cycle per city."""
-    return climate.daily_cycles(read_for_parsing(spark, data_dir, "raw_weather"))
+    return climate.daily_cycles(read_for_parsing(spark, inputs, "raw_weather"))

@@ -1,4 +1,4 @@
-"""The four models, computed straight from a snapshot."""
+"""The four models, computed straight from the input tables."""
 
 from __future__ import annotations
 
@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import star
 from skyledger.models.staging import stage
-from skyledger.sources.tables import read_for_parsing, read_table
+from skyledger.sources.tables import Inputs, read_for_parsing, read_table
 
 
-def stg_weather(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def stg_weather(spark: SparkSession, inputs: Inputs, strict: bool = False) -> DataFrame:
     """Every raw payload flattened into typed columns."""
-    return stage(read_for_parsing(spark, data_dir, "raw_weather"), strict=strict)
+    return stage(read_for_parsing(spark, inputs, "raw_weather"), strict=strict)
 
 
-def dim_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_cities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The known cities that have at least one reading."""
-    return star.city_dimension(read_table(spark, data_dir, "cities"), read_table(spark, data_dir, "raw_weather"))
+    return star.city_dimension(read_table(spark, inputs, "cities"), read_table(spark, inputs, "raw_weather"))
 
 
-def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_time(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every distinct call instant with its key and calendar attributes."""
-    return star.time_dimension(read_table(spark, data_dir, "raw_weather"))
+    return star.time_dimension(read_table(spark, inputs, "raw_weather"))
 
 
-def fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The readings of known cities with their surrogate and dimension keys."""
-    staged = stage(read_for_parsing(spark, data_dir, "raw_weather"), star.FACT_MEASURES)
-    return star.facts(staged, read_table(spark, data_dir, "cities"))
+    staged = stage(read_for_parsing(spark, inputs, "raw_weather"), star.FACT_MEASURES)
+    return star.facts(staged, read_table(spark, inputs, "cities"))

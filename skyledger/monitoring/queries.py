@@ -1,4 +1,4 @@
-"""Feed monitoring run on a snapshot."""
+"""Feed monitoring run on the input tables."""
 
 from __future__ import annotations
 
@@ -7,57 +7,57 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.monitoring import calls, coverage, readings, volume
-from skyledger.sources.tables import SNAPSHOT_TIME, read_for_parsing, read_table
+from skyledger.sources.tables import SNAPSHOT_TIME, Inputs, read_for_parsing, read_table
 from skyledger.warehouse.catalog import Warehouse
 
 
 def check_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, max_age: timedelta = coverage.MAX_AGE
+    spark: SparkSession, inputs: Inputs, as_of: datetime = SNAPSHOT_TIME, max_age: timedelta = coverage.MAX_AGE
 ) -> DataFrame:
     """Whether the newest reading is under ``max_age`` old, for the whole feed and for each polled city."""
-    raw, poll_list = read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "poll_list")
+    raw, poll_list = read_table(spark, inputs, "raw_weather"), read_table(spark, inputs, "poll_list")
     return coverage.freshness(raw, poll_list, as_of, max_age)
 
 
-def missed_polls(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def missed_polls(spark: SparkSession, inputs: Inputs, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The stretches of hours in which a listed city got no reading."""
-    raw, poll_list = read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "poll_list")
+    raw, poll_list = read_table(spark, inputs, "raw_weather"), read_table(spark, inputs, "poll_list")
     return coverage.poll_gaps(poll_list, raw, as_of)
 
 
-def poll_coverage(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def poll_coverage(spark: SparkSession, inputs: Inputs, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each name's share of due hours that got a reading, and the hours in which it was polled without being listed."""
-    raw, poll_list = read_table(spark, data_dir, "raw_weather"), read_table(spark, data_dir, "poll_list")
+    raw, poll_list = read_table(spark, inputs, "raw_weather"), read_table(spark, inputs, "poll_list")
     return coverage.coverage_by_name(poll_list, raw, as_of)
 
 
-def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_error_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Calls, failures by kind and use of the monthly quota, hour by hour."""
-    return calls.hourly_error_rates(read_for_parsing(spark, data_dir, "api_responses"))
+    return calls.hourly_error_rates(read_for_parsing(spark, inputs, "api_responses"))
 
 
-def api_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_outage_episodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cities whose calls kept failing, and when they recovered."""
-    return calls.outages(read_for_parsing(spark, data_dir, "api_responses"))
+    return calls.outages(read_for_parsing(spark, inputs, "api_responses"))
 
 
-def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingestion_lag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How long readings take from call to load, by source and day."""
-    return readings.lag_by_source_and_day(read_table(spark, data_dir, "raw_weather"))
+    return readings.lag_by_source_and_day(read_table(spark, inputs, "raw_weather"))
 
 
-def stuck_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_feed_runs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Feeds that look fresh but repeat the same measurement for hours."""
-    return readings.stuck_feeds(read_for_parsing(spark, data_dir, "raw_weather"))
+    return readings.stuck_feeds(read_for_parsing(spark, inputs, "raw_weather"))
 
 
-def approx_dimension_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_dimension_growth(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store a sketch per day, and estimate from the sketches alone how cities and instants add up."""
     table = Warehouse.scratch(spark).table(volume.DAILY_SKETCHES)
-    table.replace(volume.daily_sketches(read_table(spark, data_dir, "raw_weather")))
+    table.replace(volume.daily_sketches(read_table(spark, inputs, "raw_weather")))
     return volume.dimension_growth(table.read())
 
 
-def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_cities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The few cities that take an outsized share of the stored calls."""
-    return volume.heavy_cities(read_table(spark, data_dir, "raw_weather"))
+    return volume.heavy_cities(read_table(spark, inputs, "raw_weather"))

@@ -1,4 +1,4 @@
-"""Payload jobs run on a snapshot."""
+"""Payload jobs run on the input tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.models.staging import PAYLOAD
 from skyledger.operators.containment import search
 from skyledger.payloads import audits, backfill, drift
-from skyledger.sources.tables import read_for_parsing
+from skyledger.sources.tables import Inputs, read_for_parsing
 
 # Thunder, a closed sky with wind from the west, a temperature sent as null, and an alert of level 4.
 DEFAULT_PROBES = {
@@ -22,28 +22,28 @@ DEFAULT_PROBES = {
 
 
 def payload_search(
-    spark: SparkSession, data_dir: str, probes: Mapping[int, Mapping[str, Any]] = DEFAULT_PROBES
+    spark: SparkSession, inputs: Inputs, probes: Mapping[int, Mapping[str, Any]] = DEFAULT_PROBES
 ) -> DataFrame:
     """The raw rows whose payload contains a probe, once per probe."""
-    found = search(read_for_parsing(spark, data_dir, "raw_weather"), PAYLOAD, probes)
+    found = search(read_for_parsing(spark, inputs, "raw_weather"), PAYLOAD, probes)
     return found.select("probe", "id", "city_name", "api_call_timestamp")
 
 
-def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_cast_failures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every malformed number that would fail strict staging."""
-    return audits.malformed_numbers(read_for_parsing(spark, data_dir, "raw_weather"))
+    return audits.malformed_numbers(read_for_parsing(spark, inputs, "raw_weather"))
 
 
-def envelope_metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_metadata_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Raw columns that disagree with the payload's own metadata or could be restored from it."""
-    return audits.metadata_problems(read_for_parsing(spark, data_dir, "raw_weather"))
+    return audits.metadata_problems(read_for_parsing(spark, inputs, "raw_weather"))
 
 
-def payload_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_backfill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fields that staging never read, for the whole history."""
-    return backfill.extra_fields(read_for_parsing(spark, data_dir, "raw_weather"))
+    return backfill.extra_fields(read_for_parsing(spark, inputs, "raw_weather"))
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which fields and types the service has sent, and since when."""
-    return drift.schema_drift(read_for_parsing(spark, data_dir, "raw_weather"))
+    return drift.schema_drift(read_for_parsing(spark, inputs, "raw_weather"))

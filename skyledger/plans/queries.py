@@ -1,4 +1,4 @@
-"""Whole-warehouse jobs run on a snapshot, each in a new warehouse in the cluster's shared scratch folder."""
+"""Whole-warehouse jobs run on the input tables, each in a new warehouse in the cluster's shared scratch folder."""
 
 from __future__ import annotations
 
@@ -10,26 +10,26 @@ from skyledger.plans.hourly import run_hourly_job
 from skyledger.plans.validation import validate
 from skyledger.session import run_together, scratch_folder
 from skyledger.sources.city_csv import write_city_list
-from skyledger.sources.tables import SNAPSHOT_TIME, read_table, table_path
+from skyledger.sources.tables import SNAPSHOT_TIME, Inputs, read_table, table_path
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER, publish_models
 from skyledger.warehouse.raw import bootstrap, import_history, scratch_with_history
 
 
-def hourly_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_elt_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run the hourly job on the landed responses, on top of the history, and return the rebuilt fact table."""
     city_csv = scratch_folder(spark)
     warehouse, _ = run_together(
         spark,
-        lambda: scratch_with_history(read_table(spark, data_dir, "raw_weather")),
-        lambda: write_city_list(read_table(spark, data_dir, "cities"), city_csv),
+        lambda: scratch_with_history(read_table(spark, inputs, "raw_weather")),
+        lambda: write_city_list(read_table(spark, inputs, "cities"), city_csv),
     )
-    run_hourly_job(warehouse, table_path(data_dir, "api_responses"), city_csv)
+    run_hourly_job(warehouse, table_path(inputs, "api_responses"), city_csv)
     return warehouse.table(FACT_WEATHER).rows()
 
 
 def validate_warehouse(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME + timedelta(hours=2)
+    spark: SparkSession, inputs: Inputs, as_of: datetime = SNAPSHOT_TIME + timedelta(hours=2)
 ) -> DataFrame:
     """Validate a new warehouse while it is ``empty``, and again once it is ``built`` from the history."""
     warehouse = Warehouse.scratch(spark)
@@ -37,8 +37,8 @@ def validate_warehouse(
     empty = validate(warehouse, as_of).selectExpr("'empty' AS phase", "*")
     run_together(
         spark,
-        lambda: import_history(warehouse, read_table(spark, data_dir, "raw_weather")),
-        lambda: warehouse.table(CITY_LIST).replace(read_table(spark, data_dir, "cities")),
+        lambda: import_history(warehouse, read_table(spark, inputs, "raw_weather")),
+        lambda: warehouse.table(CITY_LIST).replace(read_table(spark, inputs, "cities")),
     )
     publish_models(warehouse)
     return empty.union(validate(warehouse, as_of).selectExpr("'built'", "*"))

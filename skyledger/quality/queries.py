@@ -1,4 +1,4 @@
-"""Quality checks run on a snapshot."""
+"""Quality checks run on the input tables."""
 
 from __future__ import annotations
 
@@ -15,67 +15,67 @@ from skyledger.quality.conflicts import conflicting_measures
 from skyledger.quality.profile import profile_columns
 from skyledger.quality.reconciliation import reconcile_facts
 from skyledger.session import store
-from skyledger.sources.tables import read_for_parsing, read_table
+from skyledger.sources.tables import Inputs, read_for_parsing, read_table
 
 
-def _checked_models(spark: SparkSession, data_dir: str) -> star.Models:
+def _checked_models(spark: SparkSession, inputs: Inputs) -> star.Models:
     """The models over one stored parse of the checked measures, which every check then reads."""
-    staged = store(stage(read_for_parsing(spark, data_dir, "raw_weather"), suite.CHECKED_MEASURES))
-    return star.build_models(staged, read_table(spark, data_dir, "cities"))
+    staged = store(stage(read_for_parsing(spark, inputs, "raw_weather"), suite.CHECKED_MEASURES))
+    return star.build_models(staged, read_table(spark, inputs, "cities"))
 
 
-def quality_suite(spark: SparkSession, data_dir: str, checks: Sequence[Check] = suite.MODEL_CHECKS) -> DataFrame:
+def quality_suite(spark: SparkSession, inputs: Inputs, checks: Sequence[Check] = suite.MODEL_CHECKS) -> DataFrame:
     """The number of failures of every declared check on the four models. The overall verdict is logged."""
-    return suite.check_models(_checked_models(spark, data_dir), checks).results
+    return suite.check_models(_checked_models(spark, inputs), checks).results
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows behind the failed not-null checks."""
-    return suite.null_failures(_checked_models(spark, data_dir))
+    return suite.null_failures(_checked_models(spark, inputs))
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Repeated key values in the models, and repeated natural keys among the readings."""
-    envelopes = stage(read_table(spark, data_dir, "raw_weather"), columns=[])
-    return suite.repeated_keys(star.build_models(envelopes, read_table(spark, data_dir, "cities")))
+    envelopes = stage(read_table(spark, inputs, "raw_weather"), columns=[])
+    return suite.repeated_keys(star.build_models(envelopes, read_table(spark, inputs, "cities")))
 
 
 def check_relationships(
-    spark: SparkSession, data_dir: str, dimensions_built_at: datetime = datetime(2024, 3, 11)
+    spark: SparkSession, inputs: Inputs, dimensions_built_at: datetime = datetime(2024, 3, 11)
 ) -> DataFrame:
     """The facts that point to no dimension row if the fact is current and the dimensions are older."""
-    envelopes = stage(read_table(spark, data_dir, "raw_weather"), columns=[])
-    cities = read_table(spark, data_dir, "cities")
+    envelopes = stage(read_table(spark, inputs, "raw_weather"), columns=[])
+    cities = read_table(spark, inputs, "cities")
     older = star.build_models(envelopes.where(ingested_before(dimensions_built_at)), cities)
     return suite.orphaned_facts(older._replace(fact_weather=star.facts(envelopes, cities)))
 
 
 def fact_reconciliation(
-    spark: SparkSession, data_dir: str, facts_built_at: datetime = datetime(2024, 3, 11)
+    spark: SparkSession, inputs: Inputs, facts_built_at: datetime = datetime(2024, 3, 11)
 ) -> DataFrame:
     """Each day's readings, those that the fact drops or doubles, and whether an earlier build has all the rest."""
-    envelopes = stage(read_table(spark, data_dir, "raw_weather"), columns=[])
-    cities = read_table(spark, data_dir, "cities")
+    envelopes = stage(read_table(spark, inputs, "raw_weather"), columns=[])
+    cities = read_table(spark, inputs, "cities")
     built = star.timed_facts(envelopes.where(ingested_before(facts_built_at)), cities)
     return reconcile_facts(envelopes, cities, built.select(call_date()))
 
 
-def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The measures on which copies of one reading disagree, to look at before compaction keeps the first."""
-    return conflicting_measures(read_table(spark, data_dir, "raw_weather"))
+    return conflicting_measures(read_table(spark, inputs, "raw_weather"))
 
 
-def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A profile of every numeric staging column."""
-    return profile_columns(stage(read_for_parsing(spark, data_dir, "raw_weather"), NUMBER_FIELDS), list(NUMBER_FIELDS))
+    return profile_columns(stage(read_for_parsing(spark, inputs, "raw_weather"), NUMBER_FIELDS), list(NUMBER_FIELDS))
 
 
-def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_temperature_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's hourly temperature against the cities within 50 km."""
-    raw = read_for_parsing(spark, data_dir, "raw_weather")
-    return outliers.compare_with_neighbours(raw, read_table(spark, data_dir, "cities"))
+    raw = read_for_parsing(spark, inputs, "raw_weather")
+    return outliers.compare_with_neighbours(raw, read_table(spark, inputs, "cities"))
 
 
-def clipped_temperature_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_temperature_baseline(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's normal temperature range, with its outliers discarded."""
-    return outliers.clipped_baselines(read_for_parsing(spark, data_dir, "raw_weather"))
+    return outliers.clipped_baselines(read_for_parsing(spark, inputs, "raw_weather"))

@@ -1,4 +1,4 @@
-"""Weather reports run on a snapshot."""
+"""Weather reports run on the input tables."""
 
 from __future__ import annotations
 
@@ -7,87 +7,87 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.reports import countries, export, last_day, rain, series, summaries
-from skyledger.sources.tables import SNAPSHOT_TIME, read_for_parsing, read_table
+from skyledger.sources.tables import SNAPSHOT_TIME, Inputs, read_for_parsing, read_table
 from skyledger.warehouse.catalog import Warehouse
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "raw_weather")
+def _raw(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return read_for_parsing(spark, inputs, "raw_weather")
 
 
-def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cities")
+def _cities(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return read_table(spark, inputs, "cities")
 
 
-def city_temperature_24h(spark: SparkSession, data_dir: str, as_of: datetime | None = SNAPSHOT_TIME) -> DataFrame:
+def city_temperature_24h(spark: SparkSession, inputs: Inputs, as_of: datetime | None = SNAPSHOT_TIME) -> DataFrame:
     """Each city's average, highest and lowest temperature over the last 24 hours, warmest first.
 
     With ``as_of`` None, the clock is the current UTC time.
     """
-    return last_day.report_from_raw(read_table(spark, data_dir, "raw_weather"), _cities(spark, data_dir), as_of)
+    return last_day.report_from_raw(read_table(spark, inputs, "raw_weather"), _cities(spark, inputs), as_of)
 
 
-def star_join_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join_export(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Export the facts with their city and calendar attributes as one wide table."""
-    wide = export.wide_from_raw(_raw(spark, data_dir), _cities(spark, data_dir))
+    wide = export.wide_from_raw(_raw(spark, inputs), _cities(spark, inputs))
     return export.export_wide(Warehouse.scratch(spark), wide)
 
 
-def city_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_daily_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each known city's weather per day."""
-    return summaries.daily_summary(_raw(spark, data_dir), _cities(spark, data_dir))
+    return summaries.daily_summary(_raw(spark, inputs), _cities(spark, inputs))
 
 
-def country_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_calendar_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The star schema rolled up by country, month and weekend flag, with subtotals."""
-    return summaries.calendar_rollup(_raw(spark, data_dir), _cities(spark, data_dir))
+    return summaries.calendar_rollup(_raw(spark, inputs), _cities(spark, inputs))
 
 
-def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def diurnal_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each known city's typical temperature and humidity by hour of the day."""
-    return summaries.hour_of_day_profile(_raw(spark, data_dir), _cities(spark, data_dir))
+    return summaries.hour_of_day_profile(_raw(spark, inputs), _cities(spark, inputs))
 
 
-def daily_extreme_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_extreme_cities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each day's five warmest and five coldest known cities."""
-    return summaries.daily_extremes(_raw(spark, data_dir), _cities(spark, data_dir))
+    return summaries.daily_extremes(_raw(spark, inputs), _cities(spark, inputs))
 
 
-def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_rose(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each known city's wind by direction and speed band."""
-    return summaries.wind_roses(_raw(spark, data_dir), _cities(spark, data_dir))
+    return summaries.wind_roses(_raw(spark, inputs), _cities(spark, inputs))
 
 
-def condition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_shares(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How often each weather condition is reported in each country."""
-    return countries.description_shares(_raw(spark, data_dir))
+    return countries.description_shares(_raw(spark, inputs))
 
 
-def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_temperature_percentiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimates of each country's low, middle and high temperature over the whole history."""
-    return countries.temperature_percentiles(_raw(spark, data_dir))
+    return countries.temperature_percentiles(_raw(spark, inputs))
 
 
-def rolling_temperature_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_temperature_24h(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every reading with the 24-hour temperature statistics of its city up to that moment."""
-    return series.rolling_temperature(_raw(spark, data_dir))
+    return series.rolling_temperature(_raw(spark, inputs))
 
 
-def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_over_day_change(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each reading against the same city's reading at that time the day before."""
-    return series.change_since_yesterday(_raw(spark, data_dir))
+    return series.change_since_yesterday(_raw(spark, inputs))
 
 
-def hourly_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_series_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's temperatures as a regular hourly series, with short gaps bridged."""
-    return series.fill_hourly_gaps(series.hourly_temperatures(_raw(spark, data_dir)))
+    return series.fill_hourly_gaps(series.hourly_temperatures(_raw(spark, inputs)))
 
 
-def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_spells(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's spells of continuous precipitation."""
-    return rain.spells(_raw(spark, data_dir))
+    return rain.spells(_raw(spark, inputs))
 
 
-def rain_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_areas(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Nearby cities with precipitation on the same day, grouped into connected areas."""
-    return rain.areas(_raw(spark, data_dir), _cities(spark, data_dir))
+    return rain.areas(_raw(spark, inputs), _cities(spark, inputs))

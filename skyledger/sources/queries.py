@@ -1,4 +1,4 @@
-"""Source jobs run on a snapshot. What they store goes to the cluster's shared scratch folder."""
+"""Source jobs run on the input tables. What they store goes to the cluster's shared scratch folder."""
 
 from __future__ import annotations
 
@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import run_together, scratch_folder
 from skyledger.sources.city_csv import load_city_editions, write_editions
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import Inputs, read_table
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.marts import CITY_LIST
 
 
-def seed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_csv_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Load the editions of the city list over the current one, and return the stored list."""
     warehouse, editions = Warehouse.scratch(spark), scratch_folder(spark)
     run_together(
         spark,
-        lambda: warehouse.table(CITY_LIST).replace(read_table(spark, data_dir, "cities")),
-        lambda: write_editions(read_table(spark, data_dir, "city_csv_lines"), editions),
+        lambda: warehouse.table(CITY_LIST).replace(read_table(spark, inputs, "cities")),
+        lambda: write_editions(read_table(spark, inputs, "city_csv_lines"), editions),
     )
     load_city_editions(warehouse, editions)
     return warehouse.table(CITY_LIST).read()

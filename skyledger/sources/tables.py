@@ -1,36 +1,52 @@
-"""Reading Parquet input. A snapshot is a folder that holds each input table as ``<name>.parquet``."""
+"""Reading Parquet input."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from skyledger.schemas import API_RESPONSES, INPUT_TABLES
+from skyledger.schemas import INPUT_TABLES
 from skyledger.session import tune
 
-# The clock that queries over a snapshot use unless they are given another.
+# Where the input tables are: a snapshot, which is a folder that holds each as ``<name>.parquet``, or a path per name.
+Inputs = str | Mapping[str, str]
+
+# The clock that queries use unless they are given another.
 SNAPSHOT_TIME = datetime(2024, 3, 12)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the snapshot in ``data_dir`` keeps a table."""
-    return f"{data_dir}/{name}.parquet"
+class MissingInput(LookupError):
+    """A query needs a table whose path was not given."""
+
+
+def table_path(inputs: Inputs, name: str) -> str:
+    """The file or folder of an input table."""
+    if not isinstance(inputs, Mapping):
+        return f"{inputs}/{name}.parquet"
+    if name not in inputs:
+        raise MissingInput(f"No path was given for the table {name}.")
+    return inputs[name]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
-    return tune(spark).read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """An input table with its declared columns, and without any others that it is partitioned by."""
+    reader, schema = tune(spark).read, StructType.fromDDL(INPUT_TABLES[name])
+    # Responses land in a folder per day and hour.
+    rows = reader.schema(schema).parquet(table_path(inputs, name), recursiveFileLookup=name == "api_responses")
+    return rows.select(schema.names)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_parsing(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """An input table whose JSON is about to be parsed."""
-    return spread_if_small(read_table(spark, data_dir, name))
+    return spread_if_small(read_table(spark, inputs, name))
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """All responses that have landed under a folder, ready for parsing."""
-    return spread_if_small(spark.read.schema(API_RESPONSES).parquet(landing, recursiveFileLookup=True))
+    return read_for_parsing(spark, {"api_responses": landing}, "api_responses")
 
 
 def spread_if_small(scan: DataFrame) -> DataFrame:

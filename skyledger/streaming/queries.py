@@ -1,4 +1,4 @@
-"""Streaming jobs fed from a snapshot over several runs, each in a new warehouse in the shared scratch folder."""
+"""Streaming jobs fed from the input tables over several runs, each in a new warehouse in the shared scratch folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models.staging import ENVELOPE, FIELDS, PAYLOAD
 from skyledger.operators.json_fields import extract_fields
-from skyledger.sources.tables import read_for_parsing, read_table
+from skyledger.sources.tables import Inputs, read_for_parsing, read_table
 from skyledger.streaming import conditions, health, loading
 from skyledger.streaming.replay import RUNS, Feed, replay
 from skyledger.warehouse.catalog import Warehouse
@@ -16,66 +16,66 @@ from skyledger.warehouse.marts import FACT_WEATHER
 from skyledger.warehouse.raw import last_id, raw_table, scratch_with_history
 
 
-def _raw_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(read_for_parsing(spark, data_dir, "raw_weather"), "id")
+def _raw_feed(spark: SparkSession, inputs: Inputs) -> Feed:
+    return Feed(read_for_parsing(spark, inputs, "raw_weather"), "id")
 
 
-def _envelope_feed(spark: SparkSession, data_dir: str) -> Feed:
+def _envelope_feed(spark: SparkSession, inputs: Inputs) -> Feed:
     """The raw rows for a job that never looks at a payload."""
-    return Feed(read_table(spark, data_dir, "raw_weather").select(*ENVELOPE), "id")
+    return Feed(read_table(spark, inputs, "raw_weather").select(*ENVELOPE), "id")
 
 
-def _response_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(read_for_parsing(spark, data_dir, "api_responses"), "arrival_seq")
+def _response_feed(spark: SparkSession, inputs: Inputs) -> Feed:
+    return Feed(read_for_parsing(spark, inputs, "api_responses"), "arrival_seq")
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
+def incremental_ingest(spark: SparkSession, inputs: Inputs, runs: int = RUNS) -> DataFrame:
     """Stream the landed responses into a raw table that holds the history, and return the rows that they add."""
-    warehouse = scratch_with_history(read_table(spark, data_dir, "raw_weather"))
+    warehouse = scratch_with_history(read_table(spark, inputs, "raw_weather"))
     last_id_before = last_id(warehouse)
-    replay(partial(loading.ingest_job, warehouse), _response_feed(spark, data_dir), runs=runs)
+    replay(partial(loading.ingest_job, warehouse), _response_feed(spark, inputs), runs=runs)
     added = raw_table(warehouse).read().where(f"id > {last_id_before}")
     staged = extract_fields(added, PAYLOAD, {"temperature": FIELDS["temperature"]})
     return staged.select(*ENVELOPE, "source", "temperature")
 
 
-def stream_star_schema(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
+def stream_star_schema(spark: SparkSession, inputs: Inputs, runs: int = RUNS) -> DataFrame:
     """Keep the fact and both dimensions current as raw rows arrive, and return the stored fact."""
-    warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")
-    replay(partial(loading.star_schema_job, warehouse, cities), _raw_feed(spark, data_dir), runs=runs)
+    warehouse, cities = Warehouse.scratch(spark), read_table(spark, inputs, "cities")
+    replay(partial(loading.star_schema_job, warehouse, cities), _raw_feed(spark, inputs), runs=runs)
     return warehouse.table(FACT_WEATHER).rows()
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
+def stream_latest_conditions(spark: SparkSession, inputs: Inputs, runs: int = RUNS) -> DataFrame:
     """Every city's current weather, which late readings never set back."""
     warehouse = Warehouse.scratch(spark)
-    replay(partial(conditions.latest_conditions_job, warehouse), _raw_feed(spark, data_dir), runs=runs)
+    replay(partial(conditions.latest_conditions_job, warehouse), _raw_feed(spark, inputs), runs=runs)
     return warehouse.table(conditions.LATEST_CONDITIONS).rows()
 
 
-def stream_sliding_temperature_24h(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
+def stream_sliding_temperature_24h(spark: SparkSession, inputs: Inputs, runs: int = RUNS) -> DataFrame:
     """The 24-hour temperature statistics of every known city, for every full hour."""
-    warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")
-    replay(partial(conditions.temperature_windows_job, warehouse, cities), _raw_feed(spark, data_dir), runs=runs)
+    warehouse, cities = Warehouse.scratch(spark), read_table(spark, inputs, "cities")
+    replay(partial(conditions.temperature_windows_job, warehouse, cities), _raw_feed(spark, inputs), runs=runs)
     return warehouse.table(conditions.TEMPERATURE_WINDOWS).rows().drop("temp_count", "temp_sum")
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, inputs: Inputs, runs: int = RUNS) -> DataFrame:
     """Staging's not-null failures per hour of loading."""
     warehouse = Warehouse.scratch(spark)
-    replay(partial(health.quality_monitor_job, warehouse), _raw_feed(spark, data_dir), runs=runs)
+    replay(partial(health.quality_monitor_job, warehouse), _raw_feed(spark, inputs), runs=runs)
     return warehouse.table(health.HOURLY_QUALITY).rows()
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
+def stream_feed_sessions(spark: SparkSession, inputs: Inputs, runs: int = RUNS) -> DataFrame:
     """The unbroken periods in which each city's feed was fresh, and when it went stale."""
     warehouse = Warehouse.scratch(spark)
-    replay(partial(health.feed_sessions_job, warehouse), _envelope_feed(spark, data_dir), runs=runs)
+    replay(partial(health.feed_sessions_job, warehouse), _envelope_feed(spark, inputs), runs=runs)
     return warehouse.table(health.FEED_SESSIONS).rows()
 
 
-def stream_load_confirmation(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
+def stream_load_confirmation(spark: SparkSession, inputs: Inputs, runs: int = RUNS) -> DataFrame:
     """Every good response, and whether its raw row came on time, late or never."""
-    warehouse, feeds = Warehouse.scratch(spark), (_response_feed(spark, data_dir), _envelope_feed(spark, data_dir))
+    warehouse, feeds = Warehouse.scratch(spark), (_response_feed(spark, inputs), _envelope_feed(spark, inputs))
     replay(partial(health.load_confirmation_job, warehouse), *feeds, runs=runs)
     return warehouse.table(health.LOAD_CONFIRMATIONS).rows()

@@ -1,4 +1,4 @@
-"""Warehouse jobs run on a snapshot. Each works in a new warehouse in the cluster's shared scratch folder."""
+"""Warehouse jobs run on the input tables. Each works in a new warehouse in the cluster's shared scratch folder."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.models import star
 from skyledger.models.staging import ingested_before, stage
 from skyledger.session import run_together, small_frame, store
-from skyledger.sources.tables import read_for_parsing, read_table
+from skyledger.sources.tables import Inputs, read_for_parsing, read_table
 from skyledger.warehouse import layout, marts, releases
 from skyledger.warehouse.catalog import Warehouse, is_one_of
 from skyledger.warehouse.compaction import compact_raw_table
@@ -20,12 +20,12 @@ from skyledger.warehouse.raw import bootstrap, import_history, rows_by_source, s
 from skyledger.warehouse.refresh import refresh_marts
 
 
-def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_bootstrap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Set up a warehouse, import the history, set it up again, and count the stored rows by source.
 
     Rows without a source are imported without that column, which gives them the table's default.
     """
-    warehouse, history = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_weather")
+    warehouse, history = Warehouse.scratch(spark), read_table(spark, inputs, "raw_weather")
     bootstrap(warehouse)
     import_history(warehouse, history.where("source IS NOT NULL"))
     import_history(warehouse, history.where("source IS NULL").drop("source"))
@@ -34,7 +34,7 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     first_build_at: datetime = datetime(2024, 3, 11),
     marts_namespace: str = "analytics",
 ) -> DataFrame:
@@ -42,7 +42,7 @@ def build_star_schema(
 
     Returns how many rows a reader of each model sees after each of the three stages.
     """
-    warehouse, history = Warehouse.scratch(spark, marts_namespace), read_table(spark, data_dir, "raw_weather")
+    warehouse, history = Warehouse.scratch(spark, marts_namespace), read_table(spark, inputs, "raw_weather")
     layers = {marts.STAGING_VIEW: "staging", **dict.fromkeys(star.MARTS, "analytics")}
 
     def visible_rows() -> list[int]:
@@ -51,7 +51,7 @@ def build_star_schema(
     run_together(
         spark,
         lambda: import_history(warehouse, history.where(ingested_before(first_build_at))),
-        lambda: warehouse.table(marts.CITY_LIST).replace(read_table(spark, data_dir, "cities")),
+        lambda: warehouse.table(marts.CITY_LIST).replace(read_table(spark, inputs, "cities")),
     )
     marts.publish_models(warehouse)
     first_build = visible_rows()
@@ -69,15 +69,15 @@ def build_star_schema(
 
 def incremental_mart_merge(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     cuts: Sequence[datetime] = (datetime(2024, 3, 9), datetime(2024, 3, 10), datetime(2024, 3, 11)),
 ) -> DataFrame:
     """Merge the history into the marts in increments, cut by ingestion time, and the last one twice as in a retry.
 
     Returns the stored facts with the number of the increment that brought them.
     """
-    warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")
-    remaining = store(stage(read_for_parsing(spark, data_dir, "raw_weather"), star.FACT_MEASURES))
+    warehouse, cities = Warehouse.scratch(spark), read_table(spark, inputs, "cities")
+    remaining = store(stage(read_for_parsing(spark, inputs, "raw_weather"), star.FACT_MEASURES))
     for increment_no, due in enumerate([*map(ingested_before, cuts), F.lit(True)]):
         increment = remaining.where(due)
         marts.merge_increment(warehouse, increment, cities, increment_no)
@@ -89,15 +89,15 @@ def incremental_mart_merge(
 
 
 def changed_days_refresh(
-    spark: SparkSession, data_dir: str, first_build_at: datetime = datetime(2024, 3, 11)
+    spark: SparkSession, inputs: Inputs, first_build_at: datetime = datetime(2024, 3, 11)
 ) -> DataFrame:
     """Build the marts as of ``first_build_at``, load the later rows, and rebuild only the days that those fall on.
 
     Returns each call date's stored instants and facts, and whether the refresh ``rebuilt`` it.
     """
-    history = read_table(spark, data_dir, "raw_weather")
+    history = read_table(spark, inputs, "raw_weather")
     warehouse = scratch_with_history(history.where(ingested_before(first_build_at)))
-    warehouse.table(marts.CITY_LIST).replace(read_table(spark, data_dir, "cities"))
+    warehouse.table(marts.CITY_LIST).replace(read_table(spark, inputs, "cities"))
     refresh_marts(warehouse)
     import_history(warehouse, history.where(~ingested_before(first_build_at)))
     rebuilt = is_one_of("call_date", refresh_marts(warehouse).days).alias("rebuilt")
@@ -107,36 +107,36 @@ def changed_days_refresh(
     return stored.groupBy("call_date", rebuilt).agg(*[F.sum(name).alias(name) for name in ("instants", "facts")])
 
 
-def gated_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_mart_publish(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Offer marts for release twice, from screened rows and then from all rows, and report what readers see."""
-    warehouse, cities = Warehouse.scratch(spark), read_table(spark, data_dir, "cities")
-    staged = store(stage(read_for_parsing(spark, data_dir, "raw_weather"), star.FACT_MEASURES))
+    warehouse, cities = Warehouse.scratch(spark), read_table(spark, inputs, "cities")
+    staged = store(stage(read_for_parsing(spark, inputs, "raw_weather"), star.FACT_MEASURES))
     screened = releases.publish_if_clean(warehouse, *releases.screen(warehouse, staged, cities, run_no=1), run_no=1)
     unscreened = releases.publish_if_clean(warehouse, staged, cities, run_no=2)
     return screened.unionByName(unscreened).withColumn("run_no", F.col("run_no").cast("int"))
 
 
-def raw_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_dedup_compaction(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Import the history, compact it, and return the envelopes of the kept rows with their number of copies."""
-    return compact_raw_table(scratch_with_history(read_table(spark, data_dir, "raw_weather"))).drop("api_response")
+    return compact_raw_table(scratch_with_history(read_table(spark, inputs, "raw_weather"))).drop("api_response")
 
 
 def city_time_range_read(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     city_name: str = "Port Quelvarra",
     start: datetime = datetime(2024, 3, 4, 6),
     end: datetime = datetime(2024, 3, 8, 18),
 ) -> DataFrame:
     """Arrange the history by ingestion day and city, and read one city's range of ingestion times from it."""
     warehouse = Warehouse.scratch(spark)
-    layout.arrange_by_city(warehouse, read_table(spark, data_dir, "raw_weather"))
+    layout.arrange_by_city(warehouse, read_table(spark, inputs, "raw_weather"))
     return layout.read_city_range(warehouse, city_name, start, end)
 
 
-def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_dictionary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the models, and document each of their columns with its type, meaning, origin, checks and nulls."""
-    warehouse = scratch_with_history(read_table(spark, data_dir, "raw_weather"))
-    warehouse.table(marts.CITY_LIST).replace(read_table(spark, data_dir, "cities"))
+    warehouse = scratch_with_history(read_table(spark, inputs, "raw_weather"))
+    warehouse.table(marts.CITY_LIST).replace(read_table(spark, inputs, "cities"))
     marts.publish_models(warehouse)
     return publish_dictionary(warehouse)

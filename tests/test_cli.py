@@ -4,8 +4,10 @@ import uuid
 
 import pytest
 
-from skyledger.cli import ACCESS_KEY_VARIABLE, CHECKS_FAILED, main, snapshot_queries
+from skyledger.cli import ACCESS_KEY_VARIABLE, CHECKS_FAILED, main
+from skyledger.functions.times import utc_now
 from skyledger.plans.opening import open_warehouse
+from skyledger.registry import named_queries
 from skyledger.sources.city_csv import HEADER
 from tests.comparison import assert_same_rows
 from tests.rows import START, at, document, reading, response, write_snapshot
@@ -95,11 +97,32 @@ def test_reading_commands_do_not_create_a_warehouse(run, tmp_path):
 
 
 def test_a_query_by_name(spark, awkward_dir, capsys):
-    assert all(function.__doc__ for function in snapshot_queries().values())
+    assert all(function.__doc__ for function in named_queries().values())
     assert main(["query", "dim_cities", "--data", awkward_dir], spark) == 0
     assert "Poleland" in capsys.readouterr().out
 
 
+def test_queries_and_sql_on_a_warehouse(spark, run, tmp_path):
+    assert run("setup --history ~/raw_weather.parquet") == 0
+
+    def result(*words):
+        output = str(tmp_path / uuid.uuid4().hex)
+        assert main([*words, "--warehouse", str(tmp_path / "warehouse"), "--output", output], spark) == 0
+        return spark.read.parquet(output)
+
+    freshness = ["query", "check_freshness", "--table", f"poll_list={tmp_path}/poll_list.parquet"]
+    assert result(*freshness).first().age_seconds > (utc_now() - at(hours=1)).total_seconds()
+    assert result(*freshness, "--set", "as_of=2024-03-01T03:00", "--set", "max_age=14400").first().status == "fresh"
+    found = result("query", "payload_search", "--set", 'probes=[{"x": 1}, {"current": {"humidity": 50}}]')
+    assert_same_rows(found.select("probe", "id"), [(2, 1), (2, 2)])
+    prefix = new_prefix()
+    assert_same_rows(result("sql", f"SELECT sum(id) AS ids FROM {prefix}raw.raw_weather", "--prefix", prefix), [(3,)])
+    with pytest.raises(SystemExit, match="table poll_list"):
+        result("query", "check_freshness")
+    with pytest.raises(SystemExit, match="takes as_of, max_age, not clock"):
+        result(*freshness, "--set", "clock=now")
+
+
 def test_polling_needs_the_key_in_the_environment(spark, monkeypatch):
     monkeypatch.delenv(ACCESS_KEY_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="access key"):

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.cli import main, snapshot_queries
+from skyledger.cli import main
+from skyledger.registry import named_queries
 
 ROOT = Path(__file__).parent.parent
 
@@ -17,7 +18,7 @@ def first_cells(text):
 def test_every_query_is_described_under_its_package():
     sections = (ROOT / "docs/queries.md").read_text(encoding="utf-8").split("\n## ")[1:]
     described = {name: f"skyledger.{text.split()[0]}.queries" for text in sections for name in first_cells(text)}
-    assert described == {name: query.__module__ for name, query in snapshot_queries().items()}
+    assert described == {name: query.__module__ for name, query in named_queries().items()}
 
 
 def test_every_command_is_in_the_readme(capsys):
