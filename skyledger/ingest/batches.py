@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import moment, parse_iso, utc_now
 from skyledger.ingest.responses import METADATA
 from skyledger.models.staging import call_date
-from skyledger.operators.broadcasts import broadcast_if_small
+from skyledger.operators.joins import look_up
 from skyledger.operators.json_fields import STRING, Field, extract_fields
 from skyledger.session import checkpoint, run_together, store
 from skyledger.warehouse.catalog import TableSpec, Warehouse
@@ -67,8 +67,8 @@ def load_batches(warehouse: Warehouse, documents: DataFrame) -> Load:
     bootstrap(warehouse)
     offered = checkpoint(envelopes(documents))
     invalid = invalid_among(offered)
-    refused = broadcast_if_small(store(invalid.select("batch_id").distinct()))
-    loadable = offered.drop("problem").join(refused, "batch_id", "left_anti")
+    refused = store(invalid.select("batch_id").distinct())
+    loadable = look_up(offered.drop("problem"), refused, ["batch_id"], "left_anti")
     payloads = documents.selectExpr("document_seq", "document_json AS api_response")
     order = ["batch_id", "document_seq"]
     new = append_unseen(warehouse, loadable, order, lambda winners: winners.join(payloads, "document_seq"))

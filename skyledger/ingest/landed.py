@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.ingest.responses import CALL_COLUMNS, documents, verdicts, with_document
+from skyledger.operators.joins import look_up
 from skyledger.session import checkpoint, run_together
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse, days_of
 from skyledger.warehouse.raw import append_unseen, too_long
@@ -54,7 +55,7 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     offers = judged.where("reason IS NULL").selectExpr("arrival_seq", "city_name", call_time)
 
     def as_raw_rows(winners: DataFrame) -> DataFrame:
-        bodies = responses.join(winners.select("arrival_seq", "id"), "arrival_seq")
+        bodies = look_up(responses, winners.select("arrival_seq", "id"), ["arrival_seq"])
         return with_document(bodies.select("id", *CALL_COLUMNS, "body").distinct()).selectExpr(
             "id", "city_name", "document_json AS api_response", call_time, "called_at AS ingestion_timestamp"
         )

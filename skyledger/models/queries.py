@@ -26,5 +26,4 @@ def dim_time(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def fact_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The readings of known cities with their surrogate and dimension keys."""
-    staged = stage(read_for_parsing(spark, inputs, "raw_weather"), star.FACT_MEASURES)
-    return star.facts(staged, read_table(spark, inputs, "cities"))
+    return star.facts(read_for_parsing(spark, inputs, "raw_weather"), read_table(spark, inputs, "cities"))

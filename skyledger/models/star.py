@@ -6,6 +6,7 @@ unchanged for the checks to find: a repeated name doubles its readings, and an u
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import calendar_attributes
 from skyledger.functions.keys import fact_key, time_key
-from skyledger.models.staging import call_time
-from skyledger.operators.broadcasts import broadcast_if_small
+from skyledger.models.staging import call_time, stage
+from skyledger.operators.joins import look_up, salted_join
 
 CITY_COLUMNS = ("city_id", "city_name", "country", "latitude", "longitude")
 
@@ -45,8 +46,9 @@ class Models(NamedTuple):
 
 
 def build_models(staged: DataFrame, cities: DataFrame) -> Models:
-    """All four models from one set of staging rows."""
-    return Models(staged, city_dimension(cities, staged), time_dimension(staged), facts(staged, cities))
+    """All four models from one set of staging rows, with those measures that were staged."""
+    measures = [name for name in FACT_MEASURES if name in staged.columns]
+    return Models(staged, city_dimension(cities, staged), time_dimension(staged), facts(staged, cities, measures))
 
 
 def city_dimension(cities: DataFrame, readings: DataFrame) -> DataFrame:
@@ -61,22 +63,22 @@ def time_dimension(readings: DataFrame) -> DataFrame:
     return instants.select(time_key(time).alias("time_id"), time).withColumns(calendar_attributes(time))
 
 
-def facts(staged: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row per timed reading and city-list row of its name, with those measures that were staged."""
-    return timed_facts(staged, cities).drop("api_call_timestamp")
+def facts(readings: DataFrame, cities: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
+    """One row per timed reading and city-list row of its name. Raw or staged rows both serve."""
+    return timed_facts(readings, cities, measures).drop("api_call_timestamp")
 
 
-def timed_facts(staged: DataFrame, cities: DataFrame) -> DataFrame:
+def timed_facts(readings: DataFrame, cities: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
     """``facts`` with the call time kept, which spares their readers a join to the time dimension.
 
     That dimension is nearly as large as the fact. Its key is a hash of the instant, so it is derived in place.
     """
-    ids = broadcast_if_small(cities.select("city_name", "city_id"))
-    return with_city_ids(staged.where(call_time().isNotNull()), ids).select(
+    timed, ids = readings.where(call_time().isNotNull()), cities.select("city_name", "city_id")
+    return look_up(stage(timed, measures), ids, ["city_name"], keys_from=timed).select(
         fact_key(F.col("id"), call_time()).alias("weather_id"),
         "city_id",
         time_key(call_time()).alias("time_id"),
-        *[name for name in FACT_MEASURES if name in staged.columns],
+        *measures,
         "ingestion_timestamp",
         "api_call_timestamp",
     )
@@ -92,4 +94,4 @@ def with_city_ids(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def star_join(fact: DataFrame, dim_cities: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Stored facts with the attributes of both dimensions. Every match counts, and a null key has none."""
-    return fact.join(dim_time, "time_id").join(broadcast_if_small(dim_cities), "city_id")
+    return look_up(salted_join(fact, dim_time, ["time_id"]), dim_cities, ["city_id"], keys_from=fact)

@@ -11,7 +11,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.grouping import join_totals, repeated_values
+from skyledger.operators.grouping import repeated_values
+from skyledger.operators.joins import salted_join
 from skyledger.session import small_frame
 
 Tables = Mapping[str, DataFrame]
@@ -62,7 +63,7 @@ class Relationship:
     def failures(self, tables: Tables) -> DataFrame:
         parents = tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
         children = tables[self.model].where(F.col(self.column).isNotNull())
-        return join_totals(children, parents, [self.column], "left_anti")
+        return salted_join(children, parents, [self.column], "left_anti")
 
     def failures_of(self, value: Column, occurrences: Occurrences) -> Column:
         orphaned = value.isNotNull() & (occurrences(self.parent, self.parent_column) == 0)

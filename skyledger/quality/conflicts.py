@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models.staging import NUMBER_FIELDS, stage
 from skyledger.operators.grouping import repeated_values
+from skyledger.operators.joins import look_up
 from skyledger.session import store
 from skyledger.warehouse.raw import NATURAL_KEY
 
@@ -17,7 +18,7 @@ def conflicting_measures(raw: DataFrame) -> DataFrame:
     ``first_value`` is that of the lowest id. A missing value disagrees with a filled one. Only the payloads of
     repeated readings are parsed.
     """
-    repeated = raw.join(store(repeated_values(raw, NATURAL_KEY)), NATURAL_KEY, "left_semi")
+    repeated = look_up(raw, store(repeated_values(raw, NATURAL_KEY)), NATURAL_KEY, "left_semi")
     measures = stage(repeated, NUMBER_FIELDS).unpivot([*NATURAL_KEY, "id"], list(NUMBER_FIELDS), "column_name", "value")
     return (
         measures.groupBy(*NATURAL_KEY, "column_name")

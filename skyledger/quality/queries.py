@@ -47,7 +47,7 @@ def check_relationships(
     envelopes = stage(read_table(spark, inputs, "raw_weather"), columns=[])
     cities = read_table(spark, inputs, "cities")
     older = star.build_models(envelopes.where(ingested_before(dimensions_built_at)), cities)
-    return suite.orphaned_facts(older._replace(fact_weather=star.facts(envelopes, cities)))
+    return suite.orphaned_facts(older._replace(fact_weather=star.facts(envelopes, cities, measures=[])))
 
 
 def fact_reconciliation(
@@ -56,7 +56,7 @@ def fact_reconciliation(
     """Each day's readings, those that the fact drops or doubles, and whether an earlier build has all the rest."""
     envelopes = stage(read_table(spark, inputs, "raw_weather"), columns=[])
     cities = read_table(spark, inputs, "cities")
-    built = star.timed_facts(envelopes.where(ingested_before(facts_built_at)), cities)
+    built = star.timed_facts(envelopes.where(ingested_before(facts_built_at)), cities, measures=[])
     return reconcile_facts(envelopes, cities, built.select(call_date()))
 
 

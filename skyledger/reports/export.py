@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import calendar_attributes
 from skyledger.models import star
-from skyledger.models.staging import stage
-from skyledger.operators.broadcasts import broadcast_if_small
+from skyledger.models.staging import call_time
+from skyledger.operators.joins import look_up
 from skyledger.session import store
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse
 
@@ -24,10 +23,10 @@ WEATHER_WIDE = TableSpec(
 
 def wide_from_raw(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """The wide rows without stored marts. Calendar attributes are derived in place rather than joined."""
-    facts = star.timed_facts(stage(raw, [name for name in star.FACT_MEASURES if name in WEATHER_WIDE.columns]), cities)
-    dim_cities = broadcast_if_small(store(star.city_dimension(cities, raw)))
-    wide = facts.withColumnRenamed("api_call_timestamp", "timestamp").join(dim_cities, "city_id")
-    return wide.withColumns(calendar_attributes(F.col("timestamp")))
+    facts = star.timed_facts(raw, cities, [name for name in star.FACT_MEASURES if name in WEATHER_WIDE.columns])
+    dim_cities = store(star.city_dimension(cities, raw))
+    wide = look_up(facts, dim_cities, ["city_id"], keys_from=star.facts(raw, cities, measures=[]))
+    return wide.withColumns({"timestamp": call_time(), **calendar_attributes(call_time())})
 
 
 def wide_from_marts(warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from skyledger.functions.times import DAY, interval, moment, utc_now
 from skyledger.models import star
 from skyledger.models.staging import call_time, stage
 from skyledger.operators.grouping import with_group_totals
+from skyledger.operators.joins import salted_join
 from skyledger.operators.ordered import number_rows
 from skyledger.reports.totals import mean_temperature, merged_totals, temperature_totals
 
@@ -31,7 +32,7 @@ def report_from_marts(
     start = _period_start(as_of)
     in_recent_days = F.col("call_date") >= start.cast("date")
     instants = dim_time.where(in_recent_days & (F.col("timestamp") >= start)).select("time_id")
-    by_id = fact.where(in_recent_days).join(instants, "time_id").groupBy("city_id").agg(*temperature_totals())
+    by_id = salted_join(fact.where(in_recent_days), instants, ["time_id"]).groupBy("city_id").agg(*temperature_totals())
     return _ranked_cities(by_id, dim_cities)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, HOUR, count_of, interval, start_of_hour
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, plausible, stage
+from skyledger.operators.joins import salted_join
 from skyledger.operators.time_series import trailing_statistics, with_nearest_earlier
 
 
@@ -17,7 +18,7 @@ def rolling_temperature(raw: DataFrame, span: timedelta = DAY) -> DataFrame:
     timed = raw.where(NAMED_AND_TIMED)
     readings = stage(timed, ["temperature"])
     periods = trailing_statistics(readings, ["city_name"], "api_call_timestamp", "temperature", span)
-    return timed.join(periods, ["city_name", "api_call_timestamp"]).selectExpr(
+    return salted_join(timed, periods, ["city_name", "api_call_timestamp"]).selectExpr(
         "id",
         "city_name",
         "api_call_timestamp",

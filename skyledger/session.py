@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 # Settings that can be applied to a session that is already running.
 RUNTIME_SETTINGS = {
-    # No join is forced to broadcast a table that grows. Spark broadcasts a side whose measured size allows
-    # it and otherwise splits the busy city's partition, also where that costs one more shuffle.
+    # Joins of single readings spread their busy keys themselves. In joins of totals, Spark broadcasts a side whose
+    # measured size allows it and otherwise splits a large partition, also where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -37,6 +37,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2,000 partitions Spark reports only the average size of shuffle blocks, which hides a busy key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # One load or streaming batch generates more than the default 100 classes, and the next needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def temperature_windows_job(warehouse: Warehouse, cities: DataFrame, raw: DataFr
 
     def update(batch: DataFrame, batch_no: int) -> None:
         called = days_of(batch, "call_hour")
-        days = called | {day + DAY for day in called}
+        days = called | {day + DAY for day in called if day < date.max}
         Rewrite(warehouse, TEMPERATURE_WINDOWS, batch_no).run(lambda: merged_windows(batch, days), days)
 
     readings = stage(raw.where(NAMED_AND_TIMED), ["temperature"])

@@ -39,6 +39,11 @@ class Day(NamedTuple):
     name: str
     of: str
 
+    def value(self) -> Column:
+        """The date for a row. What is computed from a call on 9999-12-31 and lies beyond it stays with that day."""
+        day, last = F.col(self.of).cast("date"), F.expr(f"DATE '{date.max}'")
+        return F.when(day > last, last).otherwise(day)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -106,7 +111,7 @@ class Table:
         """
         if self.spec.day is None:
             return False
-        file = F.xxhash64(F.spark_partition_id(), F.col(self.spec.day.of).cast("date")).alias("file")
+        file = F.xxhash64(F.spark_partition_id(), self.spec.day.value()).alias("file")
         rows, files = stored.select(file).agg(F.count("*"), F.approx_count_distinct("file")).first()
         return rows < files * MIN_ROWS_PER_FILE
 
@@ -172,7 +177,7 @@ class Table:
         day = self.spec.day
         if day is None:
             return rows
-        dated = rows.withColumn(day.name, F.col(day.of).cast("date"))
+        dated = rows.withColumn(day.name, day.value())
         order = [*[name for name in self.spec.partition_types if name in dated.columns], *self.spec.sort_by]
         return (dated.hint("rebalance", day.name) if gather else dated).sortWithinPartitions(*order)
 

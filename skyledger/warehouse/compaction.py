@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.operators.joins import look_up
 from skyledger.session import run_together, store
 from skyledger.warehouse.catalog import TableSpec, Warehouse
 from skyledger.warehouse.raw import NATURAL_KEY, broken_constraint, raw_rewrite, raw_table
@@ -26,7 +27,7 @@ def compact_raw_table(warehouse: Warehouse) -> DataFrame:
 
     if removed_per_day:
         affected = table.read_days(removed_per_day)
-        staying = affected.join(removed.select("id"), "id", "left_anti")
+        staying = look_up(affected, removed.select("id"), ["id"], "left_anti")
         held, kept = run_together(warehouse.spark, affected.count, staying.count)
         if kept + sum(removed_per_day.values()) != held:
             raise RuntimeError("Kept and removed rows don't add up; are ids repeated? The raw table is unchanged.")
@@ -47,7 +48,7 @@ def rows_to_remove(raw: DataFrame) -> DataFrame:
     # Only repeated readings are joined back, so the payloads stay where they are as long as those are few.
     repeated = store(readings.agg(F.min("id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1"))
     return (
-        judged.join(repeated, NATURAL_KEY, "left")
+        look_up(judged, repeated, NATURAL_KEY, "left")
         .where("reason IS NOT NULL OR id <> kept_id")
         .selectExpr(*raw.columns, "coalesce(reason, 'duplicate') AS reason", "nvl2(reason, NULL, kept_id) AS kept_id")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.files import path_exists, write_note
 from skyledger.models import star
-from skyledger.models.staging import stage, staging_view_sql
+from skyledger.models.staging import staging_view_sql
 from skyledger.session import checkpoint, run_together
 from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse, days_of
 from skyledger.warehouse.raw import RAW_WEATHER, raw_table
@@ -70,7 +70,7 @@ def publish_models(warehouse: Warehouse, staged: DataFrame | None = None) -> Non
 
 def rebuilt_facts(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """The facts of raw or staged rows, as a rebuild stores them."""
-    return star.timed_facts(stage(readings, star.FACT_MEASURES), cities).withColumn("increment_no", F.lit(0))
+    return star.timed_facts(readings, cities).withColumn("increment_no", F.lit(0))
 
 
 def merge_increment(warehouse: Warehouse, staged: DataFrame, cities: DataFrame, increment_no: int) -> None:

@@ -20,6 +20,7 @@ from skyledger.functions.times import start_of_day
 from skyledger.models import star
 from skyledger.models.staging import call_time, stage
 from skyledger.session import checkpoint, run_together, store
+from skyledger.sources.tables import spread_if_small
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse
 from skyledger.warehouse.marts import CITY_LIST, built_days_note, mart_tables, publish_staging_view, rebuilt_facts
 from skyledger.warehouse.raw import raw_table
@@ -62,7 +63,7 @@ def refreshed_marts(warehouse: Warehouse) -> Iterator[Refresh]:
     days = reloaded | _differing(ids, built_ids)
 
     _write_fingerprints(warehouse, {day: value for day, value in files.items() if day not in days}, ids)
-    staged = store(stage(raw.read_days(days), star.FACT_MEASURES))
+    staged = store(stage(spread_if_small(raw.read_days(days)), star.FACT_MEASURES))
     run_together(
         warehouse.spark,
         lambda: fact.replace(rebuilt_facts(staged, cities), days=days),

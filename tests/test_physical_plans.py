@@ -74,9 +74,11 @@ def test_the_daily_ranking_is_cut_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(reports.daily_extreme_cities(spark, sample_dir)))
 
 
-def test_totals_too_large_to_broadcast_are_joined_to_a_busy_key_in_many_tasks(spark):
+@pytest.mark.parametrize("partitions", ["8", "2001"])
+def test_totals_too_large_to_broadcast_are_joined_to_a_busy_key_in_many_tasks(spark, partitions):
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 > 0, -1, id) AS key", "md5(string(id)) AS text")
     settings = {
+        "spark.sql.shuffle.partitions": partitions,
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

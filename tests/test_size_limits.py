@@ -4,12 +4,13 @@ import pytest
 
 from skyledger.ingest.queries import load_metrics
 from skyledger.models.queries import fact_weather
-from skyledger.operators.broadcasts import MAX_BYTES_SETTING
+from skyledger.operators import joins
 from skyledger.quality import outliers
 from skyledger.quality.queries import neighbour_temperature_check
 from skyledger.reports.queries import star_join_export
 from skyledger.statements import statement
 from skyledger.warehouse import raw
+from skyledger.warehouse.queries import raw_dedup_compaction
 from tests.comparison import assert_matches_sql, plan_of
 from tests.rows import session_settings
 
@@ -20,7 +21,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(raw, "MAX_BROADCAST_OFFERS", 0)
     monkeypatch.setattr(outliers, "MAX_SITES_IN_ONE_TASK", 0)
-    with session_settings(spark, {MAX_BYTES_SETTING: "0"}):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    with session_settings(spark, {joins.MAX_BROADCAST_SETTING: "0"}):
         yield
 
 
@@ -30,6 +32,7 @@ def nothing_is_small(spark, monkeypatch):
     [
         (star_join_export, "weather_wide"),
         (load_metrics, "load_metrics"),
+        (raw_dedup_compaction, "compacted_readings"),
         (neighbour_temperature_check, "neighbour_temperatures"),
     ],
 )
@@ -39,5 +42,5 @@ def test_results_beyond_the_limits(spark, awkward_dir, query, name):
 
 def test_the_city_list_is_broadcast_only_within_its_limit(spark, awkward_dir):
     assert "BroadcastHashJoin" in plan_of(fact_weather(spark, awkward_dir))
-    with session_settings(spark, {MAX_BYTES_SETTING: "1000"}):
+    with session_settings(spark, {joins.MAX_BROADCAST_SETTING: "1000"}):
         assert "Broadcast" not in plan_of(fact_weather(spark, awkward_dir))

@@ -1,6 +1,7 @@
 """Streaming jobs that get their rows out of order and crash at the worst moment. The crashes are made up."""
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -12,11 +13,11 @@ from skyledger.sources.tables import read_table
 from skyledger.statements import statement
 from skyledger.streaming import conditions, health, loading
 from skyledger.streaming.job import read_landing
-from skyledger.streaming.replay import Feed, with_delivery
+from skyledger.streaming.replay import Feed, replay, with_delivery
 from skyledger.warehouse.marts import MART_SPECS
 from skyledger.warehouse.raw import import_history, last_id
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
-from tests.rows import at, reading, write_rows
+from tests.rows import at, city, reading, table, write_rows
 
 
 def run_with_a_crash(job_for, tmp_path, *sources):
@@ -132,3 +133,12 @@ def test_a_late_row_unites_sessions_across_days_and_leaves_older_days_unwritten(
         [(at(hours=-48), at(hours=-48), 1), (at(hours=21), at(hours=24), 3)],
     )
     assert closed and closed < set(sessions.inputFiles())
+
+
+def test_calls_at_the_end_of_the_calendar_stop_no_stream(spark, warehouse):
+    feed = Feed(table(spark, "raw_weather", [reading(raw_id, "Ash", datetime.max) for raw_id in (1, 2)]), "id")
+    cities = table(spark, "cities", [city(1, "Ash")])
+    replay(partial(conditions.temperature_windows_job, warehouse, cities), feed, runs=2)
+    replay(partial(health.feed_sessions_job, warehouse), feed, runs=2)
+    assert_same_rows(warehouse.table(conditions.TEMPERATURE_WINDOWS).read().select("readings"), [(2,)] * 24)
+    assert_same_rows(warehouse.table(health.FEED_SESSIONS).read().select("readings"), [(2,)])
