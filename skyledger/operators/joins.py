@@ -21,6 +21,9 @@ DEFAULT_MAX_BROADCAST_BYTES = 128 * 2**20
 # Busy keys are found in this share of the rows. That decides only where rows go, never what the result is.
 SAMPLED_SHARE = 0.01
 
+# Salts are hashed to tasks, and several small ones even out better than a large one.
+_SALTS_PER_TASK = 4
+
 # What a row costs in a broadcast hash table, apart from its text.
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 8
@@ -50,8 +53,12 @@ def salted_join(
     tasks = _tasks_per_key(rows if keys_from is None else keys_from, keys)
     if tasks is None:
         return rows.join(table, list(keys), how)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    # A task that is run again must send each row to the same place, so the salt may not depend on chance or order.
+    # Rows are told apart by their first other column, and copies by the partition that they come from.
+    others = [name for name in rows.columns if name not in keys]
+    salts = tasks * _SALTS_PER_TASK
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *others[:1]), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -22,8 +22,9 @@ def test_busy_keys_that_are_repeated_unlisted_or_null(spark, how):
     assert_same_rows(joined, rows.join(table, ["name", "day"], how))
 
 
-def test_copies_of_one_row_are_spread_over_the_tasks(spark):
-    rows = spark.range(60_000, numPartitions=32).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+@pytest.mark.parametrize(("partitions", "other"), [(32, "0"), (1, "id")], ids=["copies", "one partition"])
+def test_a_third_of_the_rows_are_spread_over_the_tasks(spark, partitions, other):
+    rows = spark.range(60_000, numPartitions=partitions).selectExpr("IF(id % 3 = 0, 0, id) AS key", f"{other} AS other")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         joined = salted_join(rows, spark.range(60_000).toDF("key"), ["key"])
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
