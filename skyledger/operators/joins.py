@@ -20,6 +20,8 @@ DEFAULT_MAX_BROADCAST_BYTES = 128 * 2**20
 
 # Busy keys are found in this share of the rows. That decides only where rows go, never what the result is.
 SAMPLED_SHARE = 0.01
+# One task joins this many rows sooner than their busy keys are found.
+MAX_ROWS_UNSALTED = 250_000
 
 # Salts are hashed to tasks, and several small ones even out better than a large one.
 _SALTS_PER_TASK = 4
@@ -75,7 +77,10 @@ def _tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     key = F.xxhash64(*keys)
     sample = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=1)
-    needed = F.ceil(F.col("count") * shuffle_partitions(rows.sparkSession) / sample.agg(F.count("*")).scalar())
+    sampled = sample.count()
+    if sampled <= MAX_ROWS_UNSALTED * SAMPLED_SHARE:
+        return None
+    needed = F.ceil(F.col("count") * shuffle_partitions(rows.sparkSession) / sampled)
     busy = sample.groupBy("key").count().select("key", needed.alias("tasks")).where("tasks > 1")
     cases = [F.when(key.isin(found), tasks) for tasks, found in busy.groupBy("tasks").agg(F.array_agg("key")).collect()]
     return F.coalesce(*cases, F.lit(1)) if cases else None

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import joins
 from skyledger.operators.joins import salted_join
 from skyledger.session import small_frame
 from tests.comparison import assert_same_rows, plan_of
@@ -11,6 +12,11 @@ from tests.rows import session_settings
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
+@pytest.fixture(autouse=True)
+def few_rows_count_as_many(monkeypatch):
+    monkeypatch.setattr(joins, "MAX_ROWS_UNSALTED", 0)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_busy_keys_that_are_repeated_unlisted_or_null(spark, how):
     name = "CASE id % 4 WHEN 0 THEN 'twice' WHEN 1 THEN 'unlisted' WHEN 2 THEN NULL ELSE string(id % 100) END"

@@ -21,6 +21,7 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(raw, "MAX_BROADCAST_OFFERS", 0)
     monkeypatch.setattr(outliers, "MAX_SITES_IN_ONE_TASK", 0)
+    monkeypatch.setattr(joins, "MAX_ROWS_UNSALTED", 0)
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     with session_settings(spark, {joins.MAX_BROADCAST_SETTING: "0"}):
         yield
