@@ -69,11 +69,11 @@ def _offer_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         _, first_ends, numbers = np.unique(codes, axis=0, return_index=True, return_inverse=True)
 
         nodes = ends.take(first_ends)
-        lowest = nodes.take(_lowest_connected(*numbers.reshape(2, -1), count=len(nodes)))
+        lowest = nodes.take(lowest_connected(*numbers.reshape(2, -1), count=len(nodes)))
         yield from pa.table({"node": nodes["node"], "rank": lowest["rank"], "component": lowest["node"]}).to_batches()
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For each of the numbers below ``count``, the lowest one that the links ``a``-``b`` connect it to."""
     lowest = np.arange(count)
     while (lowest[a] != lowest[b]).any():

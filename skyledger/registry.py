@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import importlib
-import importlib.util
 import inspect
 import json
-import pkgutil
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-import skyledger
-
 Query = Callable[..., DataFrame]
 
+# The packages whose ``queries`` module runs on the weather tables.
+_PACKAGES = (
+    "cities",
+    "ingest",
+    "learning",
+    "models",
+    "monitoring",
+    "payloads",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+    "streaming",
+    "warehouse",
+)
+
 # How to read a parameter, by the type of its default. Spans are in seconds, and a mapping is a list of JSON values.
 _PARSERS: dict[type, Callable[[str], Any]] = {
     str: str,
@@ -29,14 +41,13 @@ _PARSERS: dict[type, Callable[[str], Any]] = {
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module, by name."""
+    """The public functions of each weather package's ``queries`` module, by name."""
     found = {}
-    for package in pkgutil.iter_modules(skyledger.__path__, "skyledger."):
-        if package.ispkg and importlib.util.find_spec(f"{package.name}.queries"):
-            module = importlib.import_module(f"{package.name}.queries")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
+    for package in _PACKAGES:
+        module = importlib.import_module(f"skyledger.{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return found
 
 
