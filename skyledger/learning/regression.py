@@ -5,6 +5,7 @@ MLlib fits the weights. The fitted model is a plain column expression, so applyi
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_ROWS_PER_FEATURE = 10
+log = logging.getLogger(__name__)
+
 # A light ridge penalty keeps the fit solvable when features are constant, collinear or separate the classes.
 _RIDGE = 1e-4
 
@@ -37,13 +39,14 @@ class LinearModel:
 def fit(rows: DataFrame, features: Mapping[str, str], label: str, logistic: bool = False) -> LinearModel:
     """Fit the SQL expression ``label``: by least squares in one pass, or as a probability in a few.
 
-    With too few rows, or a label that never varies, the model predicts the label's mean (zero without rows).
+    A label that never varies is predicted as that constant, and without rows as zero.
     """
     vector = array_to_vector(F.array(*[F.expr(_filled(feature)) for feature in features.values()]))
     examples = rows.select(vector.alias("features"), F.expr(f"double({label}) AS label")).persist()
     try:
         count, mean, varies = examples.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()
-        if count < _MIN_ROWS_PER_FEATURE * len(features) or not varies:
+        if not varies:
+            log.warning("The label %s does not vary in its %d rows, so the model is a constant", label, count)
             return LinearModel(features, {}, mean or 0.0, logistic=False)
         family = "binomial" if logistic else "gaussian"
         fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(examples)
