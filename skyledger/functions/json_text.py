@@ -2,22 +2,32 @@
 
 Spark's JSON functions stop reading after the first complete value and accept single quotes and ``NaN``. To
 learn in the same parse whether a text is exactly one object, a marker member is slipped in before its last
-brace: the parser meets the marker at the top level only if that brace is the one that closes the object.
+brace: the parser meets the marker at the top level only if that brace is the one that closes the object. Its
+value is a hash of the text, which the text cannot hold itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHITE_SPACE = r"[ \t\r\n]*"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# By default the parser also refuses valid texts with very long numbers or strings, or with very deep nesting.
+_NO_LIMITS = ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNumLen", "maxStringLen", "maxNestingDepth"))
+_STRICT = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', {_NO_LIMITS})"
 _MARKER = "~end of text~"
 _EMPTY_OBJECT = rf"^{_WHITE_SPACE}\{{{_WHITE_SPACE}\}}{_WHITE_SPACE}\z"
 _ANY_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _VALID_CHARACTERS = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _VALID_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![0-9.eE+-])"
+# Each match starts where the last one ended and steps over whole strings, so digits inside them are safe.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{_ANY_STRING})*+)({_VALID_NUMBER})'
+_TOKEN = rf'{_ANY_STRING}|[\[\]{{}},]|[^"\[\]{{}},]+'
+# Unicode sets this code point aside for a program's own use.
+_WAS_NUMBER = "\ufdd0"
 
 
 def before_last_brace_sql(text: str, addition: str) -> str:
@@ -30,15 +40,20 @@ def before_last_brace_sql(text: str, addition: str) -> str:
     return f"concat({up_to_brace}, {addition}, '}}')"
 
 
+def _seal_sql(text: str) -> str:
+    return f"string(xxhash64({text}))"
+
+
 def _from_marked_json_sql(text: str, members: list[str]) -> str:
-    marked = before_last_brace_sql(text, f"""',"{_MARKER}":true'""")
-    schema = ", ".join([*members, f"`{_MARKER}`: boolean"])
+    marked = before_last_brace_sql(text, f"""',"{_MARKER}":' || {_seal_sql(text)}""")
+    schema = ", ".join([*members, f"`{_MARKER}`: string"])
     return f"from_json({marked}, 'struct<{schema}>', {_STRICT})"
 
 
 def is_object_sql(text: str) -> str:
     """Whether ``text`` is exactly one valid JSON object, white space aside. Never null."""
-    return f"coalesce({_from_marked_json_sql(text, [])}.`{_MARKER}`, {text} RLIKE r'{_EMPTY_OBJECT}', false)"
+    sealed = f"{_from_marked_json_sql(text, [])}.`{_MARKER}` = {_seal_sql(text)}"
+    return f"coalesce({sealed}, {text} RLIKE r'{_EMPTY_OBJECT}', false)"
 
 
 def parse_object_sql(text: str, members: list[str]) -> str:
@@ -48,41 +63,71 @@ def parse_object_sql(text: str, members: list[str]) -> str:
     that it complains about are read a second time to tell the two apart.
     """
     parsed = _from_marked_json_sql(text, [*members, "_corrupt_record: string"])
-    sound = f"_parsed.`{_MARKER}` AND (_parsed._corrupt_record IS NULL OR {is_object_sql(text)})"
+    sound = f"_parsed.`{_MARKER}` = {_seal_sql(text)} AND (_parsed._corrupt_record IS NULL OR {is_object_sql(text)})"
     # The lambda only serves to name the parsed value, so that it is computed once.
     return f"transform(array({parsed}), _parsed -> IF({sound}, _parsed, NULL))[0]"
 
 
+def as_written_sql(value: str, text: str, members: list[str], pick: Callable[[str], str]) -> str:
+    """``value``, the text that ``pick`` takes from the parsed ``members``, with its numbers as ``text`` has them.
+
+    The parser passes a number through a double, which turns ``1.50`` into ``1.5``. Only where a value starts like
+    something other than a word is the text read again, with every number disguised as a string.
+    """
+    disguised = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"{_WAS_NUMBER}$2"')"""
+    again = pick(f"from_json({disguised}, 'struct<{', '.join(members)}>', {_STRICT})")
+    written = f"""regexp_replace({again}, '"?{_WAS_NUMBER}([-+.0-9eE]+)"?', '$1')"""
+    return f"""IF(contains('-0123456789[{{"', left({value}, 1)), {written}, {value})"""
+
+
 def mentions(text: Column, word: str) -> Column:
     """Whether ``word`` stands in quotes anywhere in the text."""
     # A search for the quoted word has to stop at every quote, so the texts without the word are ruled out first.
     return text.contains(f'{word}"') & text.contains(f'"{word}"')
 
 
+def top_level_keys(text: Column) -> Column:
+    """The keys of a valid JSON object. Spark's own function has limits that cannot be lifted, and then gives null."""
+    return F.coalesce(F.json_object_keys(text), F.transform(_member_texts(text), _key_of))
+
+
 def has_key(text: Column, key: str) -> Column:
     """Whether a valid JSON object has the top-level ``key`` (a plain word), even with a null value."""
     may_spell_key = mentions(text, key) | text.contains("\\u00")
-    return may_spell_key & F.array_contains(F.json_object_keys(text), key)
+    return may_spell_key & F.array_contains(top_level_keys(text), key)
 
 
 def without_key(text: Column, key: str) -> Column:
     """A valid JSON object without its top-level ``key``. Texts that lack the key are returned as they are."""
+    others = F.filter(_member_texts(text), lambda member: _key_of(member) != key)
+    return F.when(has_key(text, key), F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}"))).otherwise(text)
+
+
+def _member_texts(text: Column) -> Column:
+    """The members of a valid JSON object that has some, exactly as they are written."""
+
+    def follow(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        ends = so_far["length"] + F.length(token)
+        cuts = F.when((depth == 0) & (token == ","), F.array_append(so_far["cuts"], ends)).otherwise(so_far["cuts"])
+        return F.struct(depth.alias("depth"), ends.alias("length"), cuts.alias("cuts"))
+
+    def between_cuts(found: Column) -> Column:
+        starts = F.slice(found["cuts"], 1, F.size(found["cuts"]) - 1)
+        return F.transform(starts, lambda start, n: inside.substr(start + 1, found["cuts"][n + 1] - start - 1))
+
+    inside = F.concat(F.regexp_extract(text, r"(?s)\{(.*)\}", 1), F.lit(","))
+    nothing_yet = F.expr("CAST(struct(0, 0, array(0)) AS struct<depth: int, length: int, cuts: array<int>>)")
+    return F.aggregate(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), nothing_yet, follow, between_cuts)
 
-    def member(name: Column, typed: Column, written: Column) -> Column:
-        # A variant would rewrite 81.0 as 81, and the written form of a string has lost its quotes.
-        value = F.when(F.schema_of_variant(typed).isin("STRING", "VOID"), F.to_json(typed)).otherwise(written)
-        return F.concat(F.to_json(name.cast("variant")), F.lit(":"), F.coalesce(value, F.lit("null")))
 
-    typed, written = F.from_json(text, "map<string, variant>"), F.from_json(text, "map<string, string>")
-    others = F.map_filter(F.map_zip_with(typed, written, member), lambda name, _: name != key)
-    rebuilt = F.concat(F.lit("{"), F.array_join(F.map_values(others), ","), F.lit("}"))
-    return F.when(has_key(text, key), rebuilt).otherwise(text)
+def _key_of(member: Column) -> Column:
+    return F.get_json_object(F.regexp_extract(member, _ANY_STRING, 0), "$")
 
 
 def quote_numbers(text: Column) -> Column:
     """Put every number in quotes, so that a parser hands back its literal (``3.50``) instead of its value."""
-    # Each match starts where the last one ended and steps over whole strings, so digits inside them are safe.
-    return F.regexp_replace(text, rf'\G((?:[^"0-9-]+|{_ANY_STRING})*+)({_VALID_NUMBER})', '$1"$2"')
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
 def blank_values(text: Column) -> Column:

@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import before_last_brace_sql, has_key, is_object_sql, parse_object_sql, without_key
+from skyledger.functions.json_text import (
+    before_last_brace_sql,
+    has_key,
+    is_object_sql,
+    parse_object_sql,
+    top_level_keys,
+    without_key,
+)
 from skyledger.functions.times import iso_text
 from skyledger.models.staging import FIELDS
 from skyledger.operators.json_fields import TEXT, TEXTS, Field, extract_fields
@@ -66,7 +73,7 @@ def with_document(good: DataFrame) -> DataFrame:
     return (
         good.withColumn("call_time_text", iso_text(F.col("called_at")))
         .withColumn("body", without_key(F.col("body"), METADATA))
-        .withColumn("top_level_keys", F.size(F.array_distinct(F.json_object_keys("body"))) + 1)
+        .withColumn("top_level_keys", F.size(F.array_distinct(top_level_keys(F.col("body")))) + 1)
         .withColumn("document_json", F.expr(before_last_brace_sql("body", member)))
         .drop("body")
     )
@@ -86,11 +93,11 @@ def summaries(responses: DataFrame) -> DataFrame:
         "location_name": Field("location.name", TEXT),
         "temperature": FIELDS["temperature"],
         "humidity": FIELDS["humidity"],
-        "description": Field("current.weather_descriptions", TEXTS),
+        "description": FIELDS["weather_description"],
     }
     return (
-        extract_fields(accepted(responses), "body", fields)
-        .withColumn("description", F.when(F.size("description") > 0, F.get("description", 0)).otherwise("N/A"))
+        extract_fields(accepted(responses), "body", {**fields, "listed": Field(fields["description"].path, TEXTS)})
+        .withColumn("description", F.when(F.size("listed") > 0, F.col("description")).otherwise("N/A"))
         .select("arrival_seq", "city_name", *fields)
         .distinct()
     )

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.json_text import parse_object_sql
+from skyledger.functions.json_text import as_written_sql, parse_object_sql
 from skyledger.functions.numbers import decimal_number_sql, whole_number_sql
 
 
@@ -16,6 +16,7 @@ class Kind(NamedTuple):
 
     parsed_as: str
     convert: Callable[[str], str]
+    keeps_literals: bool = False
 
 
 def _only_string(value: str) -> str:
@@ -23,7 +24,9 @@ def _only_string(value: str) -> str:
 
 
 # A string's content, or the JSON text of any other value.
-TEXT = Kind("string", lambda value: value)
+TEXT = Kind("string", lambda value: value, keeps_literals=True)
+# As TEXT, but with numbers as Spark prints them, which is cheaper for a field that usually holds one.
+PRINTED = Kind("string", lambda value: value)
 # A string's content; null for any other value.
 STRING = Kind("variant", _only_string)
 # As TEXT, but null for an object or a list.
@@ -33,7 +36,7 @@ INT = Kind("string", whole_number_sql)
 DOUBLE = Kind("string", decimal_number_sql)
 # A list's elements as text, its first element, and those of its elements that are strings.
 TEXTS = Kind("array<string>", lambda value: value)
-FIRST_TEXT = Kind("array<string>", lambda value: f"get({value}, 0)")
+FIRST_TEXT = Kind("array<string>", lambda value: f"get({value}, 0)", keeps_literals=True)
 STRINGS = Kind("array<variant>", lambda value: f"array_compact(transform({value}, v -> {_only_string('v')}))")
 
 
@@ -47,6 +50,14 @@ class Field(NamedTuple):
     def is_number(self) -> bool:
         return self.kind in (INT, DOUBLE)
 
+    def parsed_in(self, document: str) -> str:
+        """SQL for the field's unconverted value in a parsed document."""
+        return ".".join([document, *(f"`{key}`" for key in self.path.split("."))])
+
+    def value_in(self, document: str) -> str:
+        """SQL for its converted value."""
+        return self.kind.convert(self.parsed_in(document))
+
 
 def extract_fields(rows: DataFrame, column: str, fields: Mapping[str, Field], strict: bool = False) -> DataFrame:
     """Add one column per field, read from the JSON in ``column``.
@@ -59,13 +70,14 @@ def extract_fields(rows: DataFrame, column: str, fields: Mapping[str, Field], st
     # A filter cannot move below a generator. Without these two, Spark would copy the parse and the conversion
     # into every predicate on an extracted column. Filters on the other columns still reach the scan.
     parsed = rows.selectExpr("*", f"explode(array({parse_object_sql(column, _members(fields.values()))})) AS _document")
-    return parsed.selectExpr("* EXCEPT (_document)", f"inline(array(struct({_conversions(fields, strict)})))")
+    return parsed.selectExpr("* EXCEPT (_document)", f"inline(array(struct({_conversions(column, fields, strict)})))")
 
 
 def extract_fields_sql(table: str, kept: Sequence[str], column: str, fields: Mapping[str, Field]) -> str:
     """``extract_fields`` as the text of a view. Readers who select only ``kept`` columns parse nothing."""
     names, document = ", ".join(kept), parse_object_sql(column, _members(fields.values()))
-    return f"SELECT {names}, {_conversions(fields)} FROM (SELECT {names}, {document} AS _document FROM {table})"
+    parsed = f"SELECT {names}, {column}, {document} AS _document FROM {table}"
+    return f"SELECT {names}, {_conversions(column, fields)} FROM ({parsed})"
 
 
 def _members(fields: Iterable[Field]) -> list[str]:
@@ -82,11 +94,12 @@ def _members(fields: Iterable[Field]) -> list[str]:
     return [f"`{key}`: {data_type}" for key, data_type in types.items()]
 
 
-def _conversions(fields: Mapping[str, Field], strict: bool = False) -> str:
+def _conversions(column: str, fields: Mapping[str, Field], strict: bool = False) -> str:
     conversions = []
     for name, field in fields.items():
-        parsed = ".".join(f"`{key}`" for key in ["_document", *field.path.split(".")])
-        value = field.kind.convert(parsed)
+        parsed, value = field.parsed_in("_document"), field.value_in("_document")
+        if field.kind.keeps_literals:
+            value = as_written_sql(value, column, _members([field]), field.value_in)
         if strict and field.is_number:
             failure = f"raise_error(concat('Malformed number for {name}: ', {parsed}))"
             value = f"IF({parsed} IS NULL, NULL, coalesce({value}, {failure}))"

@@ -9,7 +9,7 @@ from skyledger.functions.json_text import quote_numbers
 from skyledger.functions.times import parse_iso
 from skyledger.ingest.batches import ENVELOPE_FIELDS, TIME_MEMBERS
 from skyledger.models.staging import NUMBER_FIELDS, PAYLOAD
-from skyledger.operators.json_fields import SCALAR, TEXT, Field, Kind, extract_fields
+from skyledger.operators.json_fields import PRINTED, SCALAR, Field, Kind, extract_fields
 
 
 def malformed_numbers(raw: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def malformed_numbers(raw: DataFrame) -> DataFrame:
 
     fails = [f"{name} IS NOT NULL AND {field.kind.convert(name)} IS NULL" for name, field in NUMBER_FIELDS.items()]
     failing = (
-        numbers_as(TEXT, raw)
+        numbers_as(PRINTED, raw)
         .where(" OR ".join(fails))
         .select("id", quote_numbers(F.col(PAYLOAD)).alias(PAYLOAD), F.array(*map(F.expr, fails)).alias("fails"))
     )

@@ -48,7 +48,8 @@ def test_the_staging_view_parses_nothing_for_envelope_columns(warehouse):
 def test_filters_reach_the_scan_and_never_repeat_the_parse(spark, sample_dir):
     staged = stage(read_table(spark, sample_dir, "raw_weather"))
     plan = plan_of(staged.where(plausible("temperature", "humidity")).where("city_name = 'Ash'"))
-    assert plan.count("from_json(StructField(current") == 1
+    assert plan.count("from_json(StructField(current,StructType(StructField(temperature") == 1
+    assert plan.count("StructField(humidity") == 1
     assert "EqualTo(city_name,Ash)" in plan
 
 
