@@ -3,20 +3,26 @@
 Two texts within two edits become equal once at most two characters are deleted from each. Texts that share
 such a remainder are always nearly equal, so the join finds little beyond its result, even among names with a
 long common part. The number of remainders grows with the square of the length, though, so long texts are cut
-into three pieces instead: two edits leave one of them intact, at most two places from where it was.
+into three pieces instead: two edits leave one of them intact, at most two places from where it was. Where
+many texts share a piece, that piece is taken out of them, and what is left is signed in the same way.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import shuffle_partitions
+from skyledger.operators.joins import look_up
+from skyledger.session import shuffle_partitions, store
 
 MAX_DISTANCE = 2
 
 _LONGEST_SHORT_TEXT = 40
 _PIECES = MAX_DISTANCE + 1
+# A piece is crowded if more texts than this have it on each side.
+_MAX_SHARERS = 16
 
 
 def close_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -24,44 +30,56 @@ def close_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Both inputs are single columns of distinct texts. Edits are counted in code points.
     """
-    # A text yields some hundred signatures, so partitions that are sized by their bytes would be far too few.
-    partitions = shuffle_partitions(probes.sparkSession)
-    probes, targets = (texts.toDF("text").repartition(partitions, "text") for texts in (probes, targets))
-    length = F.length("text")
-    probe_signatures = _remainders(probes.where(length <= _LONGEST_SHORT_TEXT + MAX_DISTANCE)).unionByName(
-        _pieces(probes.where(length > _LONGEST_SHORT_TEXT - MAX_DISTANCE), slack=MAX_DISTANCE)
-    )
-    target_signatures = _remainders(targets.where(length <= _LONGEST_SHORT_TEXT)).unionByName(
-        _pieces(targets.where(length > _LONGEST_SHORT_TEXT), slack=0)
-    )
+    distance = F.levenshtein("probe", "target", MAX_DISTANCE)
+    return candidate_pairs(probes, targets).withColumn("distance", distance).where("distance >= 0").distinct()
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each ``probe`` and ``target`` once for every signature that they share."""
+    texts = probes.toDF("text").selectExpr("*", "true AS is_probe").union(targets.selectExpr("*", "false"))
+    # ``rest`` is what remains to be signed, and ``signature`` stands for the pieces that were taken out of it.
+    texts = texts.selectExpr("*", f"IF(is_probe, {MAX_DISTANCE}, 0) AS slack", "text AS rest", "0L AS signature")
+    levels = []
+    while True:
+        # A text yields some hundred signatures, so partitions that are sized by their bytes would be far too few.
+        texts = texts.repartition(shuffle_partitions(probes.sparkSession), "text")
+        pieces = _pieces(texts.where(f"length(rest) > {_LONGEST_SHORT_TEXT} - slack"))
+        levels.append(_remainders(texts.where(f"length(rest) <= {_LONGEST_SHORT_TEXT} + slack")))
+        sharers = pieces.groupBy("signature").agg(F.expr("least(count_if(is_probe), count_if(NOT is_probe)) AS fewer"))
+        crowded = store(sharers.where(F.col("fewer") > _MAX_SHARERS).select("signature"))
+        if crowded.isEmpty():
+            break
+        levels.append(look_up(pieces, crowded, ["signature"], "left_anti"))
+        texts = store(look_up(pieces, crowded, ["signature"], "left_semi").distinct())
+
+    signed = reduce(DataFrame.unionByName, levels, pieces)
+    signed_probes = signed.where("is_probe").selectExpr("text AS probe", "signature")
+    signed_targets = signed.where("NOT is_probe").selectExpr("text AS target", "signature")
     # Size estimates ignore how much an explode adds, so neither side may be broadcast on their strength.
-    return (
-        probe_signatures.toDF("probe", "signature")
-        .join(target_signatures.toDF("target", "signature").hint("merge"), "signature")
-        .select("probe", "target", F.levenshtein("probe", "target", MAX_DISTANCE).alias("distance"))
-        .where("distance >= 0")
-        .distinct()
-    )
+    return signed_probes.join(signed_targets.hint("merge"), "signature").select("probe", "target")
 
 
 def _remainders(texts: DataFrame) -> DataFrame:
-    """Hashes of what is left after deleting up to two characters. Position 0 stands for no deletion."""
-    remainder = "concat(left(text, first - 1), substr(text, first + 1, second - first - 1), substr(text, second + 1))"
+    """Sign what is left after deleting up to two characters. Position 0 stands for no deletion."""
+    remainder = "concat(left(rest, first - 1), substr(rest, first + 1, second - first - 1), substr(rest, second + 1))"
     return (
-        texts.selectExpr("text", "explode(sequence(0, length(text))) AS second")
+        texts.selectExpr("*", "explode(sequence(0, length(rest))) AS second")
         .selectExpr("*", "explode(sequence(0, greatest(second - 1, 0))) AS first")
-        .selectExpr("text", f"xxhash64({remainder}) AS signature")
+        .withColumn("signature", F.expr(f"xxhash64(signature, {remainder})"))
+        .select(texts.columns)
     )
 
 
-def _pieces(texts: DataFrame, slack: int) -> DataFrame:
-    """Hashes of the pieces of a target that is up to ``slack`` longer or shorter, moved by up to ``slack``."""
-    start, end = f"piece * size div {_PIECES}", f"(piece + 1) * size div {_PIECES}"
-    content = f"substr(text, int({start} + shift + 1), int({end} - {start}))"
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Sign and take out each piece of a target that is up to ``slack`` longer or shorter, moved by up to ``slack``."""
+    start, end = f"int(piece * size div {_PIECES} + shift)", f"int((piece + 1) * size div {_PIECES} + shift)"
+    signature = f"xxhash64(signature, size, piece, substr(rest, {start} + 1, {end} - {start}))"
+    rest = f"concat(left(rest, {start}), substr(rest, {end} + 1))"
     return (
-        texts.selectExpr("text", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS size")
+        texts.selectExpr("*", "explode(sequence(length(rest) - slack, length(rest) + slack)) AS size")
         .selectExpr("*", f"explode(sequence(0, {_PIECES - 1})) AS piece")
-        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift")
-        .where(f"{start} + shift >= 0 AND abs(shift) + abs(length(text) - size - shift) <= {slack}")
-        .selectExpr("text", f"xxhash64(size, piece, {content}) AS signature")
+        .selectExpr("*", "explode(sequence(-slack, slack)) AS shift")
+        .where(f"{start} >= 0 AND abs(shift) + abs(length(rest) - size - shift) <= slack")
+        .withColumns({"signature": F.expr(signature), "rest": F.expr(rest)})
+        .select(texts.columns)
     )

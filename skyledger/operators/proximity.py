@@ -10,31 +10,30 @@ fixed number. Single points are looked at only where the edge of a point's reach
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian, chord_km
 from skyledger.operators.components import connected_components
-from skyledger.operators.grouping import join_totals, with_group_totals
-from skyledger.session import store
+from skyledger.operators.grouping import join_totals
+from skyledger.operators.joins import look_up
+from skyledger.session import ship_with_tasks, shuffle_partitions, store
+
+ship_with_tasks(__name__)
+
+# A task takes as many time steps of the points around one cell as make about this many values.
+VALUES_PER_TASK = 250_000
+# The points of a crowded cell go to different tasks in slices of about this size.
+POINTS_PER_SLICE = 1_024
 
 _AXES = ("x", "y", "z")
 # A little less than 1 / sqrt(3), so that a cell's diagonal is shorter than the reach.
 _CELL_SIDE_PER_REACH = 0.577
 # A cell and the reach on both of its sides overlap at most two districts along an axis.
 _DISTRICT_SIDE_PER_REACH = 3
-# Crowded cells are joined in slices of about this many points, which go to different tasks.
-_POINTS_PER_SLICE = 256
-
-
-class Neighbourhoods(NamedTuple):
-    """A neighbourhood is all points within reach of a point, itself included. Equal ones are listed once."""
-
-    of_point: DataFrame  # id, neighbourhood
-    members: DataFrame  # neighbourhood, id
-    largest: int  # the most members that any has
 
 
 def chain_clusters(points: DataFrame, keys: Sequence[str], reach_km: float) -> DataFrame:
@@ -43,50 +42,84 @@ def chain_clusters(points: DataFrame, keys: Sequence[str], reach_km: float) -> D
     Points with different keys are never connected, and ``id`` need only be unique per key.
     """
     reach = chord_km(reach_km)
-    placed = store(_place(points, keys, reach))
-    facing = _facing_cells(placed, _cells(placed, keys), keys, reach).where("cell < other_cell")
-    others = placed.selectExpr("cell AS member_cell", *[f"{axis} AS other_{axis}" for axis in _AXES])
+    placed = store(_in_slices(_place(points, keys, reach), keys))
+    facing = _facing_cells(placed.drop("slice"), _cells(placed, [*keys, "slice"]), keys, reach)
+    # The work lies in the comparisons, which Spark does not see when it sizes partitions by their bytes.
+    facing = facing.where("cell < other_cell").repartition(shuffle_partitions(points.sparkSession), "slice")
+    others = placed.selectExpr("slice AS member_slice", *[f"{axis} AS other_{axis}" for axis in _AXES])
     # One close pair connects two cells, and a semi join stops at the first.
-    in_reach = (F.col("other_cell") == F.col("member_cell")) & _within(reach, "{0} - other_{0}")
+    in_reach = (F.col("slice") == F.col("member_slice")) & _within(reach, "{0} - other_{0}")
     links = facing.join(others, in_reach, "left_semi").selectExpr("cell AS a", "other_cell AS b")
     labels = connected_components(links).toDF("cell", "component")
     return placed.join(labels, "cell", "left").select(*keys, "id", F.coalesce("component", "cell").alias("cluster"))
 
 
-def neighbourhoods(points: DataFrame, reach_km: float) -> Neighbourhoods:
-    """Every point's neighbourhood. A tight crowd shares a few of them, so it is listed a few times at most."""
+def neighbour_medians(points: DataFrame, series: DataFrame, reach_km: float) -> DataFrame:
+    """Give each row of ``series`` the number and ``median`` of its ``neighbours``' values at the same step.
+
+    ``series`` has a finite ``value`` per point ``id`` and whole-numbered ``step``, and is read once. A value is sent
+    once to each slice of each cell around it, and the medians are taken there, so no pair of points is shuffled.
+    """
     reach = chord_km(reach_km)
     placed = store(_place(points, [], reach))
-    cells = _cells(placed, []).withColumn("slices", F.ceil(F.col("points") / _POINTS_PER_SLICE))
-    others = join_totals(placed.withColumnRenamed("cell", "other_cell"), cells, ["other_cell"]).selectExpr(
-        "other_cell",
-        "pmod(xxhash64(id), slices) AS slice",
-        *[f"{name} AS other_{name}" for name in ("id", *_AXES)],
+    facing = _facing_cells(placed, _cells(placed, []), [], reach).select("cell", "other_cell", "points").distinct()
+    around, own_points = Window.partitionBy("cell"), F.when(F.col("cell") == F.col("other_cell"), F.col("points"))
+    routes = facing.select(
+        F.col("other_cell").cast("string").alias("origin"),
+        F.col("cell").cast("string").alias("destination"),
+        F.ceil(F.max(own_points).over(around) / POINTS_PER_SLICE).alias("slices"),
+        F.ceil(VALUES_PER_TASK / F.sum("points").over(around)).alias("steps"),
     )
-
-    # A neighbourhood consists of parts: whole cells (no other_id) and single points of the cells that it cuts.
-    whole = _within(reach, "greatest({0} - low_{0}, high_{0} - {0})")
-    slices = F.when(~whole, F.expr("sequence(0L, slices - 1)"))
-    facing = _facing_cells(placed, cells, [], reach).select(
-        "id", *_AXES, "other_cell", F.explode_outer(slices).alias("slice")
+    located = series.join(placed.selectExpr("id", *_AXES, "string(cell) AS origin"), "id")
+    sent = look_up(located, store(routes), ["origin"]).selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
+    tiles = sent.selectExpr(
+        "struct(destination, slice, floor(step / steps) AS period) AS tile",
+        "origin = destination AND pmod(xxhash64(id), slices) = slice AS is_own",
+        *_AXES,
+        "id",
+        "step",
+        "value",
     )
-    parts = store(
-        facing.join(others, ["other_cell", "slice"], "left")
-        .where(F.col("slice").isNull() | _within(reach, "{0} - other_{0}"))
-        .select("id", "other_cell", "other_id")
-    )
-
-    # Equal sets of parts are recognised by a 128-bit fingerprint that does not depend on their order.
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "other_cell", "other_id")).alias(half) for half in ("high", "low")]
-    shared = with_group_totals(parts.groupBy("id").agg(*halves), ["high", "low"], neighbourhood=F.min("id"))
-    of_point = store(shared.select("id", "neighbourhood"))
-
-    listed = parts.join(of_point.where("id = neighbourhood"), "id").drop("id")
-    from_whole_cells = listed.where("other_id IS NULL").join(placed, F.col("other_cell") == F.col("cell"))
-    from_cut_cells = listed.where("other_id IS NOT NULL").selectExpr("neighbourhood", "other_id AS id")
-    members = store(from_whole_cells.select("neighbourhood", "id").unionByName(from_cut_cells))
-    (largest,) = members.groupBy("neighbourhood").count().agg(F.max("count")).first()
-    return Neighbourhoods(of_point, members, largest or 0)
+    spread = tiles.repartition(shuffle_partitions(points.sparkSession), "tile").groupBy("tile")
+    result = "id bigint, step bigint, value double, neighbours bigint, median double"
+    return spread.applyInArrow(lambda tile: _medians_in(tile, reach), result)
+
+
+def _medians_in(tile: pa.Table, reach: float) -> pa.Table:
+    """The result for a tile's own rows. Points with the same neighbours share one ranking of all their values."""
+    _, first_rows, points = np.unique(tile["id"].to_numpy(), return_index=True, return_inverse=True)
+    _, steps = np.unique(tile["step"].to_numpy(), return_inverse=True)
+    positions = np.column_stack([tile[axis].to_numpy()[first_rows] for axis in _AXES])
+    is_own, values = tile["is_own"].to_numpy(), tile["value"].to_numpy()
+    by_value = np.lexsort((values, steps))
+
+    own_points, own_numbers = np.unique(points[is_own], return_inverse=True)
+    middles, rankings = np.zeros((len(own_points), 4, steps.max() + 1)), {}
+    for number, point in enumerate(own_points):
+        near = ((positions - positions[point]) ** 2).sum(axis=1) <= reach * reach
+        known = rankings.setdefault(np.packbits(near).tobytes(), number)
+        if known == number:
+            rows = by_value[near[points[by_value]]]
+            counts = np.bincount(steps[rows], minlength=middles.shape[2])
+            first = np.cumsum(counts) - counts + counts // 2 - 1
+            middles[number] = [counts, *values[rows.take(first + np.arange(3)[:, None], mode="clip")]]
+        middles[number] = middles[known]
+
+    # The three values around the middle are all that a point needs to find the median without itself.
+    counts, low, middle, high = middles[own_numbers, :, steps[is_own]].T
+    lower, upper = np.where(low < values[is_own], low, middle), np.where(middle < values[is_own], middle, high)
+    medians = pa.array(np.where(counts % 2 == 0, lower, (lower + upper) / 2), mask=counts == 1)
+    own = tile.select(["id", "step", "value"]).filter(is_own)
+    return own.append_column("neighbours", pa.array(counts.astype(np.int64) - 1)).append_column("median", medians)
+
+
+def _in_slices(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``slice``, a box of a finer grid over the points of a crowded cell. They lie on a surface, hence the root."""
+    placed = store(placed)
+    cuts = f"(ceil(sqrt(points / {POINTS_PER_SLICE})) - 1)"
+    box = [f"ifnull(round({cuts} * try_divide({a} - low_{a}, high_{a} - low_{a})), 0D)" for a in _AXES]
+    cells = _cells(placed, keys).drop(*keys).withColumnRenamed("other_cell", "cell")
+    return join_totals(placed, cells, ["cell"]).selectExpr(*placed.columns, f"struct(cell, {', '.join(box)}) AS slice")
 
 
 def _place(points: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.cities.sites import sites
-from skyledger.functions.times import start_of_hour
+from skyledger.functions.times import HOUR, count_of, interval, moment, start_of_hour
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, stage
 from skyledger.operators.clipping import clip_outliers
-from skyledger.operators.grouping import join_totals
-from skyledger.operators.proximity import Neighbourhoods, neighbourhoods
-from skyledger.operators.quantiles import GROUP_SIZE, value_at, with_ranks, with_ranks_in_one_task
-from skyledger.session import run_together, store
-
-# One task may sort an hour's temperatures of a neighbourhood with up to this many sites.
-MAX_SITES_IN_ONE_TASK = 1_000_000
-
-_NEIGHBOURHOOD_HOUR = ["neighbourhood", "call_hour"]
+from skyledger.operators.proximity import neighbour_medians
+from skyledger.session import store
 
 
 def clipped_baselines(raw: DataFrame, deviations: float = 3, margin: float = 1e-6) -> DataFrame:
@@ -38,45 +33,17 @@ def clipped_baselines(raw: DataFrame, deviations: float = 3, margin: float = 1e-
 def compare_with_neighbours(
     raw: DataFrame, cities: DataFrame, reach_km: float = 50, min_neighbours: int = 2, max_difference: float = 8
 ) -> DataFrame:
-    """Each site's hourly temperature beside the median of the sites within reach; ``suspect`` if far from it.
-
-    Sites with the same neighbourhood share one ranking of its temperatures per hour, their own included. The
-    three values around its middle are all that a site needs to find the median without itself.
-    """
-    known = store(sites(cities))
-
-    def hourly_temperatures() -> DataFrame:
-        readings = stage(raw.where(NAMED_AND_TIMED), ["temperature"]).where("temperature IS NOT NULL")
-        hours = readings.groupBy("city_name", start_of_hour(call_time()).alias("call_hour"))
-        means = hours.agg(F.avg("temperature").alias("temperature"))
-        return store(means.join(known, "city_name").select("id", "call_hour", "temperature"))
-
-    hourly, around = run_together(raw.sparkSession, hourly_temperatures, lambda: neighbourhoods(known, reach_km))
-
-    def without_own(step: int) -> Column:
-        value = F.col(f"middle_{step}")
-        return F.when(value < F.col("temperature"), value).otherwise(F.col(f"middle_{step + 1}"))
-
-    median = F.when(F.col("neighbours") % 2 == 1, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
-    return (
-        join_totals(hourly.join(around.of_point, "id"), _middle_temperatures(around, hourly), _NEIGHBOURHOOD_HOUR)
-        .where(F.col("neighbours") >= min_neighbours)
-        .withColumn("neighbour_median", median)
-        .select(F.col("id").alias("city_id"), "call_hour", "temperature", "neighbours", "neighbour_median")
-        .withColumn("suspect", F.abs(F.col("temperature") - F.col("neighbour_median")) > max_difference)
-    )
-
-
-def _middle_temperatures(around: Neighbourhoods, hourly: DataFrame) -> DataFrame:
-    """Per neighbourhood and hour: the ``neighbours`` of each of its sites, and its three middle temperatures."""
-    temperatures = around.members.join(hourly, "id")
-    if around.largest <= MAX_SITES_IN_ONE_TASK:
-        ranked = with_ranks_in_one_task(temperatures, _NEIGHBOURHOOD_HOUR, "temperature")
-    else:
-        histogram = temperatures.groupBy(*_NEIGHBOURHOOD_HOUR, "temperature").count()
-        ranked = with_ranks(histogram, _NEIGHBOURHOOD_HOUR, "temperature", "count")
-    half = F.expr(f"{GROUP_SIZE} div 2")
-    return ranked.groupBy(_NEIGHBOURHOOD_HOUR).agg(
-        (F.max(GROUP_SIZE) - 1).alias("neighbours"),
-        *[value_at("temperature", half + step).alias(f"middle_{step}") for step in range(3)],
+    """Each site's hourly temperature beside the median of the sites within reach; ``suspect`` if far from it."""
+    known, epoch = store(sites(cities)), moment(datetime(1970, 1, 1))
+    readings = stage(raw.where(NAMED_AND_TIMED), ["temperature"]).where("temperature IS NOT NULL")
+    hours = readings.groupBy("city_name", count_of(HOUR, start_of_hour(call_time()) - epoch).alias("step"))
+    series = hours.agg(F.avg("temperature").alias("value")).join(known, "city_name").select("id", "step", "value")
+    compared = neighbour_medians(known, series, reach_km).where(F.col("neighbours") >= min_neighbours)
+    return compared.select(
+        F.col("id").alias("city_id"),
+        (epoch + F.col("step") * interval(HOUR)).alias("call_hour"),
+        F.col("value").alias("temperature"),
+        "neighbours",
+        F.col("median").alias("neighbour_median"),
+        (F.abs(F.col("value") - F.col("median")) > max_difference).alias("suspect"),
     )

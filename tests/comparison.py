@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from skyledger.schemas import INPUT_TABLES
@@ -40,6 +41,20 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Compute the result, and count the rows that all shuffles of its plan wrote."""
+
+    def written(node: JavaObject) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows equally often. Doubles may differ by the noise of another summation order."""
     actual, expected = (

@@ -10,17 +10,18 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import edit_distance, proximity
 from skyledger.operators.clipping import clip_outliers
 from skyledger.operators.components import connected_components
-from skyledger.operators.edit_distance import close_pairs
+from skyledger.operators.edit_distance import candidate_pairs, close_pairs
 from skyledger.operators.grouping import first_per_key
 from skyledger.operators.ordered import CHUNK, Running, in_chunks, number_rows, with_running
-from skyledger.operators.proximity import chain_clusters, neighbourhoods
+from skyledger.operators.proximity import chain_clusters, neighbour_medians
 from skyledger.operators.quantiles import median, percentile, with_ranks
 from skyledger.operators.runs import find_runs
 from skyledger.operators.time_series import trailing_statistics, with_nearest_earlier
 from skyledger.session import small_frame
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, rows_shuffled
 from tests.rows import at, session_settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -222,15 +223,34 @@ def positions():
     return [*scatter(rng, 80, 0, 180, 2), *around_pole, *crowd, (-30.0, 20.0), (-30.0, 20.0)]
 
 
-def test_neighbourhoods_hold_exactly_the_points_within_reach(spark, positions):
-    around = neighbourhoods(as_points(spark, positions), 50)
-    members = grouped(rows_of(around.members))
-    pairs = [(point, other) for point, shared in rows_of(around.of_point) for (other,) in members[shared]]
-    assert sorted(pairs) == close_ids(positions)
-    assert sum(map(len, members.values())) < len(pairs) / 10
+@pytest.fixture
+def small_slices(monkeypatch):
+    monkeypatch.setattr(proximity, "POINTS_PER_SLICE", 8)
+    monkeypatch.setattr(proximity, "VALUES_PER_TASK", 200)
+
+
+def test_medians_are_those_of_exactly_the_other_points_within_reach(spark, positions, small_slices):
+    rng, near = random.Random(5), grouped(close_ids(positions))
+    keys = itertools.product(range(len(positions)), range(-2, 3))
+    values = {key: float(rng.randrange(30)) for key in keys if rng.random() < 0.8}
+    expected = []
+    for (point, step), value in values.items():
+        others = [values[other, step] for (other,) in near[point] if other != point and (other, step) in values]
+        expected.append((point, step, value, len(others), statistics.median(others) if others else None))
+    series = small_frame(spark, [row[:3] for row in expected], "id bigint, step bigint, value double")
+    assert_same_rows(neighbour_medians(as_points(spark, positions), series, 50), expected)
+
 
+def test_twice_the_points_in_a_wide_crowd_shuffle_about_twice_the_rows(spark):
+    def shuffled(count):
+        points = spark.range(count).selectExpr("id", "50 + rand(1) AS latitude", "8 + rand(2) AS longitude")
+        series = points.selectExpr("id", "explode(array(0L, 1L)) AS step", "double(id) AS value")
+        return rows_shuffled(neighbour_medians(points, series, 50))
 
-def test_chain_clusters_stay_within_their_key(spark, positions):
+    assert shuffled(2_000) < 2.2 * shuffled(1_000)
+
+
+def test_chain_clusters_stay_within_their_key(spark, positions, small_slices):
     points = as_points(spark, positions).withColumn("day", F.col("id") < 60)
     labelled = [(point, str(label)) for _, point, label in rows_of(chain_clusters(points, ["day"], 50))]
     links = [(a, b) for a, b in close_ids(positions) if (a < 60) == (b < 60)]
@@ -246,7 +266,9 @@ def levenshtein(a, b):
     return row[-1]
 
 
-def test_close_pairs_miss_nothing_at_any_length(spark):
+@pytest.mark.parametrize("max_sharers", [16, 0])
+def test_close_pairs_miss_nothing_at_any_length(spark, monkeypatch, max_sharers):
+    monkeypatch.setattr(edit_distance, "_MAX_SHARERS", max_sharers)
     rng, letters = random.Random(4), "abé🌧"
 
     def edited(text):
@@ -265,3 +287,13 @@ def test_close_pairs_miss_nothing_at_any_length(spark):
     ]
     sides = [small_frame(spark, [(text,) for text in texts], "text string") for texts in (probes, targets)]
     assert_same_rows(close_pairs(*sides), expected)
+
+
+def test_long_names_with_a_common_beginning_give_few_candidates(spark):
+    def names(first):
+        return spark.range(first, first + 4_000).selectExpr("'municipal weather station ' || left(md5(string(id)), 20)")
+
+    pairs = rows_of(candidate_pairs(names(0), names(3_990)))
+    # The ten names that are on both sides meet under each of their some 500 signatures.
+    assert len({probe for probe, target in pairs if probe == target}) == 10
+    assert sum(probe != target for probe, target in pairs) < 4_000

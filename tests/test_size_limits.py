@@ -4,8 +4,7 @@ import pytest
 
 from skyledger.ingest.queries import load_metrics
 from skyledger.models.queries import fact_weather
-from skyledger.operators import joins
-from skyledger.quality import outliers
+from skyledger.operators import joins, proximity
 from skyledger.quality.queries import neighbour_temperature_check
 from skyledger.reports.queries import star_join_export
 from skyledger.statements import statement
@@ -20,7 +19,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(raw, "MAX_BROADCAST_OFFERS", 0)
-    monkeypatch.setattr(outliers, "MAX_SITES_IN_ONE_TASK", 0)
+    monkeypatch.setattr(proximity, "VALUES_PER_TASK", 1)
+    monkeypatch.setattr(proximity, "POINTS_PER_SLICE", 1)
     monkeypatch.setattr(joins, "MAX_ROWS_UNSALTED", 0)
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     with session_settings(spark, {joins.MAX_BROADCAST_SETTING: "0"}):
