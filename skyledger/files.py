@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import json
-from contextlib import closing
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import date
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A lock that has not been renewed for this long was left by a process that died.
+LOCK_SECONDS = 120
+
+
+class Locked(RuntimeError):
+    """Another job is writing the same tables."""
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -49,6 +59,30 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
             return {}
 
 
+@contextmanager
+def sole_writer(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Hold a lock file beside ``folder``, or raise ``Locked``. It is renewed meanwhile, and lapses after a crash."""
+    path, done = f"{folder}.lock", threading.Event()
+    file_system, location = _locate(spark, path)
+    if not file_system.createNewFile(location):
+        if time.time() - file_system.getFileStatus(location).getModificationTime() / 1000 < LOCK_SECONDS:
+            raise Locked(f"Another job is writing {folder}.")
+        write_note(spark, path)
+
+    def renew() -> None:
+        while not done.wait(LOCK_SECONDS / 4):
+            write_note(spark, path)
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        yield
+    finally:
+        done.set()
+        renewal.join()
+        file_system.delete(location, False)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from skyledger.files import sole_writer
 from skyledger.functions.times import utc_now
 from skyledger.ingest.landed import ingest_responses
-from skyledger.models.staging import stage
-from skyledger.models.star import FACT_MEASURES, MARTS, Models
+from skyledger.models.star import MARTS, Models
 from skyledger.quality.suite import check_and_record
-from skyledger.session import checkpoint, run_together, store
+from skyledger.session import checkpoint, run_together
 from skyledger.sources.city_csv import read_city_list
 from skyledger.sources.tables import read_landed
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.marts import CITY_LIST, publish_models, publish_staging_view
-from skyledger.warehouse.raw import bootstrap, raw_table
+from skyledger.warehouse.marts import CITY_LIST, STAGED_READINGS, publish_models, publish_staging_view, restage
+from skyledger.warehouse.raw import bootstrap
 from skyledger.warehouse.refresh import refreshed_marts
 from skyledger.warehouse.releases import publish_if_clean, screen
 
@@ -25,41 +25,59 @@ def current_run_no() -> int:
 
 
 def run_hourly_job(
-    warehouse: Warehouse, landing: str, city_csv: str, run_no: int | None = None, changed_days_only: bool = False
+    warehouse: Warehouse,
+    landing: str,
+    city_csv: str,
+    run_no: int | None = None,
+    changed_days_only: bool = False,
+    strict: bool = False,
 ) -> bool:
     """Load the responses under ``landing`` and the city list, rebuild the models, and check them.
 
     Returns whether all checks passed; their results and the verdict are stored under ``run_no``. A failed check
     withholds no rows. Running the job again on the same input leaves the raw table and the marts as they are.
 
-    With ``changed_days_only`` the marts come out the same, but only the days that have changed are rebuilt and
-    checked, so a run costs a day's worth of readings instead of the history.
+    With ``changed_days_only`` the marts and the checks come out the same, but only the days that have changed are
+    parsed and rebuilt. With ``strict``, a malformed number among them fails the job before any mart is touched.
     """
     spark, run_no = warehouse.spark, current_run_no() if run_no is None else run_no
-    bootstrap(warehouse)
-    run_together(
-        spark,
-        lambda: ingest_responses(warehouse, read_landed(spark, landing)),
-        # Reading the whole file first lets a malformed one fail before the stored list is touched.
-        lambda: warehouse.table(CITY_LIST).replace(checkpoint(read_city_list(spark, city_csv))),
-    )
-    if changed_days_only:
-        with refreshed_marts(warehouse) as refresh:
-            return check_and_record(warehouse, refresh.models, run_no).passed
-    staged = store(stage(raw_table(warehouse).read(), FACT_MEASURES))
-    publish_models(warehouse, staged)
-    models = Models(staged, *[warehouse.read("analytics", mart) for mart in MARTS])
-    return check_and_record(warehouse, models, run_no).passed
+    with sole_writer(spark, warehouse.path(STAGED_READINGS)):
+        bootstrap(warehouse)
+        run_together(
+            spark,
+            lambda: ingest_responses(warehouse, read_landed(spark, landing)),
+            lambda: _replace_city_list(warehouse, city_csv),
+        )
+        if changed_days_only:
+            with refreshed_marts(warehouse, strict) as refresh:
+                return check_and_record(warehouse, refresh.models, run_no).passed
+        staged = restage(warehouse, strict=strict).rows()
+        publish_models(warehouse, staged)
+        models = Models(staged, *[warehouse.read("analytics", mart) for mart in MARTS])
+        return check_and_record(warehouse, models, run_no).passed
 
 
-def run_gated_rebuild(warehouse: Warehouse, screened: bool = False, run_no: int | None = None) -> DataFrame:
+def run_gated_rebuild(
+    warehouse: Warehouse, screened: bool = False, run_no: int | None = None, strict: bool = False
+) -> DataFrame:
     """Rebuild the marts from the stored raw table and city list, and release them only if all checks pass.
 
-    With ``screened``, rows that would fail a check are quarantined first instead of holding up the release.
+    With ``screened``, rows that would fail a check are quarantined first instead of holding up the release. With
+    ``strict``, a malformed number fails the job.
     """
     run_no = current_run_no() if run_no is None else run_no
-    staged, cities = store(stage(bootstrap(warehouse).read(), FACT_MEASURES)), warehouse.table(CITY_LIST).read()
-    if screened:
-        staged, cities = screen(warehouse, staged, cities, run_no)
-    publish_staging_view(warehouse)
-    return publish_if_clean(warehouse, staged, cities, run_no)
+    with sole_writer(warehouse.spark, warehouse.path(STAGED_READINGS)):
+        bootstrap(warehouse)
+        staged, cities = restage(warehouse, strict=strict).rows(), warehouse.table(CITY_LIST).read()
+        if screened:
+            staged, cities = screen(warehouse, staged, cities, run_no)
+        publish_staging_view(warehouse)
+        return publish_if_clean(warehouse, staged, cities, run_no)
+
+
+def _replace_city_list(warehouse: Warehouse, city_csv: str) -> None:
+    """Reading the whole file first lets a malformed or emptied one fail before the stored list is touched."""
+    cities, stored = checkpoint(read_city_list(warehouse.spark, city_csv)), warehouse.table(CITY_LIST)
+    if cities.isEmpty() and not stored.read().isEmpty():
+        raise ValueError(f"{city_csv} lists no city; the stored list stays as it is.")
+    stored.replace(cities)

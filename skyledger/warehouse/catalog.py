@@ -94,9 +94,9 @@ class Table:
         """The rows of the given days. No other partition is opened."""
         return self.read().where(is_one_of(self.spec.day.name, days))
 
-    def days(self) -> set[date | None]:
-        """The days that have a partition, according to the catalog."""
-        return set(map(_day_of, self._partitions()))
+    def days(self, version: int | None = None) -> set[date | None]:
+        """The days that have a partition, in any version or in the given one, according to the catalog."""
+        return set(map(_day_of, self._partitions(version)))
 
     def file_fingerprints(self) -> dict[date | None, int]:
         """Per day, a number that changes with every write to it. The files are listed but not read."""
@@ -132,7 +132,7 @@ class Table:
         remain to be emptied.
         """
         fixed = {} if version is None else {self.spec.version: str(int(version))}
-        old = self._partitions(fixed) if self.spec.day else []
+        old = self._partitions(version) if self.spec.day else []
         marks = {part: f"{self.location}/{part}/{_OUTDATED}" for part in old if days is None or _day_of(part) in days}
         for mark in marks.values():
             write_note(self.spark, mark)
@@ -159,11 +159,10 @@ class Table:
         if had_files and partitioning:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _partitions(self, fixed: Mapping[str, str] | None = None) -> list[str]:
-        """The partitions as relative folders, like ``call_date=2024-03-01``; with ``fixed``, those of one version."""
-        prefix = "".join(f"{name}={value}/" for name, value in (fixed or {}).items())
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [partition for (partition,) in listed if partition.startswith(prefix)]
+    def _partitions(self, version: int | None) -> list[str]:
+        """All partitions, or those of one version, as relative folders like ``call_date=2024-03-01``."""
+        only = "" if version is None else f"PARTITION ({self.spec.version} = {int(version)})"
+        return [partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name} {only}").collect()]
 
     def _empty(self, partition: str) -> None:
         pairs = [part.split("=") for part in partition.split("/")]

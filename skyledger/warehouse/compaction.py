@@ -9,12 +9,13 @@ from skyledger import schemas
 from skyledger.operators.joins import look_up
 from skyledger.session import run_together, store
 from skyledger.warehouse.catalog import TableSpec, Warehouse
-from skyledger.warehouse.raw import NATURAL_KEY, broken_constraint, raw_rewrite, raw_table
+from skyledger.warehouse.raw import NATURAL_KEY, broken_constraint, raw_rewrite, raw_table, writes_raw_table
 
 # ``kept_id`` is the first write of a duplicate's reading, and null for a row that broke a constraint.
 REMOVED_READINGS = TableSpec("raw", "removed_readings", f"{schemas.RAW_WEATHER}, reason string, kept_id bigint")
 
 
+@writes_raw_table
 def compact_raw_table(warehouse: Warehouse) -> DataFrame:
     """Move rows that break a constraint, and all but the first write of each reading, to a quarantine table.
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.files import path_exists, write_note
+from skyledger.functions.keys import fact_key
 from skyledger.models import star
-from skyledger.models.staging import staging_view_sql
+from skyledger.models.staging import call_time, stage, staging_view_sql
 from skyledger.session import checkpoint, run_together
-from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse, days_of
+from skyledger.sources.tables import spread_if_small
+from skyledger.warehouse.catalog import Day, Days, Table, TableSpec, Warehouse, days_of
 from skyledger.warehouse.raw import RAW_WEATHER, raw_table
 
 STAGING_VIEW = "stg_weather"
@@ -43,6 +45,27 @@ FACT_WEATHER = TableSpec(
 
 MART_SPECS = (DIM_CITIES, DIM_TIME, FACT_WEATHER)
 
+REBUILD = 0
+
+# The parsed history that marts are built and checked from. Every run writes over this one copy.
+STAGED_READINGS = TableSpec(
+    "staging",
+    "staged_readings",
+    """id bigint, city_name string, api_call_timestamp timestamp_ntz, ingestion_timestamp timestamp_ntz,
+       temperature double, feels_like double, humidity int, pressure int, wind_speed double, wind_direction string,
+       precipitation double, cloud_cover int, uv_index int, visibility int, weather_description string""",
+    day=Day("call_date", "api_call_timestamp"),
+)
+
+
+def restage(warehouse: Warehouse, days: Days | None = None, strict: bool = False) -> Table:
+    """Parse all raw rows, or those of some days, into ``STAGED_READINGS``. ``strict`` is as for ``stage``."""
+    raw, staged = raw_table(warehouse), warehouse.table(STAGED_READINGS)
+    rows = raw.read() if days is None else spread_if_small(raw.read_days(days))
+    # The raw files are laid out by the same day already.
+    staged.replace(stage(rows, star.FACT_MEASURES, strict), days=days, gather=False)
+    return staged
+
 
 def publish_staging_view(warehouse: Warehouse) -> None:
     """Publish staging as a view, which shows appended raw rows at once."""
@@ -61,7 +84,7 @@ def publish_models(warehouse: Warehouse, staged: DataFrame | None = None) -> Non
     _forget_built_days(warehouse)
     run_together(
         warehouse.spark,
-        lambda: fact.replace(rebuilt_facts(readings, cities)),
+        lambda: fact.replace(rebuilt_facts(readings, cities), gather=fact.would_scatter(readings)),
         lambda: dim_time.replace(star.time_dimension(readings)),
         lambda: dim_cities.replace(checkpoint(star.city_dimension(cities, readings))),
         lambda: publish_staging_view(warehouse),
@@ -70,7 +93,17 @@ def publish_models(warehouse: Warehouse, staged: DataFrame | None = None) -> Non
 
 def rebuilt_facts(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """The facts of raw or staged rows, as a rebuild stores them."""
-    return star.timed_facts(readings, cities).withColumn("increment_no", F.lit(0))
+    return star.timed_facts(readings, cities).withColumn("increment_no", F.lit(REBUILD))
+
+
+def beyond_rebuild(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The staging rows whose facts the last rebuild did not store. Only the fact keys of their own days are read."""
+    *_, fact = mart_tables(warehouse)
+    if not fact.days(REBUILD):
+        return staged
+    rebuilt = fact.read_days(days_of(staged, "api_call_timestamp")).where(F.col("increment_no") == REBUILD)
+    same_fact = fact_key(F.col("id"), call_time()) == F.col("weather_id")
+    return checkpoint(staged.join(rebuilt.select("weather_id"), same_fact, "left_anti"))
 
 
 def merge_increment(warehouse: Warehouse, staged: DataFrame, cities: DataFrame, increment_no: int) -> None:

@@ -6,14 +6,16 @@ new, and gives them ids.
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable, Sequence
+from typing import Concatenate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.files import read_note, write_note
+from skyledger.files import read_note, sole_writer, write_note
 from skyledger.functions.times import moment
 from skyledger.models.staging import call_date, call_time
 from skyledger.operators.grouping import first_per_key
@@ -60,6 +62,17 @@ def raw_rewrite(warehouse: Warehouse) -> Rewrite:
     return Rewrite(warehouse, RAW_WEATHER, step="maintenance")
 
 
+def writes_raw_table[**P, R](job: Callable[Concatenate[Warehouse, P], R]) -> Callable[Concatenate[Warehouse, P], R]:
+    """Make a job fail at once while another one writes the raw table, since both would give out the same ids."""
+
+    @functools.wraps(job)
+    def locked(warehouse: Warehouse, *args: P.args, **kwargs: P.kwargs) -> R:
+        with sole_writer(warehouse.spark, warehouse.path(RAW_WEATHER)):
+            return job(warehouse, *args, **kwargs)
+
+    return locked
+
+
 def too_long(column: str) -> Column:
     """Whether a text is longer than the raw table allows for its column."""
     return F.length(column) > MAX_LENGTHS[column]
@@ -71,6 +84,7 @@ def broken_constraint() -> Column:
     return F.coalesce(*missing, *[F.when(too_long(name), f"{name}_too_long") for name in MAX_LENGTHS])
 
 
+@writes_raw_table
 def import_history(warehouse: Warehouse, rows: DataFrame) -> Table:
     """Append rows that already have ids, such as an export of an earlier database, exactly as they are.
 
@@ -119,6 +133,7 @@ def _highest_id(rows: DataFrame) -> int:
     return rows.agg(F.max("id")).first()[0] or 0
 
 
+@writes_raw_table
 def append_unseen(
     warehouse: Warehouse, offers: DataFrame, order: Sequence[str], as_raw_rows: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 from skyledger.files import read_note, write_note
 from skyledger.functions.times import start_of_day
 from skyledger.models import star
-from skyledger.models.staging import call_time, stage
-from skyledger.session import checkpoint, run_together, store
-from skyledger.sources.tables import spread_if_small
+from skyledger.models.staging import call_time
+from skyledger.session import checkpoint, run_together
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse
-from skyledger.warehouse.marts import CITY_LIST, built_days_note, mart_tables, publish_staging_view, rebuilt_facts
+from skyledger.warehouse.marts import (
+    CITY_LIST,
+    STAGED_READINGS,
+    built_days_note,
+    mart_tables,
+    publish_staging_view,
+    rebuilt_facts,
+    restage,
+)
 from skyledger.warehouse.raw import raw_table
 
 # Stands in for the history wherever only its names matter.
@@ -32,7 +39,7 @@ Fingerprints = Mapping[date | None, int]
 
 
 class Refresh(NamedTuple):
-    """The days that were rebuilt, and the models cut to those days, which is all that needs checking anew."""
+    """The days that were rebuilt, and the whole models as they are stored now."""
 
     days: set[date | None]
     models: star.Models
@@ -48,7 +55,7 @@ def refresh_marts(warehouse: Warehouse) -> Refresh:
 
 
 @contextmanager
-def refreshed_marts(warehouse: Warehouse) -> Iterator[Refresh]:
+def refreshed_marts(warehouse: Warehouse, strict: bool = False) -> Iterator[Refresh]:
     """``refresh_marts`` with more work on the rebuilt days. If that work raises, the next refresh has them again."""
     raw, cities, names = raw_table(warehouse), warehouse.table(CITY_LIST).read(), warehouse.table(NAMES_BY_DAY)
     dim_cities, dim_time, fact = mart_tables(warehouse)
@@ -60,10 +67,11 @@ def refreshed_marts(warehouse: Warehouse) -> Iterator[Refresh]:
     seen = raw.read_days(reloaded).select("city_name", start_of_day(call_time()).alias("day")).distinct()
     names.replace(seen, days=reloaded)
     ids = _id_fingerprints(names.read(), cities)
-    days = reloaded | _differing(ids, built_ids)
+    days = reloaded | _differing(ids, built_ids) | (names.days() ^ warehouse.table(STAGED_READINGS).days())
 
     _write_fingerprints(warehouse, {day: value for day, value in files.items() if day not in days}, ids)
-    staged = store(stage(spread_if_small(raw.read_days(days)), star.FACT_MEASURES))
+    history = restage(warehouse, days, strict)
+    staged = history.read_days(days)
     run_together(
         warehouse.spark,
         lambda: fact.replace(rebuilt_facts(staged, cities), days=days),
@@ -71,7 +79,7 @@ def refreshed_marts(warehouse: Warehouse) -> Iterator[Refresh]:
         lambda: dim_cities.replace(checkpoint(star.city_dimension(cities, names.read()))),
         lambda: publish_staging_view(warehouse),
     )
-    yield Refresh(days, star.Models(staged, dim_cities.read(), dim_time.read_days(days), fact.read_days(days)))
+    yield Refresh(days, star.Models(history.rows(), dim_cities.rows(), dim_time.rows(), fact.rows()))
     _write_fingerprints(warehouse, files, ids)
 
 

@@ -73,16 +73,16 @@ def publish_if_clean(warehouse: Warehouse, staged: DataFrame, cities: DataFrame,
         raise ValueError(f"Run {run_no} is not newer than the current release.")
     publish_release_views(warehouse)
 
-    def write(mart: str, rows: DataFrame) -> DataFrame:
+    def write(mart: str, rows: DataFrame, in_place: bool = False) -> DataFrame:
         table = warehouse.table(CANDIDATES[mart])
-        table.replace(rows, version=run_no)
+        table.replace(rows, version=run_no, gather=not in_place or table.would_scatter(staged))
         return table.read().where(F.col("run_no") == run_no)
 
     candidates = run_together(
         spark,
         partial(write, "dim_cities", star.city_dimension(cities, staged)),
         partial(write, "dim_time", star.time_dimension(staged)),
-        partial(write, "fact_weather", star.timed_facts(staged, cities)),
+        partial(write, "fact_weather", star.timed_facts(staged, cities), in_place=True),
     )
     verdict, *built = run_together(
         spark,

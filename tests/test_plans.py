@@ -1,19 +1,25 @@
 """The hourly job and the validation."""
 
 import json
+import os
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
-from skyledger.plans.hourly import run_hourly_job
+from skyledger.files import Locked, sole_writer
+from skyledger.plans.hourly import run_gated_rebuild, run_hourly_job
 from skyledger.plans.queries import hourly_elt_run
 from skyledger.plans.validation import validate
-from skyledger.quality.suite import CHECK_VERDICTS
+from skyledger.quality.suite import CHECK_RESULTS, CHECK_VERDICTS
+from skyledger.session import shared_folder
 from skyledger.statements import statement
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER, publish_models
-from skyledger.warehouse.raw import import_history
+from skyledger.warehouse.raw import RAW_WEATHER, import_history
 from tests.comparison import assert_same_rows, connect, rows_of
 from tests.rows import START, at, city, reading, response, table, write_rows
 
@@ -60,6 +66,45 @@ def test_a_malformed_city_list_leaves_the_stored_one(spark, warehouse, inputs):
     assert_same_rows(warehouse.table(CITY_LIST).read(), [city(7, "Elm")])
 
 
+def test_a_city_file_without_records_leaves_the_stored_list(spark, warehouse, inputs):
+    warehouse.table(CITY_LIST).replace(table(spark, "cities", [city(7, "Elm")]))
+    inputs[1].write_text("city_id,city_name,country,latitude,longitude\n")
+    with pytest.raises(ValueError, match="lists no city"):
+        run_hourly_job(warehouse, *map(str, inputs))
+    assert_same_rows(warehouse.table(CITY_LIST).read(), [city(7, "Elm")])
+
+
+def test_a_run_on_changed_days_counts_the_failures_of_all_days_and_no_run_leaves_a_copy(spark, warehouse, inputs):
+    history = [reading(1, "Ash", at(days=-3)), reading(1, "Ash", at(days=-2), temperature=1, humidity=2)]
+    import_history(warehouse, table(spark, "raw_weather", history))
+    shared = Path(urlparse(shared_folder(spark)).path)
+    scratch_tables = set(shared.glob("scratch-*"))
+    for run_no, changed_days_only in enumerate([True, True, False]):
+        assert not run_hourly_job(warehouse, *map(str, inputs), run_no, changed_days_only)
+    results = warehouse.table(CHECK_RESULTS).rows().groupBy(CHECK_RESULTS.columns).count()
+    assert results.where("count = 3").count() == 19 and results.where("NOT passed").count() == 5
+    assert set(shared.glob("scratch-*")) == scratch_tables
+
+
+def test_strict_runs_fail_on_a_malformed_number_before_they_build(spark, warehouse, inputs):
+    import_history(warehouse, table(spark, "raw_weather", [reading(1, "Ash", at(days=-1), humidity="N/A")]))
+    with pytest.raises(SparkRuntimeException, match="Malformed number for humidity"):
+        run_hourly_job(warehouse, *map(str, inputs), strict=True)
+    with pytest.raises(SparkRuntimeException, match="Malformed number for humidity"):
+        run_gated_rebuild(warehouse, strict=True)
+    assert not warehouse.holds(FACT_WEATHER)
+
+
+def test_a_second_writer_is_refused_unless_the_first_one_died(spark, warehouse):
+    rows, folder = table(spark, "raw_weather", [reading(1, "Ash", START)]), warehouse.path(RAW_WEATHER)
+    with sole_writer(spark, folder), pytest.raises(Locked):
+        import_history(warehouse, rows)
+    abandoned = Path(f"{urlparse(folder).path}.lock")
+    abandoned.touch()
+    os.utime(abandoned, (1, 1))
+    assert import_history(warehouse, rows).read().count() == 1 and not abandoned.exists()
+
+
 def outcomes(warehouse, as_of):
     return {name: (outcome, amount) for name, outcome, amount in rows_of(validate(warehouse, as_of))}
 
