@@ -16,7 +16,7 @@ import skyledger
 from skyledger import schemas
 from skyledger.functions.times import utc_now
 from skyledger.ingest.batches import load_batches
-from skyledger.ingest.retries import RETRIES, RETRY_DELAY, with_retries
+from skyledger.ingest.retries import RETRIES, RETRY_DELAY, retry, with_retries
 from skyledger.models.star import MARTS
 from skyledger.plans.hourly import run_gated_rebuild, run_hourly_job
 from skyledger.plans.opening import open_warehouse
@@ -81,16 +81,17 @@ def _poll(spark: SparkSession, arguments: Arguments) -> None:
     )
     read_poll_list = partial(spark.read.schema(schemas.POLL_LIST).parquet, arguments.poll_list)
     if arguments.forever:
-        start_polling(spark, read_poll_list, service, arguments.landing).awaitTermination()
+        start_polling(spark, read_poll_list, service, arguments.landing, arguments.retry_delay).awaitTermination()
     else:
-        print(poll_once(read_poll_list(), service, arguments.landing))
+        job = partial(poll_once, service=service, landing=arguments.landing)
+        print(retry("poll", lambda: job(read_poll_list()), arguments.retries, arguments.retry_delay))
 
 
 def _hourly(spark: SparkSession, arguments: Arguments) -> bool:
     """Load landed responses and the city list, rebuild the models, and check them."""
     warehouse = _open_or_create(spark, arguments)
     inputs = arguments.landing, arguments.cities
-    job = partial(run_hourly_job, warehouse, *inputs, changed_days_only=arguments.changed_days)
+    job = partial(run_hourly_job, warehouse, *inputs, changed_days_only=arguments.changed_days, strict=arguments.strict)
     return with_retries(warehouse, "hourly", job, arguments.retries, arguments.retry_delay)
 
 
@@ -108,7 +109,7 @@ def _seed(spark: SparkSession, arguments: Arguments) -> None:
 
 def _release(spark: SparkSession, arguments: Arguments) -> bool:
     """Rebuild the marts, and publish them only if they pass all checks."""
-    outcome = run_gated_rebuild(_open_or_create(spark, arguments), screened=arguments.screened)
+    outcome = run_gated_rebuild(_open_or_create(spark, arguments), screened=arguments.screened, strict=arguments.strict)
     _emit(outcome, arguments)
     return outcome.first().published
 
@@ -234,7 +235,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, shown, clocked, retried = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, shown, clocked, retried, typed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", type=_location, required=True, help="folder of the warehouse")
     stored.add_argument("--prefix", default="", help="put before the namespaces' names in the catalog")
     stored.add_argument("--marts-namespace", default="analytics")
@@ -243,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     clocked.add_argument("--as-of", type=datetime.fromisoformat, help="the clock, by default the current UTC time")
     retried.add_argument("--retries", type=int, default=RETRIES)
     retried.add_argument("--retry-delay", type=_seconds, default=RETRY_DELAY, metavar="SECONDS")
+    typed.add_argument("--strict", action="store_true", help="fail on a malformed number instead of staging a null")
 
     parser = argparse.ArgumentParser("skyledger", description=skyledger.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -254,7 +256,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup, stored).add_argument("--history", help="Parquet rows of an earlier raw table")
 
-    poll = command(_poll)
+    poll = command(_poll, retried)
     poll.add_argument("--url", required=True, help=f"the service; its key is read from ${ACCESS_KEY_VARIABLE}")
     poll.add_argument("--poll-list", required=True, help="Parquet table of the names to request")
     poll.add_argument("--landing", required=True, help="folder for the responses")
@@ -262,14 +264,15 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--per-second", type=float, help="most requests per second")
     poll.add_argument("--forever", action="store_true", help="poll again at every full hour")
 
-    hourly = command(_hourly, stored, retried)
+    hourly = command(_hourly, stored, retried, typed)
     hourly.add_argument("--landing", required=True, help="folder of landed responses")
     hourly.add_argument("--cities", required=True, help="the city list as headed CSV")
-    hourly.add_argument("--changed-days", action="store_true", help="rebuild and check only the days that changed")
+    hourly.add_argument("--changed-days", action="store_true", help="rebuild only the days that changed")
 
     command(_load, stored, retried, shown).add_argument("--documents", required=True, help="Parquet queue")
     command(_seed, stored).add_argument("--editions", required=True, help="folder of edition=N folders of CSV files")
-    command(_release, stored, shown).add_argument("--screened", action="store_true", help="quarantine failing rows")
+    release = command(_release, stored, shown, typed)
+    release.add_argument("--screened", action="store_true", help="quarantine failing rows")
 
     stream = command(_stream, stored)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -6,6 +6,7 @@ import itertools
 import logging
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 from time import sleep
 from typing import TypeVar
 
@@ -31,12 +32,23 @@ def with_retries(
     delay: timedelta = RETRY_DELAY,
 ) -> Result:
     """Call ``action``, and up to ``retries`` more times if it fails. Every failure is recorded; the last is raised."""
+    return retry(step, action, retries, delay, on_failure=partial(_record_failure, warehouse, step))
+
+
+def retry(
+    step: str,
+    action: Callable[[], Result],
+    retries: int = RETRIES,
+    delay: timedelta = RETRY_DELAY,
+    on_failure: Callable[[int, Exception], None] = lambda attempt, error: None,
+) -> Result:
+    """``with_retries`` for a step that has no warehouse to record its failures in. They are logged."""
     for attempt in itertools.count(1):
         try:
             return action()
         except Exception as error:
             log.warning("Attempt %d of %s failed: %s", attempt, step, error)
-            _record_failure(warehouse, step, attempt, error)
+            on_failure(attempt, error)
             if attempt > retries:
                 raise
         sleep(delay.total_seconds())

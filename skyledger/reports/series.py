@@ -11,6 +11,9 @@ from skyledger.functions.times import DAY, HOUR, count_of, interval, start_of_ho
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, plausible, stage
 from skyledger.operators.joins import salted_join
 from skyledger.operators.time_series import trailing_statistics, with_nearest_earlier
+from skyledger.session import shuffle_partitions
+
+_HOURS_PER_BLOCK = 4096
 
 
 def rolling_temperature(raw: DataFrame, span: timedelta = DAY) -> DataFrame:
@@ -55,7 +58,8 @@ def fill_hourly_gaps(hourly: DataFrame, longest_bridge: int = 6) -> DataFrame:
     """Add the hours that a name's series lacks, with their ``origin``.
 
     A gap of at most ``longest_bridge`` hours is ``filled`` along a straight line, and a longer one stays
-    ``missing``. The window sees one row per name and hour, however many readings there were.
+    ``missing``. The window sees one row per name and hour, however many readings there were. A long gap is
+    cut into blocks for different tasks, since one stray call time can open a gap of centuries.
     """
     in_time = Window.partitionBy("city_name").orderBy("call_hour")
     hour, temperature, step, steps = map(F.col, ("call_hour", "temperature", "step", "steps"))
@@ -66,7 +70,11 @@ def fill_hourly_gaps(hourly: DataFrame, longest_bridge: int = 6) -> DataFrame:
             "rise": F.lead(temperature).over(in_time) - temperature,
         }
     )
-    return stretches.withColumn("step", F.explode(F.expr("sequence(0, int(steps) - 1)"))).select(
+    blocks = stretches.withColumn("block", F.explode(F.expr(f"sequence(0, int(steps) - 1, {_HOURS_PER_BLOCK})")))
+    # Spark would merge partitions by the size of the blocks' rows, not by the hours that they stand for.
+    spread = blocks.repartition(shuffle_partitions(hourly.sparkSession), "city_name", "call_hour", "block")
+    in_block = F.expr(f"sequence(block, least(block + {_HOURS_PER_BLOCK}, int(steps)) - 1)")
+    return spread.withColumn("step", F.explode(in_block)).select(
         "city_name",
         (hour + step * interval(HOUR)).alias("call_hour"),
         F.when(observed, F.col("readings")).otherwise(0).alias("readings"),

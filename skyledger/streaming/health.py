@@ -12,9 +12,9 @@ from skyledger.ingest.responses import accepted
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, stage
 from skyledger.monitoring.coverage import MAX_AGE
 from skyledger.operators.grouping import join_totals
-from skyledger.session import run_together
+from skyledger.session import checkpoint, run_together
 from skyledger.streaming.job import StreamJob
-from skyledger.warehouse.catalog import Day, TableSpec, Warehouse
+from skyledger.warehouse.catalog import Day, TableSpec, Warehouse, is_one_of
 from skyledger.warehouse.rewrite import Rewrite
 
 _CALL = ["city_name", "called_at"]
@@ -77,17 +77,25 @@ def quality_monitor_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 def feed_sessions_job(warehouse: Warehouse, raw: DataFrame, max_age: timedelta = MAX_AGE) -> StreamJob:
     """Keep each city's periods of calls less than ``max_age`` apart. A late row extends or unites them.
 
-    Sessions that went stale before a batch's earliest call cannot change, and their days are not read.
+    Sessions that went stale before a batch's earliest call cannot change, and their days are not read. Of the other
+    days, only those are written that a changed session leaves or enters.
     """
 
     def update(batch: DataFrame, batch_no: int) -> None:
         (earliest,) = batch.agg(F.min(call_time())).first()
-        if earliest is None:
+        rewrite, table = Rewrite(warehouse, FEED_SESSIONS, batch_no), warehouse.table(FEED_SESSIONS)
+        if earliest is None or rewrite.resume():
             return
-        table = warehouse.table(FEED_SESSIONS)
-        open_days = {day for day in table.days() if day >= earliest.date()}
-        rewrite = Rewrite(warehouse, FEED_SESSIONS, batch_no)
-        rewrite.run(lambda: merge_sessions(table.read_days(open_days), batch, max_age), open_days)
+        cities, columns, day = batch.select("city_name").distinct(), FEED_SESSIONS.columns, FEED_SESSIONS.day
+        still_open = table.read().where(F.col(day.name) >= earliest.date())
+        before = still_open.join(cities, "city_name", "left_semi").select(columns)
+        after = checkpoint(merge_sessions(before, batch, max_age))
+        changed = before.union(after).groupBy(columns).count().where("count = 1")
+        days = {found for (found,) in changed.select(day.value()).distinct().collect()}
+
+        others = table.read_days(days).join(cities, "city_name", "left_anti")
+        own = after.withColumn(day.name, day.value()).where(is_one_of(day.name, days))
+        rewrite.run(lambda: own.unionByName(others), days)
 
     calls = raw.where(NAMED_AND_TIMED).select("city_name", "api_call_timestamp")
     return StreamJob(warehouse, FEED_SESSIONS.name, calls, update)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.files import path_exists
-from skyledger.functions.times import HOUR, utc_now
+from skyledger.functions.times import utc_now
+from skyledger.ingest.retries import RETRY_DELAY
 from skyledger.monitoring.coverage import listed_names
 from skyledger.operators.ordered import number_rows
 from skyledger.session import scratch_folder
@@ -45,15 +46,20 @@ def start_polling(
     read_poll_list: Callable[[], DataFrame],
     service: WeatherService,
     landing: str,
-    every: timedelta = HOUR,
+    every: timedelta = RETRY_DELAY,
+    clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Poll now and then at every full hour, with the poll list as it is at that time, until the query is stopped.
 
-    The service only knows the current weather, so hours missed during a stop are not made up for.
+    At intervals of ``every`` the query looks whether the current hour has landed, so a poll that fails is logged and
+    tried again that much later. The service only knows the current weather, so missed hours are not made up for.
     """
 
     def poll(_ticks: DataFrame, _batch_no: int) -> None:
-        poll_once(read_poll_list(), service, landing)
+        try:
+            poll_once(read_poll_list(), service, landing, clock())
+        except Exception:
+            log.exception("The poll failed, and is tried again in %s", every)
 
     return (
         spark.readStream.format("rate-micro-batch")

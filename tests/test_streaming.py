@@ -14,7 +14,7 @@ from skyledger.statements import statement
 from skyledger.streaming import conditions, health, loading
 from skyledger.streaming.job import read_landing
 from skyledger.streaming.replay import Feed, replay, with_delivery
-from skyledger.warehouse.marts import MART_SPECS
+from skyledger.warehouse.marts import CITY_LIST, MART_SPECS, publish_models
 from skyledger.warehouse.raw import import_history, last_id
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.rows import at, city, reading, table, write_rows
@@ -89,6 +89,16 @@ def test_star_schema(warehouse, raw, cities, assert_stored, tmp_path):
         assert_stored(spec)
 
 
+def test_a_stream_adds_to_rebuilt_marts_only_what_they_lack(warehouse, raw, cities, assert_stored, tmp_path):
+    import_history(warehouse, raw[0].union(raw[1]).where("id % 3 < 2"))
+    warehouse.table(CITY_LIST).replace(cities)
+    publish_models(warehouse)
+    streamed = [delivery.where("id % 3 > 0") for delivery in raw]
+    run_with_a_crash(partial(loading.star_schema_job, warehouse, cities), tmp_path, streamed)
+    for spec in MART_SPECS:
+        assert_stored(spec)
+
+
 def test_latest_conditions(warehouse, raw, assert_stored, tmp_path):
     run_with_a_crash(partial(conditions.latest_conditions_job, warehouse), tmp_path, raw)
     assert_stored(conditions.LATEST_CONDITIONS)
@@ -120,19 +130,20 @@ def test_load_confirmation_whichever_side_comes_first(
     assert_stored(health.LOAD_CONFIRMATIONS)
 
 
-def test_a_late_row_unites_sessions_across_days_and_leaves_older_days_unwritten(spark, warehouse, tmp_path):
+def test_a_late_row_unites_sessions_across_days_and_leaves_other_days_unwritten(spark, warehouse, tmp_path):
     def deliver(name, *hours):
         write_rows(tmp_path / name, "raw_weather", [reading(1, "Ash", at(hours=hour)) for hour in hours])
         health.feed_sessions_job(warehouse, read_landing(spark, str(tmp_path), RAW_WEATHER)).catch_up()
         return warehouse.table(health.FEED_SESSIONS).read()
 
-    closed = {path for path in deliver("early.parquet", -48, 21, 24).inputFiles() if "2024-02-28" in path}
+    files = deliver("early.parquet", -48, 21, 24, 96).inputFiles()
+    closed = {path for path in files if "2024-02-28" in path or "2024-03-05" in path}
     sessions = deliver("late.parquet", 22.5)
     assert_same_rows(
         sessions.select("first_call", "last_call", "readings"),
-        [(at(hours=-48), at(hours=-48), 1), (at(hours=21), at(hours=24), 3)],
+        [(at(hours=-48), at(hours=-48), 1), (at(hours=21), at(hours=24), 3), (at(hours=96), at(hours=96), 1)],
     )
-    assert closed and closed < set(sessions.inputFiles())
+    assert len(closed) == 2 and closed < set(sessions.inputFiles())
 
 
 def test_calls_at_the_end_of_the_calendar_stop_no_stream(spark, warehouse):
