@@ -10,9 +10,14 @@ from skyledger.llm.labelled import Sample, training_sample
 from skyledger.session import tune
 from skyledger.sources.tables import Inputs, spread_if_small, table_path
 
+# Spark's default lets a batch of documents take 64 MB, once in the executor and again in its Python worker.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def read_corpus_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, with all its columns."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return tune(spark).read.parquet(table_path(inputs, name))
 
 

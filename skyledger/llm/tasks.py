@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from skyledger.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Spark cuts batches by rows. Work on text takes some tens of times its bytes, so it goes by slices of this size.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # From texts without nulls to one value for each.
 TextFunction = Callable[[pa.Array], pa.Array]
@@ -51,16 +51,20 @@ def map_texts(
     function = once_per_worker(build)
 
     def apply(texts: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([function()(texts[part]) for part in slices(sizes, slice_bytes)])
+        parts = text_slices([pa.record_batch({"text": texts})], slice_bytes=slice_bytes)
+        return pa.concat_arrays([function()(part["text"]) for part in parts])
 
     return F.arrow_udf(apply, data_type)(plain_text(text))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``column`` has about ``SLICE_BYTES``."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` has about ``slice_bytes``."""
     for batch in batches:
-        yield from (batch[part] for part in slices(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES))
+        yield from (batch[part] for part in slices(pc.binary_length(batch[column]).to_numpy(), slice_bytes))
+        # Workers outlive a job, and what Arrow keeps in its pool is of no use to numpy in the next one.
+        pa.default_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -72,7 +72,7 @@ def hash_words(words: pa.Array) -> np.ndarray:
 class WordMemo:
     """Remembers a function's value for the first ``capacity`` words, which soon include all frequent ones."""
 
-    def __init__(self, function: Callable[[pa.Array], pa.Array], capacity: int = 2_000_000):
+    def __init__(self, function: Callable[[pa.Array], pa.Array], capacity: int = 1_000_000):
         self._function, self._capacity = function, capacity
         self._words = pa.array([""])
         self._values = function(self._words)
