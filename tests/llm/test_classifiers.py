@@ -51,7 +51,8 @@ def test_the_kernel_equals_the_sum_over_all_subsequences():
         return {key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()}
 
     words = ["gruntwit", "grunxtwit", "aaaaaaaa", "aaaa", "żółćżółć", "ab", "", "twit"]
-    expected = np.array([[sum(w * vector(b).get(key, 0) for key, w in vector(a).items()) for b in words] for a in words])
+    vectors = list(map(vector, words))
+    expected = np.array([[sum(a[key] * b.get(key, 0) for key in a) for b in vectors] for a in vectors])
     landmarks, coefficients = Landmarks(pa.array(words)), np.arange(8.0) - 3
     matrix = KernelMatrix(pa.array(words), landmarks)
     assert matrix.row_sums(np.arange(8), np.ones(8, int)) == pytest.approx(expected, abs=1e-5)
@@ -62,7 +63,8 @@ def test_the_kernel_equals_the_sum_over_all_subsequences():
 def test_sentences_are_sets_of_undisguised_words():
     found = split_sentences(pa.array(["No, no! You w o r m\nW.o*rd", "", "...", "end"]))
     parts = np.split(found.words, found.offsets[1:-1])
-    assert [set(found.vocabulary.take(part).to_pylist()) for part in parts] == [{"no"}, {"you", "worm"}, {"word"}, {"end"}]
+    words = [set(found.vocabulary.take(part).to_pylist()) for part in parts]
+    assert words == [{"no"}, {"you", "worm"}, {"word"}, {"end"}]
     assert found.texts.tolist() == [0, 0, 0, 3]
 
 
@@ -118,7 +120,7 @@ def test_the_gradient_matches_finite_differences():
 
 def test_the_sample_is_bounded_whole_and_never_held_out(spark):
     docs = table(spark, "documents", [(number, f"{number:010}") for number in range(200)])
-    labels = table(spark, "labels", [(number, None, number % 2 if number < 190 else None) for number in range(-50, 200)])
+    labels = table(spark, "labels", [(n, None, n % 2 if n < 190 else None) for n in range(-50, 200)])
     everything = training_sample(docs, labels, "toxic")
     numbers = [int(text) for text in everything.texts.to_pylist()]
     assert sorted(numbers) == [number for number in range(190) if not is_held_out(number)]

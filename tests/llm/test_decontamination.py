@@ -41,7 +41,8 @@ def test_items_of_every_size_are_found_whole_cut_and_scattered_in_several_blocks
     texts = []
     for size, text in benchmark:
         words = text.upper().replace(",", " -").split(" ")
-        for parts in ([words], [words[: size * 9 // 10]], [words[: size // 2]], [words[size // 2 :], words[: size // 2]]):
+        front, back = words[: size // 2], words[size // 2 :]
+        for parts in ([words], [words[: size * 9 // 10]], [front], [back, front]):
             texts.append("\n".join(f"{prose(rng, rng.choice([0, 3, 3_000]))} {' '.join(part)}" for part in parts))
     documents = list(enumerate(texts))
     found = find_benchmark_items(

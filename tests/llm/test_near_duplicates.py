@@ -26,7 +26,7 @@ def all_pairs_groups(rows, width, percent):
             groups[a] |= groups[b]
             for member in groups[b]:
                 groups[member] = groups[a]
-    firsts = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    firsts = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts, strict=True)]
 
 

@@ -20,7 +20,8 @@ def best_of_all_pairs(rows, k):
     ]
     best = []
     for query_id, terms in (vector for vector in vectors if vector[0] % 20 == 0):
-        scores = sorted((-sum(map(operator.mul, terms, other)), vec_id) for vec_id, other in vectors if vec_id != query_id)
+        others = (vector for vector in vectors if vector[0] != query_id)
+        scores = sorted((-sum(map(operator.mul, terms, other)), vec_id) for vec_id, other in others)
         best += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
     return best
 
@@ -35,7 +36,8 @@ def test_many_segments_and_batches_give_the_same_result(spark, many_partitions,
     rng = random.Random(19)
     rows = [(number, rng.choices(values, k=5) if number % 3 else [values[1]] * 5) for number in range(-100, 400)]
     vectors = quantize(table(spark, "embeddings", rows), 64)
-    found = top_k(build_index(vectors, block_rows=4, segment_rows=70), vectors.where("vec_id % 20 = 0"), 7, batch_rows=9)
+    index = build_index(vectors, block_rows=4, segment_rows=70)
+    found = top_k(index, vectors.where("vec_id % 20 = 0"), 7, batch_rows=9)
     assert_same_rows(found, best_of_all_pairs(rows, 7))
 
 

@@ -96,7 +96,8 @@ def test_stripes_are_read_in_parallel_and_skipped_by_id(spark, tmp_path):
     def rows_decoded(doc_id):
         found = spark.read.orc(str(file)).where(f"doc_id = {doc_id}")
         found.collect()
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     # An odd id lies between the least and the greatest of a group, so only the Bloom filter can rule it out.
     assert rows_decoded(5_000) <= 1_000 and rows_decoded(5_001) == 0

@@ -39,7 +39,8 @@ def test_payloads_come_back_from_many_files_and_strays_are_ignored(spark, tmp_pa
     bodies = [f"{prose(rng, 300)}\r\n\r\nWARC/1.1\r\n" for _ in range(40)]
     pages = [(number, f"https://example.org/{number}", bodies[number % 40]) for number in range(90)]
     archives = write_archives(table(spark, "pages", pages), str(folder), archive_bytes=4_000)
-    assert_same_rows(read_archives(find_archives(spark, str(folder))).drop("archive"), read_archives(archives).drop("archive"))
+    listed = find_archives(spark, str(folder))
+    assert_same_rows(read_archives(listed).drop("archive"), read_archives(archives).drop("archive"))
     (folder / "archives" / "from-a-lost-task.warc.gz").write_bytes(RECORD[:-3])
 
     records = read_archives(archives).collect()
