@@ -38,7 +38,8 @@ def test_numbers_in_text_fields_keep_their_literals(spark, warehouse):
 
 def test_a_body_cannot_vouch_for_its_own_end(spark):
     forged, honest = '{"current":{"temperature":5},"~end of text~":true} junk }', '{"~end of text~":[true]}'
-    assert_same_rows(verdicts(landed(spark, forged, honest)).select("arrival_seq", "reason"), [(0, "unparsable"), (1, None)])
+    judged = verdicts(landed(spark, forged, honest))
+    assert_same_rows(judged.select("arrival_seq", "reason"), [(0, "unparsable"), (1, None)])
     assert_same_rows(stage(stored_payloads(spark, [forged])).select("temperature"), [(None,)])
 
 
@@ -83,7 +84,8 @@ def test_six_missing_hours_are_bridged_and_seven_are_not(spark):
 def test_a_gap_of_centuries_is_spread_over_the_tasks(spark):
     hours = 2_000_000
     series = fill_hourly_gaps(small_frame(spark, [("Ash", at(hours=hour), 1, 0.0) for hour in (0, hours)], HOURLY))
-    per_task = [count for _, count in rows_of(series.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    tasks = series.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    per_task = [count for _, count in rows_of(tasks)]
     assert sum(per_task) == hours + 1 and max(per_task) < hours / 4
 
 
