@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.tasks import offsets_of, owners_of, ranges, run_starts
+from skyledger.llm.tasks import offsets_of, owners_of, ranges, run_starts, slices
 from skyledger.llm.words import bare, split_words
 from skyledger.session import ship_with_tasks
 
@@ -19,6 +19,8 @@ MAX_WORDS = 24
 MAX_CHARACTERS = 64
 # This many single letters in a row spell a word.
 _MIN_SPELLED = 4
+# Splitting takes many times the room of its result.
+_SLICE_BYTES = 2**19
 
 
 class Sentences(NamedTuple):
@@ -50,6 +52,19 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     Words keep only their letters and digits, in lower case, so ``W.o*rd`` and ``w o r d`` both give ``word``.
     """
+    vocabularies, words, sizes, owners = [pa.array([], texts.type)], *([np.zeros(0, np.int32)] for _ in range(3))
+    for part in slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
+        found = _split_slice(texts[part])
+        words.append((found.words + sum(map(len, vocabularies))).astype(np.int32))
+        vocabularies.append(found.vocabulary)
+        sizes.append(np.diff(found.offsets))
+        owners.append(found.texts + part.start)
+    distinct = pa.concat_arrays(vocabularies).dictionary_encode()
+    renumbered = distinct.indices.to_numpy()[np.concatenate(words)]
+    return Sentences(distinct.dictionary, renumbered, offsets_of(np.concatenate(sizes)), np.concatenate(owners))
+
+
+def _split_slice(texts: pa.Array) -> Sentences:
     texts = pc.replace_substring_regex(texts, rf"[^\t-\r ]{{{MAX_CHARACTERS}}}", r"\0 ")
     tokens = split_words(pc.replace_substring(texts, "\n", " . "))
     closes = pc.match_substring_regex(tokens.vocabulary, r"[.!?]$").to_numpy(zero_copy_only=False)

@@ -80,6 +80,7 @@ def train_toxicity(
     another text. A sample that lacks a class gives a constant: toxic if it has toxic sentences only, otherwise clean.
     """
     sentences = split_sentences(sample.texts)
+    pa.default_memory_pool().release_unused()
     in_toxic_text = sample.positive[sentences.texts]
     if in_toxic_text.all() or not in_toxic_text.any():
         return ToxicityModel(Expansion(np.zeros(0, np.uint64), np.zeros(0)), 1.0 if in_toxic_text.any() else -1.0)
@@ -88,25 +89,25 @@ def train_toxicity(
     chosen = _choose_landmarks(sentences, evidence, landmarks)
     insults = _plain_insults(sentences.vocabulary, evidence, landmarks // 2)
     kernels, nystroem = KernelMatrix(pa.concat_arrays([sentences.vocabulary, insults]), chosen), _nystroem_map(chosen)
-    insult_rows = kernels.row_sums(len(evidence) + np.arange(len(insults)), np.ones(len(insults), int)) @ nystroem
 
-    def features(numbers: np.ndarray) -> np.ndarray:
+    def features(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.column_stack([kernels.row_sums(words, sizes) @ nystroem, np.ones(len(sizes))]).astype(np.float32)
+
+    def blocks(numbers: np.ndarray) -> list[np.ndarray]:
         parts = map(sentences.take, np.array_split(numbers, 1 + len(numbers) // _SENTENCES_AT_ONCE))
-        return np.vstack([kernels.row_sums(part.words, np.diff(part.offsets)) @ nystroem for part in parts])
+        return [features(part.words, np.diff(part.offsets)) for part in parts]
 
     # Before there is a model, a sentence is as suspect as its most suspect word.
     margins = np.maximum.reduceat(evidence[sentences.words], sentences.offsets[:-1])
-    weights, clean_rows, used = np.zeros(nystroem.shape[1] + 1), [], np.zeros(len(margins), bool)
+    weights, used = np.zeros(nystroem.shape[1] + 1), np.zeros(len(margins), bool)
+    examples = [features(len(evidence) + np.arange(len(insults)), np.ones(len(insults), int))]
     for _ in range(passes):
         worst = sentences.highest_of_each_text(np.where(used, -np.inf, margins))
         toxic, clean = worst[in_toxic_text[worst]], worst[~in_toxic_text[worst] & ~used[worst]]
         hardest = clean[np.argsort(-margins[clean], kind="stable")[:clean_per_pass]]
         used[hardest] = True
-        clean_rows.append(features(hardest))
-
-        rows = np.vstack([insult_rows, features(toxic), *clean_rows])
-        signs = np.where(np.arange(len(rows)) < len(insults) + len(toxic), 1.0, -1.0)
-        weights = _linear_svm(np.column_stack([rows, np.ones(len(rows))]), signs, cost, weights)
+        examples += [-block for block in blocks(hardest)]
+        weights = _linear_svm([*examples, *blocks(toxic)], cost, weights)
         margins = sentences.sums(kernels.times(nystroem @ weights[:-1]))
     return ToxicityModel(chosen.expansion(nystroem @ weights[:-1]), float(weights[-1]))
 
@@ -116,13 +117,13 @@ def _evidence(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
 
     A long text says less about each of its words, so it counts for less.
     """
-    size = len(sentences.vocabulary)
-    uses = np.sort(np.repeat(sentences.texts * size, np.diff(sentences.offsets)) + sentences.words)
-    texts, words = np.divmod(uses[run_starts(uses)], size)
-    lengths = np.bincount(texts)
-    weights = np.minimum(np.median(lengths[lengths > 0]) / lengths[texts], 1)
-    in_clean, in_toxic = (np.bincount(words, weights * (toxic[texts] == label), size) for label in (False, True))
-    clean_share = in_clean.sum() / weights.sum()
+    by_text = np.split(sentences.words, sentences.offsets[run_starts(sentences.texts)][1:])
+    by_text = [np.unique(words) for words in by_text]
+    usual_size, counts = np.median([len(words) for words in by_text]), np.zeros((2, len(sentences.vocabulary)))
+    for text, words in zip(np.unique(sentences.texts), by_text, strict=True):
+        counts[int(toxic[text]), words] += min(usual_size / len(words), 1)
+    in_clean, in_toxic = counts
+    clean_share = in_clean.sum() / counts.sum()
     return in_toxic * np.log((1 - clean_share / _RARITY) / (1 - clean_share)) - in_clean * np.log(_RARITY)
 
 
@@ -157,17 +158,23 @@ def _nystroem_map(landmarks: Landmarks) -> np.ndarray:
     return eigenvectors[:, solid] / np.sqrt(eigenvalues[solid])
 
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float, weights: np.ndarray) -> np.ndarray:
-    """Minimise the squared weights plus ``cost`` times the squared hinge losses, by Newton's method."""
-    slack = 1 - signs * (features @ weights)
+def _linear_svm(blocks: list[np.ndarray], cost: float, weights: np.ndarray) -> np.ndarray:
+    """Minimise the squared weights plus ``cost`` times the squared hinge losses, by Newton's method.
+
+    Each row of the blocks is an example's features, negated if it is clean.
+    """
     for _ in range(_MAX_NEWTON_STEPS):
-        support = features[slack > 0]
-        target = np.linalg.solve(support.T @ support + np.eye(len(weights)) / cost, support.T @ signs[slack > 0])
-        direction = target - weights
-        gain, steps = signs * (features @ direction), 0.5 ** np.arange(10)[:, None]
+        slacks = [1 - block @ weights for block in blocks]
+        curvature, pull = np.eye(len(weights)) / cost, np.zeros(len(weights))
+        for block, slack in zip(blocks, slacks, strict=True):
+            support = block[slack > 0].astype(np.float64)
+            curvature += support.T @ support
+            pull += support.sum(axis=0)
+        direction = np.linalg.solve(curvature, pull) - weights
+        slack, gain = np.concatenate(slacks), np.concatenate([block @ direction for block in blocks])
+        steps = 0.5 ** np.arange(10)[:, None]
         losses = ((weights + steps * direction) ** 2).sum(1) + cost * ((slack - steps * gain).clip(0) ** 2).sum(1)
-        step = steps[losses.argmin()]
-        weights, slack = weights + step * direction, slack - step * gain
+        weights = weights + steps[losses.argmin()] * direction
         if np.abs(gain).max() < 1e-2:
             break
     return weights
