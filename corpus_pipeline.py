@@ -16,13 +16,13 @@ from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.packing import cut_into_pieces, pack
 from skyledger.llm.queries import SEQUENCE_TOKENS
 from skyledger.llm.secrets import frequent_identifiers, redact_secrets
-from skyledger.llm.toxicity import drop_toxic, train_toxicity
+from skyledger.llm.toxicity import drop_toxic, fit_toxicity
 from skyledger.session import store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones calls toxic."""
-    return drop_toxic(docs, train_toxicity(labelled_texts(spark, sf_dir, "toxic")))
+    return drop_toxic(docs, fit_toxicity(labelled_texts(spark, sf_dir, "toxic")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm.labelled import Sample, training_sample
+from skyledger.llm.labelled import training_sample
 from skyledger.session import tune
 from skyledger.sources.tables import Inputs, spread_if_small, table_path
 
@@ -26,7 +26,7 @@ def read_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return spread_if_small(read_corpus_table(spark, inputs, "documents"))
 
 
-def labelled_texts(spark: SparkSession, inputs: Inputs, label: str) -> Sample:
+def labelled_texts(spark: SparkSession, inputs: Inputs, label: str) -> DataFrame:
     """A bounded sample of the documents that have this column of ``labels`` and are not held out."""
     docs, labels = (read_corpus_table(spark, inputs, name) for name in ("documents", "labels"))
     return training_sample(docs, labels, label)

@@ -1,7 +1,9 @@
-"""Choosing the labelled texts that a classifier learns from."""
+"""Choosing the labelled texts that a classifier learns from, and fitting it to them on an executor."""
 
 from __future__ import annotations
 
+import io
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.tasks import plain_text
+from skyledger.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 class Sample(NamedTuple):
@@ -26,12 +31,12 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
 
 def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int = 3_000, bytes_per_class: int = 6 * 2**20
-) -> Sample:
+) -> DataFrame:
     """At most ``rows_per_class`` documents and ``bytes_per_class`` of text of each class, none of them held out.
 
     Documents are taken whole, in the order of a hash of their id, so the sample does not depend on partitioning.
     Labels that are null or neither 0 nor 1 are ignored, 1 wins where a document has both, and copies of a text
-    count once.
+    count once. The columns are ``positive``, ``text`` and ``turn``, which is that hash.
     """
     known = (
         labels.where(F.col(label).isin(0, 1) & ~held_out())
@@ -52,6 +57,22 @@ def training_sample(
         .where(F.octet_length("text") <= bytes_per_class)
     )
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("positive").orderBy("turn", "text"))
-    table = texts.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_class).toArrow()
-    table = table.sort_by([("turn", "ascending"), ("text", "ascending")])
-    return Sample(table["text"].combine_chunks(), table["positive"].to_numpy().astype(bool))
+    return texts.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_class).drop("bytes")
+
+
+def fit_in_task(examples: DataFrame, train: Callable[[Sample], Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
+    """The parameters that ``train`` finds for the rows of a ``training_sample``, which may be none.
+
+    Training takes many times the room of its texts. In a task it can be retried, and only the parameters come back.
+    """
+
+    def fit(table: pa.Table) -> pa.Table:
+        table, saved = table.sort_by([("turn", "ascending"), ("text", "ascending")]), io.BytesIO()
+        np.savez(saved, *train(Sample(table["text"].combine_chunks(), table["positive"].to_numpy().astype(bool))))
+        pa.default_memory_pool().release_unused()
+        return pa.table({"parameters": [saved.getvalue()]})
+
+    fitted = examples.groupBy().applyInArrow(fit, "parameters binary").collect()
+    if not fitted:
+        return train(Sample(pa.array([], pa.string()), np.zeros(0, bool)))
+    return list(np.load(io.BytesIO(fitted[0].parameters)).values())

@@ -12,9 +12,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
-from skyledger.llm.labelled import Sample
+from skyledger.llm.labelled import Sample, fit_in_task
 from skyledger.llm.tasks import map_texts, offsets_of, owners_of, slices
 from skyledger.session import ship_with_tasks
 
@@ -89,6 +89,11 @@ def quality(text: Column | str, model: QualityModel) -> Column:
     return map_texts(text, lambda: model, "double", slice_bytes=2**18)
 
 
+def fit_quality(examples: DataFrame, **settings: float) -> QualityModel:
+    """Run ``train_quality`` with these settings on an executor, for the rows of a ``training_sample``."""
+    return QualityModel(*fit_in_task(examples, lambda sample: train_quality(sample, **settings)))
+
+
 def train_quality(
     sample: Sample, steps: int = 600, step_bytes: int = 32_768, rate: float = 0.02, seed: int = 0
 ) -> QualityModel:

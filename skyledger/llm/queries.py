@@ -10,11 +10,11 @@ from skyledger.llm.inputs import labelled_texts, read_corpus_table, read_documen
 from skyledger.llm.labelled import held_out
 from skyledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from skyledger.llm.packing import cut_into_pieces, pack
-from skyledger.llm.quality import quality, train_quality
+from skyledger.llm.quality import fit_quality, quality
 from skyledger.llm.search import build_index, quantize, top_k
 from skyledger.llm.secrets import NOVEL, PATTERNS, frequent_identifiers, secret_spans
 from skyledger.llm.token_files import checksum, read_token_files, write_token_files
-from skyledger.llm.toxicity import toxicity, train_toxicity
+from skyledger.llm.toxicity import fit_toxicity, toxicity
 from skyledger.llm.urls import Rule, judge_urls
 from skyledger.llm.warc import read_archives, write_archives
 from skyledger.session import scratch_folder
@@ -56,7 +56,7 @@ def benchmark_contamination(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of those that are ``held_out``."""
-    model = train_toxicity(labelled_texts(spark, inputs, "toxic"))
+    model = fit_toxicity(labelled_texts(spark, inputs, "toxic"))
     return _predictions(read_documents(spark, inputs), toxicity("text", model), threshold=0.5)
 
 
@@ -89,7 +89,7 @@ def secret_findings(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def quality_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of those that are ``held_out``."""
-    model = train_quality(labelled_texts(spark, inputs, "quality"))
+    model = fit_quality(labelled_texts(spark, inputs, "quality"))
     return _predictions(read_documents(spark, inputs), quality("text", model), threshold=0.3)
 
 

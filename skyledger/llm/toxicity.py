@@ -16,10 +16,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from skyledger.llm.labelled import Sample
+from skyledger.llm.labelled import Sample, fit_in_task
 from skyledger.llm.sentences import Sentences, split_sentences
 from skyledger.llm.string_kernel import Expansion, KernelMatrix, Landmarks
 from skyledger.llm.tasks import TextFunction, map_texts, run_starts
@@ -71,6 +70,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity("text", model) < threshold)
 
 
+def fit_toxicity(examples: DataFrame, **settings: float) -> ToxicityModel:
+    """Run ``train_toxicity`` with these settings on an executor, for the rows of a ``training_sample``."""
+
+    def parameters(sample: Sample) -> list[np.ndarray]:
+        model = train_toxicity(sample, **settings)
+        return [*model.expansion, np.array(model.bias)]
+
+    keys, weights, bias = fit_in_task(examples, parameters)
+    return ToxicityModel(Expansion(keys, weights), float(bias))
+
+
 def train_toxicity(
     sample: Sample, landmarks: int = 640, passes: int = 8, clean_per_pass: int = 400, cost: float = 10.0
 ) -> ToxicityModel:

@@ -11,10 +11,10 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.labelled import Sample, training_sample
-from skyledger.llm.quality import QualityModel, train_quality
+from skyledger.llm.quality import QualityModel, fit_quality, train_quality
 from skyledger.llm.sentences import split_sentences
 from skyledger.llm.string_kernel import DECAY, LENGTH, MAX_GAPS, KernelMatrix, Landmarks
-from skyledger.llm.toxicity import drop_toxic, train_toxicity
+from skyledger.llm.toxicity import drop_toxic, fit_toxicity, train_toxicity
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, stored_rows, table
 
@@ -121,12 +121,27 @@ def test_the_gradient_matches_finite_differences():
 def test_the_sample_is_bounded_whole_and_never_held_out(spark):
     docs = table(spark, "documents", [(number, f"{number:010}") for number in range(200)])
     labels = table(spark, "labels", [(n, None, n % 2 if n < 190 else None) for n in range(-50, 200)])
-    everything = training_sample(docs, labels, "toxic")
-    numbers = [int(text) for text in everything.texts.to_pylist()]
-    assert sorted(numbers) == [number for number in range(190) if not is_held_out(number)]
-    assert everything.positive.tolist() == [number % 2 == 1 for number in numbers]
-    assert Counter(training_sample(docs, labels, "toxic", rows_per_class=7).positive) == {True: 7, False: 7}
-    assert Counter(training_sample(docs, labels, "toxic", bytes_per_class=55).positive) == {True: 5, False: 5}
+
+    def classes(**bounds):
+        return Counter(row.positive for row in training_sample(docs, labels, "toxic", **bounds).collect())
+
+    expected = [(f"{number:010}", number % 2 == 1) for number in range(190) if not is_held_out(number)]
+    assert_same_rows(training_sample(docs, labels, "toxic").select("text", "positive"), expected)
+    assert classes(rows_per_class=7) == {True: 7, False: 7}
+    assert classes(bytes_per_class=55) == {True: 5, False: 5}
+
+
+def test_a_task_finds_the_same_models_however_the_sample_is_partitioned(spark):
+    rng = random.Random(16)
+    rows = [(turn < 10, prose(rng, 30) + " gruntwit" * (turn < 10), turn) for turn in range(40)]
+    sample = Sample(pa.array([text for _, text, _ in rows]), np.arange(40) < 10)
+    examples = spark.createDataFrame(rows[::-1], "positive boolean, text string, turn bigint").repartition(5)
+    models = [
+        (fit_toxicity(examples).scorer(), train_toxicity(sample).scorer()),
+        (fit_quality(examples, steps=5), train_quality(sample, steps=5)),
+    ]
+    for fitted, trained in models:
+        assert fitted(sample.texts).to_pylist() == pytest.approx(trained(sample.texts).to_pylist(), abs=1e-3)
 
 
 @pytest.mark.parametrize(("query", "threshold"), [(queries.toxicity_scores, 0.5), (queries.quality_scores, 0.3)])
