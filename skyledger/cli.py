@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 import skyledger
 from skyledger import schemas
-from skyledger.functions.times import utc_now
+from skyledger.functions.times import HOUR, utc_now
 from skyledger.ingest.batches import load_batches
 from skyledger.ingest.retries import RETRIES, RETRY_DELAY, retry, with_retries
 from skyledger.models.star import MARTS
+from skyledger.plans.collecting import collect_hours
 from skyledger.plans.hourly import run_gated_rebuild, run_hourly_job
 from skyledger.plans.opening import open_warehouse
 from skyledger.plans.validation import HEALTHY_OUTCOMES, validate
@@ -32,11 +33,15 @@ from skyledger.sources.tables import MissingInput, table_path
 from skyledger.streaming import conditions, health, loading
 from skyledger.streaming.job import read_landing
 from skyledger.streaming.polling import poll_once, start_polling
+from skyledger.warehouse.archive import archive_history
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.compaction import compact_raw_table
 from skyledger.warehouse.dictionary import publish_dictionary
+from skyledger.warehouse.lineage import publish_lineage
 from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER
-from skyledger.warehouse.raw import RAW_WEATHER, bootstrap, import_history
+from skyledger.warehouse.raw import RAW_WEATHER, bootstrap, import_history, raw_history
+from skyledger.warehouse.recovery import recover_readings, without_recovered
+from skyledger.warehouse.strict import quarantine_malformed
 
 ACCESS_KEY_VARIABLE = "SKYLEDGER_ACCESS_KEY"
 # The exit code of a command that ran to its end and found failed checks. A crash gives 1, and wrong usage 2.
@@ -73,12 +78,7 @@ def _setup(spark: SparkSession, arguments: Arguments) -> None:
 
 def _poll(spark: SparkSession, arguments: Arguments) -> None:
     """Ask the service about every listed city and land the answers. Prints the hour's folder."""
-    service = WeatherService(
-        arguments.url,
-        os.environ.get(ACCESS_KEY_VARIABLE),
-        max_simultaneous_requests=arguments.simultaneous,
-        max_requests_per_second=arguments.per_second,
-    )
+    service = _service(arguments)
     read_poll_list = partial(spark.read.schema(schemas.POLL_LIST).parquet, arguments.poll_list)
     if arguments.forever:
         start_polling(spark, read_poll_list, service, arguments.landing, arguments.retry_delay).awaitTermination()
@@ -87,6 +87,21 @@ def _poll(spark: SparkSession, arguments: Arguments) -> None:
         print(retry("poll", lambda: job(read_poll_list()), arguments.retries, arguments.retry_delay))
 
 
+def _collect(spark: SparkSession, arguments: Arguments) -> bool:
+    """Fetch and load hour after hour, giving up an hour whose retries all fail."""
+    first = utc_now().replace(minute=0, second=0, microsecond=0)
+    polls = collect_hours(
+        _open_or_create(spark, arguments),
+        partial(spark.read.schema(schemas.POLL_LIST).parquet, arguments.poll_list),
+        partial(_service, arguments),
+        arguments.landing,
+        [first + number * HOUR for number in range(arguments.hours)],
+        arguments.retries,
+        arguments.retry_delay,
+    )
+    return all(poll.loaded for poll in polls)
+
+
 def _hourly(spark: SparkSession, arguments: Arguments) -> bool:
     """Load landed responses and the city list, rebuild the models, and check them."""
     warehouse = _open_or_create(spark, arguments)
@@ -136,6 +151,26 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     compact_raw_table(_open_existing(spark, arguments))
 
 
+def _archive(spark: SparkSession, arguments: Arguments) -> None:
+    """Move old raw rows to the archive."""
+    archive_history(_open_existing(spark, arguments), arguments.before, arguments.location)
+
+
+def _quarantine(spark: SparkSession, arguments: Arguments) -> None:
+    """Move the raw rows that fail a strict build to quarantine."""
+    quarantine_malformed(_open_existing(spark, arguments))
+
+
+def _recover(spark: SparkSession, arguments: Arguments) -> None:
+    """Add the facts of dropped readings whose payload has the missing time or a known name."""
+    _emit(recover_readings(_open_existing(spark, arguments)), arguments)
+
+
+def _lineage(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace the table of what each published object is built from and needed for."""
+    _emit(publish_lineage(_open_existing(spark, arguments)), arguments)
+
+
 def _validate(spark: SparkSession, arguments: Arguments) -> bool:
     """Check that the warehouse's objects exist, its data is fresh and the report returns rows."""
     findings = validate(_open(spark, arguments), arguments.as_of)
@@ -146,8 +181,8 @@ def _validate(spark: SparkSession, arguments: Arguments) -> bool:
 def _reconcile(spark: SparkSession, arguments: Arguments) -> bool:
     """Account for each day's raw rows in the fact table."""
     warehouse = _open_existing(spark, arguments)
-    tables = [warehouse.read(spec.layer, spec.name) for spec in (RAW_WEATHER, CITY_LIST, FACT_WEATHER)]
-    days = checkpoint(reconcile_facts(*tables))
+    cities, fact = (warehouse.read(spec.layer, spec.name) for spec in (CITY_LIST, FACT_WEATHER))
+    days = checkpoint(reconcile_facts(raw_history(warehouse, settle=False).read(), cities, without_recovered(fact)))
     _emit(days.orderBy("balanced", "call_date"), arguments)
     return days.where("NOT balanced").isEmpty()
 
@@ -194,6 +229,15 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
         raise SystemExit(f"{error} Add --data or --table.") from error
 
 
+def _service(arguments: Arguments) -> WeatherService:
+    return WeatherService(
+        arguments.url,
+        os.environ.get(ACCESS_KEY_VARIABLE),
+        max_simultaneous_requests=arguments.simultaneous,
+        max_requests_per_second=arguments.per_second,
+    )
+
+
 def _open(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return open_warehouse(spark, arguments.warehouse, arguments.prefix, arguments.marts_namespace)
 
@@ -235,7 +279,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, shown, clocked, retried, typed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    stored, shown, clocked, retried, typed, polled = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", type=_location, required=True, help="folder of the warehouse")
     stored.add_argument("--prefix", default="", help="put before the namespaces' names in the catalog")
     stored.add_argument("--marts-namespace", default="analytics")
@@ -245,6 +289,11 @@ def _parser() -> argparse.ArgumentParser:
     retried.add_argument("--retries", type=int, default=RETRIES)
     retried.add_argument("--retry-delay", type=_seconds, default=RETRY_DELAY, metavar="SECONDS")
     typed.add_argument("--strict", action="store_true", help="fail on a malformed number instead of staging a null")
+    polled.add_argument("--url", required=True, help=f"the service; its key is read from ${ACCESS_KEY_VARIABLE}")
+    polled.add_argument("--poll-list", required=True, help="Parquet table of the names to request")
+    polled.add_argument("--landing", required=True, help="folder for the responses")
+    polled.add_argument("--simultaneous", type=int, default=8, help="most requests at a time")
+    polled.add_argument("--per-second", type=float, help="most requests per second")
 
     parser = argparse.ArgumentParser("skyledger", description=skyledger.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -256,13 +305,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup, stored).add_argument("--history", help="Parquet rows of an earlier raw table")
 
-    poll = command(_poll, retried)
-    poll.add_argument("--url", required=True, help=f"the service; its key is read from ${ACCESS_KEY_VARIABLE}")
-    poll.add_argument("--poll-list", required=True, help="Parquet table of the names to request")
-    poll.add_argument("--landing", required=True, help="folder for the responses")
-    poll.add_argument("--simultaneous", type=int, default=8, help="most requests at a time")
-    poll.add_argument("--per-second", type=float, help="most requests per second")
+    poll = command(_poll, polled, retried)
     poll.add_argument("--forever", action="store_true", help="poll again at every full hour")
+    command(_collect, stored, polled, retried).add_argument("--hours", type=int, default=1, help="from the current one")
 
     hourly = command(_hourly, stored, retried, typed)
     hourly.add_argument("--landing", required=True, help="folder of landed responses")
@@ -281,7 +326,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look this often")
     stream.add_argument("--max-batch-bytes", type=int, help="cut a backlog into batches of about this size")
 
+    archive = command(_archive, stored)
+    archive.add_argument("--before", type=datetime.fromisoformat, required=True, help="the cut-off call time, in UTC")
+    archive.add_argument("--location", type=_location, help="folder of the archive; the first run decides")
+
     command(_compact, stored)
+    command(_quarantine, stored)
+    command(_recover, stored, shown)
+    command(_lineage, stored, shown)
     command(_validate, stored, clocked, shown)
     command(_reconcile, stored, shown)
     command(_report, stored, clocked, shown)

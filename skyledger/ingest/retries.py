@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from time import sleep
 from typing import TypeVar
@@ -24,15 +24,26 @@ RETRY_DELAY = timedelta(minutes=5)
 FAILED_ATTEMPTS = TableSpec("raw", "failed_attempts", "step string, attempt int, failed_at timestamp_ntz, error string")
 
 
+class Clock:
+    """The real time in UTC. A subclass lets a job run on another."""
+
+    def now(self) -> datetime:
+        return utc_now()
+
+    def wait(self, span: timedelta) -> None:
+        sleep(span.total_seconds())
+
+
 def with_retries(
     warehouse: Warehouse,
     step: str,
     action: Callable[[], Result],
     retries: int = RETRIES,
     delay: timedelta = RETRY_DELAY,
+    clock: Clock = Clock(),
 ) -> Result:
     """Call ``action``, and up to ``retries`` more times if it fails. Every failure is recorded; the last is raised."""
-    return retry(step, action, retries, delay, on_failure=partial(_record_failure, warehouse, step))
+    return retry(step, action, retries, delay, partial(_record_failure, warehouse, step, clock), clock)
 
 
 def retry(
@@ -41,6 +52,7 @@ def retry(
     retries: int = RETRIES,
     delay: timedelta = RETRY_DELAY,
     on_failure: Callable[[int, Exception], None] = lambda attempt, error: None,
+    clock: Clock = Clock(),
 ) -> Result:
     """``with_retries`` for a step that has no warehouse to record its failures in. They are logged."""
     for attempt in itertools.count(1):
@@ -51,12 +63,12 @@ def retry(
             on_failure(attempt, error)
             if attempt > retries:
                 raise
-        sleep(delay.total_seconds())
+        clock.wait(delay)
 
 
-def _record_failure(warehouse: Warehouse, step: str, attempt: int, error: Exception) -> None:
+def _record_failure(warehouse: Warehouse, step: str, clock: Clock, attempt: int, error: Exception) -> None:
     """Whatever broke the step may break this write too, which must not cost the step its retries."""
-    row = (step, attempt, utc_now(), f"{type(error).__name__}: {error}")
+    row = (step, attempt, clock.now(), f"{type(error).__name__}: {error}")
     try:
         warehouse.create_namespaces()
         warehouse.table(FAILED_ATTEMPTS).append(small_frame(warehouse.spark, [row], FAILED_ATTEMPTS.schema))

@@ -59,9 +59,9 @@ def stage(raw: DataFrame, columns: Collection[str] = tuple(FIELDS), strict: bool
     return extract_fields(raw, PAYLOAD, fields, strict).select(*ENVELOPE, *columns)
 
 
-def staging_view_sql(raw_table: str) -> str:
+def staging_view_sql(raw_table: str, strict: bool = False) -> str:
     """The full staging model over the named raw table, as the text of a view."""
-    return extract_fields_sql(raw_table, ENVELOPE, PAYLOAD, FIELDS)
+    return extract_fields_sql(raw_table, ENVELOPE, PAYLOAD, FIELDS, strict)
 
 
 def plausible(*columns: str) -> Column:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from skyledger.functions.json_text import as_written_sql, parse_object_sql
 from skyledger.functions.numbers import decimal_number_sql, whole_number_sql
 
+# How the error of a strict extraction begins.
+MALFORMED_NUMBER = "Malformed number for"
+
 
 class Kind(NamedTuple):
     """How a JSON value becomes a column: the type to parse it as, and SQL that converts the parsed value."""
@@ -73,11 +76,13 @@ def extract_fields(rows: DataFrame, column: str, fields: Mapping[str, Field], st
     return parsed.selectExpr("* EXCEPT (_document)", f"inline(array(struct({_conversions(column, fields, strict)})))")
 
 
-def extract_fields_sql(table: str, kept: Sequence[str], column: str, fields: Mapping[str, Field]) -> str:
+def extract_fields_sql(
+    table: str, kept: Sequence[str], column: str, fields: Mapping[str, Field], strict: bool = False
+) -> str:
     """``extract_fields`` as the text of a view. Readers who select only ``kept`` columns parse nothing."""
     names, document = ", ".join(kept), parse_object_sql(column, _members(fields.values()))
     parsed = f"SELECT {names}, {column}, {document} AS _document FROM {table}"
-    return f"SELECT {names}, {_conversions(column, fields)} FROM ({parsed})"
+    return f"SELECT {names}, {_conversions(column, fields, strict)} FROM ({parsed})"
 
 
 def _members(fields: Iterable[Field]) -> list[str]:
@@ -101,7 +106,7 @@ def _conversions(column: str, fields: Mapping[str, Field], strict: bool = False)
         if field.kind.keeps_literals:
             value = as_written_sql(value, column, _members([field]), field.value_in)
         if strict and field.is_number:
-            failure = f"raise_error(concat('Malformed number for {name}: ', {parsed}))"
+            failure = f"raise_error(concat('{MALFORMED_NUMBER} {name}: ', {parsed}))"
             value = f"IF({parsed} IS NULL, NULL, coalesce({value}, {failure}))"
         conversions.append(f"{value} AS `{name}`")
     return ", ".join(conversions)

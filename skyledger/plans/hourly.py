@@ -8,7 +8,7 @@ from skyledger.files import sole_writer
 from skyledger.functions.times import utc_now
 from skyledger.ingest.landed import ingest_responses
 from skyledger.models.star import MARTS, Models
-from skyledger.quality.suite import check_and_record
+from skyledger.quality.suite import Verdict, check_and_record
 from skyledger.session import checkpoint, run_together
 from skyledger.sources.city_csv import read_city_list
 from skyledger.sources.tables import read_landed
@@ -17,6 +17,7 @@ from skyledger.warehouse.marts import CITY_LIST, STAGED_READINGS, publish_models
 from skyledger.warehouse.raw import bootstrap
 from skyledger.warehouse.refresh import refreshed_marts
 from skyledger.warehouse.releases import publish_if_clean, screen
+from skyledger.warehouse.strict import typed_build
 
 
 def current_run_no() -> int:
@@ -48,13 +49,21 @@ def run_hourly_job(
             lambda: ingest_responses(warehouse, read_landed(spark, landing)),
             lambda: _replace_city_list(warehouse, city_csv),
         )
+        return rebuild_and_check(warehouse, run_no, changed_days_only, strict).passed
+
+
+def rebuild_and_check(
+    warehouse: Warehouse, run_no: int, changed_days_only: bool = False, strict: bool = False
+) -> Verdict:
+    """The second half of the hourly job, on the stored history and city list."""
+    with typed_build(warehouse, run_no, strict):
         if changed_days_only:
             with refreshed_marts(warehouse, strict) as refresh:
-                return check_and_record(warehouse, refresh.models, run_no).passed
+                return check_and_record(warehouse, refresh.models, run_no)
         staged = restage(warehouse, strict=strict).rows()
         publish_models(warehouse, staged)
         models = Models(staged, *[warehouse.read("analytics", mart) for mart in MARTS])
-        return check_and_record(warehouse, models, run_no).passed
+        return check_and_record(warehouse, models, run_no)
 
 
 def run_gated_rebuild(
@@ -66,7 +75,7 @@ def run_gated_rebuild(
     ``strict``, a malformed number fails the job.
     """
     run_no = current_run_no() if run_no is None else run_no
-    with sole_writer(warehouse.spark, warehouse.path(STAGED_READINGS)):
+    with sole_writer(warehouse.spark, warehouse.path(STAGED_READINGS)), typed_build(warehouse, run_no, strict):
         bootstrap(warehouse)
         staged, cities = restage(warehouse, strict=strict).rows(), warehouse.table(CITY_LIST).read()
         if screened:

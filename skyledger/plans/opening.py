@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 from skyledger.ingest import batches, landed, retries
 from skyledger.monitoring import volume
+from skyledger.plans import collecting
 from skyledger.quality import suite
 from skyledger.reports import export
 from skyledger.session import tune
 from skyledger.sources import city_csv
 from skyledger.streaming import conditions, health
-from skyledger.warehouse import compaction, dictionary, layout, marts, raw, releases
+from skyledger.warehouse import compaction, dictionary, layout, lineage, marts, raw, recovery, releases, strict
 from skyledger.warehouse.catalog import Warehouse
 
 # The tables that people read by name. Jobs register the others when they need them.
@@ -22,6 +23,11 @@ PUBLIC_TABLES = (
     landed.REJECTED_RESPONSES,
     retries.FAILED_ATTEMPTS,
     compaction.REMOVED_READINGS,
+    collecting.POLL_LOG,
+    strict.MALFORMED_READINGS,
+    strict.FAILED_BUILDS,
+    recovery.DROPPED_READINGS,
+    lineage.LINEAGE,
     layout.RAW_BY_CITY,
     marts.CITY_LIST,
     city_csv.REFUSED_EDITIONS,
@@ -51,6 +57,8 @@ def open_warehouse(
         warehouse.create_namespaces()
     for spec in stored:
         warehouse.table(spec)
+    if raw.RAW_WEATHER in stored:
+        raw.raw_history(warehouse, settle=False)
     has_releases = warehouse.holds(releases.RELEASES)
     if has_releases:
         releases.publish_release_views(warehouse)

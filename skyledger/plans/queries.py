@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.hourly import run_hourly_job
+from skyledger.ingest.landed import ingest_responses
+from skyledger.plans.hourly import rebuild_and_check, run_hourly_job
 from skyledger.plans.validation import validate
-from skyledger.session import run_together, scratch_folder
+from skyledger.session import run_together, scratch_folder, small_frame
 from skyledger.sources.city_csv import write_city_list
-from skyledger.sources.tables import SNAPSHOT_TIME, Inputs, read_table, table_path
+from skyledger.sources.tables import SNAPSHOT_TIME, Inputs, read_for_parsing, read_table, table_path
 from skyledger.warehouse.catalog import Warehouse
 from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER, publish_models
-from skyledger.warehouse.raw import bootstrap, import_history, scratch_with_history
+from skyledger.warehouse.raw import bootstrap, import_history, raw_history, scratch_with_history
+from skyledger.warehouse.strict import FAILED_BUILDS, quarantine_malformed
+
+_STRICT_RUN = "run_no int, raw_rows bigint, bad_rows bigint, status string, failed_checks int, fact_rows bigint"
 
 
 def hourly_elt_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -42,3 +47,32 @@ def validate_warehouse(
     )
     publish_models(warehouse)
     return empty.union(validate(warehouse, as_of).selectExpr("'built'", "*"))
+
+
+def strict_build_recovery(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Build strictly before and after quarantining malformed rows: on the history, then with the responses added.
+
+    Returns per run the raw rows, the malformed ones among them, the failed checks and the facts that readers see.
+    """
+    warehouse = scratch_with_history(read_table(spark, inputs, "raw_weather"))
+    warehouse.table(CITY_LIST).replace(read_table(spark, inputs, "cities"))
+    runs = [_strict_run(warehouse, 1)]
+    quarantine_malformed(warehouse)
+    runs.append(_strict_run(warehouse, 2))
+    ingest_responses(warehouse, read_for_parsing(spark, inputs, "api_responses"))
+    runs.append(_strict_run(warehouse, 3))
+    quarantine_malformed(warehouse)
+    runs.append(_strict_run(warehouse, 4))
+    return small_frame(spark, runs, _STRICT_RUN)
+
+
+def _strict_run(warehouse: Warehouse, run_no: int) -> tuple:
+    try:
+        outcome = 0, "built", rebuild_and_check(warehouse, run_no, strict=True).failed_checks
+    except SparkRuntimeException:
+        failure = warehouse.table(FAILED_BUILDS).read().where(f"run_no = {run_no}").first()
+        if failure is None:
+            raise
+        outcome = failure.bad_rows, "failed", None
+    facts = warehouse.table(FACT_WEATHER).read().count() if warehouse.holds(FACT_WEATHER) else None
+    return run_no, raw_history(warehouse).read().count(), *outcome, facts

@@ -38,6 +38,10 @@ def http_get(url: str, parameters: Mapping[str, str], timeout: float) -> tuple[i
         return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
 
 
+def _utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class WeatherService:
     """Where the service is, and how hard the whole cluster together may press it."""
@@ -48,6 +52,7 @@ class WeatherService:
     max_simultaneous_requests: int = 8
     max_requests_per_second: float | None = None
     transport: Transport = http_get
+    now: Callable[[], datetime] = _utc_now
 
     def __post_init__(self) -> None:
         if not self.access_key:
@@ -55,7 +60,7 @@ class WeatherService:
 
     def call(self, city_name: str) -> dict:
         """Ask about one city. A failed call is an outcome too, and no outcome holds the access key."""
-        outcome = {"called_at": datetime.now(UTC).replace(tzinfo=None)}
+        outcome = {"called_at": self.now()}
         parameters = {"access_key": self.access_key, "query": city_name}
         try:
             status_code, body = self.transport(self.url, parameters, self.timeout_seconds)

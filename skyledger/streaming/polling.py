@@ -31,12 +31,17 @@ def poll_once(poll_list: DataFrame, service: WeatherService, landing: str, now:
     """
     now = now or utc_now()
     hour = now.replace(minute=0, second=0, microsecond=0)
+    return land_poll(listed_names(poll_list, hour), service, landing, hour, now)
+
+
+def land_poll(names: DataFrame, service: WeatherService, landing: str, hour: datetime, now: datetime) -> str:
+    """Make one call per row of ``names``, unless ``hour`` has landed already, and return the hour's folder."""
     folder = f"{landing}/{hour:%Y-%m-%d/%H}"
-    if path_exists(poll_list.sparkSession, f"{folder}/_SUCCESS"):
+    if path_exists(names.sparkSession, f"{folder}/_SUCCESS"):
         log.info("The hour %s has been polled already", hour)
         return folder
     first_number = int(now.replace(tzinfo=UTC).timestamp()) * _CALLS_PER_POLL
-    requests = number_rows(listed_names(poll_list, hour), ["city_name"], "arrival_seq", after=first_number).rows
+    requests = number_rows(names, names.columns, "arrival_seq", after=first_number).rows
     fetch(requests, service).write.parquet(folder, mode="append")
     return folder
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.files import make_folder, path_exists, write_note
 from skyledger.session import scratch_folder, small_frame, tune
+from skyledger.warehouse.descriptions import Description
 
 LAYERS = ("raw", "staging", "analytics")
 
@@ -49,7 +50,8 @@ class Day(NamedTuple):
 class TableSpec:
     """What a table holds and how it is laid out.
 
-    ``version`` names a whole-number partition column, one value of which can be replaced at a time.
+    ``version`` names a whole-number partition column, one value of which can be replaced at a time. ``location`` is
+    for a table that lies outside the warehouse's folder.
     """
 
     layer: str
@@ -59,6 +61,8 @@ class TableSpec:
     day: Day | None = None
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    description: Description = Description("", {})
+    location: str | None = None
 
     @cached_property
     def column_types(self) -> dict[str, str]:
@@ -147,14 +151,16 @@ class Table:
         had_files = path_exists(self.spark, self.location)
         make_folder(self.spark, self.location)
         columns = [
-            f"`{name}` {data_type}" + (f" DEFAULT {spec.defaults[name]}" if name in spec.defaults else "")
+            f"`{name}` {data_type}"
+            + (f" DEFAULT {spec.defaults[name]}" if name in spec.defaults else "")
+            + _comment(spec.description.columns.get(name))
             for name, data_type in (spec.column_types | spec.partition_types).items()
         ]
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_types)})" if spec.partition_types else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet"
             f" OPTIONS (partitionOverwriteMode '{'dynamic' if spec.day else 'static'}')"
-            f" {partitioning} LOCATION {_quoted(self.location)}"
+            f" {partitioning}{_comment(spec.description.text)} LOCATION {_quoted(self.location)}"
         )
         if had_files and partitioning:
             self.spark.catalog.recoverPartitions(self.name)
@@ -226,7 +232,7 @@ class Warehouse:
 
     def path(self, spec: TableSpec) -> str:
         """The folder of a table's files."""
-        return f"{self.folder(spec.layer)}/{spec.name}"
+        return spec.location or f"{self.folder(spec.layer)}/{spec.name}"
 
     def holds(self, spec: TableSpec) -> bool:
         """Whether a table has ever been created, by this session or another."""
@@ -256,9 +262,13 @@ class Warehouse:
             return None
         return "view" if catalog.getTable(qualified).tableType == "VIEW" else "table"
 
-    def publish_view(self, layer: str, name: str, query: str) -> None:
-        """Create or replace a view in the catalog."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
+    def publish_view(self, layer: str, name: str, query: str, description: Description | None = None) -> None:
+        """Create or replace a view in the catalog. A ``description`` lists all the query's columns, in their order."""
+        comments = ""
+        if description:
+            columns = ", ".join(f"`{column}`{_comment(text)}" for column, text in description.columns.items())
+            comments = f"({columns}){_comment(description.text)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} {comments} AS {query}")
 
     def _name_of(self, layer: str) -> str:
         return self.marts_namespace if layer == "analytics" else layer
@@ -281,5 +291,9 @@ def _day_of(partition: str) -> date | None:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
+def _comment(text: str | None) -> str:
+    return f" COMMENT {_quoted(text)}" if text else ""
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,65 +12,13 @@ from skyledger.models.star import Models
 from skyledger.quality.suite import MODEL_CHECKS
 from skyledger.session import small_frame
 from skyledger.warehouse.catalog import TableSpec, Warehouse
+from skyledger.warehouse.descriptions import DESCRIPTIONS
 from skyledger.warehouse.marts import published_models
 
 _DECLARED = """model string, column_name string, position int, data_type string, description string,
                derived_from string, checks string"""
 DATA_DICTIONARY = TableSpec("analytics", "data_dictionary", f"{_DECLARED}, model_rows bigint, null_rows bigint")
 
-_MEASURES = {
-    "ingestion_timestamp": "When the reading was loaded, in UTC",
-    "temperature": "Air temperature in °C",
-    "feels_like": "Felt temperature in °C",
-    "humidity": "Relative humidity in percent",
-    "pressure": "Air pressure in hPa",
-    "wind_speed": "Wind speed in km/h",
-    "wind_direction": "Compass point that the wind comes from",
-    "precipitation": "Precipitation in mm",
-    "cloud_cover": "Percentage of the sky under cloud",
-    "uv_index": "Ultraviolet index",
-    "visibility": "Visibility in km",
-    "weather_description": "First of the service's descriptions of the weather",
-}
-
-DESCRIPTIONS = {
-    "stg_weather": {
-        "id": "Key of the raw row; a lower id is an earlier write",
-        "city_name": "Name of the city, as requested from the service",
-        "api_call_timestamp": "When the service was called, in UTC",
-        "country": "Country of the place that the service answered for, in the service's spelling",
-        "region": "Region of the place that the service answered for",
-        "latitude": "Degrees north of the place that the service answered for",
-        "longitude": "Degrees east of the place that the service answered for",
-        **_MEASURES,
-    },
-    "dim_cities": {
-        "city_id": "Key of the city in the hand-kept city list",
-        "city_name": "Name on the city list, which a requested name must equal exactly",
-        "country": "Country of the city, in the city list's spelling",
-        "latitude": "Degrees north, according to the city list",
-        "longitude": "Degrees east, according to the city list",
-    },
-    "dim_time": {
-        "time_id": "Key of the call instant: MD5 of its text",
-        "timestamp": "The call instant, in UTC",
-        "hour": "Hour of the day, 0 to 23",
-        "day": "Day of the month",
-        "month": "Month of the year, 1 to 12",
-        "year": "Calendar year",
-        "day_of_week": "Sunday 0 to Saturday 6",
-        "is_weekend": "Whether the day is a Saturday or a Sunday",
-        "month_name": "English name of the month, padded to 9 characters",
-        "day_name": "English name of the day, padded to 9 characters",
-    },
-    "fact_weather": {
-        "weather_id": "Key of the fact: MD5 of the raw id and the call time",
-        "city_id": "The reading's city in dim_cities",
-        "time_id": "The reading's call instant in dim_time",
-        **_MEASURES,
-    },
-}
-
 
 def derived_from(model: str, column: str) -> str:
     """The upstream columns, or the payload field, that a model's column is computed from."""
@@ -90,7 +38,7 @@ def describe_models(models: Models) -> DataFrame:
     for model, rows in models._asdict().items():
         for position, (name, data_type) in enumerate(rows.dtypes, 1):
             checks = sorted(check.name for check in MODEL_CHECKS if (check.model, check.column) == (model, name))
-            notes = DESCRIPTIONS[model].get(name), derived_from(model, name), ", ".join(checks) or None
+            notes = DESCRIPTIONS[model].columns.get(name), derived_from(model, name), ", ".join(checks) or None
             declared.append((model, name, position, data_type, *notes))
         filled = rows.selectExpr("count(*) AS model_rows", *[f"count(`{name}`) AS `{name}`" for name in rows.columns])
         counted.append(filled.unpivot("model_rows", None, "column_name", "filled").withColumn("model", F.lit(model)))

@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.files import path_exists, write_note
+from skyledger.files import path_exists, read_note, write_note
 from skyledger.functions.keys import fact_key
 from skyledger.models import star
-from skyledger.models.staging import call_time, stage, staging_view_sql
+from skyledger.models.staging import ENVELOPE, FIELDS, call_time, stage, staging_view_sql
 from skyledger.session import checkpoint, run_together
 from skyledger.sources.tables import spread_if_small
 from skyledger.warehouse.catalog import Day, Days, Table, TableSpec, Warehouse, days_of
-from skyledger.warehouse.raw import RAW_WEATHER, raw_table
+from skyledger.warehouse.descriptions import DESCRIPTIONS, Description
+from skyledger.warehouse.raw import raw_history
 
 STAGING_VIEW = "stg_weather"
 
-CITY_LIST = TableSpec("staging", "cities", schemas.CITIES)
+CITY_LIST = TableSpec("staging", "cities", schemas.CITIES, description=DESCRIPTIONS["cities"])
 
-DIM_CITIES = TableSpec("analytics", "dim_cities", schemas.CITIES)
+DIM_CITIES = TableSpec("analytics", "dim_cities", schemas.CITIES, description=DESCRIPTIONS["dim_cities"])
 
 DIM_TIME = TableSpec(
     "analytics",
@@ -30,6 +31,7 @@ DIM_TIME = TableSpec(
     """time_id string, timestamp timestamp_ntz, hour int, day int, month int, year int, day_of_week int,
        is_weekend boolean, month_name string, day_name string""",
     day=Day("call_date", "timestamp"),
+    description=DESCRIPTIONS["dim_time"],
 )
 
 # The fact's time key is a hash, so only the partition by day lets a report skip the history.
@@ -41,6 +43,7 @@ FACT_WEATHER = TableSpec(
        uv_index int, visibility int, weather_description string, ingestion_timestamp timestamp_ntz""",
     version="increment_no",
     day=Day("call_date", "api_call_timestamp"),
+    description=DESCRIPTIONS["fact_weather"],
 )
 
 MART_SPECS = (DIM_CITIES, DIM_TIME, FACT_WEATHER)
@@ -59,17 +62,33 @@ STAGED_READINGS = TableSpec(
 
 
 def restage(warehouse: Warehouse, days: Days | None = None, strict: bool = False) -> Table:
-    """Parse all raw rows, or those of some days, into ``STAGED_READINGS``. ``strict`` is as for ``stage``."""
-    raw, staged = raw_table(warehouse), warehouse.table(STAGED_READINGS)
+    """Parse all raw rows, or those of some days, into ``STAGED_READINGS``.
+
+    With ``strict``, any malformed number fails the job, also in a column that no mart needs.
+    """
+    raw, staged = raw_history(warehouse), warehouse.table(STAGED_READINGS)
     rows = raw.read() if days is None else spread_if_small(raw.read_days(days))
     # The raw files are laid out by the same day already.
-    staged.replace(stage(rows, star.FACT_MEASURES, strict), days=days, gather=False)
+    staged.replace(stage(rows, FIELDS if strict else star.FACT_MEASURES, strict), days=days, gather=False)
     return staged
 
 
 def publish_staging_view(warehouse: Warehouse) -> None:
-    """Publish staging as a view, which shows appended raw rows at once."""
-    warehouse.publish_view("staging", STAGING_VIEW, staging_view_sql(warehouse.table(RAW_WEATHER).name))
+    """Publish staging as a view of the whole history, which shows appended raw rows at once."""
+    strict = read_note(warehouse.spark, _typing_note(warehouse)).get("strict", False)
+    query = staging_view_sql(raw_history(warehouse, settle=False).relation_sql(), strict)
+    text, columns = DESCRIPTIONS[STAGING_VIEW]
+    description = Description(text, {name: columns[name] for name in (*ENVELOPE, *FIELDS)})
+    warehouse.publish_view("staging", STAGING_VIEW, query, description)
+
+
+def choose_view_typing(warehouse: Warehouse, strict: bool) -> None:
+    """Decide whether a malformed number fails readers of the staging view, from its next publication on."""
+    write_note(warehouse.spark, _typing_note(warehouse), strict=strict)
+
+
+def _typing_note(warehouse: Warehouse) -> str:
+    return f"{warehouse.folder('staging')}/{STAGING_VIEW}_typing.json"
 
 
 def publish_models(warehouse: Warehouse, staged: DataFrame | None = None) -> None:
@@ -78,7 +97,7 @@ def publish_models(warehouse: Warehouse, staged: DataFrame | None = None) -> Non
     Readers keep each old mart until its successor is computed. A caller that has staged the whole raw table
     already passes those rows, which saves parsing them again.
     """
-    readings = raw_table(warehouse).read() if staged is None else staged
+    readings = raw_history(warehouse).read() if staged is None else staged
     cities = warehouse.table(CITY_LIST).read()
     dim_cities, dim_time, fact = mart_tables(warehouse)
     _forget_built_days(warehouse)

@@ -8,15 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.ingest.batches import load_batches
 from skyledger.models import star
 from skyledger.models.staging import ingested_before, stage
 from skyledger.session import run_together, small_frame, store
 from skyledger.sources.tables import Inputs, read_for_parsing, read_table
 from skyledger.warehouse import layout, marts, releases
+from skyledger.warehouse.archive import archive_history, tier_sizes
 from skyledger.warehouse.catalog import Warehouse, is_one_of
 from skyledger.warehouse.compaction import compact_raw_table
 from skyledger.warehouse.dictionary import publish_dictionary
-from skyledger.warehouse.raw import bootstrap, import_history, rows_by_source, scratch_with_history
+from skyledger.warehouse.lineage import publish_lineage
+from skyledger.warehouse.raw import bootstrap, import_history, last_id, rows_by_source, scratch_with_history
+from skyledger.warehouse.recovery import recover_readings
 from skyledger.warehouse.refresh import refresh_marts
 
 
@@ -136,7 +140,38 @@ def city_time_range_read(
 
 def data_dictionary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the models, and document each of their columns with its type, meaning, origin, checks and nulls."""
+    return publish_dictionary(_built_warehouse(spark, inputs))
+
+
+def warehouse_lineage(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Publish the models, and tell for them and their sources what each is, is built from and is needed for."""
+    return publish_lineage(_built_warehouse(spark, inputs))
+
+
+def recover_dropped_readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Publish the models, add the dropped readings that their payload can repair, and return each one's outcome."""
+    return recover_readings(_built_warehouse(spark, inputs))
+
+
+def raw_history_archive(
+    spark: SparkSession,
+    inputs: Inputs,
+    first_cut_off: datetime = datetime(2024, 3, 4),
+    second_cut_off: datetime = datetime(2024, 3, 5),
+    location: str | None = None,
+) -> DataFrame:
+    """Archive old rows, load the queued documents, and archive twice more as in a retry. Returns the tiers' sizes."""
+    warehouse = scratch_with_history(read_table(spark, inputs, "raw_weather"))
+    last_id_before = last_id(warehouse)
+    archive_history(warehouse, first_cut_off, location)
+    load_batches(warehouse, read_for_parsing(spark, inputs, "load_documents"))
+    archive_history(warehouse, second_cut_off)
+    archive_history(warehouse, second_cut_off)
+    return tier_sizes(warehouse, last_id_before)
+
+
+def _built_warehouse(spark: SparkSession, inputs: Inputs) -> Warehouse:
     warehouse = scratch_with_history(read_table(spark, inputs, "raw_weather"))
     warehouse.table(marts.CITY_LIST).replace(read_table(spark, inputs, "cities"))
     marts.publish_models(warehouse)
-    return publish_dictionary(warehouse)
+    return warehouse

@@ -9,7 +9,9 @@ from __future__ import annotations
 import functools
 import logging
 from collections.abc import Callable, Sequence
-from typing import Concatenate
+from dataclasses import replace
+from datetime import date, datetime
+from typing import Concatenate, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from skyledger.models.staging import call_date, call_time
 from skyledger.operators.grouping import first_per_key
 from skyledger.operators.ordered import number_rows
 from skyledger.session import run_together
-from skyledger.warehouse.catalog import Day, Table, TableSpec, Warehouse
+from skyledger.warehouse.catalog import Day, Days, Table, TableSpec, Warehouse, is_one_of
+from skyledger.warehouse.descriptions import DESCRIPTIONS
 from skyledger.warehouse.rewrite import Rewrite
 
 log = logging.getLogger(__name__)
@@ -40,7 +43,46 @@ RAW_WEATHER = TableSpec(
     day=Day("call_date", "api_call_timestamp"),
     sort_by=("city_name",),
     defaults={"source": f"'{DEFAULT_SOURCE}'", "ingestion_timestamp": "convert_timezone('UTC', localtimestamp())"},
+    description=DESCRIPTIONS["raw_weather"],
 )
+RAW_ARCHIVE = TableSpec("raw", "raw_archive", schemas.RAW_WEATHER, day=RAW_WEATHER.day, sort_by=RAW_WEATHER.sort_by)
+
+
+class History(NamedTuple):
+    """The live raw table and its archive, if it has one, read as one table.
+
+    ``moving_before`` is the cut-off of an unfinished move, during which a row may lie in both. It is read once.
+    """
+
+    live: Table
+    archive: Table | None = None
+    moving_before: datetime | None = None
+
+    @property
+    def tiers(self) -> list[Table]:
+        return [self.live, self.archive] if self.archive else [self.live]
+
+    def relation_sql(self) -> str:
+        """What to select from for all rows."""
+        if not self.archive:
+            return self.live.name
+        not_live = f" LEFT ANTI JOIN {self.live.name} USING (id)" if self.moving_before else ""
+        return f"(SELECT * FROM {self.live.name} UNION ALL SELECT * FROM {self.archive.name}{not_live})"
+
+    def read(self) -> DataFrame:
+        """All rows, with their ``call_date``."""
+        return self.live.spark.sql(f"SELECT * FROM {self.relation_sql()}") if self.archive else self.live.read()
+
+    def read_days(self, days: Days) -> DataFrame:
+        """The rows of the given days."""
+        return self.read().where(is_one_of(RAW_WEATHER.day.name, days))
+
+    def file_fingerprints(self) -> dict[date | None, int]:
+        """Per day, a number that changes with every write to it in either tier."""
+        combined = {}
+        for tier in self.tiers:
+            combined |= {day: value ^ combined.get(day, 0) for day, value in tier.file_fingerprints().items()}
+        return combined
 
 
 def bootstrap(warehouse: Warehouse) -> Table:
@@ -51,15 +93,44 @@ def bootstrap(warehouse: Warehouse) -> Table:
 
 def raw_table(warehouse: Warehouse) -> Table:
     """The raw table, after finishing a rewrite of it that a crash has interrupted."""
-    rewrite = raw_rewrite(warehouse)
+    return _settled(warehouse, RAW_WEATHER)
+
+
+def raw_history(warehouse: Warehouse, settle: bool = True) -> History:
+    """Both tiers. Unless ``settle`` is off, as for callers that must not write, interrupted rewrites are finished."""
+    table = functools.partial(_settled, warehouse) if settle else warehouse.table
+    note = read_note(warehouse.spark, _archive_note(warehouse, "location"))
+    if not note:
+        return History(table(RAW_WEATHER))
+    cut_off = read_note(warehouse.spark, _archive_note(warehouse, "move")).get("before")
+    archive = table(replace(RAW_ARCHIVE, location=note["location"]))
+    return History(table(RAW_WEATHER), archive, cut_off and datetime.fromisoformat(cut_off))
+
+
+def note_archive_location(warehouse: Warehouse, location: str) -> None:
+    """Tell all later jobs where the archive is."""
+    write_note(warehouse.spark, _archive_note(warehouse, "location"), location=location)
+
+
+def note_archive_move(warehouse: Warehouse, cut_off: datetime | None) -> None:
+    """Tell all later jobs that the rows before ``cut_off`` are being moved, or with None that the move is over."""
+    write_note(warehouse.spark, _archive_note(warehouse, "move"), before=cut_off and cut_off.isoformat())
+
+
+def _archive_note(warehouse: Warehouse, subject: str) -> str:
+    return f"{warehouse.path(RAW_ARCHIVE)}_{subject}.json"
+
+
+def _settled(warehouse: Warehouse, tier: TableSpec) -> Table:
+    rewrite = raw_rewrite(warehouse, tier)
     if rewrite.resume():
         rewrite.forget()
-    return warehouse.table(RAW_WEATHER)
+    return warehouse.table(tier)
 
 
-def raw_rewrite(warehouse: Warehouse) -> Rewrite:
+def raw_rewrite(warehouse: Warehouse, tier: TableSpec = RAW_WEATHER) -> Rewrite:
     """The rewrite that maintenance jobs use. It is forgotten once applied, so one step serves them all."""
-    return Rewrite(warehouse, RAW_WEATHER, step="maintenance")
+    return Rewrite(warehouse, tier, step="maintenance")
 
 
 def writes_raw_table[**P, R](job: Callable[Concatenate[Warehouse, P], R]) -> Callable[Concatenate[Warehouse, P], R]:
@@ -91,13 +162,13 @@ def import_history(warehouse: Warehouse, rows: DataFrame) -> Table:
     Ids that are stored already are skipped, so an import can be repeated. The payloads are shuffled only if a look
     at the ids has found such rows, or a look at the times has shown that they would end up in many small files.
     """
-    table = raw_table(warehouse)
-    stored_ids = table.read().select("id")
+    history = raw_history(warehouse)
+    table, stored_ids = history.live, history.read().select("id")
     highest_before, highest_offered, overlaps, scattered = run_together(
         warehouse.spark,
         lambda: last_id(warehouse),
         lambda: _highest_id(rows),
-        lambda: table.days() and not stored_ids.join(rows, "id", "left_semi").isEmpty(),
+        lambda: any(map(Table.days, history.tiers)) and not stored_ids.join(rows, "id", "left_semi").isEmpty(),
         lambda: table.would_scatter(rows),
     )
     _reserve_ids_up_to(warehouse, max(highest_before, highest_offered))
@@ -118,7 +189,7 @@ def scratch_with_history(rows: DataFrame) -> Warehouse:
 def last_id(warehouse: Warehouse) -> int:
     """A number that no stored id exceeds. It is noted beside the table, which is scanned only if the note is lost."""
     note = read_note(warehouse.spark, _id_note(warehouse))
-    return note["last_id"] if note else _highest_id(warehouse.table(RAW_WEATHER).read())
+    return note["last_id"] if note else _highest_id(raw_history(warehouse, settle=False).read())
 
 
 def _reserve_ids_up_to(warehouse: Warehouse, highest: int) -> None:
@@ -145,14 +216,14 @@ def append_unseen(
     Ids rise along ``order`` and are reserved before they are used, so a failed load leaves a gap and never a
     clash. Only the key columns of the offers' own days are read from the history.
     """
-    table = raw_table(warehouse)
+    history = raw_history(warehouse)
     extent = offers.agg(F.count("*"), F.collect_set(call_date()), F.min(call_time()), F.max(call_time()))
     offered, days, earliest, latest = extent.first()
     if not offered:
         log.info("No readings were offered")
         return offers.withColumn("id", F.lit(None).cast("bigint"))
 
-    stored = table.read_days(days).where(call_time().between(moment(earliest), moment(latest)))
+    stored = history.read_days(days).where(call_time().between(moment(earliest), moment(latest)))
     if offered <= MAX_BROADCAST_OFFERS:
         # A few late readings can span the whole history. This keeps all its other keys out of the shuffle.
         key_hash = F.xxhash64(*NATURAL_KEY)
@@ -163,8 +234,8 @@ def append_unseen(
     winners, inserted = number_rows(unseen, order, "id", after)
     if inserted:
         _reserve_ids_up_to(warehouse, after + inserted)
-        table.append(as_raw_rows(winners))
-    log.info("Inserted %d of %d offered readings into %s", inserted, offered, table.name)
+        history.live.append(as_raw_rows(winners))
+    log.info("Inserted %d of %d offered readings into %s", inserted, offered, history.live.name)
     return winners
 
 

@@ -30,7 +30,7 @@ from skyledger.warehouse.marts import (
     rebuilt_facts,
     restage,
 )
-from skyledger.warehouse.raw import raw_table
+from skyledger.warehouse.raw import raw_history
 
 # Stands in for the history wherever only its names matter.
 NAMES_BY_DAY = TableSpec("staging", "names_by_day", "city_name string, day timestamp_ntz", day=Day("call_date", "day"))
@@ -57,7 +57,7 @@ def refresh_marts(warehouse: Warehouse) -> Refresh:
 @contextmanager
 def refreshed_marts(warehouse: Warehouse, strict: bool = False) -> Iterator[Refresh]:
     """``refresh_marts`` with more work on the rebuilt days. If that work raises, the next refresh has them again."""
-    raw, cities, names = raw_table(warehouse), warehouse.table(CITY_LIST).read(), warehouse.table(NAMES_BY_DAY)
+    raw, cities, names = raw_history(warehouse), warehouse.table(CITY_LIST).read(), warehouse.table(NAMES_BY_DAY)
     dim_cities, dim_time, fact = mart_tables(warehouse)
     built_files, built_ids = _read_fingerprints(warehouse)
 

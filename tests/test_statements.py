@@ -40,6 +40,8 @@ STATEMENTS = {
     warehouse.gated_mart_publish: "release_outcomes",
     warehouse.raw_dedup_compaction: "compacted_readings",
     warehouse.city_time_range_read: "city_time_range",
+    warehouse.recover_dropped_readings: "dropped_reading_outcomes",
+    warehouse.raw_history_archive: "tier_sizes",
     warehouse.data_dictionary: "model_null_counts",
     plans.validate_warehouse: "validation_outcomes",
     quality.quality_suite: "quality_suite",
