@@ -1,11 +1,13 @@
 """Archiving, recovery, strict builds, lineage and retried polls. All readings and the access key are made up."""
 
 import json
+import uuid
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from skyledger.cli import ACCESS_KEY_VARIABLE, CHECKS_FAILED, main
 from skyledger.ingest.batches import load_batches
 from skyledger.ingest.retries import FAILED_ATTEMPTS
 from skyledger.plans.collecting import POLL_LOG, collect_hours
@@ -151,3 +153,20 @@ def test_an_hour_is_given_up_after_its_retries_and_the_next_one_loads(spark, war
     failures = warehouse.table(FAILED_ATTEMPTS).read().where("error LIKE '%access key%'").select("step", "attempt")
     assert_same_rows(failures, [(f"fetch {START}", 1), (f"fetch {START}", 2), (f"fetch {at(hours=1)}", 1)])
     assert raw_history(warehouse).read().count() == 1
+
+
+def test_the_commands_find_the_archive_from_a_blank_catalog(spark, warehouse, tmp_path, monkeypatch):
+    def run(*words):
+        return main([*words, "--warehouse", warehouse.location, "--prefix", f"blank_{uuid.uuid4().hex}_"], spark)
+
+    misspelt = (6, "ash", '{"location": {"name": "Ash"}}', at(days=-2), START, None)
+    fill(warehouse, [*AGES, reading(5, "Ash", at(days=-1), humidity="N/A"), misspelt])
+    assert run("archive", "--before", "2024-03-01", "--location", str(tmp_path / "cold")) == run("quarantine") == 0
+    marts.publish_models(warehouse)
+    assert run("recover") == run("reconcile") == run("lineage", "--output", str(tmp_path / "lineage")) == 0
+    counts = dict(spark.read.parquet(str(tmp_path / "lineage")).select("object_name", "row_count").collect())
+    assert (counts["raw_weather"], counts["stg_weather"], counts["fact_weather"]) == (3, 5, 4)
+
+    monkeypatch.delenv(ACCESS_KEY_VARIABLE, raising=False)
+    inputs = "--poll-list", f"{write_snapshot(tmp_path, {})}/poll_list.parquet", "--landing", str(tmp_path / "landed")
+    assert run("collect", "--url", "http://weather.invalid", "--retries", "0", *inputs) == CHECKS_FAILED
