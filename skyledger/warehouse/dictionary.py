@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.models.staging import FIELDS, PAYLOAD
-from skyledger.models.star import Models
 from skyledger.quality.suite import MODEL_CHECKS
 from skyledger.session import small_frame
 from skyledger.warehouse.catalog import TableSpec, Warehouse
 from skyledger.warehouse.descriptions import DESCRIPTIONS
-from skyledger.warehouse.marts import published_models
+from skyledger.warehouse.marts import CITY_LIST, published_models
+from skyledger.warehouse.raw import RAW_WEATHER, raw_history
 
 _DECLARED = """model string, column_name string, position int, data_type string, description string,
                derived_from string, checks string"""
 DATA_DICTIONARY = TableSpec("analytics", "data_dictionary", f"{_DECLARED}, model_rows bigint, null_rows bigint")
 
 
-def derived_from(model: str, column: str) -> str:
-    """The upstream columns, or the payload field, that a model's column is computed from."""
+def derived_from(model: str, column: str) -> str | None:
+    """The upstream columns, or the payload field, that a model's column is computed from; None for a source's."""
+    if model in (RAW_WEATHER.name, CITY_LIST.name):
+        return None
     call_time = "stg_weather.api_call_timestamp"
     if model == "stg_weather":
         return f"raw_weather.{PAYLOAD}:{FIELDS[column].path}" if column in FIELDS else f"raw_weather.{column}"
@@ -32,10 +35,10 @@ def derived_from(model: str, column: str) -> str:
     return f"stg_weather.id, {call_time}" if column == "weather_id" else f"stg_weather.{column}"
 
 
-def describe_models(models: Models) -> DataFrame:
+def describe_models(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model and column. Each model is read once."""
     declared, counted = [], []
-    for model, rows in models._asdict().items():
+    for model, rows in models.items():
         for position, (name, data_type) in enumerate(rows.dtypes, 1):
             checks = sorted(check.name for check in MODEL_CHECKS if (check.model, check.column) == (model, name))
             notes = DESCRIPTIONS[model].columns.get(name), derived_from(model, name), ", ".join(checks) or None
@@ -43,7 +46,7 @@ def describe_models(models: Models) -> DataFrame:
         filled = rows.selectExpr("count(*) AS model_rows", *[f"count(`{name}`) AS `{name}`" for name in rows.columns])
         counted.append(filled.unpivot("model_rows", None, "column_name", "filled").withColumn("model", F.lit(model)))
     return (
-        small_frame(models.stg_weather.sparkSession, declared, _DECLARED)
+        small_frame(spark, declared, _DECLARED)
         .join(reduce(DataFrame.unionByName, counted), ["model", "column_name"])
         .withColumn("null_rows", F.col("model_rows") - F.col("filled"))
         .select(DATA_DICTIONARY.columns)
@@ -51,7 +54,11 @@ def describe_models(models: Models) -> DataFrame:
 
 
 def publish_dictionary(warehouse: Warehouse) -> DataFrame:
-    """Replace the stored dictionary by that of the published models, and return it."""
+    """Replace the stored dictionary by that of the raw history, the city list and the models, and return it."""
     table = warehouse.table(DATA_DICTIONARY)
-    table.replace(describe_models(published_models(warehouse)))
+    sources = {
+        RAW_WEATHER.name: raw_history(warehouse, settle=False).read().select(RAW_WEATHER.columns),
+        CITY_LIST.name: warehouse.table(CITY_LIST).read(),
+    }
+    table.replace(describe_models(warehouse.spark, sources | published_models(warehouse)._asdict()))
     return table.read()

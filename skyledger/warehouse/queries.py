@@ -139,7 +139,7 @@ def city_time_range_read(
 
 
 def data_dictionary(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Publish the models, and document each of their columns with its type, meaning, origin, checks and nulls."""
+    """Publish the models, and document their and their sources' columns: type, meaning, origin, checks and nulls."""
     return publish_dictionary(_built_warehouse(spark, inputs))
 
 
