@@ -64,7 +64,12 @@ def find_candidates(sets: DataFrame) -> Candidates:
     A set's anchor is the most popular set that it meets in a table. Popularity counts how often a set's half keys
     occur, so among many near copies the anchor is the one that is closest to all others.
     """
-    entries = store(_table_entries(sets))
+    return form_teams(_table_entries(sets))
+
+
+def form_teams(entries: DataFrame) -> Candidates:
+    """The candidates for rows of ``bucket``, ``node`` and the node's ``popularity``."""
+    entries = store(entries)
     leader = F.max(F.struct("popularity", "node")).alias("leader")
     leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("uses"))
     led = salted_join(entries.select("bucket", "node"), leaders.where("uses > 1"), ["bucket"])

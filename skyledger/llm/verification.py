@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.crowds import split_crowd
 from skyledger.llm.tasks import owners_of, run_starts
 from skyledger.operators.components import lowest_connected
 from skyledger.operators.joins import look_up
@@ -19,39 +20,63 @@ ship_with_tasks(__name__)
 TILE_SHINGLES = 2**18
 _MIN_SET_SIZE = 256
 _SHINGLES_AT_ONCE = 4096
+# While one side of a grid has at most this many tiles, its work is linear in its sets.
+_MAX_SHORT_SIDE = 4
 
 
 def confirmed_links(
     members: DataFrame, neighbours: DataFrame, percent: int, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """Links ``a``-``b`` that connect the same sets as all candidate pairs that are ``percent`` similar.
+    """Links ``a``-``b``, confirmed on full sets, that connect every candidate pair that is ``percent`` similar.
 
     ``members`` has ``node``, ``anchor``, ``n_shingles`` and ``shingles``. Each is first compared with its anchor
     alone. Those that pass are connected and need not meet each other, which settles a large group of near copies in
-    linear time. The others meet their whole team, and neighbouring teams meet each other.
+    linear time. The others meet their whole team, and neighbouring teams meet each other. Where both sides of such
+    a meeting are large, its sets first form new teams by their rarest shingles, which loses no link.
     """
+    settled, meetings = _settle(members, neighbours, percent, tile_shingles)
+    grids = _grids(meetings, tile_shingles)
+    is_crowd = F.least("rows", "columns") > _MAX_SHORT_SIDE
+    links = settled.union(_links_in_tiles(meetings, grids.where(~is_crowd), percent))
+    if grids.where(is_crowd).isEmpty():
+        return links
 
-    def at(host: str, rows: DataFrame) -> DataFrame:
-        return rows.select("node", F.col(host).alias("host"), "n_shingles", "shingles")
+    in_crowds = look_up(meetings.select("host", "node"), grids.where(is_crowd), ["host"]).select("node").distinct()
+    crowd = members.drop("anchor").join(store(in_crowds), "node", "left_semi")
+    teams = split_crowd(crowd, percent)
+    settled, meetings = _settle(store(crowd.join(teams.members, "node")), teams.neighbours, percent, tile_shingles)
+    return links.union(settled).union(_links_in_tiles(meetings, _grids(meetings, tile_shingles), percent))
+
+
+def _settle(members: DataFrame, neighbours: DataFrame, percent: int, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The links of members with their anchors, and the meetings that remain: who ``visits`` or lives at a ``host``."""
+
+    def at(host: str, rows: DataFrame, visits: bool) -> DataFrame:
+        return rows.select("node", F.col(host).alias("host"), "n_shingles", "shingles", F.lit(visits).alias("visits"))
 
     followers = members.where("node <> anchor")
-    settled = store(_links_between(at("node", members), at("anchor", followers), percent, tile_shingles))
+    with_anchors = at("node", members, visits=False).union(at("anchor", followers, visits=True))
+    settled = store(_links_in_tiles(with_anchors, _grids(with_anchors, tile_shingles), percent))
     unsettled = followers.join(settled.selectExpr("b AS node"), "node", "left_anti")
     guests = look_up(members, store(neighbours.withColumnRenamed("guest", "anchor")), ["anchor"])
-    visitors = at("anchor", unsettled).union(at("host", guests))
-    return settled.union(_links_between(at("anchor", members), visitors, percent, tile_shingles))
+    visitors = at("anchor", unsettled, visits=True).union(at("host", guests, visits=True))
+    return settled, at("anchor", members, visits=False).union(visitors)
 
 
-def _links_between(residents: DataFrame, visitors: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    """Compare each host's visitors with its residents. A tile reports at most one link for each of its sets."""
-    sets = residents.withColumn("visits", F.lit(False)).union(visitors.withColumn("visits", F.lit(True)))
+def _grids(meetings: DataFrame, tile_shingles: int) -> DataFrame:
+    """For each host with both residents and visitors, the ``rows`` and ``columns`` of tiles that these fill."""
     visits, size = F.col("visits"), F.greatest("n_shingles", F.lit(_MIN_SET_SIZE))
-    grids = sets.groupBy("host").agg(
+    grids = meetings.groupBy("host").agg(
         F.ceil(F.sum(F.when(~visits, size)) / tile_shingles).alias("rows"),
         F.ceil(F.sum(F.when(visits, size)) / tile_shingles).alias("columns"),
     )
+    return store(grids.dropna())
+
+
+def _links_in_tiles(meetings: DataFrame, grids: DataFrame, percent: int) -> DataFrame:
+    """Compare visitors with residents at the hosts of ``grids``. A tile reports at most one link for each set."""
     tiled = (
-        look_up(sets, store(grids.dropna()), ["host"])
+        look_up(meetings, grids, ["host"])
         .withColumn("own", F.expr("pmod(xxhash64(node), if(visits, columns, rows))"))
         .withColumn("other", F.expr("explode(sequence(0, if(visits, rows, columns) - 1))"))
         .selectExpr("host", "if(visits, array(other, own), array(own, other)) AS tile", "visits", "node", "shingles")

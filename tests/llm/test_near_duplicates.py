@@ -8,8 +8,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from skyledger.llm import queries
+from skyledger.llm import queries, verification
 from skyledger.llm.banding import Banding, find_candidates
+from skyledger.llm.crowds import split_crowd
 from skyledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from skyledger.session import small_frame
 from tests.comparison import assert_same_rows, rows_of
@@ -56,6 +57,37 @@ def test_crowds_chains_and_shared_passages_are_exact_in_small_tiles(spark, many_
     assert_same_rows(groups, all_pairs_groups(rows, width=5, percent=80))
 
 
+def test_strangers_with_a_common_passage_take_linear_work(spark, monkeypatch):
+    rng, tiles, compare = random.Random(17), [], verification._links_in_tiles
+    passage = prose(rng, 100)
+    texts = [f"{passage} {prose(rng, rng.randint(16, 30))}" for _ in range(1_000)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[:200]]))
+
+    def counted(meetings, grids, percent):
+        tiles.extend(row.rows * row.columns for row in grids.collect())
+        return compare(meetings, grids, percent)
+
+    monkeypatch.setattr(verification, "_links_in_tiles", counted)
+    groups = near_duplicate_groups(table(spark, "documents", rows), Similarity(tile_shingles=2**12))
+    assert_same_rows(groups, all_pairs_groups(rows, width=5, percent=80))
+    assert sum(tiles) < len(rows) / 2
+
+
+def test_a_split_crowd_still_covers_every_similar_pair(spark):
+    rng = random.Random(18)
+    sets = [set(rng.sample(range(24), rng.randint(16, 22))) for _ in range(300)]
+    sets = [own | {100 * (node + 1) + extra for extra in range(rng.randrange(6))} for node, own in enumerate(sets)]
+    # 16 of 20 are exactly enough, with the other four on one side or on both.
+    sets += [set(range(-20, 0)), set(range(-16, 0)), set(range(-50, -32)), set(range(-48, -30))]
+    rows = [(node, len(own), np.array(sorted(own)).tobytes()) for node, own in enumerate(sets)]
+    members, neighbours = split_crowd(small_frame(spark, rows, "node long, n_shingles long, shingles binary"), 80)
+    anchors, meetings = dict(rows_of(members)), set(map(frozenset, rows_of(neighbours)))
+    pairs = itertools.combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(similar) > 100 and len(anchors) < len(sets)
+    assert all(anchors[a] == anchors[b] or frozenset((anchors[a], anchors[b])) in meetings for a, b in similar)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rng = random.Random(6)
     text, other = prose(rng, 200), prose(rng, 50)
