@@ -71,7 +71,7 @@ def load_batches(warehouse: Warehouse, documents: DataFrame) -> Load:
     loadable = look_up(offered.drop("problem"), refused, ["batch_id"], "left_anti")
     payloads = documents.selectExpr("document_seq", "document_json AS api_response")
     order = ["batch_id", "document_seq"]
-    new = append_unseen(warehouse, loadable, order, lambda winners: winners.join(payloads, "document_seq"))
+    new = append_unseen(warehouse, loadable, order, lambda winners: winners.rows.join(payloads, "document_seq"))
 
     batches, now = checkpoint(_batch_counts(offered, new)), moment(utc_now())
     outcomes = dict(batches.groupBy("status").count().collect())

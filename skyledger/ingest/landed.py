@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.ingest.responses import CALL_COLUMNS, documents, verdicts, with_document
 from skyledger.operators.joins import look_up
+from skyledger.operators.ordered import Numbered
 from skyledger.session import checkpoint, run_together
 from skyledger.warehouse.catalog import Day, TableSpec, Warehouse, days_of
 from skyledger.warehouse.raw import append_unseen, too_long
@@ -54,8 +55,8 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     call_time = "called_at AS api_call_timestamp"
     offers = judged.where("reason IS NULL").selectExpr("arrival_seq", "city_name", call_time)
 
-    def as_raw_rows(winners: DataFrame) -> DataFrame:
-        bodies = look_up(responses, winners.select("arrival_seq", "id"), ["arrival_seq"])
+    def as_raw_rows(winners: Numbered) -> DataFrame:
+        bodies = look_up(responses, winners.rows.select("arrival_seq", "id"), ["arrival_seq"], table_rows=winners.size)
         return with_document(bodies.select("id", *CALL_COLUMNS, "body").distinct()).selectExpr(
             "id", "city_name", "document_json AS api_response", call_time, "called_at AS ingestion_timestamp"
         )

@@ -32,14 +32,19 @@ _BYTES_PER_FIELD = 8
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Broadcast ``table`` if its measured size allows, and otherwise use ``salted_join``.
 
-    ``table`` is read twice, and has no nested columns.
+    ``table`` has no nested columns. It is read twice, unless it has no text and its ``table_rows`` are known.
     """
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    if _size_in_memory(table) <= limit:
+    if _size_in_memory(table, table_rows) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, keys_from)
 
@@ -64,10 +69,12 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_memory(table: DataFrame) -> int:
+def _size_in_memory(table: DataFrame, known_rows: int | None) -> int:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in table.dtypes if data_type == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    fixed_bytes = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)
+    if known_rows is not None and not texts:
+        return known_rows * fixed_bytes
+    return table.agg(F.sum(sum(texts, F.lit(fixed_bytes)))).first()[0] or 0
 
 
 def _tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -21,7 +21,7 @@ from skyledger.files import read_note, sole_writer, write_note
 from skyledger.functions.times import moment
 from skyledger.models.staging import call_date, call_time
 from skyledger.operators.grouping import first_per_key
-from skyledger.operators.ordered import number_rows
+from skyledger.operators.ordered import Numbered, number_rows
 from skyledger.session import run_together
 from skyledger.warehouse.catalog import Day, Days, Table, TableSpec, Warehouse, is_one_of
 from skyledger.warehouse.descriptions import DESCRIPTIONS
@@ -206,7 +206,7 @@ def _highest_id(rows: DataFrame) -> int:
 
 @writes_raw_table
 def append_unseen(
-    warehouse: Warehouse, offers: DataFrame, order: Sequence[str], as_raw_rows: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, offers: DataFrame, order: Sequence[str], as_raw_rows: Callable[[Numbered], DataFrame]
 ) -> DataFrame:
     """Append the first offer of each reading that is not stored yet, and return those offers with their new ``id``.
 
@@ -231,12 +231,12 @@ def append_unseen(
     stored_keys = stored.select(NATURAL_KEY).distinct()
     unseen = first_per_key(offers, NATURAL_KEY, order).join(stored_keys, NATURAL_KEY, "left_anti")
     after = last_id(warehouse)
-    winners, inserted = number_rows(unseen, order, "id", after)
-    if inserted:
-        _reserve_ids_up_to(warehouse, after + inserted)
+    winners = number_rows(unseen, order, "id", after)
+    if winners.size:
+        _reserve_ids_up_to(warehouse, after + winners.size)
         history.live.append(as_raw_rows(winners))
-    log.info("Inserted %d of %d offered readings into %s", inserted, offered, history.live.name)
-    return winners
+    log.info("Inserted %d of %d offered readings into %s", winners.size, offered, history.live.name)
+    return winners.rows
 
 
 def rows_by_source(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import joins
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import MAX_BROADCAST_SETTING, look_up, salted_join
 from skyledger.session import small_frame
 from tests.comparison import assert_same_rows, plan_of
 from tests.rows import session_settings
@@ -41,3 +41,11 @@ def test_a_third_of_the_rows_are_spread_over_the_tasks(spark, partitions, other)
 def test_rows_without_a_busy_key_are_not_salted(spark, count):
     joined = salted_join(spark.range(count), spark.range(5), ["id"])
     assert "_salt" not in plan_of(joined) and joined.count() == min(count, 5)
+
+
+@pytest.mark.parametrize(("count", "is_broadcast"), [(10, True), (1_000, False)])
+def test_a_table_of_known_length_is_not_read_to_be_measured(spark, count, is_broadcast):
+    unreadable = spark.range(count).where("assert_true(id < 0) IS NULL")
+    with session_settings(spark, {MAX_BROADCAST_SETTING: "1000"}):
+        joined = look_up(spark.range(5), unreadable, ["id"], table_rows=count)
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
