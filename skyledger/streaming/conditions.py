@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, HOUR, count_of, interval, start_of_hour
 from skyledger.models.staging import NAMED_AND_TIMED, call_time, stage
+from skyledger.operators.joins import look_up
 from skyledger.reports.totals import TOTAL_COLUMNS, mean_temperature, merged_totals, temperature_totals
+from skyledger.session import checkpoint
 from skyledger.streaming.job import StreamJob
-from skyledger.warehouse.catalog import Day, Days, TableSpec, Warehouse, days_of
+from skyledger.warehouse.catalog import Day, Days, TableSpec, Warehouse
 from skyledger.warehouse.rewrite import Rewrite
 
 _LATEST_MEASURES = ("temperature", "humidity", "wind_speed", "weather_description")
@@ -36,12 +38,17 @@ def latest_conditions_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Keep one row per city: its reading with the newest call time, and of those the first write."""
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        # Only each city's newest payload of the batch is parsed.
-        arrived = stage(_newest_per_city(batch), _LATEST_MEASURES).select(LATEST_CONDITIONS.columns)
+        arrived = stage(last_calls(batch), _LATEST_MEASURES).select(LATEST_CONDITIONS.columns)
         table = warehouse.table(LATEST_CONDITIONS)
         Rewrite(warehouse, LATEST_CONDITIONS, batch_no).run(lambda: _newest_per_city(arrived.union(table.read())))
 
-    return StreamJob(warehouse, LATEST_CONDITIONS.name, raw.where(NAMED_AND_TIMED), upsert, reads_batch_once=True)
+    return StreamJob(warehouse, LATEST_CONDITIONS.name, raw.where(NAMED_AND_TIMED), upsert, caches_batch=False)
+
+
+def last_calls(raw: DataFrame) -> DataFrame:
+    """The rows of each city's newest call time. They are found by name and time, so that no payload is sorted."""
+    newest = raw.groupBy("city_name").agg(F.max(call_time()).alias("api_call_timestamp"))
+    return look_up(raw, checkpoint(newest), newest.columns, "left_semi")
 
 
 def _newest_per_city(readings: DataFrame) -> DataFrame:
@@ -51,18 +58,25 @@ def _newest_per_city(readings: DataFrame) -> DataFrame:
 
 def temperature_windows_job(warehouse: Warehouse, cities: DataFrame, raw: DataFrame) -> StreamJob:
     """Keep each known city's temperature statistics for the 24 hours before every full hour."""
+    city_key, call_day = F.xxhash64("city_name"), F.col("call_hour").cast("date")
 
-    def merged_windows(batch: DataFrame, days: Days) -> DataFrame:
+    def merged_windows(batch: DataFrame, days: Days, city_count: int) -> DataFrame:
         hours = batch.groupBy("city_name", "call_hour").agg(*temperature_totals())
         added = day_long_windows(hours.join(cities.select("city_name").distinct(), "city_name", "left_semi"))
-        stored = warehouse.table(TEMPERATURE_WINDOWS).read_days(days)
-        windows = added.union(stored.select(added.columns)).groupBy("city_name", "window_end")
-        return windows.agg(*merged_totals()).select("*", mean_temperature())
+        stored = warehouse.table(TEMPERATURE_WINDOWS).read_days(days).withColumn("city_key", city_key)
+        called = batch.select(city_key.alias("city_key")).distinct()
+        # The windows of cities that the batch does not mention are copied without a shuffle.
+        touched, untouched = (
+            look_up(stored, called, ["city_key"], how, table_rows=city_count).select(added.columns)
+            for how in ("left_semi", "left_anti")
+        )
+        merged = added.union(touched).groupBy("city_name", "window_end").agg(*merged_totals())
+        return merged.unionByName(untouched).select("*", mean_temperature())
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        called = days_of(batch, "call_hour")
-        days = called | {day + DAY for day in called if day < date.max}
-        Rewrite(warehouse, TEMPERATURE_WINDOWS, batch_no).run(lambda: merged_windows(batch, days), days)
+        called, city_count = batch.agg(F.collect_set(call_day), F.count_distinct(city_key)).first()
+        days = {*called, *(day + DAY for day in called if day < date.max)}
+        Rewrite(warehouse, TEMPERATURE_WINDOWS, batch_no).run(lambda: merged_windows(batch, days, city_count), days)
 
     readings = stage(raw.where(NAMED_AND_TIMED), ["temperature"])
     by_hour = readings.select("city_name", start_of_hour(call_time()).alias("call_hour"), "temperature")

@@ -71,7 +71,7 @@ def quality_monitor_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     def replace(hours: DataFrame, _: int) -> None:
         warehouse.table(HOURLY_QUALITY).replace(hours)
 
-    return StreamJob(warehouse, HOURLY_QUALITY.name, counts, replace, output_mode="complete", reads_batch_once=True)
+    return StreamJob(warehouse, HOURLY_QUALITY.name, counts, replace, output_mode="complete", caches_batch=False)
 
 
 def feed_sessions_job(warehouse: Warehouse, raw: DataFrame, max_age: timedelta = MAX_AGE) -> StreamJob:

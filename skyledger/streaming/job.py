@@ -37,7 +37,7 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[DataFrame, int], None]
     output_mode: str = "append"
-    reads_batch_once: bool = False
+    caches_batch: bool = True
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Look for new files at the given interval or, without one, handle those not seen yet and stop."""
@@ -46,7 +46,7 @@ class StreamJob:
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.location}/streams/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(self.apply if self.reads_batch_once else self._apply_cached)
+            .foreachBatch(self._apply_cached if self.caches_batch else self.apply)
             .start()
         )
 

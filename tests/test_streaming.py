@@ -16,7 +16,7 @@ from skyledger.streaming.job import read_landing
 from skyledger.streaming.replay import Feed, replay, with_delivery
 from skyledger.warehouse.marts import CITY_LIST, MART_SPECS, publish_models
 from skyledger.warehouse.raw import import_history, last_id
-from tests.comparison import assert_matches_sql, assert_same_rows, connect
+from tests.comparison import assert_matches_sql, assert_same_rows, connect, plan_of
 from tests.rows import at, city, reading, table, write_rows
 
 
@@ -104,6 +104,24 @@ def test_latest_conditions(warehouse, raw, assert_stored, tmp_path):
     assert_stored(conditions.LATEST_CONDITIONS)
 
 
+def test_the_last_calls_are_found_without_sorting_payloads(spark):
+    times = [("Ash", 1), ("Ash", 2), ("Ash", 2), ("Elm", 1)]
+    rows = [reading(raw_id, name, at(hours=hour)) for raw_id, (name, hour) in enumerate(times)]
+    last = conditions.last_calls(table(spark, "raw_weather", rows))
+    assert "Sort" not in plan_of(last)
+    assert_same_rows(last.select("id"), [(1,), (2,), (3,)])
+
+
+def test_a_late_reading_changes_only_the_windows_of_its_city(spark, warehouse):
+    rows = [reading(1, "Ash", at(), temperature=1), reading(2, "Elm", at(), temperature=5)]
+    rows += [reading(raw_id, "Ash", at(minutes=raw_id), temperature=4) for raw_id in (3, 4)]
+    cities = table(spark, "cities", [city(1, "Ash"), city(2, "Elm")])
+    feed = Feed(table(spark, "raw_weather", rows), "id")
+    replay(partial(conditions.temperature_windows_job, warehouse, cities), feed, runs=2)
+    windows = warehouse.table(conditions.TEMPERATURE_WINDOWS).read().select("city_name", "readings", "avg_temp")
+    assert_same_rows(windows, [("Ash", 3, 3.0), ("Elm", 1, 5.0)] * 24)
+
+
 def test_temperature_windows(warehouse, raw, cities, assert_stored, tmp_path):
     run_with_a_crash(partial(conditions.temperature_windows_job, warehouse, cities), tmp_path, raw)
     assert_stored(conditions.TEMPERATURE_WINDOWS, ["temp_count", "temp_sum"])
