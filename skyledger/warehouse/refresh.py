@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.files import read_note, write_note
@@ -38,6 +38,14 @@ NAMES_BY_DAY = TableSpec("staging", "names_by_day", "city_name string, day times
 Fingerprints = Mapping[date | None, int]
 
 
+class _Sources(NamedTuple):
+    """Fingerprints of each day's raw files and city ids, and of the city list that gave those ids."""
+
+    files: Fingerprints
+    ids: Fingerprints
+    city_list: int | None
+
+
 class Refresh(NamedTuple):
     """The days that were rebuilt, and the whole models as they are stored now."""
 
@@ -59,17 +67,20 @@ def refreshed_marts(warehouse: Warehouse, strict: bool = False) -> Iterator[Refr
     """``refresh_marts`` with more work on the rebuilt days. If that work raises, the next refresh has them again."""
     raw, cities, names = raw_history(warehouse), warehouse.table(CITY_LIST).read(), warehouse.table(NAMES_BY_DAY)
     dim_cities, dim_time, fact = mart_tables(warehouse)
-    built_files, built_ids = _read_fingerprints(warehouse)
+    built, listed = _read_sources(warehouse), cities.groupBy("city_name", "city_id").count()
 
-    files = raw.file_fingerprints()
-    vanished = (dim_time.days() | fact.days() | names.days() | set(built_files)) - set(files)
-    reloaded = _differing(files, built_files) | vanished
+    files, (city_list,) = run_together(warehouse.spark, raw.file_fingerprints, listed.agg(_fingerprint(listed)).first)
+    vanished = (dim_time.days() | fact.days() | names.days() | set(built.files)) - set(files)
+    reloaded = _differing(files, built.files) | vanished
     seen = raw.read_days(reloaded).select("city_name", start_of_day(call_time()).alias("day")).distinct()
     names.replace(seen, days=reloaded)
-    ids = _id_fingerprints(names.read(), cities)
-    days = reloaded | _differing(ids, built_ids) | (names.days() ^ warehouse.table(STAGED_READINGS).days())
+    # Under the same city list, only a day with other rows can have other ids.
+    doubtful = reloaded if city_list == built.city_list else reloaded | set(files)
+    ids = {day: value for day, value in built.ids.items() if day in files and day not in doubtful}
+    ids |= _id_fingerprints(names.read_days(doubtful), listed)
+    days = reloaded | _differing(ids, built.ids) | (names.days() ^ warehouse.table(STAGED_READINGS).days())
 
-    _write_fingerprints(warehouse, {day: value for day, value in files.items() if day not in days}, ids)
+    _write_sources(warehouse, _Sources({day: value for day, value in files.items() if day not in days}, ids, city_list))
     history = restage(warehouse, days, strict)
     staged = history.read_days(days)
     run_together(
@@ -80,24 +91,31 @@ def refreshed_marts(warehouse: Warehouse, strict: bool = False) -> Iterator[Refr
         lambda: publish_staging_view(warehouse),
     )
     yield Refresh(days, star.Models(history.rows(), dim_cities.rows(), dim_time.rows(), fact.rows()))
-    _write_fingerprints(warehouse, files, ids)
+    _write_sources(warehouse, _Sources(files, ids, city_list))
 
 
-def _id_fingerprints(names: DataFrame, cities: DataFrame) -> Fingerprints:
+def _id_fingerprints(names: DataFrame, listed: DataFrame) -> Fingerprints:
     """Per day, a number that changes when the city list gives one of the day's names other ids, or more copies."""
-    listed = cities.groupBy("city_name", "city_id").count()
-    by_day = names.join(listed, "city_name").groupBy("call_date")
-    return dict(by_day.agg(F.bit_xor(F.xxhash64(*listed.columns))).collect())
+    return dict(names.join(listed, "city_name").groupBy("call_date").agg(_fingerprint(listed)).collect())
+
+
+def _fingerprint(distinct_rows: DataFrame) -> Column:
+    return F.coalesce(F.bit_xor(F.xxhash64(*distinct_rows.columns)), F.lit(0))
 
 
 def _differing(left: Fingerprints, right: Fingerprints) -> set[date | None]:
     return {day for day, _ in left.items() ^ right.items()}
 
 
-def _read_fingerprints(warehouse: Warehouse) -> list[Fingerprints]:
+def _read_sources(warehouse: Warehouse) -> _Sources:
     note = read_note(warehouse.spark, built_days_note(warehouse))
-    return [{day and date.fromisoformat(day): value for day, value in note.get(kind, [])} for kind in ("files", "ids")]
+
+    def by_day(kind: str) -> Fingerprints:
+        return {day and date.fromisoformat(day): value for day, value in note.get(kind, [])}
+
+    return _Sources(by_day("files"), by_day("ids"), note.get("city_list"))
 
 
-def _write_fingerprints(warehouse: Warehouse, files: Fingerprints, ids: Fingerprints) -> None:
-    write_note(warehouse.spark, built_days_note(warehouse), files=list(files.items()), ids=list(ids.items()))
+def _write_sources(warehouse: Warehouse, sources: _Sources) -> None:
+    files, ids = list(sources.files.items()), list(sources.ids.items())
+    write_note(warehouse.spark, built_days_note(warehouse), files=files, ids=ids, city_list=sources.city_list)

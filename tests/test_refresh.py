@@ -5,6 +5,7 @@ import pytest
 from skyledger.models import star
 from skyledger.models.staging import stage
 from skyledger.warehouse import marts
+from skyledger.warehouse import refresh as refreshing
 from skyledger.warehouse.catalog import Table
 from skyledger.warehouse.compaction import compact_raw_table
 from skyledger.warehouse.raw import import_history, raw_table
@@ -55,6 +56,20 @@ def test_an_edit_of_the_city_list_rebuilds_the_days_of_the_names_that_it_changes
     assert refresh([CITIES[0], city(None, "Elm")]) == {SECOND, THIRD}
 
 
+def test_an_unchanged_city_list_meets_only_the_names_of_reloaded_days(spark, warehouse, refresh, monkeypatch):
+    joined, fingerprints = [], refreshing._id_fingerprints
+
+    def recorded(names, listed):
+        joined.append({row.call_date for row in names.collect()})
+        return fingerprints(names, listed)
+
+    monkeypatch.setattr(refreshing, "_id_fingerprints", recorded)
+    import_history(warehouse, table(spark, "raw_weather", [reading(0, "Elm", at(hours=5))]))
+    assert refresh() == {FIRST}
+    assert refresh([CITIES[0], city(20, "Elm"), CITIES[2]]) == {FIRST, SECOND}
+    assert joined == [{FIRST}, {FIRST, SECOND, THIRD, None}]
+
+
 def test_rows_that_compaction_removes_leave_the_marts(warehouse, refresh):
     compact_raw_table(warehouse)
     assert refresh() == {THIRD, None}
