@@ -13,7 +13,14 @@ from skyledger.session import checkpoint, run_together
 from skyledger.sources.city_csv import read_city_list
 from skyledger.sources.tables import read_landed
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.marts import CITY_LIST, STAGED_READINGS, publish_models, publish_staging_view, restage
+from skyledger.warehouse.marts import (
+    CITY_LIST,
+    STAGED_READINGS,
+    publish_models,
+    publish_staging_view,
+    restage,
+    writing_marts,
+)
 from skyledger.warehouse.raw import bootstrap
 from skyledger.warehouse.refresh import refreshed_marts
 from skyledger.warehouse.releases import publish_if_clean, screen
@@ -56,7 +63,7 @@ def rebuild_and_check(
     warehouse: Warehouse, run_no: int, changed_days_only: bool = False, strict: bool = False
 ) -> Verdict:
     """The second half of the hourly job, on the stored history and city list."""
-    with typed_build(warehouse, run_no, strict):
+    with writing_marts(warehouse), typed_build(warehouse, run_no, strict):
         if changed_days_only:
             with refreshed_marts(warehouse, strict) as refresh:
                 return check_and_record(warehouse, refresh.models, run_no)

@@ -9,7 +9,7 @@ from skyledger.models.staging import stage
 from skyledger.models.star import FACT_MEASURES
 from skyledger.streaming.job import StreamJob
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.marts import REBUILD, beyond_rebuild, merge_increment
+from skyledger.warehouse.marts import REBUILD, beyond_rebuild, merge_increment, writing_marts
 
 
 def ingest_job(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
@@ -21,6 +21,7 @@ def star_schema_job(warehouse: Warehouse, cities: DataFrame, raw: DataFrame) ->
     """Merge each batch of raw rows into the marts, as an increment of its own beside any rebuild."""
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        merge_increment(warehouse, beyond_rebuild(warehouse, batch), cities, REBUILD + 1 + batch_no)
+        with writing_marts(warehouse):
+            merge_increment(warehouse, beyond_rebuild(warehouse, batch), cities, REBUILD + 1 + batch_no)
 
     return StreamJob(warehouse, "star_schema", stage(raw, FACT_MEASURES), merge)

@@ -5,11 +5,13 @@ A rebuild is increment 0, and replaces all increments before it.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.files import path_exists, read_note, write_note
+from skyledger.files import path_exists, read_note, sole_writer, write_note
 from skyledger.functions.keys import fact_key
 from skyledger.models import star
 from skyledger.models.staging import ENVELOPE, FIELDS, call_time, stage, staging_view_sql
@@ -162,6 +164,11 @@ def mart_tables(warehouse: Warehouse) -> list[Table]:
     return [warehouse.table(spec) for spec in MART_SPECS]
 
 
+def writing_marts(warehouse: Warehouse) -> AbstractContextManager[None]:
+    """Refuse a second writer of this namespace's marts. A merge during a rebuild would store its facts twice."""
+    return sole_writer(warehouse.spark, warehouse.path(FACT_WEATHER))
+
+
 def built_days_note(warehouse: Warehouse) -> str:
     """Where a refresh notes what it built each day from."""
     return f"{warehouse.path(FACT_WEATHER)}_built_days.json"

@@ -15,7 +15,7 @@ from skyledger.operators.joins import look_up
 from skyledger.operators.json_fields import STRING, Field, extract_fields
 from skyledger.session import store
 from skyledger.warehouse.catalog import TableSpec, Warehouse
-from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER, beyond_rebuild, merge_increment
+from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER, beyond_rebuild, merge_increment, writing_marts
 from skyledger.warehouse.raw import NATURAL_KEY, raw_history
 
 # The fact's increment for recovered readings, apart from those of rebuilds and streams.
@@ -42,7 +42,8 @@ def recover_readings(warehouse: Warehouse) -> DataFrame:
     cities, outcomes = warehouse.table(CITY_LIST).read(), warehouse.table(DROPPED_READINGS)
     repaired = store(repair_dropped(raw_history(warehouse).read(), cities))
     is_recovered = F.col("status") == "recovered"
-    merge_increment(warehouse, beyond_rebuild(warehouse, repaired.where(is_recovered)), cities, RECOVERED)
+    with writing_marts(warehouse):
+        merge_increment(warehouse, beyond_rebuild(warehouse, repaired.where(is_recovered)), cities, RECOVERED)
     added = {
         "known_name": F.col("city_name"),
         "call_time": call_time(),

@@ -11,15 +11,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from skyledger.files import Locked, sole_writer
-from skyledger.plans.hourly import run_gated_rebuild, run_hourly_job
+from skyledger.plans.hourly import rebuild_and_check, run_gated_rebuild, run_hourly_job
 from skyledger.plans.queries import hourly_elt_run
 from skyledger.plans.validation import validate
 from skyledger.quality.suite import CHECK_RESULTS, CHECK_VERDICTS
 from skyledger.session import shared_folder
 from skyledger.statements import statement
+from skyledger.streaming.loading import star_schema_job
 from skyledger.warehouse.catalog import Warehouse
-from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER, publish_models
+from skyledger.warehouse.marts import CITY_LIST, FACT_WEATHER, publish_models, writing_marts
 from skyledger.warehouse.raw import RAW_WEATHER, import_history
+from skyledger.warehouse.recovery import recover_readings
 from tests.comparison import assert_same_rows, connect, rows_of
 from tests.rows import START, at, city, reading, response, table, write_rows
 
@@ -105,6 +107,20 @@ def test_a_second_writer_is_refused_unless_the_first_one_died(spark, warehouse):
     assert import_history(warehouse, rows).read().count() == 1 and not abandoned.exists()
 
 
+def test_no_job_touches_marts_that_another_is_writing(spark, warehouse):
+    rows = table(spark, "raw_weather", [reading(1, "Ash", START)])
+    import_history(warehouse, rows)
+    stream = star_schema_job(warehouse, table(spark, "cities", [city(1, "Ash")]), rows)
+    with writing_marts(warehouse):
+        with pytest.raises(Locked):
+            rebuild_and_check(warehouse, run_no=1)
+        with pytest.raises(Locked):
+            stream.apply(stream.rows, 0)
+        with pytest.raises(Locked):
+            recover_readings(warehouse)
+    assert not warehouse.holds(FACT_WEATHER)
+
+
 def outcomes(warehouse, as_of):
     return {name: (outcome, amount) for name, outcome, amount in rows_of(validate(warehouse, as_of))}
 
