@@ -1,13 +1,14 @@
 """Small made-up cases on the edges of a query's rules, with results worked out by hand."""
 
 from skyledger.cities.editions import row_history
+from skyledger.monitoring import queries as monitoring
 from skyledger.monitoring.coverage import coverage_by_name, poll_gaps
 from skyledger.quality.conflicts import conflicting_measures
-from skyledger.reports.queries import country_calendar_rollup
+from skyledger.reports import queries as reports
 from skyledger.schemas import CITIES
 from skyledger.session import small_frame
 from tests.comparison import assert_same_rows
-from tests.rows import START, at, city, reading, table, write_snapshot
+from tests.rows import START, at, city, reading, response, table, write_snapshot
 
 
 def test_due_hours_begin_at_the_next_full_hour_and_overlapping_entries_count_once(spark):
@@ -55,4 +56,65 @@ def test_a_null_country_is_not_the_grand_total_and_a_null_id_matches_nothing(spa
         (0, None, None, None, None, 3, 1, 4.0, 2.0, 6.0),
     ]
     snapshot = write_snapshot(tmp_path, {"raw_weather": readings, "cities": cities})
-    assert_same_rows(country_calendar_rollup(spark, snapshot), expected)
+    assert_same_rows(reports.country_calendar_rollup(spark, snapshot), expected)
+
+
+def test_wind_bands_start_at_their_multiple_of_ten_and_end_at_fifty(spark, tmp_path):
+    winds = [("N", 0), (" n ", 9.9), ("N", 10), ("NNW", 75), ("N", -1), ("NORTH", 5)]
+    readings = [reading(n, "Ash", START, wind_dir=point, wind_speed=speed) for n, (point, speed) in enumerate(winds)]
+    snapshot = write_snapshot(tmp_path, {"raw_weather": readings, "cities": [city(1, "Ash")]})
+    expected = [(1, "N", 0, 2, 0.5), (1, "N", 10, 1, 0.25), (1, "NNW", 50, 1, 0.25)]
+    assert_same_rows(reports.wind_rose(spark, snapshot), expected)
+
+
+def test_conditions_lose_case_and_spaces_but_not_tabs(spark, tmp_path):
+    lists = [["Fog"], [" FOG ", "Rain"], ["fog"], ["fog\t"], [" "], []]
+    readings = [reading(n, "Ash", START, weather_descriptions=texts) for n, texts in enumerate(lists)]
+    shares = reports.condition_shares(spark, write_snapshot(tmp_path, {"raw_weather": readings}))
+    assert_same_rows(shares, [(None, "fog", 3, 0.75), (None, "fog\t", 1, 0.25)])
+
+
+def test_extremes_include_the_limits_and_ties_go_to_the_lower_id(spark, tmp_path):
+    values = [("Ash", 60), ("Ash", 61), ("Elm", 60), ("Elm", -90), ("Elm", -91)]
+    readings = [reading(n, name, START, temperature=value) for n, (name, value) in enumerate(values)]
+    snapshot = write_snapshot(tmp_path, {"raw_weather": readings, "cities": [city(1, "Ash"), city(2, "Elm")]})
+    ranks = [("warmest", 1, 1, 60.0), ("warmest", 2, 2, 60.0), ("coldest", 1, 2, -90.0), ("coldest", 2, 1, 60.0)]
+    assert_same_rows(reports.daily_extreme_cities(spark, snapshot), [(START.date(), *rank) for rank in ranks])
+
+
+def test_yesterday_may_be_half_an_hour_off_and_the_earlier_call_wins_a_tie(spark, tmp_path):
+    times = {1: at(hours=1), 2: START, 3: at(hours=24.5), 4: at(hours=25.5, microseconds=1)}
+    readings = [reading(n, "Ash", time, temperature=n * n) for n, time in times.items()]
+    changes = reports.day_over_day_change(spark, write_snapshot(tmp_path, {"raw_weather": readings}))
+    assert_same_rows(changes, [(3, 9.0, 2, 4.0, 5.0), *[(n, float(n * n), None, None, None) for n in (1, 2, 4)]])
+
+
+def test_two_hours_or_a_dry_reading_end_a_spell_but_a_negative_one_does_not(spark, tmp_path):
+    amounts = [(0, 1), (0, 9), (1, -1), (1.5, 2), (3.5, 3), (4, 0), (4.5, 4)]
+    readings = [reading(n, "Ash", at(hours=hour), precip=amount) for n, (hour, amount) in enumerate(amounts)]
+    spells = [(0, 1.5, 2, 2.0), (3.5, 3.5, 1, 3.0), (4.5, 4.5, 1, 4.0)]
+    expected = [("Ash", at(hours=first), at(hours=last), *rest) for first, last, *rest in spells]
+    assert_same_rows(reports.rain_spells(spark, write_snapshot(tmp_path, {"raw_weather": readings})), expected)
+
+
+def test_a_feed_is_stuck_from_three_hours_on_and_an_incomplete_reading_changes_nothing(spark, tmp_path):
+    same = {"temperature": 5, "humidity": 40, "pressure": 1000, "wind_speed": 3}
+    calls = [("Ash", START), ("Ash", at(hours=3)), ("Elm", START), ("Elm", at(hours=3, microseconds=-1))]
+    readings = [reading(n, *call, **same) for n, call in enumerate(calls)]
+    readings.append(reading(9, "Ash", at(hours=1), temperature=7))
+    runs = monitoring.stuck_feed_runs(spark, write_snapshot(tmp_path, {"raw_weather": readings}))
+    assert_same_rows(runs, [(0, "Ash", START, at(hours=3), 2, 5.0)])
+
+
+def test_an_outage_takes_three_failures_and_a_repeated_row_is_one(spark, tmp_path):
+    statuses = [400, 599, 500, 200, 500, 500]
+    calls = [response(n, "Ash", at(hours=n), status=status) for n, status in enumerate(statuses)]
+    outages = monitoring.api_outage_episodes(spark, write_snapshot(tmp_path, {"api_responses": [*calls, calls[-1]]}))
+    assert_same_rows(outages, [(0, "Ash", START, at(hours=2), 3, at(hours=3))])
+
+
+def test_lags_may_be_negative_are_late_from_two_hours_on_and_are_not_interpolated(spark, tmp_path):
+    hour = 3_600_000_000
+    readings = [(n, "Ash", None, at(hours=-lag), START, None) for n, lag in enumerate([-1, 1, 2, 30])]
+    lags = monitoring.ingestion_lag(spark, write_snapshot(tmp_path, {"raw_weather": readings}))
+    assert_same_rows(lags, [(None, START.date(), 4, 2, hour, 30 * hour, 30 * hour)])
