@@ -84,6 +84,9 @@ def _links_in_tiles(meetings: DataFrame, grids: DataFrame, percent: int) -> Data
 
     def links_in(tile: pa.Table) -> pa.Table:
         sides = tile.filter(pc.invert(tile["visits"])), tile.filter(tile["visits"])
+        # Sets are dealt whole, so a few long ones leave some rows and columns of their grid empty.
+        if not all(map(len, sides)):
+            return pa.table({"a": tile["node"][:0], "b": tile["node"][:0]})
         shared, total = _overlaps(*(side["shingles"] for side in sides))
         rows, columns = np.nonzero(100 * shared >= percent * (total - shared))
         nodes = np.concatenate([side["node"].to_numpy() for side in sides])

@@ -57,6 +57,17 @@ def test_crowds_chains_and_shared_passages_are_exact_in_small_tiles(spark, many_
     assert_same_rows(groups, all_pairs_groups(rows, width=5, percent=80))
 
 
+@pytest.mark.parametrize(("words", "tile_shingles"), [(280_000, verification.TILE_SHINGLES), (6_000, 2**10)])
+def test_near_copies_that_each_exceed_a_tile_are_linked(spark, words, tile_shingles):
+    rng = random.Random(19)
+    text = prose(rng, words)
+    rows = list(enumerate([text, edited(rng, text, 20), prose(rng, 50)]))
+    expected = all_pairs_groups(rows, width=5, percent=80)
+    assert all(size > tile_shingles and first == 0 for _, size, first, _ in expected[:2])
+    groups = near_duplicate_groups(table(spark, "documents", rows), Similarity(tile_shingles=tile_shingles))
+    assert_same_rows(groups, expected)
+
+
 def test_strangers_with_a_common_passage_take_linear_work(spark, monkeypatch):
     rng, tiles, compare = random.Random(17), [], verification._links_in_tiles
     passage = prose(rng, 100)
