@@ -3,6 +3,9 @@
 A candidate is a long token shortly after a sensitive word. Zstandard is primed with a dictionary of identifiers and
 compresses the text around the candidate once with it and once without. A name that is made of known parts, or that
 the code uses elsewhere, adds few bytes. A random key adds about as many as it has, and is reported as ``novel``.
+
+Each such token passes the sensitive context on to the next, so a list of keys is measured to its end. The body of a
+private key and a JSON Web Token are reported whole if any part is novel, as other parts may be short or repetitive.
 """
 
 from __future__ import annotations
@@ -45,6 +48,10 @@ COMMON_IDENTIFIERS = tuple(
 _SENSITIVE = r"(?i)passw|passphrase|pwd|secret|token|key|credential|bearer|authoriz|auth[^o]|signature|session"
 _SENSITIVE_REACH = 40
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_PRIVATE_KEY = r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s*+((?:\s*+(?!-----)\S)++)(?=\s*+-----END)"
+_WEB_TOKEN = rf"(?=eyJ){_TOKEN.pattern}(?:\.\.?[A-Za-z0-9+/_-]+={{0,2}})+"
+# The one group that takes part in a match holds what may be a single secret.
+_VALUE = re.compile(f"{_PRIVATE_KEY}|({_WEB_TOKEN}|{_TOKEN.pattern})")
 # A plain word or number is no candidate.
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 _IDENTIFIER_PART = re.compile(r"[A-Z]?[a-z]{4,24}|[A-Z]{4,24}")
@@ -107,18 +114,21 @@ class Scanner:
         return len(self._compressor.compress(text.encode()))
 
     def _novel_spans(self, text: str) -> Iterator[Span]:
-        sensitive = re.compile(_SENSITIVE, re.ASCII)
-
-        def is_candidate(token: re.Match) -> bool:
-            near = sensitive.search(text, max(token.start() - _SENSITIVE_REACH, 0), token.start())
-            return bool(near and _MIXED.search(token[0]))
-
+        candidates = list(_candidates(text))
         # Candidates are blanked in the surroundings, or a key that is set twice would explain itself.
-        blanked = _TOKEN.sub(lambda token: " " * len(token[0]) if is_candidate(token) else token[0], text)
-        for token in filter(is_candidate, _TOKEN.finditer(text)):
+        kept, covered = [], 0
+        for start, end in candidates:
+            kept += [text[covered:start], " " * (end - start)]
+            covered = end
+        blanked = "".join([*kept, text[covered:]])
+
+        def is_novel(token: re.Match) -> bool:
             start, end = token.span()
             before, after = blanked[max(start - _CONTEXT, 0) : start], blanked[end : end + _CONTEXT]
-            if self.novelty(before, token[0], after) >= self._min_novelty:
+            return bool(_MIXED.search(token[0])) and self.novelty(before, token[0], after) >= self._min_novelty
+
+        for start, end in candidates:
+            if any(map(is_novel, _TOKEN.finditer(text, start, end))):
                 yield NOVEL, start, end
 
 
@@ -155,6 +165,17 @@ def frequent_identifiers(docs: DataFrame, count: int = 2_000) -> list[str]:
     return [part for part, _ in reversed(counts.where("count > 1").orderBy(F.desc("count"), "col").take(count))]
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each mixed value that shortly follows a sensitive word, or a chain of values that does."""
+    sensitive, reached = re.compile(_SENSITIVE, re.ASCII), -1
+    for value in _VALUE.finditer(text):
+        start, end = value.span(value.lastindex)
+        if start <= reached or sensitive.search(text, max(value.start() - _SENSITIVE_REACH, 0), start):
+            reached = end + _SENSITIVE_REACH
+            if _MIXED.search(text, start, end):
+                yield start, end
+
+
 def _suspects(texts: pa.Array) -> dict[int, str]:
     """The texts in which anything could be found, by row. One pass of an automaton clears all others."""
     triggers = "|".join(f"(?:{pattern})" for pattern in [_SENSITIVE, *(pattern for pattern, _ in PATTERNS.values())])
