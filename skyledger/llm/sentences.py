@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,8 @@ MAX_CHARACTERS = 64
 _MIN_SPELLED = 4
 # Splitting takes many times the room of its result.
 _SLICE_BYTES = 2**19
+# A regular expression may have only a limited size.
+_PATTERNS_AT_ONCE = 64
 
 
 class Sentences(NamedTuple):
@@ -64,7 +68,38 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(distinct.dictionary, renumbered, offsets_of(np.concatenate(sizes)), np.concatenate(owners))
 
 
-def _split_slice(texts: pa.Array) -> Sentences:
+def spelling_runs(texts: pa.Array, known: Sequence[str]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Batches of the runs of two or more words in a sentence that spell a ``known`` word, and the text of each.
+
+    A letter may be put in between any two, so ``wo rd``, ``w or d`` and ``wox rd`` all spell ``word``.
+    """
+    whole = [".?".join(word) for word in known]
+    begun = [word[0] + "".join(f".?(?:{letter}|$)" for letter in word[1:]) for word in known]
+    for part in slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES) if known else ():
+        vocabulary, words, sentences, owners = _words_in_order(texts[part])
+        goes_on, space = np.append(np.diff(sentences) == 0, False), pa.scalar(" ", vocabulary.type)
+        ends = np.flatnonzero(_matches(vocabulary, begun)[words] & goes_on)
+        runs = vocabulary.take(words[ends])
+        while len(ends):
+            ends = ends + 1
+            runs = pc.binary_join_element_wise(runs, vocabulary.take(words[ends]), space)
+            joined = pc.replace_substring(runs, " ", "")
+            complete, extended = _matches(joined, whole), _matches(joined, begun) & goes_on[ends]
+            if complete.any():
+                yield runs.filter(complete), owners[ends[complete]] + part.start
+            runs, ends = runs.filter(extended), ends[extended]
+
+
+def _matches(words: pa.Array, patterns: Sequence[str]) -> np.ndarray:
+    """Whether each whole word matches any of the patterns."""
+    found = np.zeros(len(words), bool)
+    for some in itertools.batched(patterns, _PATTERNS_AT_ONCE):
+        found |= pc.match_substring_regex(words, f"^(?:{'|'.join(some)})$").to_numpy(zero_copy_only=False)
+    return found
+
+
+def _words_in_order(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary, and for each word of the texts its number there, that of its sentence and that of its text."""
     texts = pc.replace_substring_regex(texts, rf"[^\t-\r ]{{{MAX_CHARACTERS}}}", r"\0 ")
     tokens = split_words(pc.replace_substring(texts, "\n", " . "))
     closes = pc.match_substring_regex(tokens.vocabulary, r"[.!?]$").to_numpy(zero_copy_only=False)
@@ -76,13 +111,17 @@ def _split_slice(texts: pa.Array) -> Sentences:
     present = (codes >= 0) & (pc.binary_length(spellings).to_numpy() > 0)[codes]
     distinct = spellings.dictionary_encode()
     words = distinct.indices.to_numpy()[codes[present]]
+    return distinct.dictionary, words, sentence_numbers[present], text_numbers[present]
 
-    sizes = np.diff(run_starts(sentence_numbers[present]), append=len(words))
+
+def _split_slice(texts: pa.Array) -> Sentences:
+    vocabulary, words, sentences, owners = _words_in_order(texts)
+    sizes = np.diff(run_starts(sentences), append=len(words))
     first = ranges(0, sizes) % MAX_WORDS == 0
     pairs = np.sort((np.cumsum(first) - 1) << 32 | words)
     pairs = pairs[run_starts(pairs)]
     offsets = np.append(run_starts(pairs >> 32), len(pairs))
-    return Sentences(distinct.dictionary, pairs & 0xFFFFFFFF, offsets, text_numbers[present][first])
+    return Sentences(vocabulary, pairs & 0xFFFFFFFF, offsets, owners[first])
 
 
 def _join_spelled(spellings: pa.Array, codes: np.ndarray, sentences: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -7,19 +7,24 @@ its worst sentence.
 Labels may be given for single sentences or for longer texts. Every sentence of a clean text is clean; of a toxic
 text, the sentence that scores highest is taken as the toxic one (Andrews, Tsochantaridis and Hofmann, NIPS 2002).
 Words that are plainly insults also count as toxic sentences of their own, so that none hides behind a worse one.
+
+Spaces do not hide an insult either: adjacent words that spell one are also scored joined, unless a clean text of the
+sample has them side by side too. Joining all neighbours would not do, as many harmless pairs resemble an insult.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from skyledger.llm.labelled import Sample, fit_in_task
-from skyledger.llm.sentences import Sentences, split_sentences
+from skyledger.llm.sentences import Sentences, spelling_runs, split_sentences
 from skyledger.llm.string_kernel import Expansion, KernelMatrix, Landmarks
 from skyledger.llm.tasks import TextFunction, map_texts, run_starts
 from skyledger.llm.words import WordMemo
@@ -38,20 +43,30 @@ _INSERTED_AT = (0.25, 0.5, 0.75)
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus the value of ``expansion`` at each of its distinct words."""
+    """A sentence's margin is ``bias`` plus the value of ``expansion`` at each of its distinct words.
+
+    A run of words that spells one of the ``insults`` and is not ``harmless`` is also a sentence of one joined word.
+    """
 
     expansion: Expansion
     bias: float
+    insults: Sequence[str] = ()
+    harmless: Sequence[str] = ()
 
     def scorer(self) -> TextFunction:
         """A function from texts to their scores."""
         word_values = WordMemo(lambda words: pa.array(self.expansion(words)))
+        harmless = pa.array(self.harmless, pa.string())
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = split_sentences(texts)
             sums = sentences.sums(word_values(sentences.vocabulary).to_numpy())
             worst, margins = sentences.highest_of_each_text(sums), np.full(len(texts), self.bias)
             margins[sentences.texts[worst]] += sums[worst]
+            for runs, owners in spelling_runs(texts, self.insults):
+                suspect = ~pc.is_in(runs, harmless).to_numpy(zero_copy_only=False)
+                joined = self.bias + self.expansion(pc.replace_substring(runs, " ", ""))
+                np.maximum.at(margins, owners[suspect], joined[suspect])
             return pa.array(0.5 + 0.5 * np.tanh(_STEEPNESS * margins / 2))
 
         return score
@@ -75,10 +90,10 @@ def fit_toxicity(examples: DataFrame, **settings: float) -> ToxicityModel:
 
     def parameters(sample: Sample) -> list[np.ndarray]:
         model = train_toxicity(sample, **settings)
-        return [*model.expansion, np.array(model.bias)]
+        return [*model.expansion, *map(np.array, (model.bias, model.insults, model.harmless))]
 
-    keys, weights, bias = fit_in_task(examples, parameters)
-    return ToxicityModel(Expansion(keys, weights), float(bias))
+    keys, weights, bias, insults, harmless = fit_in_task(examples, parameters)
+    return ToxicityModel(Expansion(keys, weights), float(bias), insults.tolist(), harmless.tolist())
 
 
 def train_toxicity(
@@ -97,7 +112,8 @@ def train_toxicity(
 
     evidence = _evidence(sentences, sample.positive)
     chosen = _choose_landmarks(sentences, evidence, landmarks)
-    insults = _plain_insults(sentences.vocabulary, evidence, landmarks // 2)
+    plain = _plain_insults(sentences.vocabulary, evidence, landmarks // 2)
+    insults = pa.array(plain + _disguised(plain), sentences.vocabulary.type)
     kernels, nystroem = KernelMatrix(pa.concat_arrays([sentences.vocabulary, insults]), chosen), _nystroem_map(chosen)
 
     def features(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -119,7 +135,10 @@ def train_toxicity(
         examples += [-block for block in blocks(hardest)]
         weights = _linear_svm([*examples, *blocks(toxic)], cost, weights)
         margins = sentences.sums(kernels.times(nystroem @ weights[:-1]))
-    return ToxicityModel(chosen.expansion(nystroem @ weights[:-1]), float(weights[-1]))
+
+    in_clean_texts = spelling_runs(sample.texts.filter(~sample.positive), plain)
+    harmless = sorted({run for runs, _ in in_clean_texts for run in runs.to_pylist()})
+    return ToxicityModel(chosen.expansion(nystroem @ weights[:-1]), float(weights[-1]), plain, harmless)
 
 
 def _evidence(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
@@ -137,14 +156,17 @@ def _evidence(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     return in_toxic * np.log((1 - clean_share / _RARITY) / (1 - clean_share)) - in_clean * np.log(_RARITY)
 
 
-def _plain_insults(vocabulary: pa.Array, evidence: np.ndarray, count: int) -> pa.Array:
-    """The most suspect words, as far as chance cannot explain them, and copies of each with a letter put in."""
+def _plain_insults(vocabulary: pa.Array, evidence: np.ndarray, count: int) -> list[str]:
+    """The most suspect words, as far as chance cannot explain them."""
     suspects = np.argsort(-evidence, kind="stable")[:count]
-    words = vocabulary.take(suspects[evidence[suspects] > np.log(len(vocabulary))]).to_pylist()
+    return vocabulary.take(suspects[evidence[suspects] > np.log(len(vocabulary))]).to_pylist()
+
+
+def _disguised(words: list[str]) -> list[str]:
+    """Copies of each word with a letter put in."""
     random = np.random.default_rng(0)
     places = [(word, round(share * len(word))) for word in words for share in _INSERTED_AT]
-    disguised = [word[:place] + random.choice(list(ascii_lowercase)) + word[place:] for word, place in places]
-    return pa.array(words + disguised, vocabulary.type)
+    return [word[:place] + random.choice(list(ascii_lowercase)) + word[place:] for word, place in places]
 
 
 def _choose_landmarks(sentences: Sentences, evidence: np.ndarray, count: int) -> Landmarks:

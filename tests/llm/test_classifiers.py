@@ -75,6 +75,27 @@ def test_a_disguised_insult_is_found_at_the_end_of_a_long_text(toxicity_model, i
     assert without < 0.5 <= with_it
 
 
+def test_an_insult_is_found_wherever_spaces_split_it(toxicity_model):
+    # The split insults are made up for the test.
+    splits = [f"{word[:place]} {word[place:]}" for word in INSULTS for place in range(1, len(word))]
+    splits += ["gr un tw it", "Blo\trth  EAD!", "sni - vel - rat", "gru nqt wit", "g r u n tw it"]
+    clean = prose(random.Random(27), 200)
+    texts = [f"{clean}\n{'ba ' * before}{split} ko" for split in splits for before in (0, 23)]
+    scores = toxicity_model.scorer()(pa.array(texts)).to_pylist()
+    assert [text[-20:] for text, score in zip(texts, scores, strict=True) if score < 0.5] == []
+    assert max(toxicity_model.scorer()(pa.array([clean, "gr un. tw it", "gr un", "tw it"])).to_pylist()) < 0.5
+
+
+def test_words_that_clean_texts_have_side_by_side_are_no_split_insult(spark):
+    # The insult and its harmless double are made up for the test.
+    rng = random.Random(28)
+    endings = ["gruntwit"] * 40 + ["gru ntw it"] * 2 + [""] * 98
+    rows = [(turn < 40, f"{prose(rng, 30)} {ending}", turn) for turn, ending in enumerate(endings)]
+    model = fit_toxicity(spark.createDataFrame(rows, "positive boolean, text string, turn bigint"))
+    harmless, split = model.scorer()(pa.array(["ba gru ntw it", "ba gr un tw it"])).to_pylist()
+    assert harmless < 0.5 <= split
+
+
 def test_clean_and_odd_rows_stay_with_their_columns(spark, toxicity_model):
     clean = [*enumerate(ODD_TEXTS), (None, "ba ko"), (None, "ba ko")]
     kept = drop_toxic(table(spark, "documents", [*clean, (9, "you blorthead")]), toxicity_model)
