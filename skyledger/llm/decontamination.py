@@ -5,6 +5,9 @@ items are partitioned by their number of shingles, and for each partition a docu
 that size. An item is a candidate if it shares a minhash with any window, and it is reported only if enough of its
 shingles are in the whole document.
 
+A benchmark too large to broadcast is joined with the documents instead. There each shingle of a document is a window,
+which suits items of every size and moves one key per shingle, not one for each partition and hash.
+
 Words are compared by their letters and digits, without case.
 """
 
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.shingles import as_sets, permutations, shingles
 from skyledger.llm.tasks import map_texts, offsets_of, owners_of, plain_text, ranges, run_starts
 from skyledger.llm.words import bare, hash_words, split_words
+from skyledger.operators.joins import salted_join
 from skyledger.session import ship_with_tasks, store
 
 ship_with_tasks(__name__)
@@ -40,7 +44,7 @@ class Containment:
     """A document holds an item if it has at least ``percent`` of the item's distinct shingles of ``width`` words.
 
     Such an item is overlooked with a chance of at most ``max_miss``, wherever in the document its shingles lie.
-    The benchmark is broadcast in blocks of about ``block_bytes``, with one pass over the documents for each.
+    A benchmark of up to ``block_bytes`` is broadcast as one block; a larger one stays distributed and is joined.
     """
 
     width: int = 5
@@ -54,6 +58,12 @@ class Containment:
         words = words.respelled(bare(words.vocabulary))
         return shingles(hash_words(words.vocabulary)[words.codes], words.offsets, self.width, keep_short=False)
 
+    def shingle_sets(self, texts: pa.Array) -> pa.Array:
+        """The distinct shingles of each of at least one text, least hash first."""
+        sets = as_sets(*self.shingles(texts))
+        offsets = offsets_of(np.array([len(members) for members in sets]))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(sets).view(np.int64))
+
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """For each row of ``docs``: its ``doc_id``, and the ``items`` that it holds, each with its exact containment.
@@ -72,16 +82,45 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment =
 def _with_items(docs: DataFrame, benchmark: DataFrame, rule: Containment, carried: list[str]) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("bigint"), plain_text("text").alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
-    blocks = math.ceil(size / rule.block_bytes)
-    items = store(items.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))))
-
-    rows = docs.select(F.struct(*carried).alias("row"), "text", F.array().cast(_MATCHES).alias("items"))
-    for block in range(blocks):
-        index = functools.partial(_Index, items.where(F.col("block") == block).toArrow(), rule)
-        # Storing the rows between two passes keeps a worker from holding several blocks at once.
-        rows = store(rows) if block else rows
-        rows = rows.withColumn("items", F.concat("items", map_texts("text", index, _MATCHES)))
-    return rows
+    rows = docs.select(F.struct(*carried).alias("row"), "text")
+    if size > rule.block_bytes:
+        return _join_items(rows, items, rule)
+    index = functools.partial(_Index, items.toArrow(), rule)
+    return rows.select("row", map_texts("text", index, _MATCHES).alias("items"))
+
+
+def _join_items(rows: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+    """Each ``row`` with the ``items`` that its ``text`` holds, without gathering either side in one place."""
+    number, sets = F.monotonically_increasing_id(), map_texts("text", lambda: rule.shingle_sets, "array<bigint>")
+    # Ids may be null or repeated, so both sides are numbered, and stored to fix their numbers.
+    rows = store(rows.withColumn("number", number))
+    items = store(items.select(number.alias("item"), "item_id", sets.alias("shingles")))
+    present = store(rows.select("number", F.explode(sets).alias("shingle")))
+
+    # A document that holds an item lacks each of the item's least hashes with a chance of at most ``fails``.
+    fails = 1 - rule.percent / 100
+    least = items.select("item", F.explode(F.slice("shingles", 1, _hashes_needed(fails, rule))).alias("shingle"))
+    candidates = store(salted_join(present, least, ["shingle"]).select("number", "item").distinct())
+
+    wanted = salted_join(candidates, items, ["item"]).selectExpr(
+        "number", "item", "item_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
+    )
+    in_candidates = present.join(candidates.select("number").distinct(), "number", "left_semi")
+    found = (
+        wanted.join(in_candidates, ["number", "shingle"], "left_semi")
+        .groupBy("number", "item", "item_id", "size")
+        .agg(F.count("*").alias("shared"))
+        .where(100 * F.col("shared") >= rule.percent * F.col("size"))
+        .groupBy("number")
+        .agg(F.expr("array_agg(struct(item_id, shared / size AS containment)) AS items"))
+    )
+    matches = F.coalesce("items", F.array().cast(_MATCHES))
+    return rows.join(found, "number", "left").select("row", matches.alias("items"))
+
+
+def _hashes_needed(fails: float, rule: Containment) -> int:
+    """How many hashes keep the chance of a miss within the rule, if each misses with a chance of ``fails``."""
+    return math.ceil(math.log(rule.max_miss) / math.log(fails)) if fails else 1
 
 
 class _Index:
@@ -121,7 +160,7 @@ class _Partition:
         sizes = np.array([len(sets[item]) for item in items])
         # A hash finds an item if one of its shared shingles is the least in both the item and that shingle's window.
         fails = 1 - (np.ceil(sizes * rule.percent / 100) / (sizes + window - 1)).min()
-        self._factors = permutations(math.ceil(math.log(rule.max_miss) / math.log(fails)) if fails else 1)
+        self._factors = permutations(_hashes_needed(fails, rule))
         self._window = window
 
         values, starts = np.concatenate([sets[item] for item in items]).astype(np.uint32), offsets_of(sizes)[:-1]

@@ -4,6 +4,8 @@ import random
 import re
 import unicodedata
 
+import pytest
+
 from skyledger.llm import queries
 from skyledger.llm.decontamination import Containment, drop_contaminated, find_benchmark_items
 from tests.comparison import assert_same_rows
@@ -53,6 +55,26 @@ def test_items_of_every_size_are_found_whole_cut_and_scattered_in_several_blocks
     assert_same_rows(found.selectExpr("doc_id", "inline(items)"), expected)
 
 
+def test_a_benchmark_beyond_one_block_is_never_gathered(spark, odd_corpus, many_partitions, monkeypatch):
+    rng = random.Random(26)
+    opening = prose(rng, 12)
+    alike = [(100 + number, f"{opening} {prose(rng, 12)}") for number in range(40)]
+    benchmark = stored_rows(odd_corpus, "benchmark") + alike
+    clean = [row for row in stored_rows(odd_corpus, "documents") if row[0] != 30] + [(40, opening)]
+    # 16 of an item's 20 shingles are exactly enough, and 15 are not.
+    clean.append((41, " ".join(alike[0][1].split()[:19])))
+    leaks = [(41, " ".join(alike[0][1].split()[:20])), *[(None, f"{benchmark[0][1]} {alike[1][1]}")] * 2]
+    docs, items = table(spark, "documents", clean + leaks), table(spark, "benchmark", benchmark)
+
+    rule = Containment(block_bytes=4_000)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(items), "toArrow", lambda _: pytest.fail("The benchmark was gathered in one place."))
+        found, kept = find_benchmark_items(docs, items, rule), drop_contaminated(docs, items, rule)
+    assert found.count() == len(clean + leaks)
+    assert_same_rows(found.selectExpr("doc_id", "inline(items)"), all_containments(clean + leaks, benchmark))
+    assert_same_rows(kept, table(spark, "documents", clean))
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     item = "what is the capital of the moon"
     clean = [(1, "what is the capital of France"), (2, None), (2, None), (None, "")]
