@@ -41,9 +41,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tell where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Each piece of each document with its ``ids``, their checksum, and its place in the training sequences.
+
+    ``assemble_sequences`` turns the result into one row per sequence.
+    """
     pieces = cut_into_pieces(docs, word_tokenizer(), SEQUENCE_TOKENS, end_id=0)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [

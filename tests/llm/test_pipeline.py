@@ -1,11 +1,14 @@
 """Each stage's decisions take effect, and clean documents reach the end. The insult and the key are made up."""
 
 import random
+import zlib
 
 import corpus_pipeline
+from skyledger.llm.inputs import word_tokenizer
+from skyledger.llm.packing import assemble_sequences, cut_into_pieces
 from skyledger.session import store
 from tests.comparison import rows_of
-from tests.llm.corpus import prose, stored_rows, write_tables
+from tests.llm.corpus import prose, stored_rows, table, write_tables
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
@@ -28,6 +31,23 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == set(texts)
 
 
+def test_the_result_alone_gives_the_sequences_of_the_redacted_texts(spark, tmp_path):
+    rng = random.Random(25)
+    clean = [(0, prose(rng, 3_000)), (1, prose(rng, 40)), (2, None)]
+    # The password is made up for the test.
+    folder = write_tables(tmp_path, {"documents": [*clean, (3, "ba password=q8ZrT2mXv7 ri")]})
+    redacted = table(spark, "documents", [*clean, (3, "ba password=[REDACTED] ri")])
+    expected = {(it.doc_id, it.piece): it.ids for it in cut_into_pieces(redacted, word_tokenizer(), 2048, 0).collect()}
+
+    packed = corpus_pipeline.run(spark, folder)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    assert sum(map(len, sequences.values())) == sum(map(len, expected.values()))
+    for piece in packed.collect():
+        ids = sequences[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert ids == expected.pop((piece.doc_id, piece.piece)) and zlib.crc32(ids) == piece.ids_crc32
+    assert not expected
+
+
 def test_the_whole_run_packs_most_documents(spark, corpus_dir):
     ids = {doc_id for doc_id, _ in stored_rows(corpus_dir, "documents")}
     pieces = corpus_pipeline.run(spark, corpus_dir).collect()
