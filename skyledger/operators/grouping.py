@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import SAMPLED_SHARE
+from skyledger.session import rows_per_task, tasks_for
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of every key along ``order``. Each task sends on only its own first row per key."""
@@ -16,9 +19,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of a key, none of them null, that occur more than once, with their ``occurrences``."""
-    filled = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
-    return filled.groupBy(*columns).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    """The values of a key, none of them null, that occur more than once, with their ``occurrences``.
+
+    Most values of a key are distinct, so a task needs memory for each row that it gets, and the tasks are sized by
+    rows. Only values that would fill a task alone are counted before they move. ``rows`` is read up to three times.
+    """
+
+    def repeats(part: DataFrame) -> DataFrame:
+        return part.groupBy(*columns).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+
+    spark, key = rows.sparkSession, F.xxhash64(*columns)
+    filled = rows.select(*columns).where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    size, busy = _size_and_busy_keys(filled, key)
+    others = filled.where(~key.isin(busy)) if busy else filled
+    found = repeats(others.repartition(tasks_for(spark, size), *columns))
+    return found.union(repeats(filled.where(key.isin(busy)))) if busy else found
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,3 +68,15 @@ def histogram_statistics(histogram: DataFrame, key: str) -> DataFrame:
         F.min("mean").alias("mean"),
         F.expr("sqrt(sum(weight * pow(value - mean, 2)) / sum(weight))").alias("stddev"),
     )
+
+
+def _size_and_busy_keys(rows: DataFrame, key: Column) -> tuple[int, list[int]]:
+    """About how many rows there are, and the keys that fill a task, of which there are no more than tasks.
+
+    Both come from a sample. They decide only where rows go, never what the result is.
+    """
+    sample = rows.sample(SAMPLED_SHARE, seed=1)
+    sizes = sample.groupBy(key.alias("key")).agg(F.ceil(F.count("*") / SAMPLED_SHARE).alias("size"))
+    busy = F.when(F.col("size") > rows_per_task(rows.sparkSession), F.col("key"))
+    size, keys = sizes.agg(F.sum("size"), F.array_agg(busy)).first()
+    return size or 0, keys

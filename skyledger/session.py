@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -45,6 +46,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Sorting or counting this many narrow rows takes a task about 200 MB at most.
+ROWS_PER_TASK_SETTING = "spark.skyledger.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -68,6 +73,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should get if it holds them all in memory."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks occupy the cores and keep each one's share of ``rows`` within ``rows_per_task``.
+
+    Spark sizes partitions by compressed bytes, which gives one task millions of narrow rows.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(cores, math.ceil(rows / rows_per_task(spark)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
