@@ -12,7 +12,6 @@ from skyledger.models.staging import NAMED_AND_TIMED, call_time, stage
 from skyledger.monitoring.coverage import MAX_AGE
 from skyledger.operators.quantiles import percentile, with_ranks
 from skyledger.operators.runs import find_runs
-from skyledger.session import checkpoint
 
 _CHANGING_MEASURES = ["temperature", "humidity", "pressure", "wind_speed"]
 
@@ -48,7 +47,7 @@ def stuck_feeds(raw: DataFrame, min_duration: timedelta = timedelta(hours=3)) ->
         .select("city_name", call_time().alias("time"), "id", F.struct(_CHANGING_MEASURES).alias("measures"))
     )
     runs = find_runs(
-        checkpoint(readings),
+        readings,
         keys=["city_name"],
         order=["time", "id"],
         continues=lambda before, reading: before["measures"] == reading["measures"],

@@ -41,18 +41,19 @@ def combine(function: str, left: Column, right: Column) -> Column:
     return _COMBINERS[function](left, right)
 
 
-def in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None) -> DataFrame:
     """Add ``CHUNK``, a number that rises along (keys, order) and is shared by about one partition of rows.
 
     Spark samples ``rows`` to place the cuts, so pass rows that come from a shuffle or a checkpoint rather
-    than straight from a costly parse.
+    than straight from a costly parse. Without a ``count`` of chunks, it merges them by their compressed size.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    ranges = rows.repartitionByRange(count, *keys, *order) if count else rows.repartitionByRange(*keys, *order)
+    return ranges.withColumn(CHUNK, F.spark_partition_id())
 
 
-def one_task_per_chunk(chunks: DataFrame) -> DataFrame:
+def one_task_per_chunk(chunks: DataFrame, count: int) -> DataFrame:
     """Prepare for windows inside the chunks. Left to itself, Spark would hash several chunks into one task."""
-    return chunks.repartitionById(shuffle_partitions(chunks.sparkSession), CHUNK)
+    return chunks.repartitionById(count, CHUNK)
 
 
 def with_running(
@@ -62,7 +63,7 @@ def with_running(
     # Both readers below must see the same cuts.
     chunks = checkpoint(in_chunks(rows, keys, order))
     windows = {name: _inside_chunk(spec, keys, order) for name, spec in aggregates.items()}
-    inside = one_task_per_chunk(chunks).withColumns(windows)
+    inside = one_task_per_chunk(chunks, shuffle_partitions(rows.sparkSession)).withColumns(windows)
     outside = _outside_chunk(chunks, keys, aggregates)
 
     def result(name: str, spec: Running) -> Column:

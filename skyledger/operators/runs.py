@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordered import CHUNK, in_chunks, one_task_per_chunk
+from skyledger.session import checkpoint, tasks_for
 
 _AT_EDGE = -1
 
@@ -28,7 +29,7 @@ def find_runs(
     the run, or null), ``length``, and the maximum of every column in ``peaks`` under its own name.
 
     Runs are found chunk by chunk. Only those at a chunk's edges, at most two per chunk, meet the rest of their
-    group to be joined up.
+    group to be joined up. The rows are checkpointed and counted, so that more rows make more chunks, not larger ones.
     """
     row = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
     neighbours = Window.partitionBy(CHUNK, *keys).orderBy("first")
@@ -49,7 +50,9 @@ def find_runs(
             )
         )
 
-    single_rows = one_task_per_chunk(in_chunks(rows, keys, order)).select(
+    kept = checkpoint(rows)
+    count = tasks_for(rows.sparkSession, kept.count())
+    single_rows = one_task_per_chunk(in_chunks(kept, keys, order, count), count).select(
         CHUNK, *keys, *peaks, row.alias("first"), row.alias("last"), F.lit(1).alias("length")
     )
     at_edge = (F.col("_run") == 1) | F.col("following").isNull()

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.monitoring.readings import stuck_feeds
+from skyledger.operators import ordered, runs
 from skyledger.operators.grouping import repeated_values
 from tests.comparison import assert_same_rows, rows_of, rows_shuffled
-from tests.rows import session_settings
+from tests.rows import at, reading, session_settings, table
 
 ROWS_PER_TASK = 500
 
@@ -27,3 +29,23 @@ def test_a_very_frequent_value_is_counted_before_it_moves(spark):
     rows = spark.range(50_000, numPartitions=8).selectExpr("IF(id < 100, nullif(id % 99, 1), -1) AS key")
     assert_same_rows(repeated_values(rows, ["key"]), [(-1, 49_900), (0, 2)])
     assert rows_shuffled(repeated_values(rows, ["key"])) < 200
+
+
+def watch_chunks(monkeypatch, module):
+    """A list that receives the size of every chunk that the module runs windows in."""
+    sizes, original = [], module.one_task_per_chunk
+
+    def watched(chunks, *arguments):
+        sizes.extend(size for _, size in rows_of(chunks.groupBy(ordered.CHUNK).count()))
+        return original(chunks, *arguments)
+
+    monkeypatch.setattr(module, "one_task_per_chunk", watched)
+    return sizes
+
+
+def test_a_long_stuck_feed_is_found_in_chunks_of_bounded_size(spark, monkeypatch):
+    sizes, steady = watch_chunks(monkeypatch, runs), {"humidity": 1, "pressure": 2, "wind_speed": 3}
+    readings = [reading(n, "Ash", at(minutes=n), temperature=n // 9_900, **steady) for n in range(10_000)]
+    found = stuck_feeds(table(spark, "raw_weather", readings))
+    assert_same_rows(found, [(0, "Ash", at(), at(minutes=9_899), 9_900, 0.0)])
+    assert max(sizes) < 2 * ROWS_PER_TASK
