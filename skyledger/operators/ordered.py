@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import checkpoint, shuffle_partitions
+from skyledger.session import checkpoint, tasks_for
 
 CHUNK = "_chunk"
 
@@ -59,11 +59,15 @@ def one_task_per_chunk(chunks: DataFrame, count: int) -> DataFrame:
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    """Add the named running aggregates. Each includes the row itself, and null keys form a group."""
+    """Add the named running aggregates. Each includes the row itself, and null keys form a group.
+
+    ``rows`` is read three times, so pass rows that come from a checkpoint.
+    """
+    count = tasks_for(rows.sparkSession, rows.count())
     # Both readers below must see the same cuts.
-    chunks = checkpoint(in_chunks(rows, keys, order))
+    chunks = checkpoint(in_chunks(rows, keys, order, count))
     windows = {name: _inside_chunk(spec, keys, order) for name, spec in aggregates.items()}
-    inside = one_task_per_chunk(chunks, shuffle_partitions(rows.sparkSession)).withColumns(windows)
+    inside = one_task_per_chunk(chunks, count).withColumns(windows)
     outside = _outside_chunk(chunks, keys, aggregates)
 
     def result(name: str, spec: Running) -> Column:

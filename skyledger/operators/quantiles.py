@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordered import Running, with_running
+from skyledger.session import checkpoint
 
 LAST_RANK = "_last_rank"
 GROUP_SIZE = "_group_size"
@@ -25,7 +26,7 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, weight: st
     A row stands for ``weight`` copies of ``value``. Rows may share a value; a null value must weigh 0.
     """
     ranks = {LAST_RANK: Running("sum", weight), GROUP_SIZE: Running("sum", weight, "whole")}
-    return with_running(histogram, keys, [value], ranks)
+    return with_running(checkpoint(histogram), keys, [value], ranks)
 
 
 def value_at(value: str, rank: Column) -> Column:

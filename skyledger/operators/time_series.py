@@ -32,7 +32,8 @@ def trailing_statistics(rows: DataFrame, keys: Sequence[str], time: str, value:
         F.max(value).alias("max"),
     )
     entries = (
-        instants.withColumn("_micros", slot_number(F.col(time), MICROSECOND))
+        checkpoint(instants)
+        .withColumn("_micros", slot_number(F.col(time), MICROSECOND))
         .selectExpr("*", f"pmod(_micros, {width}) AS _offset", "explode(array(false, true)) AS _carried")
         .selectExpr(
             *keys,

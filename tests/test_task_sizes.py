@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.monitoring.readings import stuck_feeds
 from skyledger.operators import ordered, runs
 from skyledger.operators.grouping import repeated_values
+from skyledger.reports.series import rolling_temperature
 from tests.comparison import assert_same_rows, rows_of, rows_shuffled
 from tests.rows import at, reading, session_settings, table
 
@@ -49,3 +50,13 @@ def test_a_long_stuck_feed_is_found_in_chunks_of_bounded_size(spark, monkeypatch
     found = stuck_feeds(table(spark, "raw_weather", readings))
     assert_same_rows(found, [(0, "Ash", at(), at(minutes=9_899), 9_900, 0.0)])
     assert max(sizes) < 2 * ROWS_PER_TASK
+
+
+def test_rolling_temperatures_are_found_in_chunks_of_bounded_size(spark, monkeypatch):
+    sizes, expected = watch_chunks(monkeypatch, ordered), []
+    readings = [reading(n, "Ash", at(minutes=n), temperature=n) for n in range(5_000)]
+    for n in range(5_000):
+        first = max(n - 24 * 60, 0)
+        expected.append((n, "Ash", at(minutes=n), n - first + 1, (first + n) / 2, float(first), float(n)))
+    assert_same_rows(rolling_temperature(table(spark, "raw_weather", readings)), expected)
+    assert max(sizes) < 2 * ROWS_PER_TASK
