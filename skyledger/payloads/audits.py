@@ -10,13 +10,15 @@ from skyledger.functions.times import parse_iso
 from skyledger.ingest.batches import ENVELOPE_FIELDS, TIME_MEMBERS
 from skyledger.models.staging import NUMBER_FIELDS, PAYLOAD
 from skyledger.operators.json_fields import PRINTED, SCALAR, Field, Kind, extract_fields
+from skyledger.operators.number_search import may_hold_malformed_number
 
 
 def malformed_numbers(raw: DataFrame) -> DataFrame:
     """One row per value that would fail strict staging, with its ``raw_text``: null for an object or a list.
 
-    The parser normalises number literals. So the few payloads with a failure are parsed a second time, with
-    their numbers in quotes, to report the value as the service wrote it.
+    Every payload is searched, and those whose numbers are not all plainly sound are parsed. The parser normalises
+    number literals. So the few payloads with a failure are parsed a second time, with their numbers in quotes, to
+    report the value as the service wrote it.
     """
 
     def numbers_as(kind: Kind, rows: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def malformed_numbers(raw: DataFrame) -> DataFrame:
 
     fails = [f"{name} IS NOT NULL AND {field.kind.convert(name)} IS NULL" for name, field in NUMBER_FIELDS.items()]
     failing = (
-        numbers_as(PRINTED, raw)
+        numbers_as(PRINTED, raw.where(may_hold_malformed_number(F.col(PAYLOAD), NUMBER_FIELDS.values())))
         .where(" OR ".join(fails))
         .select("id", quote_numbers(F.col(PAYLOAD)).alias(PAYLOAD), F.array(*map(F.expr, fails)).alias("fails"))
     )
